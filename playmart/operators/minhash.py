@@ -1,0 +1,78 @@
+"""Pairs of similar sets, proposed by MinHash bands and then measured exactly."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.operators.pairs import tiled_pairs
+from playmart.sources.scratch import materialize
+
+# A set is stored in arrays of about so many members, however large it is.
+SHARD_MEMBERS = 4096
+
+
+def band_count(threshold: float, band_rows: int, miss_chance: float) -> int:
+    """How many bands it takes to miss a pair at ``threshold`` with at most ``miss_chance``."""
+    if threshold >= 1:
+        return 1
+    return math.ceil(math.log(miss_chance) / math.log1p(-(threshold**band_rows)))
+
+
+def similar_sets(
+    members: DataFrame,
+    threshold: float,
+    min_size: int = 1,
+    band_rows: int = 3,
+    miss_chance: float = 0.02,
+    shard_members: int = SHARD_MEMBERS,
+) -> DataFrame:
+    """Owners ``a`` and a greater ``b`` whose sets have a Jaccard index of at least ``threshold``.
+
+    ``members`` has one row per distinct ``owner`` and ``member``. ``shared`` and ``similarity`` are
+    exact. A pair at the threshold is missed with ``miss_chance``, and a closer one less often.
+    More ``band_rows`` cost more hashing but propose fewer dissimilar pairs.
+    """
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    shard = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / shard_members))
+    shards = materialize(
+        members.join(sizes.where(F.col("size") >= min_size), "owner")
+        .groupBy("owner", "size", shard.alias("shard"))
+        .agg(F.collect_list("member").alias("members"))
+    )
+    bands = band_count(threshold, band_rows, miss_chance)
+    buckets = materialize(_buckets(shards, bands, band_rows))
+    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    proposed = tiled_pairs(buckets, ["bucket"], F.struct("owner", "size"))
+    proposed = proposed.where(smaller / larger >= threshold).select(
+        F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), (smaller + larger).alias("sizes")
+    )
+
+    overlap = F.size(F.array_intersect("a_members", "b_members"))
+    return (
+        proposed.distinct()
+        .join(shards.selectExpr("owner AS a", "members AS a_members"), "a")
+        .join(shards.selectExpr("owner AS b", "members AS b_members"), "b")
+        .groupBy("a", "b", "sizes")
+        .agg(F.sum(overlap).alias("shared"))
+        .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+        .where(F.col("similarity") >= threshold)
+        .drop("sizes")
+    )
+
+
+def _buckets(shards: DataFrame, bands: int, band_rows: int) -> DataFrame:
+    """One ``bucket`` per owner and band, equal for sets whose least hashes there all agree."""
+    # Hashing multiplies the work per row, so it gets more tasks than the rows' size would ask for.
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = F.transform("members", lambda member: F.xxhash64(member))
+    rows = (
+        shards.repartition(tasks, "owner", "shard")
+        .select("owner", "size", F.explode(hashed).alias("member"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    )
+    least = [F.min(F.xxhash64("member", "band", F.lit(row))) for row in range(band_rows)]
+    per_band = rows.groupBy("owner", "size", "band")
+    return per_band.agg(F.xxhash64("band", *least).alias("bucket")).drop("band")
