@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of its rows."""
+"""Estimates from mergeable sketches, which shuffle a few kilobytes per group, not its rows."""
 
 from __future__ import annotations
 

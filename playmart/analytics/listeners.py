@@ -165,9 +165,9 @@ def plays_cube(songplays: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("plays"))
         .join(genders, "user_id", "left")
     )
-    subsets = [kept for size in range(4) for kept in combinations(attributes, size)]
     person = ["user_id", "gender"]
-    per_user = finest.groupingSets([[*person, *kept] for kept in subsets], *person, *attributes).agg(
+    subsets = [[*person, *kept] for size in range(4) for kept in combinations(attributes, size)]
+    per_user = finest.groupingSets(subsets, *person, *attributes).agg(
         F.grouping_id().alias("left_out"), F.sum("plays").alias("plays")
     )
     cell = ["left_out", *attributes]
@@ -187,8 +187,8 @@ def plays_by_device(songplays: DataFrame) -> DataFrame:
     per_agent = songplays.groupBy("user_agent", "user_id").agg(
         F.count("*").alias("plays"), F.count_if(is_paid()).alias("paid")
     )
-    agent = F.col("user_agent")
-    return per_agent.groupBy(agent_app(agent).alias("app"), agent_device(agent).alias("device")).agg(
+    app, device = agent_app(F.col("user_agent")), agent_device(F.col("user_agent"))
+    return per_agent.groupBy(app.alias("app"), device.alias("device")).agg(
         F.sum("plays").alias("play_count"),
         F.count_distinct("user_id").alias("listeners"),
         (F.sum("paid") / F.sum("plays")).alias("paid_share"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import star
-from playmart.functions.compare import ascending, nulls_last_fields
+from playmart.functions.compare import ascending, fingerprint, nulls_last_fields
 from playmart.functions.times import (
     DAY_MS,
     HOUR_MS,
@@ -33,6 +33,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     backwards = F.bitwise_not(ts).alias("ts")
     return (
         star.session_events(events)
+        .select(*SESSION, ts, "page", "artist", fingerprint(*events.columns))
         .distinct()
         .groupBy(F.col("userid").alias("user_id"), F.col("sessionid").alias("session_id"))
         .agg(
@@ -99,7 +100,8 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     each day is a running sum of its own over at most 86,400 net changes.
     """
     lasting = F.col("length").between(SHORTEST_SONG, LONGEST_SONG)
-    plays = star.plays(events, "ts").where(lasting).distinct()
+    plays = star.plays(events, "ts").where(lasting)
+    plays = plays.select("userid", "ts", "length", fingerprint(*events.columns)).distinct()
     start = floor_to(F.col("ts"), SECOND_MS)
     end = start + F.ceil("length") * SECOND_MS
     midnight = floor_to(start, DAY_MS) + DAY_MS

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,13 +13,21 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_jobs(
+def each_job(
     spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
-) -> list[Result]:
-    """Run ``job`` on all items at once, in the caller's job group, and keep their order.
+) -> Iterator[Result]:
+    """Run ``job`` on all items at once, in the caller's job group, and yield results in order.
 
-    If a job fails, its error is raised once the others have ended.
+    If a job fails, its error is raised in its turn, once the others have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in running]
+        for future in running:
+            yield future.result()
+
+
+def map_jobs(
+    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """All results of :func:`each_job`."""
+    return list(each_job(spark, job, items))

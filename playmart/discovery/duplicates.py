@@ -82,7 +82,9 @@ def recording_clusters(
     totals = (
         members.join(songplays.groupBy("song_id").count(), "song_id", "left")
         .groupBy("cluster_id")
-        .agg(F.count("*").alias("cluster_size"), F.zeroifnull(F.sum("count")).alias("cluster_plays"))
+        .agg(
+            F.count("*").alias("cluster_size"), F.zeroifnull(F.sum("count")).alias("cluster_plays")
+        )
     )
     return members.join(totals, "cluster_id").select(
         "song_id", "cluster_id", "cluster_size", "cluster_plays"

@@ -1,6 +1,7 @@
 -- Each song id with all that it reaches through records of one title and name within two seconds.
 WITH RECURSIVE records AS (
-    SELECT song_id, lower(trim(title, ' ')) AS title, lower(trim(artist_name, ' ')) AS name, duration
+    SELECT
+        song_id, lower(trim(title, ' ')) AS title, lower(trim(artist_name, ' ')) AS name, duration
     FROM song_data
     WHERE isfinite(duration)
 ),

@@ -25,6 +25,17 @@ def nulls_last_fields(*names: str) -> list[Column]:
     ]
 
 
+def fingerprint(*names: str) -> Column:
+    """A 64-bit hash of these columns, to shuffle in their place when looking for repeated rows.
+
+    Use it beside columns that nearly identify a row, such as user and millisecond. Only rows that
+    agree in those can then be confused, and two of them with a chance of one in 2**64.
+    """
+    # The hash skips nulls, so without the flags a value could move to another column unnoticed.
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    return F.expr(f"xxhash64({parts}) AS fingerprint")
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, and null for null."""
     return F.abs(number) < math.inf

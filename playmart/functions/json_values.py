@@ -25,7 +25,7 @@ _PATH_STEP = re.compile(r"""\.([^.\[\]*]+)|\['([^']*)'\]|\["([^"]*)"\]|\[(\d+)\]
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_WHITE_SPACE = " \t\n\r\v\f"
 
 
 def path_steps(path: str) -> JsonPath:
@@ -52,7 +52,7 @@ def text_at(body: Column, steps: Sequence[str | int]) -> Column:
 
 def is_blank(body: Column) -> Column:
     """Whether a record is empty or only white space."""
-    return ~body.rlike(r"\S")
+    return F.ltrim(body, F.lit(_WHITE_SPACE)) == ""
 
 
 def converted(text: Column, type_name: str) -> Column:
@@ -69,11 +69,15 @@ def converted(text: Column, type_name: str) -> Column:
 
 
 def with_tagged_strings(body: Column) -> Column:
-    """JSON text with ``s`` put in front of every key and string.
+    """JSON text with a space put in front of every key and string. Invalid text stays invalid.
 
-    Read as text, ``"5"`` and ``5`` look the same. Once tagged, they no longer do.
+    Read as text, ``"5"`` and ``5`` look the same; once tagged, they no longer do. After escaped
+    quotes are respelled, a space can follow every quote: behind a closing one it means nothing.
     """
-    return F.regexp_replace(body, _STRING_LITERAL, '"s$1"')
+    for escaped in ("\\", '"'):
+        by_number = "\\" + f"u{ord(escaped):04x}"
+        body = F.replace(body, F.lit("\\" + escaped), F.lit(by_number))
+    return F.replace(body, F.lit('"'), F.lit('" '))
 
 
 def untagged(text: Column) -> Column:
@@ -81,12 +85,11 @@ def untagged(text: Column) -> Column:
     return F.substr(text, F.lit(2))
 
 
-def tagged_type(text: Column) -> Column:
-    """The JSON type of a value that was read as text from :func:`with_tagged_strings`."""
-    first = F.left(text, F.lit(1))
+def tagged_type(first: Column) -> Column:
+    """The JSON type of a value in :func:`with_tagged_strings`, from its text's first character."""
     return (
-        F.when(text.isNull(), "null")
-        .when(first == "s", "string")
+        F.when(first.isNull(), "null")
+        .when(first == " ", "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")

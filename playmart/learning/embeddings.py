@@ -62,9 +62,8 @@ def song_embeddings(
         .select("user", "item", F.log1p("weight").alias("rating"))
     )
     cores = songplays.sparkSession.sparkContext.defaultParallelism
-    trainer = ALS(
-        rank=size, maxIter=iterations, regParam=RIDGE, implicitPrefs=True, alpha=CONFIDENCE, seed=seed
-    ).setNumBlocks(max(cores, math.ceil(pair_count / PAIRS_PER_BLOCK)))
+    trainer = ALS(rank=size, maxIter=iterations, regParam=RIDGE, alpha=CONFIDENCE, seed=seed)
+    trainer.setImplicitPrefs(True).setNumBlocks(max(cores, math.ceil(pair_count / PAIRS_PER_BLOCK)))
     # Written out, the ratings come back in the same order if a lost executor's blocks are rebuilt.
     factors = trainer.fit(checkpoint(ratings)).itemFactors
 

@@ -41,7 +41,7 @@ class HitShares:
 
 
 def heard_songs(songplays: DataFrame) -> DataFrame:
-    """Each distinct ``user_id`` and ``song_id``, with the song's most often logged ``artist_id``."""
+    """Each distinct ``user_id`` and ``song_id``, with the song's most usual ``artist_id``."""
     plays = songplays.where(F.isnotnull("song_id"))
     credits = plays.groupBy("song_id", "artist_id").count()
     usual_first = [F.isnull("artist_id").asc(), F.desc("count"), F.asc("artist_id")]
@@ -70,7 +70,8 @@ def recommend(heard: DataFrame, k: int = 10) -> DataFrame:
         (F.col("listeners") / all_listens).alias("of_all"),
     )
     # One row per community.
-    sizes = F.broadcast(users.groupBy("community").agg((F.sum("songs") + GLOBAL_WEIGHT).alias("size")))
+    size = F.sum("songs") + GLOBAL_WEIGHT
+    sizes = F.broadcast(users.groupBy("community").agg(size.alias("size")))
     liking = (F.col("known") + GLOBAL_WEIGHT * F.col("listens") / all_listens) / F.col("size")
     likings = materialize(
         tastes.groupBy("community", "artist_id")
@@ -135,7 +136,8 @@ def _best_unheard(charts: DataFrame, readers: DataFrame, heard: DataFrame, k: in
     A reader who has heard at most ``known`` songs of a chart finds ``k`` new ones within its first
     ``known + k``, and fetches just the pages that hold those.
     """
-    ranked = number_within(materialize(charts), ["chart"], [F.desc("share"), F.asc("song_id")], "rank")
+    best_first = [F.desc("share"), F.asc("song_id")]
+    ranked = number_within(materialize(charts), ["chart"], best_first, "rank")
     depth = F.col("known") + k
     pages = F.sequence(F.lit(0), F.floor(depth / _PAGE_SONGS).cast("int"))
     offers = (

@@ -39,7 +39,8 @@ def listener_segments(songplays: DataFrame, count: int = 4, min_plays: int = 10)
     points = shares.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=100).fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=count, seed=seed, maxIter=100, solver="row").fit(points)
 
     models = map_jobs(songplays.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -24,7 +24,7 @@ _MASK_BITS = 63
 def frequent_sets(
     contents: DataFrame, min_baskets: int, max_size: int, small_basket: int = SMALL_BASKET_ITEMS
 ) -> DataFrame:
-    """Each set of 2 to ``max_size`` sorted ``items`` that at least ``min_baskets`` ``baskets`` hold.
+    """Each set of 2 to ``max_size`` sorted ``items`` held by ``min_baskets`` or more ``baskets``.
 
     A set is only counted where two frequent sets that differ in their last item meet in a basket
     (Zaki, "Scalable Algorithms for Association Mining", 2000). Fewer than ``min_baskets`` baskets
@@ -63,12 +63,9 @@ def nearest_items(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET_
     least two ``shared`` baskets count as related.
     """
     listed, items = _mask_largest(_common_items(contents, 2), _MASK_BITS, small_basket)
-    met = tiled_pairs(listed, ["basket"], F.struct("item", "baskets", "mask")).groupBy("a", "b").count()
-    met = met.where(F.col("count") + _masked_shared() >= 2)
-    directed = met.select(
-        F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))),
-        "count",
-    )
+    pairs = tiled_pairs(listed, ["basket"], F.struct("item", "baskets", "mask"))
+    met = pairs.groupBy("a", "b").count().where(F.col("count") + _masked_shared() >= 2)
+    directed = met.selectExpr("inline(array((a, b), (b AS a, a AS b)))", "count")
     shared = F.zeroifnull(F.max("count")) + _masked_shared()
     either = F.col("a.baskets") + F.col("b.baskets") - F.col("shared")
     scored = (
@@ -96,14 +93,13 @@ def _masked_neighbours(items: DataFrame, k: int) -> DataFrame:
     leaders = top_per_group(items, ["mask"], [F.asc("baskets"), F.asc("item")], k + 1, "rank")
 
     # Two masks meet on the lower of their shared bits, so never on either one's largest basket.
-    bits = F.filter(
-        F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)),
-        lambda bit: (F.bit_get("mask", bit) == 1) & (F.call_function("shiftright", F.col("mask"), bit) > 1),
-    )
     masks = items.select("mask").distinct()
-    met = tiled_pairs(masks.withColumn("bit", F.explode(bits)), ["bit"], F.col("mask"))
-    met = met.select("a", "b").where(F.bit_count(F.col("a").bitwiseAND(F.col("b"))) >= 2).distinct()
-    related = met.union(met.select("b", "a")).union(masks.select("mask", "mask")).toDF("mask", "kin")
+    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+    bits = bits.where("bit_get(mask, bit) = 1 AND shiftright(mask, bit) > 1")
+    met = tiled_pairs(bits, ["bit"], F.col("mask")).where("bit_count(a & b) >= 2")
+    met = met.select("a", "b").distinct()
+    related = met.union(met.select("b", "a")).union(masks.select("mask", "mask"))
+    related = related.toDF("mask", "kin")
 
     offers = related.join(leaders.select(F.col("mask").alias("kin"), item.alias("b")), "kin")
     overlap = F.bit_count(F.col("mask").bitwiseAND(F.col("kin")))

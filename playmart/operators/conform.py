@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.compare import any_of
 from playmart.model import Field, Table
 
 # The column that says why a row can't be loaded. It is null for a good row.
@@ -31,13 +30,13 @@ def rejection(
 
 def fits(rows: DataFrame, table: Table) -> Column:
     """Whether ``table`` would take a row. Never null."""
-    return ~any_of(broken for _, _, broken in _rules(rows, table))
+    return ~F.expr(" OR ".join(broken for _, _, broken in _rules(rows, table)) or "false")
 
 
 def accepted(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that ``table`` would take, in its types, without writing them."""
-    offered = [field for field in table.fields if field.name in rows.columns]
-    return rows.where(fits(rows, table)).selectExpr(*map(_typed, offered))
+    offered = [_typed(field, rows) for field in table.fields if field.name in rows.columns]
+    return rows.where(fits(rows, table)).selectExpr(*offered)
 
 
 def judged(rows: DataFrame, table: Table) -> DataFrame:
@@ -45,35 +44,38 @@ def judged(rows: DataFrame, table: Table) -> DataFrame:
 
     A rejection that the row already carries stands. Nothing is cut short or dropped.
     """
-    generated = {table.key} if table.generated_key else set()
-    absent = set(table.columns) - set(rows.columns)
-    if absent - generated:
-        raise ValueError(f"Rows for {table.name} lack the columns {sorted(absent - generated)}")
-
-    record = F.to_json(F.struct(*(name for name in rows.columns if name != REJECTION)))
-    earlier = F.col(REJECTION) if REJECTION in rows.columns else F.lit(None).cast(REJECTION_TYPE)
-    found = (
-        F.when(broken, rejection(F.lit(reason), F.lit(name), record))
+    needed = table.value_columns if table.generated_key else table.columns
+    if absent := [name for name in needed if name not in rows.columns]:
+        raise ValueError(f"Rows for {table.name} lack the columns {absent}")
+
+    offered = ", ".join(f"`{name}`" for name in table.columns if name in rows.columns)
+    found = [
+        f"if({broken}, CAST(('{reason}', '{name}', NULL, NULL, to_json(struct({offered})))"
+        f" AS {REJECTION_TYPE}), NULL)"
         for name, reason, broken in _rules(rows, table)
-    )
-    filled = {REJECTION: F.coalesce(earlier, *found), **{name: F.lit(None) for name in absent}}
-    return rows.withColumns(filled).selectExpr(*map(_typed, table.fields), REJECTION)
+    ]
+    earlier = REJECTION if REJECTION in rows.columns else f"CAST(NULL AS {REJECTION_TYPE})"
+    typed = (_typed(field, rows) for field in table.fields)
+    return rows.selectExpr(*typed, f"coalesce({', '.join([earlier, *found])}) AS {REJECTION}")
 
 
-def _typed(field: Field) -> str:
-    return f"try_cast(`{field.name}` AS {field.type}) AS `{field.name}`"
+def _typed(field: Field, rows: DataFrame) -> str:
+    value = f"`{field.name}`" if field.name in rows.columns else "NULL"
+    return f"try_cast({value} AS {field.type}) AS `{field.name}`"
 
 
-def _rules(rows: DataFrame, table: Table) -> Iterator[tuple[str, str, Column]]:
-    """Column name, reason and condition of each way in which a row can be refused."""
+def _rules(rows: DataFrame, table: Table) -> Iterator[tuple[str, str, str]]:
+    """Column name, reason and SQL condition of each way in which a row can be refused."""
     offered_types = dict(rows.dtypes)
     for field in table.fields:
         if field.name not in offered_types:
             continue
-        value = F.col(field.name)
+        value = f"`{field.name}`"
+        is_given = f"{value} IS NOT NULL"
         if field.required and not (table.generated_key and field.name == table.key):
-            yield field.name, "missing_value", value.isNull()
+            yield field.name, "missing_value", f"{value} IS NULL"
         if field.max_length is not None:
-            yield field.name, "too_long", value.isNotNull() & (F.length(value) > field.max_length)
+            yield field.name, "too_long", f"{is_given} AND length({value}) > {field.max_length}"
         if offered_types[field.name] != field.type:
-            yield field.name, "bad_value", value.isNotNull() & value.try_cast(field.type).isNull()
+            unconvertible = f"try_cast({value} AS {field.type}) IS NULL"
+            yield field.name, "bad_value", f"{is_given} AND {unconvertible}"

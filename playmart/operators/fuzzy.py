@@ -74,7 +74,7 @@ def _sought_pieces(text: Column, max_edits: int) -> Column:
 
 
 def _piece(text: Column, length: Column, number: Column, shift: Column, pieces: int) -> Column:
-    """A hash of what ``text`` has, ``shift`` further on, where an entry has its piece ``number``."""
+    """A hash of what ``text`` has ``shift`` places from where an entry has piece ``number``."""
     start = F.floor(length * number / pieces).cast("int")
     end = F.floor(length * (number + 1) / pieces).cast("int")
     return F.xxhash64(length, number, F.substr(text, start + shift + 1, end - start))

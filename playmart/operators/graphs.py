@@ -73,8 +73,9 @@ def pagerank(
     links = links.repartition("node").sortWithinPartitions("node").persist()
     try:
         for _ in range(iterations):
-            share = F.col("score") * F.col("weight") / F.col("outflow")
-            sent = links.join(scores, "node").select(F.col("target").alias("node"), share.alias("got"))
+            sent = links.join(scores, "node").selectExpr(
+                "target AS node", "score * weight / outflow AS got"
+            )
             received = F.zeroifnull(F.sum("got")) + stranded * even
             scores = checkpoint(
                 union_all([nodes, sent])

@@ -11,8 +11,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from playmart import star
-from playmart.concurrency import map_jobs
-from playmart.model import ARTISTS, CATALOGUE, EVENTS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.concurrency import each_job, map_jobs
+from playmart.model import (
+    ARTISTS,
+    CATALOGUE,
+    EVENTS,
+    SONGPLAYS,
+    SONGS,
+    STAR_TABLES,
+    TIME,
+    USERS,
+    Table,
+)
 from playmart.plans.progress import Load
 from playmart.quality import checks
 from playmart.sources.raw_json import parse_records, read_files, read_lines
@@ -64,25 +74,31 @@ def build_star(
     *,
     strict: bool = False,
     load_id: str | None = None,
-    stop_after: Table | None = None,
+    stop_after: Table = TIME,
 ) -> Load:
     """Commit users, songs, artists, songplays and time, in that order.
 
     Called again with the same ``load_id``, it writes only the tables that are not yet committed.
     ``stop_after`` ends this attempt early, for instance to leave the fact table to a later one.
     """
-    rows_of = {
-        USERS: lambda: star.user_rows(events),
-        SONGS: lambda: star.song_rows(catalogue),
-        ARTISTS: lambda: star.artist_rows(catalogue),
-        SONGPLAYS: lambda: star.fact_rows(events, catalogue),
-        TIME: lambda: star.time_rows(warehouse.read(SONGPLAYS)),
+    load = Load(warehouse, STAR_TABLES, load_id)
+    wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
+    staged = {
+        USERS: star.user_rows(events),
+        SONGS: star.song_rows(catalogue),
+        ARTISTS: star.artist_rows(catalogue),
+        SONGPLAYS: star.fact_rows(events, catalogue),
     }
-    load = Load(warehouse, rows_of, load_id)
-    for table, rows in rows_of.items():
-        load.step(table, warehouse.replace, table, rows(), strict=strict)
-        if table == stop_after:
-            break
+
+    def write(table: Table) -> Written:
+        return warehouse.draft(table, staged[table], strict=strict)
+
+    # The four are written side by side, and each is committed as soon as its turn has come.
+    pending = [table for table in staged if table in wanted and not load.finished_in(table)]
+    for draft in each_job(warehouse.spark, write, pending):
+        load.step(draft.state.declaration, warehouse.publish, draft)
+    if TIME in wanted:
+        load.step(TIME, warehouse.replace, TIME, star.time_rows(warehouse.read(SONGPLAYS)))
     return load
 
 

@@ -8,12 +8,14 @@ counted before the shuffle, a user or song with a third of all plays costs no mo
 from __future__ import annotations
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.compare import fingerprint
 from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.operators.joins import union_all
 from playmart.sources.scratch import checkpoint
@@ -28,8 +30,8 @@ class QualityError(ValueError):
 
 
 @dataclass(frozen=True)
-class Check:
-    """A count over the census of ``table``'s key, which has a column per table name."""
+class Check(ABC):
+    """A count over the census of ``table``: a ``key`` and its rows ``in_<name>`` of each table."""
 
     check_id: int
     name: str
@@ -41,18 +43,24 @@ class Check:
         return self.table
 
     @property
+    @abstractmethod
     def description(self) -> str:
-        raise NotImplementedError
+        """What holds if the check passes."""
 
-    def offends(self) -> Column:
-        """Whether a key value makes the check fail."""
-        return F.lit(False)
+    @property
+    def offends(self) -> str:
+        """SQL for whether a key value makes the check fail."""
+        return "false"
 
-    def observed(self) -> Column:
-        raise NotImplementedError
+    @property
+    @abstractmethod
+    def observed(self) -> str:
+        """SQL for the count, an aggregate over all key values."""
 
-    def passed(self) -> Column:
-        return self.observed() == 0
+    @property
+    def passed(self) -> str:
+        """SQL for the verdict."""
+        return f"{self.observed} = 0"
 
 
 class HasRows(Check):
@@ -62,11 +70,13 @@ class HasRows(Check):
     def description(self) -> str:
         return f"{self.table.name} is not empty"
 
-    def observed(self) -> Column:
-        return _total(F.col(self.table.name))
+    @property
+    def observed(self) -> str:
+        return f"coalesce(sum(in_{self.table.name}), 0)"
 
-    def passed(self) -> Column:
-        return self.observed() > 0
+    @property
+    def passed(self) -> str:
+        return f"{self.observed} > 0"
 
 
 class UniqueKey(Check):
@@ -76,11 +86,13 @@ class UniqueKey(Check):
     def description(self) -> str:
         return f"{self.table.key} is unique in {self.table.name}"
 
-    def offends(self) -> Column:
-        return F.col(self.table.name) > 1
+    @property
+    def offends(self) -> str:
+        return f"in_{self.table.name} > 1"
 
-    def observed(self) -> Column:
-        return F.count_if(self.offends())
+    @property
+    def observed(self) -> str:
+        return f"count_if({self.offends})"
 
 
 @dataclass(frozen=True)
@@ -99,12 +111,14 @@ class ForeignKey(Check):
         which = "non-null " if self.allow_null else ""
         return f"each {which}{self.table.key} of {self.child.name} is in {self.table.name}"
 
-    def offends(self) -> Column:
-        is_missing = F.when(F.isnull("key"), not self.allow_null)
-        return (F.col(self.child.name) > 0) & is_missing.otherwise(F.col(self.table.name) == 0)
+    @property
+    def offends(self) -> str:
+        is_missing = f"if(key IS NULL, {not self.allow_null}, in_{self.table.name} = 0)"
+        return f"in_{self.child.name} > 0 AND {is_missing}"
 
-    def observed(self) -> Column:
-        return _total(F.when(self.offends(), F.col(self.child.name)))
+    @property
+    def observed(self) -> str:
+        return f"coalesce(sum(in_{self.child.name}) FILTER (WHERE {self.offends}), 0)"
 
 
 CHECKS = (
@@ -134,20 +148,13 @@ def named(*names: str) -> list[Check]:
 
 def report(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """One row per check: ``check_id``, ``description``, ``observed`` and ``passed``."""
+    single = {name: rows.selectExpr("*", "1 AS copies") for name, rows in tables.items()}
     parts = []
-    for key, holders, group in _by_key(checks):
-        rows = {name: tables[name].withColumn("copies", F.lit(1)) for name in holders}
-        verdicts = [
-            F.struct(
-                F.lit(check.check_id).alias("check_id"),
-                F.lit(check.description).alias("description"),
-                check.observed().alias("observed"),
-                check.passed().alias("passed"),
-            )
-            for check in group
-        ]
-        parts.append(_census(key, rows).agg(F.array(*verdicts).alias("verdicts")))
-    return union_all(parts).select(F.inline("verdicts"))
+    for census, group in _censuses(single, checks):
+        verdicts = (f"({c.check_id}, '{c.description}', {c.observed}, {c.passed})" for c in group)
+        parts.append(census.selectExpr(f"array({', '.join(verdicts)}) AS verdicts"))
+    listed = union_all(parts).select(F.inline("verdicts"))
+    return listed.toDF("check_id", "description", "observed", "passed")
 
 
 def gate(tables: Tables, checks: Sequence[Check] = CHECKS, *, enforce: bool = True) -> DataFrame:
@@ -172,50 +179,43 @@ def offending_keys(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFram
 
     A key with one distinct row only needs its copies dropped; one with more needs a decision.
     """
+    keys = {check.table.key for check in checks}
     distinct = {
-        name: rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        name: rows.select(*sorted(keys & set(rows.columns)), fingerprint(*rows.columns))
         for name, rows in tables.items()
     }
+    counted = {
+        name: rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        for name, rows in distinct.items()
+    }
     parts = []
-    for key, holders, group in _by_key(checks):
-        census = _census(key, {name: distinct[name] for name in holders})
-        findings = [
-            F.when(
-                check.offends(),
-                F.struct(
-                    F.lit(check.check_id).alias("check_id"),
-                    _key_text(census).alias("key_value"),
-                    F.col(check.subject.name).alias("row_count"),
-                    F.col(f"distinct_{check.subject.name}").alias("distinct_rows"),
-                ),
-            )
-            for check in group
-        ]
-        parts.append(census.select(F.inline(F.array(*findings))))
-    return union_all(parts).where(F.isnotnull("check_id"))
-
-
-def _by_key(checks: Sequence[Check]) -> Iterator[tuple[str, list[str], list[Check]]]:
-    """Each checked key, the names of the tables to count it in, and the checks on it."""
+    for census, group in _censuses(counted, checks):
+        findings = (
+            f"({c.offends}, {c.check_id}, in_{c.subject.name} AS n, distinct_{c.subject.name} AS d)"
+            for c in group
+        )
+        parts.append(
+            census.select(_key_text(census), F.expr(f"inline(array({', '.join(findings)}))"))
+            .toDF("key_value", "offends", "check_id", "row_count", "distinct_rows")
+            .where("offends")
+        )
+    return union_all(parts).select("check_id", "key_value", "row_count", "distinct_rows")
+
+
+def _censuses(tables: Tables, checks: Sequence[Check]) -> Iterator[tuple[DataFrame, list[Check]]]:
+    """Each checked key's census with the checks on it. A row of ``tables`` has ``copies``."""
     for table in dict.fromkeys(check.table for check in checks):
         group = [check for check in checks if check.table == table]
-        yield table.key, sorted({table.name, *(check.subject.name for check in group)}), group
-
-
-def _census(key: str, holders: Tables) -> DataFrame:
-    """Per ``key`` value and table: the sum of the rows' ``copies``, and their number."""
-    held = union_all(
-        rows.select(F.col(key).alias("key"), F.col("copies").alias(name))
-        for name, rows in holders.items()
-    )
-    return held.groupBy("key").agg(
-        *(_total(F.col(name)).alias(name) for name in holders),
-        *(F.count(name).alias(f"distinct_{name}") for name in holders),
-    )
-
-
-def _total(values: Column) -> Column:
-    return F.coalesce(F.sum(values), F.lit(0))
+        holders = sorted({table.name, *(check.subject.name for check in group)})
+        held = union_all(
+            tables[name].selectExpr(f"{table.key} AS key", f"copies AS `{name}`")
+            for name in holders
+        )
+        census = held.groupBy("key").agg(
+            *(F.expr(f"coalesce(sum(`{name}`), 0) AS in_{name}") for name in holders),
+            *(F.expr(f"count(`{name}`) AS distinct_{name}") for name in holders),
+        )
+        yield census, group
 
 
 def _key_text(census: DataFrame) -> Column:

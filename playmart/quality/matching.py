@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import star
-from playmart.functions.compare import all_of, any_of, is_finite
+from playmart.functions.compare import all_of, any_of, fingerprint, is_finite
 from playmart.functions.text import loosely
 from playmart.functions.times import day_of
 from playmart.model import SONGPLAYS
@@ -89,7 +89,7 @@ def suggest_matches(
 
 
 def ambiguous_recordings(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Recordings that the catalogue lists under several ids, so that one play gives several rows."""
+    """Recordings listed under several ids, so that one play of them gives several fact rows."""
     ambiguous = (
         star.recordings(catalogue)
         .where(all_of(map(F.isnotnull, RECORDING)))
@@ -113,13 +113,17 @@ def reconcile_fact(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``fanned_out`` counts a play's matches beyond the first, and ``collapsed`` the matches that
     turn out to be the same fact row. Repeated catalogue records are counted, never joined.
     """
-    staged = star.play_rows(events, day_of(F.col("ts")).alias("play_date"))
-    staged = staged.withColumn("is_valid", fits(staged, SONGPLAYS))
+    plays = star.play_rows(events, day_of(F.col("ts")).alias("play_date"))
+    play = ["play_date", "start_time", "user_id", "session_id"]
+    details = fingerprint("level", "location", "user_agent")
+    plays = plays.select(*play, details, fits(plays, SONGPLAYS).alias("is_valid"), *RECORDING)
 
     # A play is joined to each id pair of its recording, and counted with the first of them.
-    pairs = star.recordings(catalogue).groupBy(*RECORDING, "song_id", "artist_id").count()
     ids = F.struct("song_id", "artist_id")
-    totals = pairs.groupBy(*RECORDING).agg(F.min(ids).alias("first"), F.sum("count").alias("copies"))
+    pairs = star.recordings(catalogue).groupBy(*RECORDING, "song_id", "artist_id").count()
+    totals = pairs.groupBy(*RECORDING).agg(
+        F.min(ids).alias("first"), F.sum("count").alias("copies")
+    )
     matches = pairs.join(totals, RECORDING).withColumn("is_first", ids == F.col("first"))
 
     counted, is_valid = F.coalesce("is_first", F.lit(True)), F.col("is_valid")
@@ -129,12 +133,13 @@ def reconcile_fact(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         "unmatched": F.count_if(is_valid & F.isnull("copies")),
         "fanned_out": F.zeroifnull(F.sum(F.when(counted & is_valid, F.col("copies") - 1))),
     }
-    per_day = (
-        staged.join(matches, RECORDING, "left")
-        .groupBy("play_date", "is_valid", *SONGPLAYS.value_columns)
+    per_fact_row = (
+        plays.join(matches, RECORDING, "left")
+        .groupBy(*play, "fingerprint", "is_valid", "song_id", "artist_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .groupBy("play_date")
-        .agg(*(F.sum(name).alias(name) for name in figures), F.count_if(is_valid).alias("fact_rows"))
     )
-    collapsed = F.col("staged") - F.col("rejected") + F.col("fanned_out") - F.col("fact_rows")
-    return per_day.select("play_date", *figures, collapsed.alias("collapsed"), "fact_rows")
+    return per_fact_row.groupBy("play_date").agg(
+        *(F.sum(name).alias(name) for name in figures),
+        F.expr("sum(staged - rejected + fanned_out) - count_if(is_valid) AS collapsed"),
+        F.count_if(is_valid).alias("fact_rows"),
+    )

@@ -21,10 +21,12 @@ def load_errors(logs: DataFrame, songs: DataFrame, log_paths: Mapping[str, str])
         "logs": parse_records(logs, EVENTS, log_paths),
         "songs": parse_records(songs, CATALOGUE),
     }
-    rejected = union_all(
-        rows.where(F.isnotnull(REJECTION)).select(F.lit(source).alias("source"), f"{REJECTION}.*")
+    # Filtering after ``inline`` keeps the conversions out of the filter, which would repeat them.
+    verdicts = union_all(
+        rows.select(F.lit(source).alias("source"), F.inline(F.array(REJECTION)))
         for source, rows in parsed.items()
     )
+    rejected = verdicts.where(F.isnotnull("reason"))
     return rejected.select("source", "file_path", "line_no", "reason", "bad_column")
 
 
@@ -36,26 +38,25 @@ def key_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """
     records = union_all(rows.withColumn("source", F.lit(name)) for name, rows in sources.items())
     tagged = records.withColumn("body", json_values.with_tagged_strings(F.col("body")))
-    keys, entries = F.map_keys("entries"), F.map_entries("entries")
-    last_of_each = F.filter(
-        entries,
-        lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"]),
-    )
-    counted = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each).otherwise(entries)
-    per_file = (
-        with_entries(tagged)
-        .select("source", "file_path", F.inline(counted))
-        .groupBy("source", "file_path", "key", json_values.tagged_type(F.col("value")).alias("type"))
-        .count()
-    )
-    return per_file.groupBy(
-        "source",
-        json_values.untagged(F.col("key")).alias("json_key"),
-        F.col("type").alias("json_type"),
-    ).agg(
-        F.sum("count").alias("record_count"),
-        F.count("*").alias("file_count"),
-        F.min("file_path").alias("first_file"),
+    # Most records of a file look alike, so their shapes are counted before any is taken apart.
+    firsts = F.transform(F.map_values("entries"), lambda text: F.substring(text, 1, 1))
+    shape = F.map_keys("entries").alias("keys"), firsts.alias("firsts")
+    shapes = with_entries(tagged).groupBy("source", "file_path", *shape).count()
+
+    later_keys = F.slice("keys", F.col("place") + 2, F.size("keys"))
+    return (
+        shapes.select("*", F.posexplode("keys").alias("place", "key"))
+        .where(~F.array_contains(later_keys, F.col("key")))
+        .groupBy(
+            "source",
+            json_values.untagged(F.col("key")).alias("json_key"),
+            json_values.tagged_type(F.get("firsts", "place")).alias("json_type"),
+        )
+        .agg(
+            F.sum("count").alias("record_count"),
+            F.count_distinct("file_path").alias("file_count"),
+            F.min("file_path").alias("first_file"),
+        )
     )
 
 

@@ -13,6 +13,8 @@ from playmart.sources.scratch import scratch_folder
 from playmart.sources.streams import parquet_stream
 from playmart.sources.warehouse import Warehouse
 
+_SPREAD_BYTES_PER_CORE = 64 << 20
+
 
 class Dataset:
     """Tables named ``<name>.parquet`` in one folder, each a file or a folder of files.
@@ -41,10 +43,11 @@ class Dataset:
         return {table.name: self.read(table) for table in STAR_TABLES}
 
     def log_lines(self) -> DataFrame:
-        return self._read("log_lines", RECORD_SCHEMA)
+        return self._spread("log_lines", self._read("log_lines", RECORD_SCHEMA))
 
     def song_files(self) -> DataFrame:
-        return as_records(self._read("song_files", "file_path string, body string"))
+        files = self._read("song_files", "file_path string, body string")
+        return self._spread("song_files", as_records(files))
 
     def log_paths(self) -> dict[str, str]:
         """The JSON path of each event column that has one."""
@@ -55,18 +58,31 @@ class Dataset:
         return self._stream(EVENTS.name, EVENTS.schema)
 
     def log_line_stream(self) -> DataFrame:
-        return self._stream("log_lines", RECORD_SCHEMA)
+        return self._spread("log_lines", self._stream("log_lines", RECORD_SCHEMA))
 
     def warehouse(self, *tables: Table) -> Warehouse:
         """A scratch warehouse, laid out for this much data, that starts with ``tables``."""
         layout = Layout.for_size(Location(self.spark, self.folder).size())
         warehouse = Warehouse(self.spark, scratch_folder(self.spark), layout)
         for table in tables:
-            warehouse.create(table, adopt=f"{self.folder}/{_file_name(table)}.parquet")
+            warehouse.create(table, adopt=self._path(_file_name(table)))
         return warehouse
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _spread(self, name: str, records: DataFrame) -> DataFrame:
+        """Give every core its share of a raw table that is too small to be read in that many parts.
+
+        JSON compresses so well that a few megabytes on disk are seconds of parsing.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if Location(self.spark, self._path(name)).size() > cores * _SPREAD_BYTES_PER_CORE:
+            return records
+        return records.repartition(cores, "file_path", "line_no")
 
     def _stream(self, name: str, schema: str) -> DataFrame:
         # A stream refuses the path of a single file, but takes a pattern that matches only it.

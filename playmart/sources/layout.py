@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from uuid import uuid4
@@ -25,7 +26,14 @@ LAST_DAY = date(2200, 1, 1)
 
 MAX_ROWS_PER_FILE = 20_000_000
 
-_GIB = 1 << 30
+_MIB, _GIB, _TIB = 1 << 20, 1 << 30, 1 << 40
+_LAYOUT_BY_SIZE = (
+    (128 * _MIB, ("year", 4)),
+    (16 * _GIB, ("month", 8)),
+    (_TIB, ("month", 32)),
+    (16 * _TIB, ("day", 64)),
+    (math.inf, ("day", 1024)),
+)
 _PERIOD_NAME_LENGTH = {"year": len("2024"), "month": len("2024-10"), "day": len("2024-10-28")}
 
 
@@ -43,29 +51,23 @@ class Layout:
     @classmethod
     def for_size(cls, fact_bytes: int) -> Layout:
         """A layout that prunes well for a fact table of this size without making tiny files."""
-        if fact_bytes < _GIB:
-            return cls("year", 4)
-        if fact_bytes < 1024 * _GIB:
-            return cls("month", 32)
-        if fact_bytes < 16 * 1024 * _GIB:
-            return cls("day", 64)
-        return cls("day", 1024)
+        return next(cls(*choice) for limit, choice in _LAYOUT_BY_SIZE if fact_bytes < limit)
 
 
-def filing_day(time: Column | str) -> Column:
-    """The day under which a row with this date or time is filed."""
-    day = (F.col(time) if isinstance(time, str) else time).cast("date")
-    return F.least(F.greatest(day, F.lit(FIRST_DAY)), F.lit(LAST_DAY))
+def filing_day(column: str) -> Column:
+    """The day under which a row is filed by its date or time in ``column``."""
+    return F.expr(_filing_day(column))
 
 
-def on_days(time: Column | str, days: Iterable[date]) -> Column:
+def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a row is filed under one of ``days``. Never null."""
-    return filing_day(time).isin(sorted(days))
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{_filing_day(column)} IN ({listed})" if days else "false")
 
 
-def days_in(rows: DataFrame, time: Column | str) -> set[date]:
+def days_in(rows: DataFrame, column: str) -> set[date]:
     """The days under which ``rows`` are filed."""
-    return {day for (day,) in rows.select(filing_day(time)).distinct().collect()}
+    return {day for (day,) in rows.select(filing_day(column)).distinct().collect()}
 
 
 def days_from(first: date, last: date) -> set[date]:
@@ -106,6 +108,10 @@ def write_slices(rows: DataFrame, table: Table, layout: Layout, path: str, first
         rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _filing_day(column: str) -> str:
+    return f"least(greatest(CAST(`{column}` AS date), DATE '{FIRST_DAY}'), DATE '{LAST_DAY}')"
+
+
 def _slice_name(table: Table, layout: Layout) -> Column:
     period = F.lit(UNDATED)
     if table.dated_by:

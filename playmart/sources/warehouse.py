@@ -87,6 +87,7 @@ class Written:
 
     rows: DataFrame
     rejected: DataFrame
+    state: Version
 
 
 def period_of(folder: str) -> str:
@@ -106,6 +107,12 @@ class Warehouse:
         self.root = str(Location(spark, root))
         self.layout = layout
 
+    def tables(self) -> list[Table]:
+        """Every table that was ever created here. A dropped one comes without columns."""
+        named = (Table(name, ()) for name in Location(self.spark, self.root).names())
+        states = ((table, self.version(table)) for table in named)
+        return [state.declaration or table for table, state in states if state.number]
+
     def exists(self, table: Table) -> bool:
         return self.version(table).declaration is not None
 
@@ -118,13 +125,13 @@ class Warehouse:
         base = self.version(table)
         if base.declaration is None:
             adopted = str(Location(self.spark, adopt)) if adopt else None
-            self._publish(table, base.but(declaration=table, adopted=adopted))
+            self._commit(table, base.but(declaration=table, adopted=adopted))
 
     def drop(self, table: Table) -> None:
         """Drop the table if it exists. Its files become :meth:`unused_folders`."""
         base = self.version(table)
         if base.declaration is not None:
-            self._publish(table, Version(base.number, self.layout))
+            self._commit(table, Version(base.number, self.layout))
 
     def version(self, table: Table, number: int | None = None) -> Version:
         """The latest state of a table, or an earlier one. Versions count from 1."""
@@ -196,19 +203,24 @@ class Warehouse:
         """Add rows. Keys are not enforced; generated ones lie above every stored one."""
         base = self.version(table)
         marks = self._marks(table, base)
-        state, written = self._write(table, base, rows, strict, _next_key(table, marks))
-        if marks:
-            state = state.but(marks=_raised(marks, written.rows))
-        self._publish(table, state, notes)
-        return written
+        written = self._write(table, base.but(marks=marks), rows, strict, _next_key(table, marks))
+        return self.publish(written, notes)
 
     def replace(
         self, table: Table, rows: DataFrame, *, strict: bool = False, notes: Notes | None = None
     ) -> Written:
         """Load the table afresh, forgetting its rows, quarantine and notes."""
+        return self.publish(self.draft(table, rows, strict=strict), notes)
+
+    def draft(self, table: Table, rows: DataFrame, *, strict: bool = False) -> Written:
+        """The first half of :meth:`replace`: write the rows, but show them to nobody yet."""
         base = self.version(table)
-        state, written = self._write(table, Version(base.number, base.layout), rows, strict)
-        self._publish(table, state, notes)
+        return self._write(table, Version(base.number, base.layout), rows, strict)
+
+    def publish(self, written: Written, notes: Notes | None = None) -> Written:
+        """Make a :meth:`draft` its table's current state."""
+        state = written.state
+        self._commit(state.declaration, state.but(notes={**state.notes, **(notes or {})}))
         return written
 
     def rewrite(
@@ -234,38 +246,41 @@ class Warehouse:
             rows = judged(rows, table).unionByName(others, allowMissingColumns=True)
         kept = sorted(set(base.folders) - set(given_up))
         base = base.but(adopted=None, folders=kept, marks=None)
-        state, written = self._write(table, base, rows, strict, first_key)
-        self._publish(table, state, notes)
-        return written
+        return self.publish(self._write(table, base, rows, strict, first_key), notes)
 
     def _write(
         self, table: Table, base: Version, rows: DataFrame, strict: bool, first_key: int = 0
-    ) -> tuple[Version, Written]:
-        """Write rows to a new folder, and return ``base`` with them added, yet unpublished."""
+    ) -> Written:
+        """Write rows to a new folder, and add them to the unpublished state ``base``."""
         target = OwnFolder(self.spark, self.data_path(table), "write")
         try:
             write_slices(judged(rows, table), table, base.layout, str(target), first_key)
             slices = self._slices(table, target.name)
             good = [folder for folder in slices if period_of(folder) != REJECTED]
             bad = [folder for folder in slices if period_of(folder) == REJECTED]
-            written = Written(self._rows(table, good), self._rejected(table, bad))
+            taken, rejected = self._rows(table, good), self._rejected(table, bad)
             if strict and bad:
-                raise RejectedRowsError(f"{table.name} refuses rows: {_tally(written.rejected)}")
+                raise RejectedRowsError(f"{table.name} refuses rows: {_tally(rejected)}")
         except Exception:
             target.remove()
             raise
         if bad:
             log.info("Quarantined rows of %s in %s", table.name, self.data_path(table, bad[0]))
-        folders, quarantine = base.folders + good, base.quarantine + bad
-        return base.but(declaration=table, folders=folders, quarantine=quarantine), written
-
-    def _publish(self, table: Table, state: Version, notes: Notes | None = None) -> None:
+        state = base.but(
+            declaration=table,
+            folders=base.folders + good,
+            quarantine=base.quarantine + bad,
+            marks=_raised(base.marks, taken) if base.marks else None,
+        )
+        return Written(taken, rejected, state)
+
+    def _commit(self, table: Table, state: Version) -> None:
         """Make ``state`` the successor of the version whose number it carries."""
-        state = state.but(number=state.number + 1, notes={**state.notes, **(notes or {})})
-        draft = Location(self.spark, f"{self.root}/{table.name}/drafts/{uuid4().hex}.json")
-        draft.write_text(json.dumps(asdict(state), indent=1))
+        state = state.but(number=state.number + 1)
+        pending = Location(self.spark, f"{self.root}/{table.name}/pending-{uuid4().hex}.json")
+        pending.write_text(json.dumps(asdict(state), indent=1))
         try:
-            draft.rename(self._version_file(table, state.number))
+            pending.rename(self._version_file(table, state.number))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{table.name} changed during this write") from taken
         log.info("Published version %d of %s", state.number, table.name)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart import star
-from playmart.functions.compare import ascending
+from playmart.functions.compare import ascending, fingerprint
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, day_of, floor_to, time_of
-from playmart.model import EVENTS, Field, Table, plain_fields
+from playmart.model import EVENTS, Table, plain_fields
 from playmart.operators.ranking import first_per_group, top_per_group
 from playmart.operators.sequences import latest_before
 from playmart.streaming.ledger import LiveTable
@@ -20,10 +20,13 @@ TREND_PLACES = 10
 # A song that started longer than this before an error is not blamed for it.
 ERROR_REACH_MS = 10 * MINUTE_MS
 
+_LISTEN = ("song", "artist", "userid")
 
-def _whole_plays(events: DataFrame) -> DataFrame:
-    hour_start = time_of(floor_to(F.col("ts"), HOUR_MS))
-    return star.plays(events, "ts").select(*EVENTS.columns, hour_start.alias("hour_start"))
+
+def _identified_plays(events: DataFrame) -> DataFrame:
+    hour_start = time_of(floor_to(F.col("ts"), HOUR_MS)).alias("hour_start")
+    identity = "userid", "ts", fingerprint(*EVENTS.columns)
+    return star.plays(events, "ts").select(hour_start, "level", *identity)
 
 
 def _hourly_figures(plays: DataFrame) -> DataFrame:
@@ -36,7 +39,13 @@ def _hourly_figures(plays: DataFrame) -> DataFrame:
 HOURLY_PLAYS = LiveTable(
     ledger=Table(
         "hourly_plays_ledger",
-        (*EVENTS.fields, Field("hour_start", "timestamp_ntz")),
+        plain_fields(
+            hour_start="timestamp_ntz",
+            level="string",
+            userid="bigint",
+            ts="bigint",
+            fingerprint="bigint",
+        ),
         dated_by="hour_start",
     ),
     result=Table(
@@ -47,24 +56,28 @@ HOURLY_PLAYS = LiveTable(
         sort_by="hour_start",
         dated_by="hour_start",
     ),
-    entries=_whole_plays,
+    entries=_identified_plays,
     compute=_hourly_figures,
 )
 
 
 def _listens(events: DataFrame) -> DataFrame:
     ts = F.col("ts")
-    return star.plays(events, "ts", "userid", "song", "artist").select(
-        day_of(ts).alias("day"), floor_to(ts, TREND_STEP_MS).alias("step"), "song", "artist", "userid"
-    )
+    when = day_of(ts).alias("day"), floor_to(ts, TREND_STEP_MS).alias("step")
+    return star.plays(events, "ts", *_LISTEN).select(*when, *_LISTEN)
 
 
 def _trends(listens: DataFrame) -> DataFrame:
-    starts = (time_of(F.col("step") - back) for back in range(0, DAY_MS, TREND_STEP_MS))
+    """A listen counts in those of its windows that start after the user's previous listen."""
+    step = F.col("step")
+    previous = F.lag(step).over(Window.partitionBy(*_LISTEN).orderBy(step))
     counts = (
-        listens.withColumn("window_start", F.explode(F.array(*starts)))
-        .groupBy("window_start", "song", "artist")
-        .agg(F.count_distinct("userid").alias("listeners"))
+        listens.withColumn("earliest", F.greatest(previous, step - DAY_MS) + TREND_STEP_MS)
+        .groupBy("song", "artist", "earliest", step)
+        .count()
+        .withColumn("start", F.explode(F.sequence("earliest", step, F.lit(TREND_STEP_MS))))
+        .groupBy(time_of(F.col("start")).alias("window_start"), "song", "artist")
+        .agg(F.sum("count").alias("listeners"))
     )
     best_first = [F.desc("listeners"), *ascending("song", "artist")]
     return top_per_group(counts, ["window_start"], best_first, TREND_PLACES, "trend_rank")
@@ -96,8 +109,8 @@ TRENDING_SONGS = LiveTable(
 
 
 def _plays_and_errors(events: DataFrame) -> DataFrame:
-    relevant = star.session_events(events).where(F.col("page").isin(star.PLAY_PAGE, star.ERROR_PAGE))
-    return relevant.select(
+    relevant = events.where(F.col("page").isin(star.PLAY_PAGE, star.ERROR_PAGE))
+    return star.session_events(relevant).select(
         day_of(F.col("ts")).alias("day"),
         F.col("userid").alias("user_id"),
         F.col("sessionid").alias("session_id"),

@@ -54,7 +54,8 @@ class LiveTable:
     def _apply(self, batch: Batch) -> None:
         warehouse = batch.warehouse
         days = days_in(batch.rows, self.ledger.dated_by)
-        batch.step(self.ledger, warehouse.append, self.ledger, unseen_rows(batch, self.ledger, days))
+        fresh = unseen_rows(batch, self.ledger, days)
+        batch.step(self.ledger, warehouse.append, self.ledger, fresh)
 
         affected = _shifted(days, self.reach)
         needed = _shifted(affected, [-offset for offset in self.reach])

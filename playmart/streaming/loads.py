@@ -92,7 +92,9 @@ def load_plays(
     return start_stream(warehouse, "load_plays", star.plays(events).select(*used), apply, every)
 
 
-def upsert_users(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def upsert_users(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each user as of their latest play, which a late event never overwrites.
 
     Spark's state store holds one row per user. A user whose latest row doesn't fit the table

@@ -31,7 +31,7 @@ def stream_fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user dimension after streaming the staged events into it, with each latest play's time."""
+    """The users after streaming the staged events into their table, with each last play's time."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     loads.upsert_users(warehouse, data.event_stream()).awaitTermination()

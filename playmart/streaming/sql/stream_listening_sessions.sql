@@ -1,6 +1,7 @@
 -- Each user's plays, split wherever thirty minutes pass without one.
 WITH marked AS (
-    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY userid ORDER BY ts) >= 1800000, true) AS opens
+    SELECT
+        *, coalesce(ts - lag(ts) OVER (PARTITION BY userid ORDER BY ts) >= 1800000, true) AS opens
     FROM (SELECT DISTINCT userid, ts FROM events_data WHERE page = 'NextSong')
     WHERE userid IS NOT NULL AND ts IS NOT NULL
 )
