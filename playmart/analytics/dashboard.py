@@ -7,9 +7,9 @@ see no hot keys and the fact table is never shuffled row by row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.concurrency import map_jobs
@@ -24,13 +24,17 @@ DASHBOARD = Table(
     "dashboard", plain_fields(panel="string", ordinal="int", label="string", play_count="bigint")
 )
 
+# What decides between equal play counts in the two top lists.
+_SONG_TIES = ("song_title", "artist_name")
+_USER_TIES = ("user_id", "full_name", "level")
+
 
 def top_songs(songplays: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played songs, by title and artist name rather than id, with a chart label."""
     counts = _count_plays(songplays, "song_id", "artist_id")
     counts = _through(counts, songs.selectExpr("song_id", "title AS song_title"), "song_id")
     counts = _through(counts, artists.selectExpr("artist_id", "name AS artist_name"), "artist_id")
-    best = _add_up(counts, "song_title", "artist_name").orderBy(*_song_order()).limit(k)
+    best = _most_played(_add_up(counts, "song_title", "artist_name"), k, _SONG_TIES)
     return best.withColumn("song_and_artist", F.concat("song_title", F.lit(" - "), "artist_name"))
 
 
@@ -40,7 +44,7 @@ def top_users(songplays: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     counts = _through(_count_plays(songplays, "user_id"), users.select(*person), "user_id")
     full_name = F.concat("first_name", F.lit(" "), "last_name").alias("full_name")
     named = _add_up(counts, *person).select("user_id", full_name, "level", "play_count")
-    return named.orderBy(*_user_order()).limit(k)
+    return _most_played(named, k, _USER_TIES)
 
 
 def plays_by_hour(songplays: DataFrame, time: DataFrame) -> DataFrame:
@@ -75,41 +79,33 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     Each answer becomes the table ``dashboard_<panel>``. Then the table ``dashboard``, which is
     returned, gets every panel's labels and counts in chart order, in a single commit.
     """
-    panels = _panels(warehouse.star())
+    star = warehouse.star()
+    plays = star["songplays"]
+    # Each panel's answer, and the column that labels its rows.
+    panels = {
+        "top_songs": (top_songs(plays, star["songs"], star["artists"]), "song_and_artist"),
+        "plays_by_hour": (plays_by_hour(plays, star["time"]), "hour"),
+        "plays_by_level": (plays_by_level(plays), "level"),
+        "top_users": (top_users(plays, star["users"]), "user_id"),
+        "plays_by_weekday": (plays_by_weekday(plays, star["time"]), "day_name"),
+    }
 
     def publish(name: str) -> DataFrame:
-        answer, label, order = panels[name]
+        answer, label = panels[name]
         table = Table(f"dashboard_{name}", plain_fields(**dict(answer.dtypes)))
         rows = warehouse.replace(table, answer).rows
-        return rows.select(
-            F.lit(name).alias("panel"),
-            F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order)).alias("ordinal"),
-            F.col(label).cast("string").alias("label"),
-            "play_count",
-        )
-
-    return warehouse.replace(DASHBOARD, union_all(map_jobs(warehouse.spark, publish, panels))).rows
-
-
-def _panels(star: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, str, Sequence[Column]]]:
-    """Each panel's answer, the column that labels its rows, and their order."""
-    plays, time = star["songplays"], star["time"]
-    songs = top_songs(plays, star["songs"], star["artists"])
-    return {
-        "top_songs": (songs, "song_and_artist", _song_order()),
-        "plays_by_hour": (plays_by_hour(plays, time), "hour", ascending("hour")),
-        "plays_by_level": (plays_by_level(plays), "level", ascending("level")),
-        "top_users": (top_users(plays, star["users"]), "user_id", _user_order()),
-        "plays_by_weekday": (plays_by_weekday(plays, time), "day_name", ascending("weekday")),
-    }
-
+        return rows.withColumns({"panel": F.lit(name), "label": F.col(label).cast("string")})
 
-def _song_order() -> list[Column]:
-    return [F.desc("play_count"), *ascending("song_title", "artist_name")]
+    # One order serves all panels, because the columns of the others are null in each.
+    most_played = F.when(F.col("panel").isin("top_songs", "top_users"), F.col("play_count")).desc()
+    order = [most_played, *ascending(*_SONG_TIES, *_USER_TIES, "hour", "weekday")]
+    ordinal = F.row_number().over(Window.partitionBy("panel").orderBy(*order))
+    figures = union_all(map_jobs(warehouse.spark, publish, panels))
+    return warehouse.replace(DASHBOARD, figures.withColumn("ordinal", ordinal)).rows
 
 
-def _user_order() -> list[Column]:
-    return [F.desc("play_count"), *ascending("user_id", "full_name", "level")]
+def _most_played(counts: DataFrame, k: int, ties: Sequence[str]) -> DataFrame:
+    return counts.orderBy(F.desc("play_count"), *ascending(*ties)).limit(k)
 
 
 def _by_calendar_field(songplays: DataFrame, time: DataFrame, field: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.compare import ascending
 from playmart.model import SONGPLAYS
+from playmart.operators.joins import skewed_join
 from playmart.operators.numbering import number_within
 
 
@@ -25,7 +26,7 @@ def plays_with_details(star: Mapping[str, DataFrame]) -> DataFrame:
     }
     plays = star["songplays"]
     for key, dimension in lookups.items():
-        plays = plays.join(dimension, key, "left")
+        plays = skewed_join(plays, dimension, [key], "left")
     details = ["current_level", "title", "artist_name", "week", "weekday"]
     return plays.select(*SONGPLAYS.value_columns, *details)
 
@@ -41,17 +42,14 @@ def listening_history(songplays: DataFrame, songs: DataFrame, artists: DataFrame
     plays = number_within(plays, ["user_id", "song_id"], [F.asc("play_no")], "nth_listen")
     titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
     names = artists.groupBy("artist_id").agg(F.min("name").alias("artist_name"))
-    return (
-        plays.join(titles, "song_id", "left")
-        .join(names, "artist_id", "left")
-        .select(
-            "user_id",
-            "play_no",
-            "start_time",
-            "songplay_id",
-            "song_id",
-            "title",
-            "artist_name",
-            F.when(F.isnotnull("song_id"), F.col("nth_listen")).alias("nth_listen"),
-        )
+    plays = skewed_join(plays, titles, ["song_id"], "left")
+    return skewed_join(plays, names, ["artist_id"], "left").select(
+        "user_id",
+        "play_no",
+        "start_time",
+        "songplay_id",
+        "song_id",
+        "title",
+        "artist_name",
+        F.when(F.isnotnull("song_id"), F.col("nth_listen")).alias("nth_listen"),
     )

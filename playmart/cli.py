@@ -84,7 +84,7 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite the star tables in their layout, merging small files."""
-    lifecycle.compact(warehouse)
+    lifecycle.compact(warehouse, min_folders=options.min_folders)
 
 
 def _register(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -166,7 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check).add_argument(
         "--only", nargs="+", choices=[check.name for check in checks.CHECKS], metavar="CHECK"
     )
-    add("compact", _compact)
+    add("compact", _compact).add_argument(
+        "--min-folders", type=int, default=1, help="leave periods in fewer pieces alone"
+    )
     add("register", _register).add_argument("database")
     add("unused", _unused)
     add("dashboard", _dashboard, printed)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skewed_join
 from playmart.operators.ranking import first_per_group
 from playmart.sources.scratch import checkpoint, materialize
 
@@ -32,8 +33,8 @@ def find_communities(
     seeds = seeds.agg(F.sort_array(F.collect_list("artist_id")).alias("seeds"))
     artists = seeds.select(F.posexplode("seeds").alias("community", "artist_id"))
     for _ in range(turns):
-        listeners = _choose(links.join(artists, "artist_id"), "user_id", count)
-        artists = _choose(links.join(listeners, "user_id"), "artist_id", count)
+        listeners = _choose(skewed_join(links, artists, ["artist_id"]), "user_id", count)
+        artists = _choose(skewed_join(links, listeners, ["user_id"]), "artist_id", count)
     return listeners, artists
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.compare import is_finite
 from playmart.functions.text import loosely
 from playmart.operators.graphs import components
+from playmart.operators.joins import skewed_join
 
 
 def artist_clusters(catalogue: DataFrame) -> DataFrame:
@@ -24,10 +25,10 @@ def artist_clusters(catalogue: DataFrame) -> DataFrame:
     traits = records.select("artist_id", F.posexplode(shared).alias("kind", "trait"))
     traits = traits.where(F.isnotnull("trait")).distinct()
     smallest = traits.groupBy("kind", "trait").agg(F.min("artist_id").alias("smallest"))
-    links = traits.join(smallest, ["kind", "trait"]).select("artist_id", "smallest")
+    links = skewed_join(traits, smallest, ["kind", "trait"]).select("artist_id", "smallest")
 
     linked = components(links).toDF("artist_id", "cluster_id")
-    linked = linked.join(linked.groupBy("cluster_id").count(), "cluster_id")
+    linked = skewed_join(linked, linked.groupBy("cluster_id").count(), ["cluster_id"])
     return (
         records.select("artist_id")
         .distinct()
@@ -67,7 +68,7 @@ def recording_clusters(
         F.min(duration).alias("shortest"),
         F.max(duration).alias("longest"),
     )
-    inside = records.join(bands, place).select("song_id", "smallest")
+    inside = skewed_join(records, bands, place).select("song_id", "smallest")
     below = bands.select(
         "title",
         "name",
@@ -86,6 +87,6 @@ def recording_clusters(
             F.count("*").alias("cluster_size"), F.zeroifnull(F.sum("count")).alias("cluster_plays")
         )
     )
-    return members.join(totals, "cluster_id").select(
+    return skewed_join(members, totals, ["cluster_id"]).select(
         "song_id", "cluster_id", "cluster_size", "cluster_plays"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.discovery.flow import plays_in_sequence
+from playmart.operators.joins import skewed_join
 from playmart.operators.numbering import number_rows
 from playmart.sources.scratch import checkpoint, materialize
 
@@ -56,11 +57,9 @@ def song_embeddings(
         return songs.withColumn("embedding", F.lit(None).cast("array<float>"))
 
     ids = number_rows(songs, [F.asc("song_id")], "id")
-    ratings = (
-        weights.join(ids.toDF("song", "item"), "song")
-        .join(ids.toDF("neighbour", "user"), "neighbour")
-        .select("user", "item", F.log1p("weight").alias("rating"))
-    )
+    ratings = skewed_join(weights, ids.toDF("song", "item"), ["song"])
+    ratings = skewed_join(ratings, ids.toDF("neighbour", "user"), ["neighbour"])
+    ratings = ratings.select("user", "item", F.log1p("weight").alias("rating"))
     cores = songplays.sparkSession.sparkContext.defaultParallelism
     trainer = ALS(rank=size, maxIter=iterations, regParam=RIDGE, alpha=CONFIDENCE, seed=seed)
     trainer.setImplicitPrefs(True).setNumBlocks(max(cores, math.ceil(pair_count / PAIRS_PER_BLOCK)))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.discovery.communities import find_communities
-from playmart.operators.joins import union_all
+from playmart.operators.joins import skewed_join, union_all
 from playmart.operators.numbering import number_within
 from playmart.operators.ranking import first_per_group, top_per_group
 from playmart.sources.scratch import materialize
@@ -48,7 +48,8 @@ def heard_songs(songplays: DataFrame) -> DataFrame:
     artists = first_per_group(credits, ["song_id"], usual_first).select(
         "song_id", F.coalesce("artist_id", "song_id").alias("artist_id")
     )
-    return materialize(plays.select("user_id", "song_id").distinct().join(artists, "song_id"))
+    heard = plays.select("user_id", "song_id").distinct()
+    return materialize(skewed_join(heard, artists, ["song_id"]))
 
 
 def recommend(heard: DataFrame, k: int = 10) -> DataFrame:
@@ -63,7 +64,7 @@ def recommend(heard: DataFrame, k: int = 10) -> DataFrame:
     songs = heard.groupBy("artist_id", "song_id").agg(F.count("*").alias("listeners"))
     artists = songs.groupBy("artist_id").agg(F.sum("listeners").alias("listens"))
     all_listens = users.agg(F.sum("songs")).scalar()
-    songs = songs.join(artists, "artist_id").select(
+    songs = skewed_join(songs, artists, ["artist_id"]).select(
         "artist_id",
         "song_id",
         (F.col("listeners") / F.col("listens")).alias("of_artist"),
@@ -84,7 +85,7 @@ def recommend(heard: DataFrame, k: int = 10) -> DataFrame:
     by_artist = F.concat(F.lit("artist "), "artist_id").alias("chart")
     by_community = F.concat(F.lit("community "), "community").alias("chart")
     overall = F.lit("overall").alias("chart")
-    liked_songs = likings.join(songs, "artist_id")
+    liked_songs = skewed_join(songs, likings, ["artist_id"])
     charts = [
         songs.select(by_artist, "song_id", "of_artist"),
         liked_songs.select(by_community, "song_id", F.col("liking") * F.col("of_artist")),
@@ -140,9 +141,9 @@ def _best_unheard(charts: DataFrame, readers: DataFrame, heard: DataFrame, k: in
     ranked = number_within(materialize(charts), ["chart"], best_first, "rank")
     depth = F.col("known") + k
     pages = F.sequence(F.lit(0), F.floor(depth / _PAGE_SONGS).cast("int"))
+    paged = ranked.withColumn("page", F.floor(F.col("rank") / _PAGE_SONGS))
     offers = (
-        readers.withColumn("page", F.explode(pages))
-        .join(ranked.withColumn("page", F.floor(F.col("rank") / _PAGE_SONGS)), ["chart", "page"])
+        skewed_join(readers.withColumn("page", F.explode(pages)), paged, ["chart", "page"])
         .where(F.col("rank") <= depth)
         .select("user_id", "song_id", (F.col("weight") * F.col("share")).alias("score"))
     )

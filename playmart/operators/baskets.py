@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import union_all
+from playmart.operators.joins import skewed_join, union_all
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import materialize
@@ -50,7 +50,7 @@ def frequent_sets(
         frequent = grown.groupBy("stem", "item").agg(baskets).where(F.col("baskets") >= min_baskets)
         if size < max_size:
             frequent = materialize(frequent)
-            found = grown.join(frequent, ["stem", "item"], "left_semi")
+            found = skewed_join(grown, frequent, ["item", "stem"], "left_semi")
         levels.append(frequent)
     items = F.array_append("stem", F.col("item"))
     return union_all(levels).select(items.alias("items"), "baskets")
@@ -107,7 +107,7 @@ def _masked_neighbours(items: DataFrame, k: int) -> DataFrame:
     offers = top_per_group(
         offers.withColumn("overlap", overlap), ["mask", "overlap"], by_rarity, k + 1, "rank"
     )
-    pairs = items.select("mask", item.alias("a")).join(offers, "mask")
+    pairs = skewed_join(items.select("mask", item.alias("a")), offers, ["mask"])
     return pairs.where(F.col("a.item") != F.col("b.item")).select("a", "b")
 
 
@@ -118,7 +118,8 @@ def _masked_shared() -> Column:
 def _common_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The rows of items that are in at least ``min_baskets`` ``baskets``."""
     counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    return materialize(contents.join(counts.where(F.col("baskets") >= min_baskets), "item"))
+    common = counts.where(F.col("baskets") >= min_baskets)
+    return materialize(skewed_join(contents, common, ["item"]))
 
 
 def _mask_largest(contents: DataFrame, most: int, small_basket: int) -> tuple[DataFrame, DataFrame]:
@@ -137,5 +138,5 @@ def _mask_largest(contents: DataFrame, most: int, small_basket: int) -> tuple[Da
     marked = contents.join(F.broadcast(bits), "basket", "left")
     masks = marked.groupBy("item", "baskets").agg(F.zeroifnull(F.bit_or("bit")).alias("mask"))
     masks = materialize(masks)
-    listed = marked.where(F.isnull("bit")).select("basket", "item").join(masks, "item")
-    return listed, masks
+    listed = marked.where(F.isnull("bit")).select("basket", "item")
+    return skewed_join(listed, masks, ["item"]), masks

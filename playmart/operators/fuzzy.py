@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skewed_join
+
 # A probe is compared with every entry of a block up to this size.
 SMALL_BLOCK_ROWS = 32
 
@@ -35,7 +37,8 @@ def edit_distance_join(
 
     def keyed(rows: DataFrame, pieces: Column) -> DataFrame:
         keys = F.when(F.col("_is_large"), pieces).otherwise(F.lit([0]).cast(_PIECES_TYPE))
-        return rows.join(blocks, block).withColumn("_piece", F.explode(keys)).drop("_is_large")
+        sized = skewed_join(rows, blocks, block)
+        return sized.withColumn("_piece", F.explode(keys)).drop("_is_large")
 
     pairs = keyed(probes, _sought_pieces(F.col(probe_text), max_edits)).join(
         keyed(entries, _own_pieces(F.col(entry_text), max_edits)), [*block, "_piece"]

@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import union_all
+from playmart.operators.joins import skewed_join, union_all
 from playmart.sources.scratch import checkpoint, materialize
 
+# A node with more outgoing edges has them spread over several tasks.
+EDGES_PER_SALT = 500_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` on an edge between two nodes its ``component``: its smallest node.
@@ -35,14 +38,14 @@ def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its smallest one."""
-    moved = links.join(_smallest_neighbours(links, "low"), "low", "left")
+    moved = skewed_join(links, _smallest_neighbours(links, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    moved = links.join(_smallest_neighbours(links, "high"), "high")
+    moved = skewed_join(links, _smallest_neighbours(links, "high"), ["high"])
     return moved.select(other.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
@@ -54,7 +57,11 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    edges_per_salt: int = EDGES_PER_SALT,
 ) -> DataFrame:
     """Each ``node``'s weighted PageRank ``score`` after ``iterations``, from an even start.
 
@@ -62,30 +69,30 @@ def pagerank(
     ``weight``. A node without outgoing edges shares its score evenly among all nodes, so the
     scores always add up to 1.
     """
-    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    nodes = materialize(nodes.join(totals, "node", "left"))
-    size, sinks = nodes.agg(F.count("*"), F.count_if(F.isnull("outflow"))).first()
+    edges = edges.withColumnRenamed("source", "node")
+    senders = edges.groupBy("node").agg(
+        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / edges_per_salt).alias("salts")
+    )
+    nodes = materialize(nodes.join(senders, "node", "left"))
+    size, sinks = nodes.agg(F.count("*"), F.count_if(F.isnull("salts"))).first()
     even = 1 / max(size, 1)
     scores, stranded = nodes.withColumn("score", F.lit(even)), sinks * even
 
+    links = skewed_join(edges, nodes, ["node"]).selectExpr(
+        "node", "pmod(hash(target), salts) AS salt", "target", "weight / outflow AS share"
+    )
     # Shuffled and sorted once; after that, only the scores move to meet the edges.
-    links = edges.withColumnRenamed("source", "node")
-    links = links.repartition("node").sortWithinPartitions("node").persist()
+    place = ["node", "salt"]
+    links = links.repartition(*place).sortWithinPartitions(*place).persist()
     try:
         for _ in range(iterations):
-            sent = links.join(scores, "node").selectExpr(
-                "target AS node", "score * weight / outflow AS got"
-            )
+            offered = scores.selectExpr("node", "explode(sequence(0, salts - 1)) AS salt", "score")
+            sent = links.join(offered, place).selectExpr("target AS node", "score * share AS got")
             received = F.zeroifnull(F.sum("got")) + stranded * even
-            scores = checkpoint(
-                union_all([nodes, sent])
-                .groupBy("node")
-                .agg(
-                    F.max("outflow").alias("outflow"),
-                    ((1 - damping) * even + damping * received).alias("score"),
-                )
-            )
-            stranded = scores.where(F.isnull("outflow")).agg(F.sum("score")).first()[0] or 0.0
+            score = (1 - damping) * even + damping * received
+            per_node = union_all([nodes, sent]).groupBy("node")
+            scores = checkpoint(per_node.agg(F.max("salts").alias("salts"), score.alias("score")))
+            stranded = scores.where(F.isnull("salts")).agg(F.sum("score")).first()[0] or 0.0
     finally:
         links.unpersist()
     return scores.select("node", "score")

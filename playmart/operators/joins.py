@@ -1,4 +1,4 @@
-"""Joins in which null equals null, and unions of any number of DataFrames."""
+"""Joins on hot or null keys, and set operations."""
 
 from __future__ import annotations
 
@@ -11,6 +11,23 @@ from pyspark.sql import functions as F
 from playmart.functions.compare import all_of
 
 
+def skewed_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to a ``lookup`` with few rows per key.
+
+    Spark broadcasts the lookup if it is small, and otherwise splits the hot keys' partitions by
+    their measured size. But it silently gives up splitting when the lookup comes straight from an
+    aggregation by ``keys``, or when the next step would reuse the join's partitioning. So this
+    hides the partitioning in both places.
+    """
+
+    def unpartitioned(side: DataFrame) -> DataFrame:
+        return side.withColumn(keys[0], F.explode(F.array(keys[0])))
+
+    return unpartitioned(rows.join(unpartitioned(lookup), list(keys), how))
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null is a value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -23,6 +40,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return join_nulls_equal(rows, stored.select(*keys).distinct(), keys, "left_anti")
 
 
+def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that ``stored`` lacks: SQL's ``EXCEPT``, in one shuffle and no join."""
+    sides = rows.selectExpr("*", "true AS _is_new"), stored.selectExpr("*", "false AS _is_new")
+    grouped = union_all(sides).groupBy(*rows.columns).agg(F.every("_is_new").alias("_is_new"))
+    return grouped.where("_is_new").drop("_is_new")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

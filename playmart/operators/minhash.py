@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skewed_join
 from playmart.operators.pairs import tiled_pairs
 from playmart.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def similar_sets(
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     shard = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / shard_members))
     shards = materialize(
-        members.join(sizes.where(F.col("size") >= min_size), "owner")
+        skewed_join(members, sizes.where(F.col("size") >= min_size), ["owner"])
         .groupBy("owner", "size", shard.alias("shard"))
         .agg(F.collect_list("member").alias("members"))
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skewed_join
+
 TILE_ROWS = 512
 
 
@@ -21,7 +23,7 @@ def tiled_pairs(
     """
     sizes = rows.groupBy(*keys).count().where(F.col("count") > 1)
     strips = sizes.select(*keys, F.ceil(F.col("count") / tile_rows).cast("int").alias("_strips"))
-    placed = rows.select(*keys, value.alias("_value")).join(strips, list(keys))
+    placed = skewed_join(rows.select(*keys, value.alias("_value")), strips, keys)
     strip = F.pmod(F.hash("_value"), "_strips")
 
     def side(name: str, own: str, other: str, partners: Column) -> DataFrame:

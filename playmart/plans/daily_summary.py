@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart import star
 from playmart.model import SONGPLAYS, Table, plain_fields
 from playmart.operators.conform import accepted
-from playmart.operators.joins import absent_from, join_nulls_equal
+from playmart.operators.joins import join_nulls_equal, new_rows
 from playmart.sources.layout import days_in
 from playmart.sources.warehouse import Warehouse
 
@@ -58,8 +58,7 @@ def update_summary(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     staged = accepted(star.play_rows(events), SONGPLAYS).select(*columns)
     days = days_in(staged, "start_time")
 
-    unseen = absent_from(staged.distinct(), warehouse.read(DELIVERED_PLAYS, days), columns)
-    warehouse.append(DELIVERED_PLAYS, unseen)
+    warehouse.append(DELIVERED_PLAYS, new_rows(staged, warehouse.read(DELIVERED_PLAYS, days)))
     stored = warehouse.read(SONGPLAYS, days).select(*columns)
     figures = summarise(stored.unionByName(warehouse.read(DELIVERED_PLAYS, days)))
     warehouse.rewrite(DAILY_SUMMARY, figures, days)

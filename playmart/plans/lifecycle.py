@@ -49,12 +49,15 @@ def reset(warehouse: Warehouse) -> None:
     create_tables(warehouse)
 
 
-def compact(warehouse: Warehouse, tables: Sequence[Table] = STAR_TABLES) -> None:
+def compact(
+    warehouse: Warehouse, tables: Sequence[Table] = STAR_TABLES, min_folders: int = 1
+) -> None:
     """Write tables again, row for row, in their declared buckets and sort order.
 
     Adopted tables get their layout this way, and the small files of many appends are merged.
+    A greater ``min_folders`` limits the work to the periods that lie in so many pieces.
     """
-    map_jobs(warehouse.spark, lambda table: warehouse.rewrite(table, warehouse.read(table)), tables)
+    map_jobs(warehouse.spark, lambda table: warehouse.compact(table, min_folders), tables)
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:

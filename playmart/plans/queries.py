@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,11 +131,13 @@ def append_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ARTISTS)
 
 
-def write_star_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket and sort the stored tables, declare that in the catalog, and audit the files."""
+def write_star_layout(
+    spark: SparkSession, data_dir: str, database: str = "playmart_scratch"
+) -> DataFrame:
+    """Bucket and sort the stored tables, declare them in ``database``, and audit the files."""
     warehouse = Dataset(spark, data_dir).warehouse(*STAR_TABLES)
     lifecycle.compact(warehouse)
-    register_tables(warehouse, f"playmart_{uuid4().hex}")
+    register_tables(warehouse, database)
     return lifecycle.audit_layout(warehouse)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import map_jobs
 from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
-from playmart.operators.joins import union_all
+from playmart.operators.joins import skewed_join, union_all
 from playmart.sources.warehouse import Warehouse
 from playmart.star import is_paid
 
@@ -30,7 +30,7 @@ def sample_listeners(
 
     def copy(table: Table, *others: DataFrame) -> None:
         wanted = union_all(rows.select(table.key) for rows in (plays, *others)).distinct()
-        target.replace(table, tables[table.name].join(wanted, table.key, "left_semi"))
+        target.replace(table, skewed_join(tables[table.name], wanted, [table.key], "left_semi"))
 
     map_jobs(target.spark, copy, (USERS, SONGS, TIME))
     copy(ARTISTS, target.read(SONGS))

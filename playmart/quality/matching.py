@@ -12,6 +12,7 @@ from playmart.functions.times import day_of
 from playmart.model import SONGPLAYS
 from playmart.operators.conform import fits
 from playmart.operators.fuzzy import edit_distance_join
+from playmart.operators.joins import skewed_join
 from playmart.operators.ranking import first_per_group
 from playmart.star import RECORDING
 
@@ -40,7 +41,7 @@ def unmatched_reasons(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     rows = unmatched_recordings(events, catalogue).withColumns(loose)
     for reason, columns in agreements.items():
         agreeing = known.select(*columns).distinct().withColumn(reason, F.lit(reason))
-        rows = rows.join(agreeing, columns, "left")
+        rows = skewed_join(rows, agreeing, columns, "left")
     incomplete = F.when(any_of(map(F.isnull, RECORDING)), "missing_field")
     reason = F.coalesce(incomplete, *agreements, F.lit("unknown_artist"))
     return rows.select(*RECORDING, reason.alias("reason"), "play_count")
@@ -124,7 +125,7 @@ def reconcile_fact(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     totals = pairs.groupBy(*RECORDING).agg(
         F.min(ids).alias("first"), F.sum("count").alias("copies")
     )
-    matches = pairs.join(totals, RECORDING).withColumn("is_first", ids == F.col("first"))
+    matches = skewed_join(pairs, totals, RECORDING).withColumn("is_first", ids == F.col("first"))
 
     counted, is_valid = F.coalesce("is_first", F.lit(True)), F.col("is_valid")
     figures = {
@@ -134,7 +135,7 @@ def reconcile_fact(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         "fanned_out": F.zeroifnull(F.sum(F.when(counted & is_valid, F.col("copies") - 1))),
     }
     per_fact_row = (
-        plays.join(matches, RECORDING, "left")
+        skewed_join(plays, matches, RECORDING, "left")
         .groupBy(*play, "fingerprint", "is_valid", "song_id", "artist_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )

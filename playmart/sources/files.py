@@ -66,6 +66,7 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Create the folder, and have it removed when the Spark application ends."""

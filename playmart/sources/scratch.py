@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from playmart.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -28,12 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder that lasts until the Spark application ends."""
+    """A new empty folder. It lasts until its :func:`scratch_scope` or the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), "playmart")
     folder.remove_at_exit()
+    _scope.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this block makes when it ends, for long-running jobs."""
+    made: list[OwnFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a Parquet table whose readers prune columns and know its size."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -248,6 +249,20 @@ class Warehouse:
         base = base.but(adopted=None, folders=kept, marks=None)
         return self.publish(self._write(table, base, rows, strict, first_key), notes)
 
+    def compact(self, table: Table, min_folders: int = 1) -> None:
+        """Write each period that has ``min_folders`` or more again as one, row for row.
+
+        By default that is the whole table, adopted rows included, which so get their layout.
+        """
+        base = self.existing(table)
+        counts = Counter(map(period_of, base.folders))
+        merged = [folder for folder in base.folders if counts[period_of(folder)] >= min_folders]
+        taken_in, left_out = (base.adopted, None) if min_folders == 1 else (None, base.adopted)
+        if merged or taken_in:
+            rows = self._rows(base.declaration, merged, taken_in)
+            rest = base.but(adopted=left_out, folders=sorted(set(base.folders) - set(merged)))
+            self.publish(self._write(base.declaration, rest, rows, strict=True))
+
     def _write(
         self, table: Table, base: Version, rows: DataFrame, strict: bool, first_key: int = 0
     ) -> Written:

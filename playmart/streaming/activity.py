@@ -9,6 +9,7 @@ from playmart import star
 from playmart.functions.compare import ascending, fingerprint
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, day_of, floor_to, time_of
 from playmart.model import EVENTS, Table, plain_fields
+from playmart.operators.joins import skewed_join
 from playmart.operators.ranking import first_per_group, top_per_group
 from playmart.operators.sequences import latest_before
 from playmart.streaming.ledger import LiveTable
@@ -125,7 +126,8 @@ def _errors_with_songs(entries: DataFrame) -> DataFrame:
     session = ["user_id", "session_id"]
     errors = entries.where(~F.col("is_play")).select(*session, "ts", "day").distinct()
     # Errors are rare, so most sessions' plays need not be looked at.
-    plays = entries.where("is_play").join(errors.select(*session).distinct(), session, "left_semi")
+    troubled = errors.select(*session).distinct()
+    plays = skewed_join(entries.where("is_play"), troubled, session, "left_semi")
     plays = first_per_group(plays, [*session, "ts"], ascending("song", "artist"))
     plays = plays.select(*session, "ts", "song", "artist")
     return latest_before(errors, plays, session, "ts", ERROR_REACH_MS).selectExpr(

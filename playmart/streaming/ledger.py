@@ -16,17 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.model import Table
-from playmart.operators.joins import absent_from
+from playmart.operators.joins import new_rows
 from playmart.sources.layout import days_in, on_days
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import Batch, start_stream
 
 
-def unseen_rows(batch: Batch, ledger: Table, days: Collection[date]) -> DataFrame:
-    """The batch's distinct rows that the ledger lacks. ``days`` are those that they fall on."""
-    return absent_from(batch.rows.distinct(), batch.warehouse.read(ledger, days), ledger.columns)
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A table that always equals ``compute`` of the distinct ``entries`` of all events so far.
@@ -54,7 +49,7 @@ class LiveTable:
     def _apply(self, batch: Batch) -> None:
         warehouse = batch.warehouse
         days = days_in(batch.rows, self.ledger.dated_by)
-        fresh = unseen_rows(batch, self.ledger, days)
+        fresh = new_rows(batch.rows, warehouse.read(self.ledger, days))
         batch.step(self.ledger, warehouse.append, self.ledger, fresh)
 
         affected = _shifted(days, self.reach)

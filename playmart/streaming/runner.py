@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.model import Table
+from playmart.sources.scratch import scratch_scope
 from playmart.sources.warehouse import Warehouse
 
+# Every append adds a folder to each period that it touches. So many of them are merged into one.
+COMPACT_AT_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,6 +36,8 @@ class Batch:
         note = f"stream:{self.name}"
         if self.warehouse.version(table).notes.get(note) != self.batch_id:
             write(*args, notes={note: self.batch_id}, **options)
+        if table.dated_by:
+            self.warehouse.compact(table, COMPACT_AT_FOLDERS)
 
 
 def start_stream(
@@ -52,7 +58,8 @@ def start_stream(
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         arrived.persist()
         try:
-            apply(Batch(warehouse, name, f"{query_id}/{number}", arrived))
+            with scratch_scope():
+                apply(Batch(warehouse, name, f"{query_id}/{number}", arrived))
         finally:
             arrived.unpersist()
 

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart import star
 from playmart.functions.times import MINUTE_MS, day_of, floor_to, time_of
 from playmart.model import Table, plain_fields
+from playmart.operators.joins import new_rows
 from playmart.operators.sequences import merge_spans
 from playmart.sources.layout import days_in
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming.ledger import unseen_rows
 from playmart.streaming.runner import Batch, start_stream
 
 IDLE_MS = 30 * MINUTE_MS
@@ -58,7 +58,7 @@ def _apply(batch: Batch) -> None:
     days = days_in(batch.rows, "day")
     if not days:
         return
-    fresh = unseen_rows(batch, PLAY_TIMES, days)
+    fresh = new_rows(batch.rows, warehouse.read(PLAY_TIMES, days))
 
     # Plays within one idle spell always share a session, which leaves a user 48 spans a day.
     new = fresh.groupBy("user_id", floor_to(F.col("ts"), IDLE_MS).alias("spell")).agg(

@@ -80,7 +80,7 @@ def test_hot_keys(spark, folder):
     sql = "SELECT userid::VARCHAR, song, artist FROM events_data WHERE page = 'NextSong'"
     plays = exactly(folder, sql)
     counts = Counter(pair for row in plays for pair in zip(("userid", "song", "artist"), row))
-    found = {row[:2]: row.approx_count for row in analytics.approx_hot_keys(spark, folder).collect()}
+    found = {row[:2]: row[2] for row in analytics.approx_hot_keys(spark, folder).collect()}
     due = {key for key, n in counts.items() if key[1] is not None and n >= 0.005 * len(plays)}
     assert due <= found.keys()
     for key, estimate in found.items():

@@ -60,7 +60,7 @@ def test_crowded_groups_get_the_numbers_of_a_plain_window(spark, dice):
 @pytest.mark.parametrize("chunk_size", [1, 10, 10_000])
 def test_neighbours_are_found_across_any_chunks(spark, dice, chunk_size):
     times = {key: sorted(dice.sample(range(500), size)) for key, size in enumerate([1, 2, 9, 200])}
-    rows = frame(spark, "key int, time int", [(k, t) for k, listed in times.items() for t in listed])
+    rows = frame(spark, "key int, time int", [(key, t) for key in times for t in times[key]])
     arguments = rows, ["key"], F.floor(F.col("time") / chunk_size), [F.asc("time")], "time"
 
     def expected(pick):
@@ -93,8 +93,8 @@ def test_the_edit_distance_join_misses_nothing(spark, dice, max_edits, small_blo
         return sorted({(dice.randrange(2), word) for word in words})
 
     probes, entries = texts(), texts()
-    sides = frame(spark, "b int, probe string", probes), frame(spark, "b int, entry string", entries)
-    found = edit_distance_join(*sides, ["b"], "probe", "entry", max_edits, small_block_rows)
+    sides = frame(spark, "b int, p string", probes), frame(spark, "b int, e string", entries)
+    found = edit_distance_join(*sides, ["b"], "p", "e", max_edits, small_block_rows)
     assert bag(found.distinct()) == bag(
         (block, probe, entry, edits)
         for block, probe in probes
@@ -191,7 +191,7 @@ def test_pagerank_equals_the_matrix_iteration(spark):
 
     rows = [(*place, int(weight)) for place, weight in np.ndenumerate(weights) if weight]
     edges = frame(spark, "source long, target long, weight long", rows)
-    scores = pagerank(spark.range(12).toDF("node"), edges, iterations=4)
+    scores = pagerank(spark.range(12).toDF("node"), edges, iterations=4, edges_per_salt=2)
     assert dict(scores.collect()) == pytest.approx(dict(enumerate(expected)))
 
 

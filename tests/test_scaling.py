@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart import star
 from playmart.analytics import history, sessions
 from playmart.model import CATALOGUE, EVENTS
+from playmart.operators.joins import skewed_join
 from playmart.quality import checks
 from playmart.sources.dataset import Dataset
 from playmart.sources.scratch import materialize
@@ -45,6 +46,19 @@ def test_the_checks_need_no_join_and_read_only_keys(data):
     assert "user_agent" not in plan
 
 
+def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark):
+    numbers = spark.range(30_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    sizes = rows.groupBy("key").count()
+
+    def plan_of(joined):
+        return final_plan(joined.groupBy("key", "count").agg(F.max("value")))
+
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" not in plan_of(rows.join(sizes, "key"))
+        assert "skew=true" in plan_of(skewed_join(rows, sizes, ["key"]))
+
+
 def test_a_hit_song_is_split_when_the_catalogue_is_too_large_to_broadcast(data):
     is_hit = F.pmod(F.xxhash64("ts"), F.lit(3)) == 0
     hit = {"song": "Hit", "artist": "Star", "length": 1.0}

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from playmart.model import ARTISTS, SONGPLAYS, USERS, Table, plain_fields
 from playmart.plans import lifecycle
 from playmart.sources.catalog import register_tables
+from playmart.sources.files import Location
 from playmart.sources.layout import Layout
-from playmart.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from playmart.sources.scratch import materialize, scratch_scope, shared_folder
 from playmart.sources.warehouse import (
     ConcurrentWriteError,
     MissingTableError,
@@ -105,6 +106,18 @@ def test_other_days_files_are_neither_opened_nor_rewritten(spark, warehouse):
     assert set(warehouse.read(SONGPLAYS).inputFiles()) == before - {second}
 
 
+def test_compaction_can_be_limited_to_fragmented_days(spark, warehouse):
+    for days in ([1, 2], [2], [2]):
+        warehouse.append(SONGPLAYS, plays(spark, *days), notes={"batch": "last"})
+    before, state = bag(warehouse.read(SONGPLAYS)), warehouse.version(SONGPLAYS)
+    warehouse.compact(SONGPLAYS, min_folders=3)
+
+    after = warehouse.version(SONGPLAYS)
+    assert len(after.folders) == 2 and after.folders[0] == state.folders[0]
+    assert (after.marks, after.notes) == (state.marks, state.notes)
+    assert bag(warehouse.read(SONGPLAYS)) == before
+
+
 def test_an_adopted_table_is_never_changed(spark, warehouse, tmp_path):
     outside = tmp_path / "outside"
     users(spark, "free", "paid").write.partitionBy("level").parquet(str(outside))
@@ -181,7 +194,11 @@ def test_layouts_get_finer_as_the_fact_table_grows():
     assert Layout.for_size(10**14) == Layout("day", 1024)
 
 
-def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
-    assert shared_folder(spark) == spark.conf.get(CHECKPOINT_SETTING, shared_folder(spark))
-    folder = shared_folder(spark).removeprefix("file:")
-    assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
+def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        [path] = materialize(spark.range(3).coalesce(1)).inputFiles()
+        assert shared_folder(spark).removeprefix("file:") in path
+        assert Location(spark, path).exists()
+    assert not Location(spark, path).exists()
+    assert lasting.count() == 3
