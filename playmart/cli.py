@@ -72,9 +72,8 @@ def _reload(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Remove plays that were loaded twice, and put the time table right."""
-    repairs.remove_double_loads(warehouse)
-    repairs.repair_time(warehouse)
+    """Repair repeated plays and keys and missing dimension rows, and check the result."""
+    repairs.repair_star(warehouse)
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -99,6 +98,11 @@ def _unused(warehouse: Warehouse, options: argparse.Namespace) -> None:
             print(folder)
 
 
+def _quarantine(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Print how many records each table has refused, and why."""
+    lifecycle.quarantine_summary(warehouse).orderBy("table_name").show(options.rows)
+
+
 def _dashboard(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Publish the five dashboard panels and print their figures."""
     refresh_dashboard(warehouse).orderBy("panel", "ordinal").show(options.rows, truncate=False)
@@ -171,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("register", _register).add_argument("database")
     add("unused", _unused)
+    add("quarantine", _quarantine, printed)
     add("dashboard", _dashboard, printed)
     add("sql", _sql, printed).add_argument("statement")
     return parser

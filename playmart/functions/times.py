@@ -11,7 +11,6 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
-WEEK_MS = 7 * DAY_MS
 
 # The years 1 to 9999, which a SQL timestamp can hold, in epoch milliseconds.
 _EARLIEST_MS = -62_135_596_800_000

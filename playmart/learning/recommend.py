@@ -117,7 +117,7 @@ def most_popular(heard: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hit_shares(heard: DataFrame, offered: DataFrame, later: DataFrame, k: int = 10) -> HitShares:
-    """Judge ``offered`` and the baseline on the users of ``heard`` who play again ``later``."""
+    """Measure ``offered`` and the baseline on the users of ``heard`` who play again ``later``."""
     played = later.where(F.isnotnull("song_id")).select("user_id", "song_id").distinct()
     offers = {"model": offered, "baseline": most_popular(heard, k)}
     flags = {name: played.join(rows, played.columns, "left_semi") for name, rows in offers.items()}

@@ -30,7 +30,7 @@ def upsert_users(
     ``change`` is ``inserted``, ``updated``, ``unchanged``, or ``kept`` for a user of whom the
     events say nothing that fits.
     """
-    merged = upsert(_one_row_per_key(warehouse, USERS), star.user_rows(events), USERS)
+    merged = upsert(one_row_per_key(warehouse, USERS), star.user_rows(events), USERS)
     return _apply(warehouse, USERS, merged, strict, notes)
 
 
@@ -41,7 +41,7 @@ def upsert_songs(
 
     ``change`` is ``inserted``, ``updated`` or ``unchanged``.
     """
-    target = star.best_song_rows(warehouse.read(SONGS))
+    target = one_row_per_key(warehouse, SONGS)
     merged = upsert(target, star.song_rows(catalogue), SONGS, prefer_stored=_has_higher_year)
     return _apply(warehouse, SONGS, merged.replace("kept", "unchanged", "change"), strict, notes)
 
@@ -62,7 +62,7 @@ def sync_artists(
     if used_by is None:
         used_by = [warehouse.read(SONGS), warehouse.read(SONGPLAYS)]
     in_use = union_all(rows.select("artist_id") for rows in (catalogue, *used_by)).distinct()
-    merged = upsert(_one_row_per_key(warehouse, ARTISTS), star.artist_rows(catalogue), ARTISTS)
+    merged = upsert(one_row_per_key(warehouse, ARTISTS), star.artist_rows(catalogue), ARTISTS)
     change = (
         F.when(F.isnull("in_use"), "deleted")
         .when(F.col("change") == "kept", "unchanged")
@@ -72,7 +72,10 @@ def sync_artists(
     return _apply(warehouse, ARTISTS, merged.withColumn("change", change), strict, notes)
 
 
-def _one_row_per_key(warehouse: Warehouse, table: Table) -> DataFrame:
+def one_row_per_key(warehouse: Warehouse, table: Table) -> DataFrame:
+    """A stored dimension without repeats: a song's highest year, else the row that sorts first."""
+    if table == SONGS:
+        return star.best_song_rows(warehouse.read(table))
     return first_per_group(warehouse.read(table), [table.key], ascending(*table.value_columns))
 
 

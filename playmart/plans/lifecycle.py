@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.concurrency import map_jobs
 from playmart.model import STAGING_TABLES, STAR_TABLES, Table
 from playmart.operators.joins import union_all
+from playmart.sources.layout import bucket_number
 from playmart.sources.warehouse import Warehouse
 
 ALL_TABLES = (*STAGING_TABLES, *STAR_TABLES)
@@ -84,6 +85,30 @@ def describe(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) -> Data
     return union_all(map(columns_of, tables)).withColumnRenamed("name", "column_name")
 
 
+def quarantine_summary(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) -> DataFrame:
+    """How many distinct records each table has refused, by reason and offending column."""
+    refused = union_all(
+        warehouse.quarantine(table).withColumn("table_name", F.lit(table.name)) for table in tables
+    )
+    kinds = refused.groupBy("table_name", "reason", "bad_column")
+    return kinds.agg(F.count("*").alias("record_count"))
+
+
+def bucket_skew(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
+    """How evenly each of ``columns`` would spread the rows over ``buckets``, in one pass.
+
+    ``skew`` is the largest bucket over the mean one, and so how much longer than the average task
+    the slowest one of a bucketed join would run.
+    """
+    numbers = F.posexplode(F.array(*(bucket_number(name, buckets) for name in columns)))
+    sizes = rows.select(numbers.alias("place", "bucket")).groupBy("place", "bucket").count()
+    return sizes.groupBy(F.get(F.lit(list(columns)), "place").alias("column_name")).agg(
+        F.count("*").alias("used_buckets"),
+        F.max("count").alias("largest_bucket_rows"),
+        (F.max("count") * buckets / F.sum("count")).alias("skew"),
+    )
+
+
 def audit_layout(warehouse: Warehouse, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:
     """Per table: rows, distinct keys, files, and rows that sort below the one before them."""
 

@@ -211,6 +211,25 @@ def repair_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repair_time(Dataset(spark, data_dir).warehouse(SONGPLAYS, TIME))
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored tables' repeats and orphans, and return the checks before and after."""
+    return repairs.repair_star(Dataset(spark, data_dir).warehouse(*STAR_TABLES), enforce=False)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema from staging, and count what each table refused and why."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse()
+    full_load.build_star(warehouse, *data.staging(), stop_after=SONGPLAYS)
+    return lifecycle.quarantine_summary(warehouse)
+
+
+def bucket_key_skew(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """How evenly each key of the stored fact table would serve as its bucketing column."""
+    keys = ["user_id", "song_id", "artist_id", "session_id", "start_time"]
+    return lifecycle.bucket_skew(Dataset(spark, data_dir).read(SONGPLAYS), keys, buckets)
+
+
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored plays by day and level, then update that with the staged plays."""
     data = Dataset(spark, data_dir)

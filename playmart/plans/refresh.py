@@ -35,9 +35,4 @@ def refresh_star(
     load.step(ARTISTS, dimensions.sync_artists, warehouse, catalogue, used_by, strict=strict)
     load.step(SONGPLAYS, facts.merge_plays, warehouse, events, catalogue, strict=strict)
     load.step(TIME, repairs.repair_time, warehouse, confirm=False)
-
-    after = checks.gate(warehouse.star(), enforce=enforce)
-    earlier = checks.report(before).selectExpr("check_id", "observed AS observed_before")
-    return earlier.join(after, "check_id").selectExpr(
-        "check_id", "observed_before", "observed AS observed_after", "passed"
-    )
+    return checks.before_and_after(before, warehouse.star(), enforce=enforce)

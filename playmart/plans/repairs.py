@@ -1,4 +1,7 @@
-"""Repair the stored fact and time tables, rewriting only the days that need it."""
+"""Repair the stored star schema from what it holds itself, without any staged data.
+
+Of the two large tables, plays and time, only the days that need it are rewritten.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +9,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import star
-from playmart.functions.compare import any_of
+from playmart.functions.compare import any_of, ascending
 from playmart.functions.times import calendar_fields
-from playmart.model import SONGPLAYS, TIME
-from playmart.operators.joins import join_nulls_equal, union_all
+from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.operators.joins import join_nulls_equal, new_rows, skewed_join, union_all
+from playmart.operators.ranking import first_per_group
+from playmart.plans.dimensions import one_row_per_key
 from playmart.quality import checks
 from playmart.sources.layout import days_in
-from playmart.sources.scratch import checkpoint
+from playmart.sources.scratch import checkpoint, materialize
 from playmart.sources.warehouse import Notes, Warehouse
 
 
+def repair_star(warehouse: Warehouse, *, enforce: bool = True) -> DataFrame:
+    """Run every repair, and return each check's count before and after.
+
+    Afterwards a check can only fail on an empty table or on a song that names no artist at all.
+    Each repair finds its own work, so a stopped run is simply started again.
+    """
+    before = warehouse.star()
+    remove_double_loads(warehouse)
+    renumber_repeated_ids(warehouse)
+    plays = warehouse.read(SONGPLAYS)
+    repair_dimension(warehouse, USERS, plays)
+    repair_dimension(warehouse, SONGS, plays)
+    repair_dimension(warehouse, ARTISTS, plays, warehouse.read(SONGS))
+    repair_time(warehouse, confirm=False)
+    return checks.before_and_after(before, warehouse.star(), enforce=enforce)
+
+
+def repair_dimension(warehouse: Warehouse, table: Table, *used_by: DataFrame) -> None:
+    """Leave one row per key, and add an otherwise empty row for each key that is only used.
+
+    Such placeholders keep plays from dropping out of inner joins until a merge fills them in.
+    """
+    rows = one_row_per_key(warehouse, table)
+    used = union_all(child.select(table.key) for child in used_by).dropna()
+    placeholders = new_rows(used, warehouse.read(table).select(table.key))
+    if table == SONGS:
+        # A null year would count as the highest, and keep the real song out of every merge.
+        placeholders = placeholders.withColumn("year", F.lit(0).cast("smallint"))
+    warehouse.rewrite(table, union_all([rows, placeholders]), strict=True)
+
+
+def renumber_repeated_ids(warehouse: Warehouse) -> None:
+    """Of different plays that share an id, leave it to the earliest and give the rest new ones."""
+    key, play = SONGPLAYS.key, SONGPLAYS.value_columns
+    stored = warehouse.read(SONGPLAYS)
+    repeated = materialize(stored.groupBy(key).count().where(F.col("count") > 1))
+    sharing = materialize(skewed_join(stored, repeated, [key], "left_semi"))
+    if days := days_in(sharing, "start_time"):
+        owners = first_per_group(sharing, [key], ascending(*play))
+        owners = owners.select(key, F.struct(*play).alias("owner"))
+        keeps_id = F.isnull("owner") | (F.col("owner") == F.struct(*play))
+        rows = skewed_join(warehouse.read(SONGPLAYS, days), owners, [key], "left")
+        rows = rows.withColumn(key, F.when(keeps_id, F.col(key)))
+        warehouse.rewrite(SONGPLAYS, rows, days, strict=True)
+
+
 def remove_double_loads(warehouse: Warehouse) -> DataFrame:
     """Keep one row, with the smallest id, of each play that is stored more than once.
 

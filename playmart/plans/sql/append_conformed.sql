@@ -1,4 +1,4 @@
 -- The stored artists, and every catalogue record that fits their table.
 FROM stored_artists
 UNION ALL
-SELECT * EXCLUDE (fits, place) FROM ({{offered_artists}}) WHERE fits
+SELECT * EXCLUDE (problem, place) FROM ({{offered_artists}}) WHERE problem IS NULL

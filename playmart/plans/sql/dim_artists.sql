@@ -1,2 +1,2 @@
 -- Each artist's record whose name sorts first, if it fits the artist table.
-SELECT * EXCLUDE (fits, place) FROM ({{offered_artists}}) WHERE fits AND place = 1
+SELECT * EXCLUDE (problem, place) FROM ({{offered_artists}}) WHERE problem IS NULL AND place = 1

@@ -1,4 +1,4 @@
--- Each song's record with the highest year. Going through text rounds the shortest decimal form.
+-- Each song's record with the highest year. A duration is rounded from its shortest text.
 SELECT * REPLACE (try_cast(duration::VARCHAR AS DECIMAL(10, 5)) AS duration)
 FROM (
     SELECT DISTINCT ON (song_id) song_id, title, artist_id, year, duration

@@ -1,8 +1,5 @@
 -- Of each song's stored and staged row, the one with the higher year; the staged one on a tie.
-WITH target AS (
-    SELECT DISTINCT ON (song_id) * FROM stored_songs
-    ORDER BY year DESC NULLS FIRST, title, artist_id, duration
-),
+WITH target AS ({{single_stored_songs}}),
 merged AS (
     SELECT DISTINCT ON (song_id) * EXCLUDE (side)
     FROM (SELECT *, 1 AS side FROM ({{dim_songs}}) UNION ALL SELECT *, 2 FROM target)

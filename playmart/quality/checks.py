@@ -174,6 +174,15 @@ def gate(tables: Tables, checks: Sequence[Check] = CHECKS, *, enforce: bool = Tr
     return verdicts
 
 
+def before_and_after(before: Tables, after: Tables, *, enforce: bool = True) -> DataFrame:
+    """Put ``after`` through the :func:`gate`, and return its counts beside those of ``before``."""
+    later = gate(after, enforce=enforce)
+    earlier = report(before).selectExpr("check_id", "observed AS observed_before")
+    return earlier.join(later, "check_id").selectExpr(
+        "check_id", "observed_before", "observed AS observed_after", "passed"
+    )
+
+
 def offending_keys(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """The key values that fail a check, as text, with their rows counted with and without repeats.
 

@@ -108,6 +108,25 @@ def ambiguous_recordings(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def inconsistent_plays(songplays: DataFrame, songs: DataFrame) -> DataFrame:
+    """The id pairs of stored plays that contradict each other, which no key check can see.
+
+    A match gives a play both ids or neither, so the ``problem`` is ``no_artist``, ``no_song``, or
+    ``other_artist`` if the song dimension credits the song only to others.
+    """
+    ids = ["song_id", "artist_id"]
+    credits = songs.select(*ids).dropna().distinct()
+    pairs = songplays.groupBy(*ids).agg(F.count("*").alias("play_count"))
+    credited = credits.select("song_id", F.lit(True).alias("is_credited")).distinct()
+    problem = (
+        F.when(F.isnull("song_id"), F.when(F.isnotnull("artist_id"), "no_song"))
+        .when(F.isnull("artist_id"), "no_artist")
+        .when(F.col("is_credited"), "other_artist")
+    )
+    doubtful = skewed_join(pairs.join(credits, ids, "left_anti"), credited, ["song_id"], "left")
+    return doubtful.select(*ids, problem.alias("problem"), "play_count").dropna(subset="problem")
+
+
 def reconcile_fact(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Account for each day's fact rows: ``staged - rejected + fanned_out - collapsed``.
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.model import EVENTS, SONGPLAYS, TIME
+from playmart.model import EVENTS, SONGPLAYS, SONGS, TIME
 from playmart.quality import checks, matching, profiles, raw_records
 from playmart.sources.dataset import Dataset
 
@@ -21,6 +21,12 @@ def dq_offending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.offending_keys(Dataset(spark, data_dir).star())
 
 
+def dq_inconsistent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored plays that have only one of their two ids, or an artist other than their song's."""
+    data = Dataset(spark, data_dir)
+    return matching.inconsistent_plays(data.read(SONGPLAYS), data.read(SONGS))
+
+
 def dq_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and blank rates of every staged column."""
     return profiles.staged_null_rates(*Dataset(spark, data_dir).staging())

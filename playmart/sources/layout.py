@@ -54,6 +54,11 @@ class Layout:
         return next(cls(*choice) for limit, choice in _LAYOUT_BY_SIZE if fact_bytes < limit)
 
 
+def bucket_number(column: str, buckets: int) -> Column:
+    """The bucket into which Spark writes a row."""
+    return F.pmod(F.hash(column), F.lit(buckets))
+
+
 def filing_day(column: str) -> Column:
     """The day under which a row is filed by its date or time in ``column``."""
     return F.expr(_filing_day(column))
@@ -123,6 +128,6 @@ def _slice_name(table: Table, layout: Layout) -> Column:
 def _gathered(rows: DataFrame, table: Table, layout: Layout) -> DataFrame:
     """Bring each file's rows together. Unlike repartitioning, rebalancing splits a hot bucket."""
     if table.bucket_by:
-        bucket = F.pmod(F.hash(table.bucket_by), F.lit(layout.buckets))
+        bucket = bucket_number(table.bucket_by, layout.buckets)
         return rows.withColumn("bucket", bucket).hint("rebalance", SLICE, "bucket").drop("bucket")
     return rows.hint("rebalance", SLICE) if table.dated_by else rows

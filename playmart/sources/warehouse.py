@@ -239,8 +239,7 @@ class Warehouse:
         ``days`` are written again unchanged; all other folders stay as they are.
         """
         base = self.version(table)
-        needs_keys = table.generated_key and table.key not in rows.columns
-        first_key = _next_key(table, self._marks(table, base)) if needs_keys else 0
+        first_key = _next_key(table, self._marks(table, base))
         given_up = base.folders if days is None else _folders_of(base, days)
         if days is not None and (base.adopted or (given_up and base.layout.period != "day")):
             others = self._rows(table, given_up, base.adopted).where(~on_days(table.dated_by, days))

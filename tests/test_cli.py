@@ -59,9 +59,11 @@ def test_a_warehouse_from_first_load_to_dashboard(run, delivery, warehouse, tmp_
     assert unused and not any(path.startswith(folder) for path in live for folder in unused)
 
 
-def test_failed_checks_fail_the_load_but_undo_nothing(run, delivery, warehouse):
+def test_failed_checks_fail_the_load_but_undo_nothing(run, delivery, warehouse, capsys):
     sources = delivery("only", {**PLAY, "ts": 1000, "firstName": "f" * 101})
     assert run("load", *sources, "--strict") == 1
     assert not warehouse.exists(SONGPLAYS)
     assert run("load", *sources) == 1
     assert warehouse.read(SONGPLAYS).count() == 1
+    assert run("quarantine") == 0
+    assert "too_long|first_name" in capsys.readouterr().out

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.model import ARTISTS, CATALOGUE, EVENTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
-from playmart.plans import daily_summary, dimensions, facts, repairs
+from playmart.plans import daily_summary, dimensions, facts, lifecycle, repairs
 from playmart.plans.full_load import build_star
 from playmart.plans.refresh import refresh_star
 from playmart.plans.sampling import sample_listeners
@@ -145,6 +145,18 @@ def test_repairing_again_writes_nothing(data, warehouse):
     assert versions(warehouse) == before
 
 
+def test_a_repair_keeps_every_play_and_its_placeholders_yield_to_a_merge(spark, warehouse):
+    lifecycle.create_tables(warehouse)
+    plays = [(5, datetime(2024, 1, day), 1, None, "S", "A") for day in (1, 2, 2)]
+    warehouse.append(SONGPLAYS, frame(spark, SONGPLAYS, plays))
+    repairs.repair_star(warehouse)
+    first, second = warehouse.read(SONGPLAYS).orderBy("start_time").collect()
+    assert first.songplay_id == 5 < second.songplay_id
+
+    catalogue = frame(spark, CATALOGUE, [{"song_id": "S", "title": "Tide", "year": 0}])
+    assert dimensions.upsert_songs(warehouse, catalogue).first().title == "Tide"
+
+
 def test_the_daily_summary_follows_overlapping_deliveries(data, warehouse):
     warehouse.replace(SONGPLAYS, data.read(SONGPLAYS))
     daily_summary.build_summary(warehouse)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections import Counter
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 
 from playmart.model import ARTISTS, SONGPLAYS, USERS, Table, plain_fields
 from playmart.plans import lifecycle
+from playmart.plans.queries import bucket_key_skew
 from playmart.sources.catalog import register_tables
+from playmart.sources.dataset import Dataset
 from playmart.sources.files import Location
 from playmart.sources.layout import Layout
 from playmart.sources.scratch import materialize, scratch_scope, shared_folder
@@ -189,6 +193,17 @@ def test_one_users_plays_of_one_day_are_written_by_several_tasks(spark, warehous
     assert written.select("songplay_id").distinct().count() == 20_000
 
 
+def test_the_predicted_bucket_skew_is_that_of_the_written_files(spark, awkward_dir):
+    warehouse = Dataset(spark, awkward_dir).warehouse(SONGPLAYS)
+    warehouse.compact(SONGPLAYS)
+    files = warehouse.read(SONGPLAYS).select("_metadata.file_name").collect()
+    sizes = Counter(re.search(r"_(\d+)\.c", name)[1] for (name,) in files)
+
+    buckets, largest = warehouse.layout.buckets, max(sizes.values())
+    predicted = bucket_key_skew(spark, awkward_dir, buckets).where("column_name = 'user_id'")
+    assert predicted.first()[1:] == (len(sizes), largest, largest * buckets / len(files))
+
+
 def test_layouts_get_finer_as_the_fact_table_grows():
     assert Layout.for_size(10**6) == Layout("year", 4)
     assert Layout.for_size(10**14) == Layout("day", 1024)
