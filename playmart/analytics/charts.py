@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import period_start
 from playmart.operators.ranking import top_per_group
-from playmart.quality.profiles import FIRST_YEAR, LAST_YEAR
-from playmart.star import is_paid
+from playmart.sources.scratch import materialize
+from playmart.star import FIRST_YEAR, LAST_YEAR, is_paid
 
 
 def monthly_chart(songplays: DataFrame, places: int = 20) -> DataFrame:
@@ -17,7 +17,7 @@ def monthly_chart(songplays: DataFrame, places: int = 20) -> DataFrame:
     No month is sorted whole. A charted song's earlier rank is the number of songs that did at
     least as well then, which is counted in parallel.
     """
-    counts = (
+    counts = materialize(
         songplays.where(F.isnotnull("song_id"))
         .groupBy(period_start(F.col("start_time"), "month").alias("month_start"), "song_id")
         .agg(F.count("*").alias("play_count"))
@@ -91,7 +91,7 @@ def local_favourites(songplays: DataFrame, places: int = 5) -> DataFrame:
 
     ``lift`` is an artist's share of the location's listeners over their share of all listeners.
     """
-    heard = (
+    heard = materialize(
         songplays.where(F.isnotnull("artist_id") & (F.col("location") != ""))
         .select("location", "artist_id", "user_id")
         .distinct()

@@ -16,11 +16,9 @@ from playmart.functions.times import (
     period_start,
     time_of,
 )
-from playmart.operators.joins import union_all
 from playmart.operators.sequences import first_after, with_next
-from playmart.quality.profiles import LONGEST_SONG, SHORTEST_SONG
 from playmart.sources.scratch import checkpoint
-from playmart.star import SESSION
+from playmart.star import LONGEST_SONG, SESSION, SHORTEST_SONG
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -73,23 +71,32 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     Each step is the earliest one after the step before, in any session. Users are grouped by the
     week of their first free play.
     """
-    steps = {
-        "saw_plans": F.col("page") == star.PLANS_PAGE,
-        "upgraded": F.col("page") == star.UPGRADE_PAGE,
-        "played_paid": star.is_play() & star.is_paid(),
-    }
-    free_plays = star.plays(events, "userid", "ts").where(star.is_free())
-    latest = checkpoint(free_plays.groupBy("userid").agg(F.min("ts").alias("ts")))
-    week = period_start(day_of(F.col("ts")), "week")
-    reached = [latest.select("userid", week.alias("week_start"))]
-    for name, is_step in steps.items():
-        latest = checkpoint(first_after(latest, events.where(is_step), "userid", "ts", HOUR_MS))
-        reached.append(latest.select("userid", F.lit(1).alias(name)))
-    per_user = union_all(reached).groupBy("userid")
+    ts, page = F.col("ts"), F.col("page")
+    # Only the last step's existence matters, and a user's latest paid play settles that.
+    users = checkpoint(
+        star.plays(events, "userid", "ts")
+        .groupBy("userid")
+        .agg(
+            F.min(F.when(star.is_free(), ts)).alias("ts"),
+            F.max(F.when(star.is_paid(), ts)).alias("last_paid"),
+        )
+        .where(ts.isNotNull())
+    )
+    steps = events.where(page.isin(star.PLANS_PAGE, star.UPGRADE_PAGE)).select("userid", page, ts)
+    steps = checkpoint(steps.distinct())
+    viewed = first_after(users, steps.where(page == star.PLANS_PAGE), "userid", "ts", HOUR_MS)
+    viewed = checkpoint(viewed)
+    bought = first_after(viewed, steps.where(page == star.UPGRADE_PAGE), "userid", "ts", HOUR_MS)
     return (
-        per_user.agg(*(F.max(name).alias(name) for name in ("week_start", *steps)))
-        .groupBy("week_start")
-        .agg(F.count("*").alias("played_free"), *(F.count(name).alias(name) for name in steps))
+        users.join(viewed.withColumnRenamed("ts", "viewed"), "userid", "left")
+        .join(bought.withColumnRenamed("ts", "bought"), "userid", "left")
+        .groupBy(period_start(day_of(ts), "week").alias("week_start"))
+        .agg(
+            F.count("*").alias("played_free"),
+            F.count("viewed").alias("saw_plans"),
+            F.count("bought").alias("upgraded"),
+            F.count_if(F.col("last_paid") > F.col("bought")).alias("played_paid"),
+        )
     )
 
 

@@ -45,7 +45,7 @@ def similar_listeners(events: DataFrame, threshold: float = 0.3, min_artists: in
     The figures are exact, but about one in fifty pairs right at the threshold is missed.
     """
     heard = star.plays(events, "userid", "artist").selectExpr("userid AS owner", "artist AS member")
-    pairs = similar_sets(heard.distinct(), threshold, min_artists)
+    pairs = similar_sets(heard, threshold, min_artists)
     return pairs.toDF("user_a", "user_b", "shared_artists", "similarity")
 
 

@@ -1,7 +1,7 @@
 """Which items occur together in baskets, exactly, even if some baskets hold most of the items.
 
 Input is one row per distinct ``basket`` and ``item``. Pairing up a basket's items takes work in the
-square of its size, so the largest baskets are never paired up: each becomes one bit of a mask on
+square of its size, so the 63 largest baskets are set aside: each becomes one bit of a mask on
 its items, and what items share of them is counted from the masks.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import skewed_join, union_all
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.ranking import top_per_group
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import checkpoint, materialize
 
 # Baskets of up to so many items are cheap to pair up.
 SMALL_BASKET_ITEMS = 256
@@ -27,26 +27,28 @@ def frequent_sets(
     """Each set of 2 to ``max_size`` sorted ``items`` held by ``min_baskets`` or more ``baskets``.
 
     A set is only counted where two frequent sets that differ in their last item meet in a basket
-    (Zaki, "Scalable Algorithms for Association Mining", 2000). Fewer than ``min_baskets`` baskets
-    are masked, so every frequent set still turns up in an unmasked one.
+    (Zaki, "Scalable Algorithms for Association Mining", 2000).
     """
-    common = _common_items(contents, min_baskets)
-    listed, _ = _mask_largest(common, min(min_baskets - 1, _MASK_BITS), small_basket)
+    marked, _ = _mask_largest(_common_items(contents, min_baskets), small_basket)
+    # A set may lie in masked baskets alone. It is then found in the smallest of them, where each
+    # of its items has ``min_baskets - 1`` larger ones.
+    is_needed = f"bit IS NULL OR bit_count(shiftright(mask, bit)) >= {min_baskets}"
     # Each row is a frequent set in a basket: its ``stem``, its last ``item`` and its ``mask``.
     no_items = F.slice(F.array("item"), 1, 0)
-    found = listed.select("basket", no_items.alias("stem"), "item", "mask")
+    found = marked.where(is_needed).select("basket", "bit", no_items.alias("stem"), "item", "mask")
 
     levels = []
     for size in range(2, max_size + 1):
-        grown = tiled_pairs(found, ["basket", "stem"], F.struct("item", "mask")).select(
+        grown = tiled_pairs(found, ["basket", "stem"], F.struct("item", "mask", "bit")).select(
             "basket",
+            "a.bit",
             F.array_append("stem", F.col("a.item")).alias("stem"),
             "b.item",
             F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("mask"),
         )
         if size < max_size:
             grown = materialize(grown)
-        baskets = (F.count("*") + F.bit_count(F.max("mask"))).alias("baskets")
+        baskets = (F.count_if(F.isnull("bit")) + F.bit_count(F.max("mask"))).alias("baskets")
         frequent = grown.groupBy("stem", "item").agg(baskets).where(F.col("baskets") >= min_baskets)
         if size < max_size:
             frequent = materialize(frequent)
@@ -62,7 +64,8 @@ def nearest_items(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET_
     ``similarity`` is the Jaccard index, and ties go to the smaller item. Only items that have at
     least two ``shared`` baskets count as related.
     """
-    listed, items = _mask_largest(_common_items(contents, 2), _MASK_BITS, small_basket)
+    marked, items = _mask_largest(_common_items(contents, 2), small_basket)
+    listed = marked.where(F.isnull("bit"))
     pairs = tiled_pairs(listed, ["basket"], F.struct("item", "baskets", "mask"))
     met = pairs.groupBy("a", "b").count().where(F.col("count") + _masked_shared() >= 2)
     directed = met.selectExpr("inline(array((a, b), (b AS a, a AS b)))", "count")
@@ -122,21 +125,20 @@ def _common_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(skewed_join(contents, common, ["item"]))
 
 
-def _mask_largest(contents: DataFrame, most: int, small_basket: int) -> tuple[DataFrame, DataFrame]:
-    """Turn up to ``most`` large baskets into bits, higher ones for larger baskets.
+def _mask_largest(contents: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame]:
+    """Give each of the largest baskets a ``bit``, higher ones to larger baskets.
 
-    Returns the rows of the other baskets, and one row per item, both with the item's ``mask``.
+    Returns all rows with their basket's bit, if any, and one row per item; both have its ``mask``.
     """
     sizes = contents.groupBy("basket").count().where(F.col("count") > small_basket)
-    largest = sizes.orderBy(F.desc("count"), "basket").limit(most).collect()
-    if not largest:
-        unmasked = contents.withColumn("mask", F.lit(0).cast("bigint"))
-        return unmasked, unmasked.drop("basket").distinct()
+    largest = sizes.orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
+    by_size = F.sort_array(F.collect_list(F.struct("count", "basket")))["basket"]
+    bits = checkpoint(largest.agg(F.posexplode(by_size).alias("bit", "basket")))
+    if bits.isEmpty():
+        unmasked = contents.selectExpr("*", "CAST(NULL AS int) AS bit", "0L AS mask")
+        return unmasked, unmasked.select("item", "baskets", "mask").distinct()
 
-    bits = [(row.basket, 1 << place) for place, row in enumerate(reversed(largest))]
-    bits = contents.sparkSession.createDataFrame(bits, sizes.schema).toDF("basket", "bit")
     marked = contents.join(F.broadcast(bits), "basket", "left")
-    masks = marked.groupBy("item", "baskets").agg(F.zeroifnull(F.bit_or("bit")).alias("mask"))
-    masks = materialize(masks)
-    listed = marked.where(F.isnull("bit")).select("basket", "item")
-    return skewed_join(listed, masks, ["item"]), masks
+    mask = F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")
+    items = materialize(marked.groupBy("item", "baskets").agg(mask))
+    return skewed_join(marked.drop("baskets"), items, ["item"]), items

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import union_all
+from playmart.sources.scratch import checkpoint
+
 
 def every_day(figures: DataFrame, day: str) -> DataFrame:
     """``figures``, one row per ``day``, with zeros for missing days between its first and last."""
+    figures = checkpoint(figures)
     span = figures.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
-    filled = figures.unionByName(span.select(F.explode("days").alias(day)), True)
+    filled = union_all([figures, span.select(F.explode("days").alias(day))])
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns if name != day]
     return filled.groupBy(day).agg(*totals)

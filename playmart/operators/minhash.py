@@ -15,6 +15,15 @@ from playmart.sources.scratch import materialize
 SHARD_MEMBERS = 4096
 
 
+def band_rows_for(sets: int) -> int:
+    """How many least hashes must agree in a band.
+
+    Dissimilar pairs grow with the square of the number of sets. Each further row weeds out most of
+    those that are left, for a few times as much hashing, which only grows in proportion.
+    """
+    return max(3, math.ceil(math.log(max(sets, 1), 64)))
+
+
 def band_count(threshold: float, band_rows: int, miss_chance: float) -> int:
     """How many bands it takes to miss a pair at ``threshold`` with at most ``miss_chance``."""
     if threshold >= 1:
@@ -26,23 +35,24 @@ def similar_sets(
     members: DataFrame,
     threshold: float,
     min_size: int = 1,
-    band_rows: int = 3,
     miss_chance: float = 0.02,
     shard_members: int = SHARD_MEMBERS,
 ) -> DataFrame:
     """Owners ``a`` and a greater ``b`` whose sets have a Jaccard index of at least ``threshold``.
 
-    ``members`` has one row per distinct ``owner`` and ``member``. ``shared`` and ``similarity`` are
-    exact. A pair at the threshold is missed with ``miss_chance``, and a closer one less often.
-    More ``band_rows`` cost more hashing but propose fewer dissimilar pairs.
+    ``members`` has the columns ``owner`` and ``member``. ``shared`` and ``similarity`` are counted,
+    not estimated. A pair at the threshold is missed with ``miss_chance``, and a closer one less
+    often. Members are compared by their 64-bit hashes.
     """
+    members = members.select("owner", F.xxhash64("member").alias("member")).distinct()
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    shard = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / shard_members))
+    shard = F.pmod("member", F.ceil(F.col("size") / shard_members))
     shards = materialize(
         skewed_join(members, sizes.where(F.col("size") >= min_size), ["owner"])
         .groupBy("owner", "size", shard.alias("shard"))
         .agg(F.collect_list("member").alias("members"))
     )
+    band_rows = band_rows_for(shards.count())
     bands = band_count(threshold, band_rows, miss_chance)
     buckets = materialize(_buckets(shards, bands, band_rows))
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
@@ -68,10 +78,9 @@ def _buckets(shards: DataFrame, bands: int, band_rows: int) -> DataFrame:
     """One ``bucket`` per owner and band, equal for sets whose least hashes there all agree."""
     # Hashing multiplies the work per row, so it gets more tasks than the rows' size would ask for.
     tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = F.transform("members", lambda member: F.xxhash64(member))
     rows = (
         shards.repartition(tasks, "owner", "shard")
-        .select("owner", "size", F.explode(hashed).alias("member"))
+        .select("owner", "size", F.explode("members").alias("member"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     )
     least = [F.min(F.xxhash64("member", "band", F.lit(row))) for row in range(band_rows)]

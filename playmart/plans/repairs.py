@@ -12,7 +12,7 @@ from playmart import star
 from playmart.functions.compare import any_of, ascending
 from playmart.functions.times import calendar_fields
 from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
-from playmart.operators.joins import join_nulls_equal, new_rows, skewed_join, union_all
+from playmart.operators.joins import join_nulls_equal, skewed_join, union_all
 from playmart.operators.ranking import first_per_group
 from playmart.plans.dimensions import one_row_per_key
 from playmart.quality import checks
@@ -31,24 +31,25 @@ def repair_star(warehouse: Warehouse, *, enforce: bool = True) -> DataFrame:
     remove_double_loads(warehouse)
     renumber_repeated_ids(warehouse)
     plays = warehouse.read(SONGPLAYS)
-    repair_dimension(warehouse, USERS, plays)
-    repair_dimension(warehouse, SONGS, plays)
-    repair_dimension(warehouse, ARTISTS, plays, warehouse.read(SONGS))
+    repair_dimension(warehouse, USERS, plays.select("user_id"))
+    # The year must be 0: a null one counts as the highest, and would keep the real song out.
+    repair_dimension(warehouse, SONGS, plays.selectExpr("song_id", "artist_id", "0S AS year"))
+    credited = union_all([plays, warehouse.read(SONGS)]).select("artist_id")
+    repair_dimension(warehouse, ARTISTS, credited)
     repair_time(warehouse, confirm=False)
     return checks.before_and_after(before, warehouse.star(), enforce=enforce)
 
 
-def repair_dimension(warehouse: Warehouse, table: Table, *used_by: DataFrame) -> None:
-    """Leave one row per key, and add an otherwise empty row for each key that is only used.
+def repair_dimension(warehouse: Warehouse, table: Table, mentions: DataFrame) -> None:
+    """Leave one row per key, and add a placeholder for each key that only ``mentions`` has.
 
-    Such placeholders keep plays from dropping out of inner joins until a merge fills them in.
+    ``mentions`` holds the key and whichever other columns are known. Placeholders keep plays from
+    dropping out of inner joins until a merge fills them in.
     """
     rows = one_row_per_key(warehouse, table)
-    used = union_all(child.select(table.key) for child in used_by).dropna()
-    placeholders = new_rows(used, warehouse.read(table).select(table.key))
-    if table == SONGS:
-        # A null year would count as the highest, and keep the real song out of every merge.
-        placeholders = placeholders.withColumn("year", F.lit(0).cast("smallint"))
+    known = mentions.dropna(subset=table.key).distinct()
+    known = first_per_group(known, [table.key], ascending(*known.columns))
+    placeholders = known.join(rows, table.key, "left_anti")
     warehouse.rewrite(table, union_all([rows, placeholders]), strict=True)
 
 

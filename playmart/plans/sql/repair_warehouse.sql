@@ -14,8 +14,14 @@ WITH repaired (check_id, observed_after) AS (
     )
     UNION ALL SELECT 5, count(DISTINCT start_time)
     FROM (FROM stored_time UNION ALL BY NAME FROM stored_songplays)
-    UNION ALL SELECT 10, count(DISTINCT song_id) - count(artist_id)
-    FROM (FROM ({{single_stored_songs}}) UNION ALL BY NAME SELECT song_id FROM stored_songplays)
+    UNION ALL SELECT 10, count(song_id) FILTER (artist_id IS NULL)
+    FROM (
+        FROM ({{single_stored_songs}})
+        UNION ALL BY NAME
+        SELECT song_id, min(artist_id) AS artist_id
+        FROM stored_songplays ANTI JOIN stored_songs USING (song_id)
+        GROUP BY song_id
+    )
 )
 SELECT
     check_id, observed AS observed_before, coalesce(observed_after, 0) AS observed_after,

@@ -14,19 +14,11 @@ from pyspark.sql import functions as F
 from playmart.functions.times import DAY_MS, cut_to_second, epoch_millis, time_of
 from playmart.operators.calendar import every_day
 from playmart.operators.joins import union_all
-from playmart.star import plays
+from playmart.star import FIRST_YEAR, LAST_YEAR, LONGEST_SONG, SHORTEST_SONG, plays
 
 # A key column may have one null in so many rows.
 ROWS_PER_NULL_KEY = 1000
 
-# The release years that can be real. The catalogue writes 0 for an unknown year.
-FIRST_YEAR = 1900
-LAST_YEAR = 2030
-
-# The seconds that a recording can last.
-SHORTEST_SONG = 1
-LONGEST_SONG = 86_400
-
 # A day's plays are compared with the median of its weekday over so many earlier weeks.
 BASELINE_WEEKS = 7
 

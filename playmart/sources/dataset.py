@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.model import CATALOGUE, EVENTS, STAR_TABLES, Table
+from playmart.model import CATALOGUE, EVENTS, SONGPLAYS, STAR_TABLES, Table
 from playmart.sources.files import Location
 from playmart.sources.layout import Layout
 from playmart.sources.raw_json import RECORD_SCHEMA, as_records
@@ -62,7 +62,9 @@ class Dataset:
 
     def warehouse(self, *tables: Table) -> Warehouse:
         """A scratch warehouse, laid out for this much data, that starts with ``tables``."""
-        layout = Layout.for_size(Location(self.spark, self.folder).size())
+        activity = ("log_lines", _file_name(EVENTS), _file_name(SONGPLAYS))
+        places = [Location(self.spark, self._path(name)) for name in activity]
+        layout = Layout.for_size(sum(place.size() for place in places if place.exists()))
         warehouse = Warehouse(self.spark, scratch_folder(self.spark), layout)
         for table in tables:
             warehouse.create(table, adopt=self._path(_file_name(table)))

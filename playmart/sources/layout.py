@@ -28,7 +28,7 @@ MAX_ROWS_PER_FILE = 20_000_000
 
 _MIB, _GIB, _TIB = 1 << 20, 1 << 30, 1 << 40
 _LAYOUT_BY_SIZE = (
-    (128 * _MIB, ("year", 4)),
+    (64 * _MIB, ("year", 4)),
     (16 * _GIB, ("month", 8)),
     (_TIB, ("month", 32)),
     (16 * _TIB, ("day", 64)),

@@ -107,6 +107,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(Location(spark, root))
         self.layout = layout
+        self._last_seen: dict[str, Version] = {}
 
     def tables(self) -> list[Table]:
         """Every table that was ever created here. A dropped one comes without columns."""
@@ -136,14 +137,17 @@ class Warehouse:
 
     def version(self, table: Table, number: int | None = None) -> Version:
         """The latest state of a table, or an earlier one. Versions count from 1."""
-        if number is None:
-            number = Location(self.spark, f"{self.root}/{table.name}/versions").entry_count()
-        saved = json.loads(self._version_file(table, number).read_text()) if number else {}
-        if not saved.get("declaration"):
-            return Version(number, self.layout)
-        saved["declaration"] = Table.from_dict(saved["declaration"])
-        saved["layout"] = Layout(**saved["layout"])
-        return Version(**saved)
+        if number is not None:
+            return self._load(table, number)
+        # Versions never change, so after one listing it is enough to look for the next.
+        state = self._last_seen.get(table.name)
+        if state is None:
+            versions = Location(self.spark, f"{self.root}/{table.name}/versions")
+            state = self._load(table, versions.entry_count())
+        while self._version_file(table, state.number + 1).exists():
+            state = self._load(table, state.number + 1)
+        self._last_seen[table.name] = state
+        return state
 
     def existing(self, table: Table, number: int | None = None) -> Version:
         """Like :meth:`version`, but raises :class:`MissingTableError` if there is no table."""
@@ -178,11 +182,11 @@ class Warehouse:
         return self._rejected(table, self.version(table).quarantine).distinct()
 
     def marks(self, table: Table) -> dict[str, str | None]:
-        """The greatest generated key and time of a table, as text by column; null without rows.
+        """A generated key's greatest value so far and the table's latest time, as text or null.
 
-        Appends keep them up to date. After any other write, the two columns are scanned.
+        Appends publish them with their rows. If the last write didn't, the columns are scanned.
         """
-        return self._marks(table, self.version(table))
+        return self._marked(table).marks
 
     def data_path(self, table: Table, folder: str = "") -> str:
         """Where one of :attr:`Version.folders` lies."""
@@ -202,10 +206,8 @@ class Warehouse:
         self, table: Table, rows: DataFrame, *, strict: bool = False, notes: Notes | None = None
     ) -> Written:
         """Add rows. Keys are not enforced; generated ones lie above every stored one."""
-        base = self.version(table)
-        marks = self._marks(table, base)
-        written = self._write(table, base.but(marks=marks), rows, strict, _next_key(table, marks))
-        return self.publish(written, notes)
+        base = self._marked(table)
+        return self.publish(self._write(table, base, rows, strict, _next_key(table, base)), notes)
 
     def replace(
         self, table: Table, rows: DataFrame, *, strict: bool = False, notes: Notes | None = None
@@ -238,15 +240,16 @@ class Warehouse:
         ``rows`` may be derived from the table itself. Other days that share a folder with
         ``days`` are written again unchanged; all other folders stay as they are.
         """
-        base = self.version(table)
-        first_key = _next_key(table, self._marks(table, base))
+        base = self._marked(table)
         given_up = base.folders if days is None else _folders_of(base, days)
         if days is not None and (base.adopted or (given_up and base.layout.period != "day")):
             others = self._rows(table, given_up, base.adopted).where(~on_days(table.dated_by, days))
             rows = judged(rows, table).unionByName(others, allowMissingColumns=True)
         kept = sorted(set(base.folders) - set(given_up))
-        base = base.but(adopted=None, folders=kept, marks=None)
-        return self.publish(self._write(table, base, rows, strict, first_key), notes)
+        latest_day = (base.marks.get(table.dated_by) or "").split(" ")[0]
+        marks_hold = days is not None and all(day.isoformat() < latest_day for day in days)
+        rest = base.but(adopted=None, folders=kept, marks=base.marks if marks_hold else None)
+        return self.publish(self._write(table, rest, rows, strict, _next_key(table, base)), notes)
 
     def compact(self, table: Table, min_folders: int = 1) -> None:
         """Write each period that has ``min_folders`` or more again as one, row for row.
@@ -299,15 +302,24 @@ class Warehouse:
             raise ConcurrentWriteError(f"{table.name} changed during this write") from taken
         log.info("Published version %d of %s", state.number, table.name)
 
-    def _marks(self, table: Table, state: Version) -> dict[str, str | None]:
-        if not table.generated_key:
-            return {}
-        if state.marks is not None:
-            return state.marks
-        marks = dict.fromkeys(filter(None, (table.key, table.dated_by)))
-        if not state.folders and not state.adopted:
-            return marks
-        return _raised(marks, self._rows(table, state.folders, state.adopted))
+    def _load(self, table: Table, number: int) -> Version:
+        saved = json.loads(self._version_file(table, number).read_text()) if number else {}
+        if not saved.get("declaration"):
+            return Version(number, self.layout)
+        saved["declaration"] = Table.from_dict(saved["declaration"])
+        saved["layout"] = Layout(**saved["layout"])
+        return Version(**saved)
+
+    def _marked(self, table: Table) -> Version:
+        """The latest version, with its marks measured if it was published without them."""
+        state = self.version(table)
+        if state.marks is None:
+            marked = filter(None, (table.key, table.dated_by)) if table.generated_key else ()
+            marks = dict.fromkeys(marked)
+            if marks and (state.folders or state.adopted):
+                marks = _raised(marks, self._rows(table, state.folders, state.adopted))
+            state = self._last_seen[table.name] = state.but(marks=marks)
+        return state
 
     def _version_file(self, table: Table, number: int) -> Location:
         return Location(self.spark, f"{self.root}/{table.name}/versions/{number:08d}.json")
@@ -336,8 +348,8 @@ def _folders_of(state: Version, days: Collection[date]) -> list[str]:
     return [folder for folder in state.folders if period_of(folder) in periods]
 
 
-def _next_key(table: Table, marks: Mapping[str, str | None]) -> int:
-    greatest = marks.get(table.key)
+def _next_key(table: Table, state: Version) -> int:
+    greatest = state.marks.get(table.key)
     return 0 if greatest is None else max(int(greatest) + 1, 0)
 
 

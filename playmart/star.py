@@ -29,6 +29,14 @@ RECORDING = ["song", "artist", "length"]
 # Two users can share a session id, so it takes both to name a session.
 SESSION = ["userid", "sessionid"]
 
+# The release years that can be real. The catalogue writes 0 for an unknown year.
+FIRST_YEAR = 1900
+LAST_YEAR = 2030
+
+# The seconds that a recording can last.
+SHORTEST_SONG = 1
+LONGEST_SONG = 86_400
+
 
 def is_play() -> Column:
     """Whether an event is the start of a song."""

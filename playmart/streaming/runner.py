@@ -50,7 +50,8 @@ def start_stream(
     """Start passing the new or updated ``rows`` to ``apply``, from where ``name`` last stopped.
 
     The stream takes a batch ``every`` so often, such as ``"5 minutes"``. Without that, it works
-    through what has arrived so far and ends.
+    through what has arrived so far and ends. Its position lies in the warehouse's folder
+    ``streams/<name>``, and outlasts a reset of the tables.
     """
 
     def on_batch(arrived: DataFrame, number: int) -> None:

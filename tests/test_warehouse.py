@@ -100,6 +100,14 @@ def test_rewriting_days_keeps_all_other_rows_as_they_are(spark, tmp_path, period
     assert after.select("songplay_id").distinct().count() == 3
 
 
+def test_the_latest_time_outlasts_a_backfill_and_falls_when_its_day_is_emptied(spark, warehouse):
+    warehouse.append(SONGPLAYS, plays(spark, 1, 2, 3))
+    warehouse.rewrite(SONGPLAYS, plays(spark, 1), [date(2024, 1, 1)])
+    assert warehouse.version(SONGPLAYS).marks["start_time"] == "2024-01-03 12:00:00"
+    warehouse.rewrite(SONGPLAYS, plays(spark), [date(2024, 1, 3)])
+    assert warehouse.marks(SONGPLAYS)["start_time"] == "2024-01-02 12:00:00"
+
+
 def test_other_days_files_are_neither_opened_nor_rewritten(spark, warehouse):
     warehouse.replace(SONGPLAYS, plays(spark, 1, 2, 3))
     before = set(warehouse.read(SONGPLAYS).inputFiles())
