@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.compare import ascending
 from playmart.model import SONGPLAYS
-from playmart.operators.joins import skewed_join
+from playmart.operators.lookups import look_up
 from playmart.operators.numbering import number_within
 
 
@@ -18,15 +18,13 @@ def plays_with_details(star: Mapping[str, DataFrame]) -> DataFrame:
 
     Dimension keys must be unique, as they are after a load. A missing dimension row gives nulls.
     """
-    lookups = {
-        "user_id": star["users"].selectExpr("user_id", "level AS current_level"),
-        "song_id": star["songs"].select("song_id", "title"),
-        "artist_id": star["artists"].selectExpr("artist_id", "name AS artist_name"),
-        "start_time": star["time"].select("start_time", "week", "weekday"),
-    }
-    plays = star["songplays"]
-    for key, dimension in lookups.items():
-        plays = skewed_join(plays, dimension, [key], "left")
+    plays = look_up(
+        star["songplays"],
+        (star["users"].selectExpr("user_id", "level AS current_level"), ["user_id"]),
+        (star["songs"].select("song_id", "title"), ["song_id"]),
+        (star["artists"].selectExpr("artist_id", "name AS artist_name"), ["artist_id"]),
+        (star["time"].select("start_time", "week", "weekday"), ["start_time"]),
+    )
     details = ["current_level", "title", "artist_name", "week", "weekday"]
     return plays.select(*SONGPLAYS.value_columns, *details)
 
@@ -42,8 +40,7 @@ def listening_history(songplays: DataFrame, songs: DataFrame, artists: DataFrame
     plays = number_within(plays, ["user_id", "song_id"], [F.asc("play_no")], "nth_listen")
     titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
     names = artists.groupBy("artist_id").agg(F.min("name").alias("artist_name"))
-    plays = skewed_join(plays, titles, ["song_id"], "left")
-    return skewed_join(plays, names, ["artist_id"], "left").select(
+    return look_up(plays, (titles, ["song_id"]), (names, ["artist_id"])).select(
         "user_id",
         "play_no",
         "start_time",

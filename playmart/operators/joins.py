@@ -14,7 +14,7 @@ from playmart.functions.compare import all_of
 def skewed_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, of which one key may hold any share, to a ``lookup`` with few rows per key.
+    """Join distinct ``rows``, of which one key may hold any share, to a few ``lookup`` rows each.
 
     Spark broadcasts the lookup if it is small, and otherwise splits the hot keys' partitions by
     their measured size. But it silently gives up splitting when the lookup comes straight from an

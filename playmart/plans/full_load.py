@@ -84,14 +84,14 @@ def build_star(
     load = Load(warehouse, STAR_TABLES, load_id)
     wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
     staged = {
-        USERS: star.user_rows(events),
-        SONGS: star.song_rows(catalogue),
-        ARTISTS: star.artist_rows(catalogue),
-        SONGPLAYS: star.fact_rows(events, catalogue),
+        USERS: lambda: star.user_rows(events),
+        SONGS: lambda: star.song_rows(catalogue),
+        ARTISTS: lambda: star.artist_rows(catalogue),
+        SONGPLAYS: lambda: star.fact_rows(events, catalogue),
     }
 
     def write(table: Table) -> Written:
-        return warehouse.draft(table, staged[table], strict=strict)
+        return warehouse.draft(table, staged[table](), strict=strict)
 
     # The four are written side by side, and each is committed as soon as its turn has come.
     pending = [table for table in staged if table in wanted and not load.finished_in(table)]

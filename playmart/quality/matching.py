@@ -13,6 +13,7 @@ from playmart.model import SONGPLAYS
 from playmart.operators.conform import fits
 from playmart.operators.fuzzy import edit_distance_join
 from playmart.operators.joins import skewed_join
+from playmart.operators.lookups import look_up
 from playmart.operators.ranking import first_per_group
 from playmart.star import RECORDING
 
@@ -154,7 +155,7 @@ def reconcile_fact(events: DataFrame, catalogue: DataFrame) -> DataFrame:
         "fanned_out": F.zeroifnull(F.sum(F.when(counted & is_valid, F.col("copies") - 1))),
     }
     per_fact_row = (
-        skewed_join(plays, matches, RECORDING, "left")
+        look_up(plays, (matches, RECORDING))
         .groupBy(*play, "fingerprint", "is_valid", "song_id", "artist_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )

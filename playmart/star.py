@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions.compare import all_of, ascending
 from playmart.functions.times import calendar_fields, cut_to_second, time_of
 from playmart.model import ARTISTS, SONGPLAYS, USERS
-from playmart.operators.joins import skewed_join
+from playmart.operators.lookups import look_up
 from playmart.operators.ranking import first_per_group
 
 # The pages that an event names when a song starts, the price list is shown, a user has upgraded
@@ -134,7 +134,7 @@ def fact_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     names and exact durations. A play without a match keeps null ids, and one that matches two
     songs gives two rows. Repeats within one second collapse.
     """
-    matched = skewed_join(play_rows(events), recordings(catalogue).distinct(), RECORDING, "left")
+    matched = look_up(play_rows(events), (recordings(catalogue).distinct(), RECORDING))
     return matched.select(*SONGPLAYS.value_columns).distinct()
 
 

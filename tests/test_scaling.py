@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import star
-from playmart.analytics import history, sessions
-from playmart.model import CATALOGUE, EVENTS
+from playmart.analytics import sessions
+from playmart.analytics.queries import user_listening_history
+from playmart.model import EVENTS
 from playmart.operators.joins import skewed_join
+from playmart.operators.lookups import look_up
+from playmart.plans.queries import build_star_schema
 from playmart.quality import checks
+from playmart.quality.queries import staging_fact_reconciliation
 from playmart.sources.dataset import Dataset
-from playmart.sources.scratch import materialize
-from tests.support import final_plan, settings
+from tests.support import assert_matches_statement, bag, final_plan, settings
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -59,21 +62,28 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark):
         assert "skew=true" in plan_of(skewed_join(rows, sizes, ["key"]))
 
 
-def test_a_hit_song_is_split_when_the_catalogue_is_too_large_to_broadcast(data):
-    is_hit = F.pmod(F.xxhash64("ts"), F.lit(3)) == 0
-    hit = {"song": "Hit", "artist": "Star", "length": 1.0}
-    heated = {name: F.when(is_hit, value).otherwise(F.col(name)) for name, value in hit.items()}
-    events = materialize(data.read(EVENTS).withColumns(heated).repartition(8))
-    with settings(data.spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(star.fact_rows(events, data.read(CATALOGUE)))
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_third_of_the_rows_being_copies_overloads_no_task_of_a_lookup(spark, hot_key):
+    rows = spark.range(60_000, numPartitions=40).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    lookup = spark.range(30_000).selectExpr("id div 2 AS key", "id AS value")
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": False}):
+        joined = look_up(rows, (lookup, ["key"]))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert bag(joined) == bag(rows.join(lookup, "key", "left"))
+    assert max(sizes) < sum(sizes) / 8
 
 
-def test_the_unmatched_plays_are_split_in_lookups(data):
-    tables = {name: materialize(rows.repartition(8)) for name, rows in data.star().items()}
-    with settings(data.spark, AS_IF_HUGE):
-        plan = final_plan(history.plays_with_details(tables))
-    for key in ("song_id", "artist_id"):
-        assert f"SortMergeJoin(skew=true) [{key}" in plan
+def test_a_small_catalogue_is_broadcast_without_salting(data):
+    plan = final_plan(star.fact_rows(*data.staging()))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+@pytest.mark.parametrize(
+    "query", [build_star_schema, staging_fact_reconciliation, user_listening_history]
+)
+def test_results_stay_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, query):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_matches_statement(query(spark, awkward_dir), query.__name__, awkward_dir)
 
 
 def test_chunk_ends_reuse_the_shuffle_of_their_chunks(data):
