@@ -107,6 +107,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> D
         )
         for name in columns
     ]
+    # A global aggregate would estimate from no sketch at all if there were no rows.
     return (
         partial.groupBy(F.lit("all"))
         .agg(F.sum("_rows").alias("total"), F.array(*found).alias("found"))

@@ -1,4 +1,4 @@
-"""The command line: ``python -m playmart <command> --warehouse <folder> ...``."""
+"""The command line: ``python -m playmart <command> ...``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,11 +16,13 @@ from playmart.model import CATALOGUE, EVENTS
 from playmart.plans import facts, full_load, lifecycle, repairs
 from playmart.plans.refresh import refresh_star
 from playmart.quality import checks
+from playmart.registry import all_queries
 from playmart.session import build_session
 from playmart.sources.catalog import register_tables, run_sql
 from playmart.sources.files import Location
 from playmart.sources.layout import Layout
 from playmart.sources.warehouse import MissingTableError, RejectedRowsError, Warehouse
+from playmart.streaming.follow import STREAM_JOBS, follow_logs
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +34,34 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    warehouse = Warehouse(spark, options.warehouse, Layout(options.period, options.buckets))
     try:
-        options.command(warehouse, options)
+        options.command(options)
     except (checks.QualityError, RejectedRowsError, MissingTableError) as problem:
         log.error("%s", problem)
         return 1
     return 0
 
 
+def _on_warehouse(run: Command, options: argparse.Namespace) -> None:
+    layout = Layout(options.period, options.buckets)
+    run(Warehouse(build_session(options.master), options.warehouse, layout), options)
+
+
+def _list_queries(options: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of exported Parquet tables."""
+    result = all_queries()[options.name](build_session(options.master), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _reset(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Drop the staging and star tables and create them empty."""
     lifecycle.reset(warehouse)
@@ -64,6 +85,12 @@ def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     refresh_star(warehouse, *_staged(warehouse), strict=options.strict, load_id=options.load_id)
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Keep tables current from the log files that appear in a folder."""
+    paths = _log_paths(warehouse, options)
+    follow_logs(warehouse, options.logs, options.jobs, paths, options.every)
+
+
 def _reload(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace a range of days of the fact table from staging."""
     days = options.first_day, options.last_day
@@ -127,26 +154,26 @@ def _log_paths(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, s
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, raw, strict, resumable, printed = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    session, stored, logs, songs, strict, resumable, printed = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
-    common.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
-    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    common.add_argument(
+    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    stored.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
+    stored.add_argument(
         "--period",
         choices=("day", "month", "year"),
         default=Layout.period,
         help="time per folder in tables that this command creates",
     )
-    common.add_argument(
+    stored.add_argument(
         "--buckets", type=int, default=Layout.buckets, help="user buckets in such tables"
     )
-    raw.add_argument("--logs", required=True, help="folder of JSON-lines activity logs")
-    raw.add_argument("--songs", required=True, help="folder of one-object JSON song files")
-    raw.add_argument(
+    logs.add_argument("--logs", required=True, help="folder of JSON-lines activity logs")
+    logs.add_argument(
         "--log-paths",
         help='JSON file of paths by event column, or of {"jsonpaths": [...]} in column order',
     )
+    songs.add_argument("--songs", required=True, help="folder of one-object JSON song files")
     strict.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     resumable.add_argument("--load-id", help="name of this delivery; repeat it to resume")
     printed.add_argument("--rows", type=int, default=100, help="how many rows to print")
@@ -155,14 +182,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=[common, *parents], help=run.__doc__)
-        command.set_defaults(command=run)
+        command = commands.add_parser(name, parents=[session, stored, *parents], help=run.__doc__)
+        command.set_defaults(command=partial(_on_warehouse, run))
         return command
 
     add("reset", _reset)
-    add("load", _load, raw, strict, resumable)
-    add("stage", _stage, raw, strict)
+    add("load", _load, logs, songs, strict, resumable)
+    add("stage", _stage, logs, songs, strict)
     add("refresh", _refresh, strict, resumable)
+    stream = add("stream", _stream, logs)
+    stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
+    stream.add_argument("--every", help='such as "5 minutes"; without it, catch up and end')
     reload = add("reload", _reload, strict)
     reload.add_argument("first_day", type=date.fromisoformat)
     reload.add_argument("last_day", type=date.fromisoformat)
@@ -178,4 +208,11 @@ def _parser() -> argparse.ArgumentParser:
     add("quarantine", _quarantine, printed)
     add("dashboard", _dashboard, printed)
     add("sql", _sql, printed).add_argument("statement")
+
+    commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(command=_list_queries)
+    query = commands.add_parser("query", parents=[session, printed], help=_query.__doc__)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help="folder of the tables")
+    query.add_argument("--output", help="new folder for the whole result, instead of printing")
+    query.set_defaults(command=_query)
     return parser

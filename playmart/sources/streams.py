@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.model import Table
+from playmart.operators.conform import REJECTION
+from playmart.sources.raw_json import parse_records
 
 BATCH_BYTES = 256 << 30
 BATCH_FILES = 5000
@@ -16,6 +23,26 @@ def parquet_stream(
     return reader.parquet(path, recursiveFileLookup=True)
 
 
+def json_stream(
+    spark: SparkSession,
+    folder: str,
+    table: Table,
+    paths: Mapping[str, str] | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """The rows of ``table`` in the JSON lines that appear below ``folder``.
+
+    Lines that don't load are left to the stream that stages the folder, which quarantines them.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    lines = reader.text(folder, recursiveFileLookup=True)
+    records = lines.selectExpr("NULL AS file_path", "NULL AS line_no", "value AS body")
+    # Filtering after ``explode`` keeps the conversions out of the filter, which would repeat them.
+    loads = F.explode(F.array(F.isnull(REJECTION)))
+    rows = parse_records(records, table, paths).withColumn("loads", loads)
+    return rows.where("loads").select(*table.columns)
+
+
 def path_stream(spark: SparkSession, folder: str, batch_files: int = BATCH_FILES) -> DataFrame:
     """The ``path`` of each file that appears below ``folder``. The files are not opened."""
     return (

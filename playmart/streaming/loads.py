@@ -1,4 +1,4 @@
-"""Keep the event staging table, the fact table and the user dimension current from streams.
+"""Keep the event staging table, the plays, their seconds and the users current from streams.
 
 Each function starts its stream and returns it; see :func:`~playmart.streaming.runner.start_stream`.
 """
@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart import star
 from playmart.functions.compare import nulls_last_fields
 from playmart.functions.json_values import is_blank
-from playmart.model import EVENTS, SONGPLAYS, USERS, Field, Table, plain_fields
-from playmart.operators.joins import union_all
+from playmart.model import EVENTS, SONGPLAYS, TIME, USERS, Field, Table, plain_fields
+from playmart.operators.conform import accepted
+from playmart.operators.joins import new_rows, union_all
 from playmart.plans.facts import merge_plays
 from playmart.plans.full_load import DEFAULT_LOG_PATHS
+from playmart.sources.layout import days_in
 from playmart.sources.raw_json import parse_records, read_lines
 from playmart.sources.streams import path_stream
 from playmart.sources.warehouse import Warehouse
@@ -81,6 +83,7 @@ def load_plays(
     """Append each distinct fact row once, however late a play or its repeat arrives.
 
     The fact table itself is the memory of what was seen, and only a batch's days of it are read.
+    To match against a newer catalogue, stop the stream and start it again.
     """
     warehouse.create(SONGPLAYS)
 
@@ -92,6 +95,18 @@ def load_plays(
     return start_stream(warehouse, "load_plays", star.plays(events).select(*used), apply, every)
 
 
+def load_time(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Add a time row for each new second in which :func:`load_plays` would store a play."""
+    warehouse.create(TIME)
+
+    def apply(batch: Batch) -> None:
+        known = warehouse.read(TIME, days_in(batch.rows, TIME.key)).select(TIME.key)
+        batch.step(TIME, warehouse.append, TIME, star.time_rows(new_rows(batch.rows, known)))
+
+    seconds = accepted(star.play_rows(events), SONGPLAYS).select(TIME.key)
+    return start_stream(warehouse, "load_time", seconds, apply, every)
+
+
 def upsert_users(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:

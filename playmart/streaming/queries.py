@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.model import CATALOGUE, SONGPLAYS
+from playmart.model import CATALOGUE, SONGPLAYS, TIME
 from playmart.sources.dataset import Dataset
 from playmart.streaming import activity, loads, monitor, sessions
 from playmart.streaming.ledger import LiveTable
@@ -30,6 +30,14 @@ def stream_fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SONGPLAYS)
 
 
+def stream_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension after streaming the staged events into it."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse()
+    loads.load_time(warehouse, data.event_stream()).awaitTermination()
+    return warehouse.read(TIME)
+
+
 def stream_user_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users after streaming the staged events into their table, with each last play's time."""
     data = Dataset(spark, data_dir)

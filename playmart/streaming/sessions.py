@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from playmart.functions.times import MINUTE_MS, day_of, floor_to, time_of
 from playmart.model import Table, plain_fields
 from playmart.operators.joins import new_rows
 from playmart.operators.sequences import merge_spans
-from playmart.sources.layout import days_in
+from playmart.sources.layout import days_in, filing_day, on_days
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import Batch, start_stream
 
@@ -66,12 +66,21 @@ def _apply(batch: Batch) -> None:
         time_of(F.max("ts")).alias("last"),
         F.count("*").alias("weight"),
     )
-    within_reach = warehouse.read_since(LISTENING_SESSIONS, min(days) - timedelta(days=1))
-    spans = within_reach.toDF("user_id", "first", "last", "weight").unionByName(new.drop("spell"))
+    replaced = days | _days_of_sessions_near(warehouse, days)
+    stored = warehouse.read(LISTENING_SESSIONS, replaced)
+    spans = stored.toDF("user_id", "first", "last", "weight").unionByName(new.drop("spell"))
     idle = F.expr(f"INTERVAL {IDLE_MS} MILLISECONDS")
     merged = merge_spans(spans, "user_id", idle).toDF(*LISTENING_SESSIONS.columns)
-    replaced = days | days_in(within_reach, "ended_at")
 
     # The ledger goes last, so that a repeat of the batch still finds the same plays to be new.
     batch.step(LISTENING_SESSIONS, warehouse.rewrite, LISTENING_SESSIONS, merged, replaced)
     batch.step(PLAY_TIMES, warehouse.append, PLAY_TIMES, fresh)
+
+
+def _days_of_sessions_near(warehouse: Warehouse, days: set[date]) -> set[date]:
+    """The last days of the stored sessions that cover one of ``days`` or a day next to it."""
+    sessions = warehouse.read_since(LISTENING_SESSIONS, min(days) - timedelta(days=1))
+    ends = filing_day("started_at").alias("first"), filing_day("ended_at").alias("last")
+    near = F.explode(F.sequence(F.date_sub("first", 1), F.date_add("last", 1)))
+    spans = sessions.select(*ends).distinct().withColumn("near", near)
+    return days_in(spans.where(on_days("near", days)), "last")

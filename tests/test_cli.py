@@ -7,8 +7,9 @@ import json
 import pytest
 
 from playmart.cli import main
-from playmart.model import SONGPLAYS, USERS
+from playmart.model import EVENTS, SONGPLAYS, USERS
 from playmart.plans.full_load import LOG_KEYS
+from playmart.streaming.follow import STREAM_JOBS
 
 SONG = {"song_id": "S1", "title": "Tide", "artist_id": "A1", "artist_name": "Ann", "duration": 9.5}
 PLAY = {"page": "NextSong", "song": "Tide", "artist": "Ann", "length": 9.5, "userId": "7"}
@@ -59,6 +60,22 @@ def test_a_warehouse_from_first_load_to_dashboard(run, delivery, warehouse, tmp_
     assert unused and not any(path.startswith(folder) for path in live for folder in unused)
 
 
+def test_streams_keep_a_loaded_warehouse_sound(run, delivery, warehouse):
+    assert run("load", *delivery("first", {**PLAY, "ts": 1000})) == 0
+    _, logs, _, _ = delivery("second", {**PLAY, "ts": 2000, "userId": 8}, {"ts": "soon"})
+    assert run("stream", *STREAM_JOBS, "--logs", logs) == 0
+    assert run("check") == 0
+    assert [row.song_id for row in warehouse.read(SONGPLAYS).collect()] == ["S1", "S1"]
+    assert warehouse.quarantine(EVENTS).first().line_no == 2
+
+
+def test_queries_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
+    assert main(["queries"]) == 0
+    assert "top_users: The ten users" in capsys.readouterr().out
+    assert main(["query", "top_users", "--data", sample_dir, "--output", f"{tmp_path}/top"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 10
+
+
 def test_failed_checks_fail_the_load_but_undo_nothing(run, delivery, warehouse, capsys):
     sources = delivery("only", {**PLAY, "ts": 1000, "firstName": "f" * 101})
     assert run("load", *sources, "--strict") == 1

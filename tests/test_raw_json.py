@@ -9,11 +9,12 @@ import pytest
 
 from playmart.functions.json_values import path_steps
 from playmart.model import CATALOGUE, EVENTS, Table, plain_fields
-from playmart.plans.full_load import stage_catalogue, stage_events
+from playmart.plans.full_load import run_etl, stage_catalogue, stage_events
 from playmart.quality.raw_records import key_profile
+from playmart.sources.dataset import Dataset
 from playmart.sources.raw_json import RECORD_SCHEMA, parse_records, read_lines
 from playmart.sources.warehouse import RejectedRowsError
-from tests.support import bag, frame, settings
+from tests.support import assert_matches_statement, bag, frame, settings
 
 TABLE = Table("parsed", plain_fields(text="string", whole="smallint", real="double"))
 
@@ -132,6 +133,20 @@ def test_rejected_lines_are_quarantined_or_fail_a_strict_load(warehouse, tmp_pat
     assert warehouse.read(EVENTS).count() == 2
 
 
+def test_a_load_from_folders_equals_one_from_the_same_records(warehouse, data_root, tmp_path):
+    data = Dataset(warehouse.spark, data_root / "sf0.001")
+    for path, _, body in sorted(data.log_lines().collect() + data.song_files().collect()):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        with open(tmp_path / path, "a", encoding="utf-8") as file:
+            print(body, file=file)
+
+    folders = f"{tmp_path}/logs", f"{tmp_path}/songs"
+    report = run_etl(warehouse, *folders, data.log_paths(), enforce=False)
+    assert_matches_statement(report, "run_full_etl", data.folder)
+    assert_matches_statement(warehouse.read(EVENTS), "stage_event_logs", data.folder)
+    assert_matches_statement(warehouse.read(CATALOGUE), "stage_song_files", data.folder)
+
+
 def test_a_song_file_holds_exactly_one_object(warehouse, tmp_path):
     deep = tmp_path / "songs" / "A" / "B"
     deep.mkdir(parents=True)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import inspect
-from importlib import import_module
+from inspect import getfile
 from pathlib import Path
 
 import pytest
 
+from playmart.registry import all_queries
 from tests.support import assert_matches_statement
 
+STATED_QUERIES = [
+    query
+    for name, query in all_queries().items()
+    if (Path(getfile(query)).parent / "sql" / f"{name}.sql").exists()
+]
 
-def stated_queries():
-    for package in ("plans", "quality", "analytics", "streaming", "discovery"):
-        module = import_module(f"playmart.{package}.queries")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if (Path(module.__file__).parent / "sql" / f"{name}.sql").exists():
-                yield pytest.param(query, id=name)
 
-
-@pytest.mark.parametrize("query", list(stated_queries()))
+@pytest.mark.parametrize("query", STATED_QUERIES)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_query_matches_its_statement(spark, request, tables, query):
     folder = request.getfixturevalue(tables)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.model import CATALOGUE, EVENTS, SONGPLAYS, USERS
+from playmart.model import CATALOGUE, EVENTS, SONGPLAYS, TIME, USERS
 from playmart.sources.dataset import Dataset
 from playmart.sources.raw_json import RECORD_SCHEMA
 from playmart.sources.streams import parquet_stream
@@ -88,6 +90,11 @@ def test_fact_table(replay, warehouse, awkward_dir, catalogue):
     assert {row.bad_column for row in rejected} == {"start_time", "user_id", "level"}
 
 
+def test_time_dimension(replay, warehouse, awkward_dir):
+    replay(loads.load_time, TIME)
+    assert_matches_statement(warehouse.read(TIME), "stream_dim_time", awkward_dir)
+
+
 def test_user_dimension(replay, warehouse, awkward_dir):
     replay(loads.upsert_users, USERS)
     assert_matches_statement(warehouse.read(loads.TIMED_USERS), "stream_user_upserts", awkward_dir)
@@ -120,6 +127,13 @@ def test_a_late_play_joins_two_sessions_across_midnight(deliver, warehouse):
     assert [row.play_count for row in warehouse.read(LISTENING_SESSIONS).collect()] == [3]
 
 
+def test_a_late_play_finds_a_session_that_ends_days_later(deliver, warehouse):
+    times = (datetime(2024, 1, 1) + timedelta(minutes=20 * step) for step in range(500))
+    deliver(track_sessions, *(play(str(time)) for time in times))
+    deliver(track_sessions, play("2024-01-03 00:01"))
+    assert [row.play_count for row in warehouse.read(LISTENING_SESSIONS).collect()] == [501]
+
+
 def test_a_late_play_explains_an_error_of_the_next_day(deliver, warehouse):
     deliver(ERRORS_AFTER_PLAYS.start, play("2024-01-02 00:05", page="Error"))
     assert warehouse.read(ERRORS_AFTER_PLAYS.result).first().song is None

@@ -6,6 +6,7 @@ import json
 import re
 from collections import Counter
 from datetime import date, datetime
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -217,6 +218,14 @@ def test_layouts_get_finer_as_the_fact_table_grows():
     assert Layout.for_size(10**14) == Layout("day", 1024)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session) == "hdfs:///shared"
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
