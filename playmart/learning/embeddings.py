@@ -73,3 +73,15 @@ def song_embeddings(
         .join(ids, "id")
         .select("song_id", unit.alias("embedding"))
     )
+
+
+def playlist(embeddings: DataFrame, song_id: str, length: int = 20) -> DataFrame:
+    """The ``length`` other songs that lie closest to ``song_id``, by falling ``similarity``."""
+    seed = embeddings.where(F.col("song_id") == song_id).first()
+    if seed is None:
+        raise LookupError(f"No embedding of {song_id}")
+    products = F.zip_with("embedding", F.lit(seed.embedding), lambda own, other: own * other)
+    similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    others = embeddings.where(F.col("song_id") != song_id)
+    scored = others.select("song_id", similarity.alias("similarity"))
+    return scored.orderBy(F.desc("similarity"), "song_id").limit(length)

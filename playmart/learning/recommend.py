@@ -27,7 +27,9 @@ from playmart.sources.scratch import materialize
 COMMUNITY_WEIGHT = 50.0
 GLOBAL_WEIGHT = 200.0
 
-_NO_COMMUNITY = -1
+# Listeners whom no community has reached form one of their own.
+NO_COMMUNITY = -1
+
 _PAGE_SONGS = 16
 
 
@@ -54,51 +56,30 @@ def heard_songs(songplays: DataFrame) -> DataFrame:
 
 def recommend(heard: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` likeliest new songs of each user in :func:`heard_songs`, with that ``score``."""
-    tastes = heard.groupBy("user_id", "artist_id").agg(F.count("*").alias("known"))
-    tastes = materialize(tastes)
-    placed, _ = find_communities(tastes.drop("known"), turns=3)
-    users = tastes.groupBy("user_id").agg(F.sum("known").alias("songs"))
-    users = materialize(users.join(placed, "user_id", "left").fillna({"community": _NO_COMMUNITY}))
-    tastes = tastes.join(users, "user_id")
-
-    songs = heard.groupBy("artist_id", "song_id").agg(F.count("*").alias("listeners"))
-    artists = songs.groupBy("artist_id").agg(F.sum("listeners").alias("listens"))
-    all_listens = users.agg(F.sum("songs")).scalar()
-    songs = skewed_join(songs, artists, ["artist_id"]).select(
-        "artist_id",
-        "song_id",
-        (F.col("listeners") / F.col("listens")).alias("of_artist"),
-        (F.col("listeners") / all_listens).alias("of_all"),
-    )
-    # One row per community.
-    size = F.sum("songs") + GLOBAL_WEIGHT
-    sizes = F.broadcast(users.groupBy("community").agg(size.alias("size")))
-    liking = (F.col("known") + GLOBAL_WEIGHT * F.col("listens") / all_listens) / F.col("size")
-    likings = materialize(
-        tastes.groupBy("community", "artist_id")
-        .agg(F.sum("known").alias("known"))
-        .join(artists, "artist_id")
-        .join(sizes, "community")
-        .select("community", "artist_id", liking.alias("liking"))
-    )
-
-    by_artist = F.concat(F.lit("artist "), "artist_id").alias("chart")
-    by_community = F.concat(F.lit("community "), "community").alias("chart")
-    overall = F.lit("overall").alias("chart")
+    tastes = materialize(heard.groupBy("user_id", "artist_id").agg(F.count("*").alias("known")))
+    users, songs = _users(tastes), _song_shares(heard)
+    tastes = skewed_join(tastes, users, ["user_id"])
+    likings = _likings(tastes, songs)
+
+    by_artist = F.concat(F.lit("artist "), "artist_id")
+    by_community = F.concat(F.lit("community "), "community")
+    overall = F.lit("overall")
     liked_songs = skewed_join(songs, likings, ["artist_id"])
     charts = [
         songs.select(by_artist, "song_id", "of_artist"),
         liked_songs.select(by_community, "song_id", F.col("liking") * F.col("of_artist")),
-        songs.select(overall, "song_id", "of_all"),
+        songs.select(overall, "song_id", F.col("fame") * F.col("of_artist")),
     ]
+
     evidence = F.col("songs") + COMMUNITY_WEIGHT
     own = (F.col("known") + COMMUNITY_WEIGHT * F.col("liking")) / evidence
     borrowed = COMMUNITY_WEIGHT / evidence
-    general = borrowed * GLOBAL_WEIGHT / F.col("size")
+    general = borrowed * GLOBAL_WEIGHT / F.col("community_evidence")
+    own_artists = skewed_join(tastes, likings, ["community", "artist_id"])
     readers = [
-        tastes.join(likings, ["community", "artist_id"]).select(by_artist, "user_id", own, "known"),
+        own_artists.select(by_artist, "user_id", own, "known"),
         users.select(by_community, "user_id", borrowed, "songs"),
-        users.join(sizes, "community").select(overall, "user_id", general, "songs"),
+        users.select(overall, "user_id", general, "songs"),
     ]
     return _best_unheard(
         union_all(chart.toDF("chart", "song_id", "share") for chart in charts),
@@ -131,6 +112,40 @@ def hit_shares(heard: DataFrame, offered: DataFrame, later: DataFrame, k: int =
     return HitShares(*per_user.agg(F.count("*"), F.avg("model"), F.avg("baseline")).first())
 
 
+def _users(tastes: DataFrame) -> DataFrame:
+    """Each user's number of heard ``songs``, their ``community``, and what that one knows."""
+    placed, _ = find_communities(tastes.select("user_id", "artist_id"))
+    users = tastes.groupBy("user_id").agg(F.sum("known").alias("songs"))
+    users = materialize(users.join(placed, "user_id", "left").fillna({"community": NO_COMMUNITY}))
+    evidence = (F.sum("songs") + GLOBAL_WEIGHT).alias("community_evidence")
+    # One row per community.
+    return users.join(F.broadcast(users.groupBy("community").agg(evidence)), "community")
+
+
+def _song_shares(heard: DataFrame) -> DataFrame:
+    """Each song's share ``of_artist``, and its artist's share of all listening as ``fame``."""
+    songs = heard.groupBy("artist_id", "song_id").agg(F.count("*").alias("listeners"))
+    artists = songs.groupBy("artist_id").agg(F.sum("listeners").alias("listens"))
+    shares = skewed_join(songs, artists, ["artist_id"]).select(
+        "artist_id",
+        "song_id",
+        (F.col("listeners") / F.col("listens")).alias("of_artist"),
+        (F.col("listens") / heard.agg(F.count("*")).scalar()).alias("fame"),
+    )
+    return materialize(shares)
+
+
+def _likings(tastes: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each community's smoothed ``liking`` for every artist that a member has heard."""
+    liking = (F.col("known") + GLOBAL_WEIGHT * F.col("fame")) / F.col("community_evidence")
+    return materialize(
+        tastes.groupBy("community", "community_evidence", "artist_id")
+        .agg(F.sum("known").alias("known"))
+        .join(songs.select("artist_id", "fame").distinct(), "artist_id")
+        .select("community", "artist_id", liking.alias("liking"))
+    )
+
+
 def _best_unheard(charts: DataFrame, readers: DataFrame, heard: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` unheard songs with the greatest ``weight * share`` in any of their charts.
 

@@ -69,11 +69,12 @@ def nearest_items(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET_
     pairs = tiled_pairs(listed, ["basket"], F.struct("item", "baskets", "mask"))
     met = pairs.groupBy("a", "b").count().where(F.col("count") + _masked_shared() >= 2)
     directed = met.selectExpr("inline(array((a, b), (b AS a, a AS b)))", "count")
+    if items is not None:
+        directed = union_all([directed, _masked_neighbours(items, k)])
     shared = F.zeroifnull(F.max("count")) + _masked_shared()
     either = F.col("a.baskets") + F.col("b.baskets") - F.col("shared")
     scored = (
-        union_all([directed, _masked_neighbours(items, k)])
-        .groupBy("a", "b")
+        directed.groupBy("a", "b")
         .agg(shared.alias("shared"))
         .select(
             "a.item",
@@ -125,18 +126,18 @@ def _common_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(skewed_join(contents, common, ["item"]))
 
 
-def _mask_largest(contents: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame]:
+def _mask_largest(contents: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame | None]:
     """Give each of the largest baskets a ``bit``, higher ones to larger baskets.
 
     Returns all rows with their basket's bit, if any, and one row per item; both have its ``mask``.
+    The latter is null if no basket is large.
     """
     sizes = contents.groupBy("basket").count().where(F.col("count") > small_basket)
     largest = sizes.orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
     by_size = F.sort_array(F.collect_list(F.struct("count", "basket")))["basket"]
     bits = checkpoint(largest.agg(F.posexplode(by_size).alias("bit", "basket")))
     if bits.isEmpty():
-        unmasked = contents.selectExpr("*", "CAST(NULL AS int) AS bit", "0L AS mask")
-        return unmasked, unmasked.select("item", "baskets", "mask").distinct()
+        return contents.selectExpr("*", "CAST(NULL AS int) AS bit", "0L AS mask"), None
 
     marked = contents.join(F.broadcast(bits), "basket", "left")
     mask = F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")

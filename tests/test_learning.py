@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.discovery.communities import artist_communities
+from playmart.discovery.communities import artist_communities, find_communities
 from playmart.functions.times import epoch_millis
 from playmart.learning import embeddings, forecast, propensity, queries, recommend, segments
 from playmart.model import EVENTS, SONGPLAYS
@@ -54,7 +55,8 @@ def test_communities_recover_the_genres(genre_plays):
 
 
 def test_a_songs_nearest_embedding_is_of_its_genre(genre_plays):
-    songs, vectors = zip(*embeddings.song_embeddings(genre_plays, size=6).collect())
+    learned = embeddings.song_embeddings(genre_plays, size=6)
+    songs, vectors = zip(*learned.collect())
     assert set(songs) == {row.song_id for row in genre_plays.collect()} - {None}
     closeness = np.array(vectors) @ np.array(vectors).T
     assert np.diag(closeness) == pytest.approx(1, abs=1e-5)
@@ -62,6 +64,31 @@ def test_a_songs_nearest_embedding_is_of_its_genre(genre_plays):
     agree = [song[0] == songs[nearest][0] for song, nearest in zip(songs, closeness.argmax(axis=1))]
     assert np.mean(agree) > 0.85
 
+    nearest = np.sort(closeness[songs.index("a0-0")])[::-1][:5]
+    listed = embeddings.playlist(learned, "a0-0", 5).collect()
+    assert [row.similarity for row in listed] == pytest.approx(nearest)
+
+
+def test_recommendations_are_the_best_of_scoring_every_song(genre_plays):
+    heard = recommend.heard_songs(genre_plays)
+    placed, _ = find_communities(heard.select("user_id", "artist_id").distinct())
+    community = dict(placed.select("user_id", "community").collect())
+    rows = heard.toPandas()
+    known = pd.crosstab(rows.user_id, rows.song_id)
+    tastes = pd.crosstab(rows.user_id, rows.artist_id)
+
+    def smoothed(counts, prior, weight):
+        return (counts + weight * prior).div(counts.sum(axis=1) + weight, axis=0)
+
+    pooled = tastes.groupby(lambda user: community.get(user, recommend.NO_COMMUNITY))
+    likings = smoothed(pooled.transform("sum"), tastes.sum() / len(rows), recommend.GLOBAL_WEIGHT)
+    per_listen = smoothed(tastes, likings, recommend.COMMUNITY_WEIGHT) / tastes.sum()
+    artists = rows.groupby("song_id").artist_id.first()
+    scores = per_listen[artists].to_numpy() * known.sum().to_numpy() * (1 - known.to_numpy())
+
+    offered = [row.score for row in sorted(recommend.recommend(heard).collect())]
+    assert offered == pytest.approx(np.sort(scores)[:, :-11:-1].ravel())
+
 
 def test_recommendations_beat_popularity_where_tastes_differ(genre_plays):
     is_past = F.year("start_time") < 2024
