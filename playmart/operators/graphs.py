@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import skewed_join, union_all
 from playmart.sources.scratch import checkpoint, materialize
 
-# A node with more outgoing edges has them spread over several tasks.
-EDGES_PER_SALT = 500_000
+# So many edges are worth a task. A node with more has them salted over several.
+EDGES_PER_TASK = 50_000
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def pagerank(
     edges: DataFrame,
     iterations: int = 20,
     damping: float = 0.85,
-    edges_per_salt: int = EDGES_PER_SALT,
+    edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
     """Each ``node``'s weighted PageRank ``score`` after ``iterations``, from an even start.
 
@@ -71,10 +71,13 @@ def pagerank(
     """
     edges = edges.withColumnRenamed("source", "node")
     senders = edges.groupBy("node").agg(
-        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / edges_per_salt).alias("salts")
+        F.sum("weight").alias("outflow"),
+        F.count("*").alias("degree"),
+        F.ceil(F.count("*") / edges_per_task).alias("salts"),
     )
     nodes = materialize(nodes.join(senders, "node", "left"))
-    size, sinks = nodes.agg(F.count("*"), F.count_if(F.isnull("salts"))).first()
+    totals = nodes.selectExpr("count(*)", "count_if(salts IS NULL)", "zeroifnull(sum(degree))")
+    size, sinks, edge_count = totals.first()
     even = 1 / max(size, 1)
     scores, stranded = nodes.withColumn("score", F.lit(even)), sinks * even
 
@@ -83,7 +86,9 @@ def pagerank(
     )
     # Shuffled and sorted once; after that, only the scores move to meet the edges.
     place = ["node", "salt"]
-    links = links.repartition(*place).sortWithinPartitions(*place).persist()
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, 1 + edge_count // edges_per_task)
+    links = links.repartition(tasks, *place).sortWithinPartitions(*place).persist()
     try:
         for _ in range(iterations):
             offered = scores.selectExpr("node", "explode(sequence(0, salts - 1)) AS salt", "score")

@@ -86,18 +86,18 @@ def first_after(starts: DataFrame, events: DataFrame, key: str, time: str, chunk
 
 
 def latest_before(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, reach: int
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, reach: float
 ) -> DataFrame:
     """An as-of join: give each probe the latest event at most ``reach`` before it, as ``match``.
 
-    ``match`` is a struct of the event's columns besides ``keys``, or null. Both inputs have one
-    row per key and time, and times are integers. Chunks are ``reach`` long, so a probe sees all
+    ``match`` is a struct of the event's columns besides ``keys``, or null. ``events`` has one
+    row per key and time, and times are numbers. Chunks are ``reach`` long, so a probe sees all
     that matters in its own chunk and the last event of the one before.
     """
     chunk_no = F.floor(F.col(time) / reach).alias("_chunk")
     details = [name for name in events.columns if name not in (*keys, time)]
     own = events.select(*keys, chunk_no, time, F.struct(time, *details).alias("match"))
-    carried = own.groupBy(*keys, (F.col("_chunk") + 1).alias("_chunk")).agg(
+    carried = own.groupBy(*keys, F.try_add("_chunk", F.lit(1)).alias("_chunk")).agg(
         F.max(time).alias(time), F.max("match").alias("match")
     )
     asked = probes.select("*", chunk_no, F.lit(True).alias("_is_probe"))

@@ -16,7 +16,7 @@ from playmart.operators.joins import join_nulls_equal, skewed_join, union_all
 from playmart.operators.ranking import first_per_group
 from playmart.plans.dimensions import one_row_per_key
 from playmart.quality import checks
-from playmart.sources.layout import days_in
+from playmart.sources.layout import days_in, on_days
 from playmart.sources.scratch import checkpoint, materialize
 from playmart.sources.warehouse import Notes, Warehouse
 
@@ -86,8 +86,9 @@ def remove_double_loads(warehouse: Warehouse) -> DataFrame:
     if days:
         warehouse.rewrite(SONGPLAYS, single.drop("removed_rows"), days, strict=True)
     surplus = single.where(F.col("removed_rows") > 0).drop("songplay_id")
-    repaired = join_nulls_equal(warehouse.read(SONGPLAYS), surplus, play, "left")
-    return repaired.fillna({"removed_rows": 0})
+    repaired = join_nulls_equal(warehouse.read(SONGPLAYS, days), surplus, play, "left")
+    untouched = warehouse.read(SONGPLAYS).where(~on_days("start_time", days))
+    return union_all([repaired, untouched]).fillna({"removed_rows": 0})
 
 
 def time_repairs(songplays: DataFrame, time: DataFrame) -> DataFrame:

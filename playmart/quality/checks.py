@@ -189,26 +189,25 @@ def offending_keys(tables: Tables, checks: Sequence[Check] = CHECKS) -> DataFram
     A key with one distinct row only needs its copies dropped; one with more needs a decision.
     """
     keys = {check.table.key for check in checks}
-    distinct = {
-        name: rows.select(*sorted(keys & set(rows.columns)), fingerprint(*rows.columns))
-        for name, rows in tables.items()
-    }
-    counted = {
-        name: rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        for name, rows in distinct.items()
-    }
-    parts = []
-    for census, group in _censuses(counted, checks):
-        findings = (
-            f"({c.offends}, {c.check_id}, in_{c.subject.name} AS n, distinct_{c.subject.name} AS d)"
-            for c in group
-        )
-        parts.append(
-            census.select(_key_text(census), F.expr(f"inline(array({', '.join(findings)}))"))
-            .toDF("key_value", "offends", "check_id", "row_count", "distinct_rows")
-            .where("offends")
+
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        whole_row = rows.groupBy(*sorted(keys & set(rows.columns)), fingerprint(*rows.columns))
+        return whole_row.agg(F.count("*").alias("copies"))
+
+    def finding(check: Check) -> Column:
+        return F.struct(
+            F.expr(check.offends).alias("offends"),
+            F.lit(check.check_id).alias("check_id"),
+            F.col(f"in_{check.subject.name}").alias("row_count"),
+            F.col(f"distinct_{check.subject.name}").alias("distinct_rows"),
         )
-    return union_all(parts).select("check_id", "key_value", "row_count", "distinct_rows")
+
+    counted = {name: without_repeats(rows) for name, rows in tables.items()}
+    findings = union_all(
+        census.select(_key_text(census).alias("key_value"), F.inline(F.array(*map(finding, group))))
+        for census, group in _censuses(counted, checks)
+    )
+    return findings.where("offends").select("check_id", "key_value", "row_count", "distinct_rows")
 
 
 def _censuses(tables: Tables, checks: Sequence[Check]) -> Iterator[tuple[DataFrame, list[Check]]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart import star
@@ -15,6 +15,8 @@ from playmart.operators.fuzzy import edit_distance_join
 from playmart.operators.joins import skewed_join
 from playmart.operators.lookups import look_up
 from playmart.operators.ranking import first_per_group
+from playmart.operators.sequences import latest_before
+from playmart.sources.scratch import materialize
 from playmart.star import RECORDING
 
 
@@ -56,37 +58,37 @@ def suggest_matches(
     A candidate has the same artist, case and outer spaces aside, a duration within
     ``max_seconds`` and a title within ``max_edits``. The fewest edits win, then the closest
     duration, then the smallest id.
-    """
-    # In bands this wide, the durations within reach of a length lie in at most two.
-    width = max(4 * max_seconds, 1.0)
-
-    def band(seconds: Column) -> Column:
-        return F.rint(seconds / width)
 
-    length = F.col("length")
-    nearby = F.array_distinct(F.array(band(length - width / 3), band(length + width / 3)))
-    probes = (
+    Spellings are matched first, each once. Of a matched title's durations, however many, only the
+    nearest one on either side of the played length is then looked at.
+    """
+    played = materialize(
         unmatched_recordings(events, catalogue)
-        .where(F.isnotnull("song") & is_finite(length))
+        .where(F.isnotnull("song") & is_finite(F.col("length")))
         .withColumns({"name": loosely("artist"), "typed": loosely("song")})
-        .withColumn("band", F.explode(nearby))
     )
-    entries = (
-        catalogue.where(F.isnotnull("song_id") & F.isnotnull("title"))
-        .where(is_finite(F.col("duration")))
-        .select(
-            loosely("artist_name").alias("name"),
-            band(F.col("duration")).alias("band"),
-            loosely("title").alias("title"),
-            "duration",
-            "song_id",
-        )
-        .distinct()
+    name, title = loosely("artist_name").alias("name"), loosely("title").alias("title")
+    songs = materialize(
+        catalogue.where(is_finite(F.col("duration")))
+        .groupBy(name, title, "duration")
+        .agg(F.min("song_id").alias("song_id"))
+        .dropna()
+    )
+    typed, titles = played.select("name", "typed"), songs.select("name", "title")
+    spellings = edit_distance_join(
+        typed.distinct(), titles.distinct(), ["name"], "typed", "title", max_edits
     )
-    gap = F.abs(F.col("duration") - length)
-    near = edit_distance_join(probes, entries, ["name", "band"], "typed", "title", max_edits)
-    best_first = [F.asc("edits"), gap.asc(), F.asc("song_id")]
-    best = first_per_group(near.where(gap <= max_seconds), RECORDING, best_first)
+    candidates = skewed_join(played, spellings.distinct(), ["name", "typed"])
+
+    def both_ways(rows: DataFrame, seconds: str) -> DataFrame:
+        sides = rows.withColumn("side", F.explode(F.lit([1, -1])))
+        return sides.withColumn("at", F.col("side") * F.col(seconds))
+
+    sides = both_ways(candidates, "length"), both_ways(songs, "duration")
+    near = latest_before(*sides, ["name", "title", "side"], "at", max_seconds)
+    near = near.where(F.isnotnull("match")).select("*", "match.song_id", "match.duration")
+    best_first = [F.asc("edits"), F.abs(F.col("duration") - F.col("length")), F.asc("song_id")]
+    best = first_per_group(near, RECORDING, best_first)
     return best.select(*RECORDING, "song_id", "edits", "play_count")
 
 

@@ -127,7 +127,10 @@ def _slice_name(table: Table, layout: Layout) -> Column:
 
 def _gathered(rows: DataFrame, table: Table, layout: Layout) -> DataFrame:
     """Bring each file's rows together. Unlike repartitioning, rebalancing splits a hot bucket."""
-    if table.bucket_by:
-        bucket = bucket_number(table.bucket_by, layout.buckets)
-        return rows.withColumn("bucket", bucket).hint("rebalance", SLICE, "bucket").drop("bucket")
-    return rows.hint("rebalance", SLICE) if table.dated_by else rows
+    if not (table.bucket_by or table.dated_by):
+        return rows
+    if not table.bucket_by and layout.period == "day":
+        return rows.hint("rebalance", SLICE)
+    # There are too few months or years to keep all cores busy, so they are divided in any case.
+    part = bucket_number(table.bucket_by or table.dated_by, layout.buckets)
+    return rows.withColumn("_part", part).hint("rebalance", SLICE, "_part").drop("_part")

@@ -16,10 +16,13 @@ from playmart.functions import json_values
 from playmart.functions.json_values import STANDARD_JSON, JsonPath
 from playmart.model import Table
 from playmart.operators.conform import REJECTION, rejection
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import checkpoint, materialize
 
 RECORD_SCHEMA = "file_path string, line_no bigint, body string"
 
+# Three numbers per split make about 250 MB at this limit, which is 500 TB in splits of 128 MB.
+MAX_BROADCAST_SPLITS = 4_000_000
+
 _END_KEY = "playmart_end_of_record"
 
 
@@ -33,19 +36,23 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
         spark.read.text(list(paths), recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_path", metadata={}),
             F.col("_metadata.file_block_start").alias("split", metadata={}),
+            F.spark_partition_id().alias("task"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("body"),
         )
     )
-    splits = lines.groupBy("file_path", "split").agg(
+    # A split is known by the task that read it and, among that task's few splits, by a hash.
+    split_key = ["task", "split_hash"]
+    lines = lines.withColumn("split_hash", F.xxhash64("file_path", "split"))
+    splits = lines.groupBy("file_path", "split", *split_key).agg(
         F.max("place").alias("last_place"), F.count("*").alias("lines")
     )
     last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    # Written out, the shifts have a known size, so Spark broadcasts them while they are small.
-    shifts = materialize(
-        splits.select("file_path", "split", (last_line - F.col("last_place")).alias("shift"))
-    )
-    return lines.join(shifts, ["file_path", "split"]).select(
+    shift = (last_line - F.col("last_place")).alias("shift")
+    shifts = checkpoint(splits.select(*split_key, shift))
+    if shifts.count() <= MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    return lines.join(shifts, split_key).select(
         "file_path", (F.col("place") + F.col("shift")).alias("line_no"), "body"
     )
 

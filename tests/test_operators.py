@@ -191,7 +191,7 @@ def test_pagerank_equals_the_matrix_iteration(spark):
 
     rows = [(*place, int(weight)) for place, weight in np.ndenumerate(weights) if weight]
     edges = frame(spark, "source long, target long, weight long", rows)
-    scores = pagerank(spark.range(12).toDF("node"), edges, iterations=4, edges_per_salt=2)
+    scores = pagerank(spark.range(12).toDF("node"), edges, iterations=4, edges_per_task=2)
     assert dict(scores.collect()) == pytest.approx(dict(enumerate(expected)))
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.model import CATALOGUE, EVENTS, SONGPLAYS, TIME, USERS
 from playmart.sources.dataset import Dataset
+from playmart.sources.layout import days_in
 from playmart.sources.raw_json import RECORD_SCHEMA
 from playmart.sources.streams import parquet_stream
 from playmart.streaming import loads
@@ -90,8 +91,10 @@ def test_fact_table(replay, warehouse, awkward_dir, catalogue):
     assert {row.bad_column for row in rejected} == {"start_time", "user_id", "level"}
 
 
-def test_time_dimension(replay, warehouse, awkward_dir):
+def test_time_dimension_whose_appends_are_merged(replay, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr("playmart.streaming.runner.COMPACT_AT_FOLDERS", 2)
     replay(loads.load_time, TIME)
+    assert len(warehouse.version(TIME).folders) == len(days_in(warehouse.read(TIME), TIME.key))
     assert_matches_statement(warehouse.read(TIME), "stream_dim_time", awkward_dir)
 
 
