@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from playmart import star
-from playmart.concurrency import each_job, map_jobs
+from playmart.concurrency import map_jobs
 from playmart.model import (
     ARTISTS,
     CATALOGUE,
@@ -80,25 +80,20 @@ def build_star(
 
     Called again with the same ``load_id``, it writes only the tables that are not yet committed.
     ``stop_after`` ends this attempt early, for instance to leave the fact table to a later one.
+    An attempt that fails removes its uncommitted files; those of a killed one are never read.
     """
     load = Load(warehouse, STAR_TABLES, load_id)
-    wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
-    staged = {
+    rows_of = {
         USERS: lambda: star.user_rows(events),
         SONGS: lambda: star.song_rows(catalogue),
         ARTISTS: lambda: star.artist_rows(catalogue),
         SONGPLAYS: lambda: star.fact_rows(events, catalogue),
+        TIME: lambda: star.time_rows(warehouse.read(SONGPLAYS)),
     }
-
-    def write(table: Table) -> Written:
-        return warehouse.draft(table, staged[table](), strict=strict)
-
-    # The four are written side by side, and each is committed as soon as its turn has come.
-    pending = [table for table in staged if table in wanted and not load.finished_in(table)]
-    for draft in each_job(warehouse.spark, write, pending):
-        load.step(draft.state.declaration, warehouse.publish, draft)
-    if TIME in wanted:
-        load.step(TIME, warehouse.replace, TIME, star.time_rows(warehouse.read(SONGPLAYS)))
+    wanted = STAR_TABLES[: STAR_TABLES.index(stop_after) + 1]
+    # Time is built from the committed plays, so it has to wait for them.
+    for tables in ((USERS, SONGS, ARTISTS, SONGPLAYS), (TIME,)):
+        load.replace_all({table: rows_of[table] for table in tables if table in wanted}, strict)
     return load
 
 

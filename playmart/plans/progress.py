@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from playmart.concurrency import each_job
 from playmart.model import Table
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Warehouse, Written
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,27 @@ class Load:
         }
         write(*args, notes={_NOTE: note}, **options)
 
+    def replace_all(self, rows_of: Mapping[Table, Callable[[], DataFrame]], strict: bool) -> None:
+        """Write the unfinished tables side by side, and commit each as soon as its turn has come.
+
+        If that fails, the files of the tables that stay uncommitted are removed.
+        """
+        drafts: dict[Table, Written] = {}
+
+        def write(table: Table) -> Table:
+            drafts[table] = self.warehouse.draft(table, rows_of[table](), strict=strict)
+            return table
+
+        pending = [table for table in rows_of if not self.finished_in(table)]
+        try:
+            with closing(each_job(self.warehouse.spark, write, pending)) as written:
+                for table in written:
+                    self.step(table, self.warehouse.publish, drafts[table])
+        finally:
+            for table, draft in drafts.items():
+                if not self.finished_in(table):
+                    draft.folder.remove()
+
     def _note(self, table: Table) -> dict[str, Any]:
         note = self.warehouse.version(table).notes.get(_NOTE, {})
         return note if note.get("id") == self.load_id else {}

@@ -12,5 +12,6 @@ SELECT
     count(*) FILTER (age BETWEEN 0 AND 86400) AS recent_rows,
     count(*) FILTER (age < 0) AS future_rows,
     recent_rows > 0 AS passed
-FROM ages
+FROM unnest(['events_data', 'stored_songplays', 'stored_time']) AS checked (table_name)
+LEFT JOIN ages USING (table_name)
 GROUP BY table_name

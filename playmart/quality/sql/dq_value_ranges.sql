@@ -12,5 +12,8 @@ WITH tests (column_name, holds) AS (
 SELECT
     column_name, count(holds) AS tested, count(*) FILTER (NOT holds) AS violations,
     violations = 0 AS passed
-FROM tests
+FROM unnest([
+    'year', 'artist_latitude', 'artist_longitude', 'duration', 'length', 'status', 'registration'
+]) AS checked (column_name)
+LEFT JOIN tests USING (column_name)
 GROUP BY column_name

@@ -89,6 +89,7 @@ class Written:
     rows: DataFrame
     rejected: DataFrame
     state: Version
+    folder: OwnFolder
 
 
 def period_of(folder: str) -> str:
@@ -193,7 +194,7 @@ class Warehouse:
         return f"{self.root}/{table.name}/data/{folder}".rstrip("/")
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Superseded and abandoned folders, which can be removed while no job is running."""
+        """Superseded and abandoned folders, which can go once no job is running or unfinished."""
         state = self.version(table)
         live = {*state.folders, *state.quarantine}
         unused = []
@@ -289,7 +290,7 @@ class Warehouse:
             quarantine=base.quarantine + bad,
             marks=_raised(base.marks, taken) if base.marks else None,
         )
-        return Written(taken, rejected, state)
+        return Written(taken, rejected, state, target)
 
     def _commit(self, table: Table, state: Version) -> None:
         """Make ``state`` the successor of the version whose number it carries."""

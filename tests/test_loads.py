@@ -40,6 +40,7 @@ def test_a_build_that_dies_before_every_commit_ends_like_an_unbroken_one(data, w
         with pytest.raises(Crash):
             build_star(CrashingWarehouse(warehouse, table), *data.staging(), load_id="first")
         assert not warehouse.exists(table)
+        assert not any(map(warehouse.unused_folders, STAR_TABLES))
     load = build_star(warehouse, *data.staging(), load_id="first")
 
     assert [load.finished_in(table) for table in STAR_TABLES] == [1, 2, 3, 4, 5]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from inspect import getfile
 from pathlib import Path
 
@@ -17,11 +18,24 @@ STATED_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started(spark, request, folder):
+    """The selected queries, running a few at a time: one alone leaves most cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {query: pool.submit(query, spark, folder) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_QUERIES)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_query_matches_its_statement(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    result = query(spark, folder)
+def test_query_matches_its_statement(started, folder, query):
+    result = started[query].result()
     assert_matches_statement(result, query.__name__, folder)
 
     plan = result._jdf.queryExecution().executedPlan().toString()
