@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network over bytes that labels every position.
 
-Inputs are arrays of shape (time, lanes), one short stretch of text in each lane. Weights and states
-have the two directions on their first axis.
+Inputs are arrays of shape (time, lanes), one short stretch of text in each lane. Both directions
+advance in the same array operations.
 """
 
 from __future__ import annotations
@@ -20,18 +20,18 @@ _ADAM_DECAYS = 0.9, 0.99
 class Network(NamedTuple):
     """The weights. A cell has three parts: the update gate, the reset gate and the candidate."""
 
-    inputs: np.ndarray  # direction, part, symbol, unit
-    recurrent: np.ndarray  # direction, part, unit, unit
+    inputs: np.ndarray  # part, direction, symbol, unit
+    recurrent: np.ndarray  # part, direction, unit, unit
     outputs: np.ndarray  # direction, label, unit
     bias: np.ndarray  # label, 1
 
 
 def new_network(labels: int, units: int, random: np.random.Generator) -> Network:
     """Small random weights, with update gates that begin by remembering for different spans."""
-    inputs = random.normal(0, 0.2, (2, 3, PAD + 1, units))
-    inputs[:, 0] += np.linspace(-1, 2, units)
-    inputs[:, 0, PAD] = _SHUT
-    recurrent = random.normal(0, 0.5 / np.sqrt(units), (2, 3, units, units))
+    inputs = random.normal(0, 0.2, (3, 2, PAD + 1, units))
+    inputs[0] += np.linspace(-1, 2, units)
+    inputs[0, :, PAD] = _SHUT
+    recurrent = random.normal(0, 0.5 / np.sqrt(units), (3, 2, units, units))
     outputs = random.normal(0, 1 / np.sqrt(units), (2, labels, units))
     weights = inputs, recurrent, outputs, np.zeros((labels, 1))
     return Network(*(array.astype(np.float32) for array in weights))
@@ -79,7 +79,7 @@ def loss_and_gradient(
 
     of_logits = _both_ways(share * (probabilities - wanted))
     of_outputs = np.swapaxes(of_logits, 2, 3) @ network.outputs[:, None]
-    of_inputs = np.empty((2, 3, *of_outputs.shape[1:]), states.dtype)
+    of_inputs = np.empty((3, *of_outputs.shape), states.dtype)
     of_recurrent, of_state = np.zeros_like(network.recurrent), np.zeros_like(states[:, 0])
     backwards = np.swapaxes(network.recurrent, 2, 3).copy()
     for time in reversed(range(len(symbols))):
@@ -87,16 +87,16 @@ def loss_and_gradient(
         before = states[:, time]
         of_state += of_outputs[:, time]
         of_parts = of_inputs[:, :, time]
-        of_parts[:, 2] = of_state * (1 - update) * (1 - candidate * candidate)
-        of_parts[:, 1] = of_parts[:, 2] * recalled * 2 * reset * (1 - reset)
-        of_parts[:, 0] = of_state * (before - candidate) * 2 * update * (1 - update)
+        of_parts[2] = of_state * (1 - update) * (1 - candidate * candidate)
+        of_parts[1] = of_parts[2] * recalled * 2 * reset * (1 - reset)
+        of_parts[0] = of_state * (before - candidate) * 2 * update * (1 - update)
         of_recalled = of_parts.copy()
-        of_recalled[:, 2] *= reset
-        of_recurrent += np.swapaxes(before, 1, 2)[:, None] @ of_recalled
-        of_state = of_state * update + (of_recalled @ backwards).sum(axis=1)
+        of_recalled[2] *= reset
+        of_recurrent += np.swapaxes(before, 1, 2) @ of_recalled
+        of_state = of_state * update + (of_recalled @ backwards).sum(axis=0)
 
     return loss, Network(
-        _sum_by_symbol(of_inputs, _both_ways(symbols)),
+        _sum_by_input(of_inputs, _input_rows(symbols)),
         of_recurrent,
         (of_logits @ states[:, 1:]).sum(axis=1),
         of_logits[0].sum(axis=(0, 2))[:, None],
@@ -108,16 +108,20 @@ def _states(network: Network, symbols: np.ndarray, trace: list | None = None) ->
     steps, lanes = symbols.shape
     units = network.recurrent.shape[-1]
     states = np.zeros((2, steps + 1, lanes, units), network.recurrent.dtype)
-    for time, both in enumerate(np.swapaxes(_both_ways(symbols), 0, 1)):
-        before = states[:, time]
-        parts = np.stack([table.take(read, axis=1) for table, read in zip(network.inputs, both)])
-        recalled = before[:, None] @ network.recurrent
-        # (1 + tanh(x)) / 2 is the logistic function of 2x.
-        update, reset = np.swapaxes(0.5 + 0.5 * np.tanh(parts[:, :2] + recalled[:, :2]), 0, 1)
-        candidate = np.tanh(parts[:, 2] + reset * recalled[:, 2])
-        states[:, time + 1] = candidate + update * (before - candidate)
+    inputs, rows = network.inputs.reshape(3, -1, units), _input_rows(symbols)
+    for time in range(steps):
+        before, parts = states[:, time], inputs.take(rows[:, time], axis=1)
+        recalled = before @ network.recurrent
+        gates, (update, reset, candidate) = parts[:2], parts
+        gates += recalled[:2]
+        # In place: (1 + tanh(x)) / 2, which is the logistic function of 2x.
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        np.tanh(candidate + reset * recalled[2], out=candidate)
+        np.add(candidate, update * (before - candidate), out=states[:, time + 1])
         if trace is not None:
-            trace.append((update, reset, candidate, recalled[:, 2]))
+            trace.append((update, reset, candidate, recalled[2]))
     return states
 
 
@@ -132,11 +136,13 @@ def _both_ways(by_time: np.ndarray) -> np.ndarray:
     return np.stack([by_time, by_time[::-1]])
 
 
-def _sum_by_symbol(slopes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+def _input_rows(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol's row in a part's input weights, where the second direction follows the first."""
+    return np.stack([symbols, symbols[::-1] + PAD + 1], dtype=np.intp)
+
+
+def _sum_by_input(slopes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     units = slopes.shape[-1]
-    cells = (symbols.astype(np.intp)[..., None] * units + np.arange(units)).reshape(2, -1)
-    sums = [
-        np.bincount(cells[direction], slopes[direction, part].ravel(), (PAD + 1) * units)
-        for direction, part in np.ndindex(2, 3)
-    ]
-    return np.reshape(sums, (2, 3, PAD + 1, units)).astype(slopes.dtype)
+    cells = (rows[..., None] * units + np.arange(units)).ravel()
+    sums = [np.bincount(cells, part.ravel(), 2 * (PAD + 1) * units) for part in slopes]
+    return np.reshape(sums, (3, 2, PAD + 1, units)).astype(slopes.dtype)
