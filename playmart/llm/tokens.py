@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, compress
 from pathlib import Path
 from typing import Generic, TypeVar
 
@@ -22,6 +22,10 @@ Built = TypeVar("Built")
 REMEMBERED_CHUNKS = 1_000_000
 _CHUNKS_PER_CALL = 4096
 
+# A text costs the library as much as a word, so plain words go in as one text with this between.
+_SEPARATOR = " ^"
+_WORDS_PER_TEXT = 64
+
 # A tokenizer is given chunks only if they make no difference to its ids for this text.
 _PROBE = "It's 1,234.5 km,\nisn't it?  Yes:\n\n\tcafé au lait!\r\nA.B. é  x; (y) 日本 . "
 
@@ -115,7 +119,8 @@ class TextEncoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = " ".join([_PROBE, *(token.content for token in added), _PROBE])
-        self._chunked = ChunkEncoder(_word_cuts, self._encode)
+        self._separator = self._encode([_SEPARATOR])[0]
+        self._chunked = ChunkEncoder(_word_cuts, self._encode_chunks)
         if self._chunked(as_texts(pa.array([probe])))[0].tolist() != self._encode([probe])[0]:
             self._chunked = ChunkEncoder(lambda data: np.zeros(len(data), bool), self._encode, 0)
 
@@ -124,10 +129,27 @@ class TextEncoder:
         ids, bounds = self._chunked(texts)
         return np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds))
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encoded]
 
+    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        is_word = [chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks]
+        words = self._encode_words(list(compress(chunks, is_word)))
+        others = iter(self._encode([chunk for chunk, word in zip(chunks, is_word) if not word]))
+        return [next(words if word else others) for word in is_word]
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[first : first + _WORDS_PER_TEXT]
+            [ids], end = self._encode([_SEPARATOR.join(some) + _SEPARATOR]), -1
+            if ids[-1:] != self._separator or ids.count(ids[-1]) != len(some):
+                yield from self._encode(some)
+                continue
+            for _ in some:
+                start, end = end + 1, ids.index(ids[-1], end + 1)
+                yield ids[start:end]
+
 
 def text_encoder(spark: SparkSession, tokenizer: Path) -> PerWorker[TextEncoder]:
     """Ship a ``tokenizers`` JSON file to the workers."""
