@@ -48,10 +48,13 @@ class PieceCodec:
         outside = len(self._model.pieces)
         ids = np.where((ids >= 0) & (ids < outside), ids, outside).astype(np.int32)
         data, offsets = text_bytes(self._surfaces.take(ids))
-        texts = [
-            _as_text(data[offsets[first] + self._added_spaces(ids[first:end]) : offsets[end]])
-            for first, end in pairwise(bounds)
-        ]
+        texts = []
+        for first, end in pairwise(bounds):
+            start = offsets[first] + self._added_spaces(ids[first:end])
+            # Bytes on either side of a control piece don't make a character together.
+            controls = offsets[first:end][np.diff(offsets[first : end + 1]) == 0]
+            edges = pairwise([start, *controls[controls > start], offsets[end]])
+            texts.append("".join(_as_text(data[low:high]) for low, high in edges))
         return pa.array(texts, pa.string())
 
     def _surface(self, piece: Piece) -> bytes:
