@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # Cyrillic, Greek and Latin characters, and digits, that pass for each letter. "l" counts as "i",
 # because "1" stands for both.
@@ -44,28 +45,46 @@ _NUMBER = re.compile(r"\d(?<!\w.)\d*+(?!\w)")
 _NUMERAL = "〇"
 
 
-class _Skeletons(dict):
+class _Table(dict):
     """A table for ``str.translate`` that works out each character when it first meets it."""
 
+    def __init__(self, replacement: Callable[[str], str]) -> None:
+        super().__init__()
+        self._replacement = replacement
+
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", _LETTER_OF.get(chr(code), chr(code)))
-        parts = "".join(_LETTER_OF.get(part, part) for part in parts).casefold()
-        seen = (part for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf"))
-        self[code] = "".join(_LETTER_OF.get(part, part) if _in_word(part) else " " for part in seen)
+        self[code] = self._replacement(chr(code))
         return self[code]
 
 
-def _in_word(character: str) -> bool:
-    return unicodedata.category(character)[0] in "LMN"
+def _skeleton(character: str) -> str:
+    parts = unicodedata.normalize("NFKD", _LETTER_OF.get(character, character))
+    parts = "".join(_LETTER_OF.get(part, part) for part in parts).casefold()
+    letters = unicodedata.normalize("NFC", "".join(_LETTER_OF.get(part, part) for part in parts))
+    kinds = ((letter, unicodedata.category(letter)) for letter in letters)
+    seen = ((letter, kind) for letter, kind in kinds if kind not in ("Mn", "Me", "Cf"))
+    return "".join(letter if kind[0] in "LMN" else " " for letter, kind in seen)
+
+
+def _base_letter(character: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", character)
+    return base if all(map(unicodedata.combining, marks)) else character
 
 
-_SKELETONS = _Skeletons()
+_SKELETONS, _BASE_LETTERS = _Table(_skeleton), _Table(_base_letter)
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of a text without case, accents, invisible characters or look-alikes.
+    """The words of a text without case, stray marks, invisible characters or look-alikes.
 
-    ``1d10t``, ``ＩＤＩＯＴ`` and ``id!оt`` (with a Cyrillic о) all become ``idiot``.
+    ``1d10t``, ``ＩＤＩＯＴ`` and ``id!оt`` (with a Cyrillic о) all become ``idiot``. Accented
+    letters stay, as in many languages they tell words apart.
     """
+    text = unicodedata.normalize("NFC", text)
     text = _SIGNS_IN_WORD.sub(lambda signs: signs[0].translate(_SIGN_TABLE), text)
     return _NUMBER.sub(_NUMERAL, text).translate(_SKELETONS).split()
+
+
+def spellings(folded: str) -> set[str]:
+    """Folded text as it is and, letter for letter, without accents."""
+    return {folded} if folded.isascii() else {folded, folded.translate(_BASE_LETTERS)}

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from itertools import accumulate
-from math import expm1
+from collections.abc import Callable, Iterable, Mapping
+from itertools import accumulate, chain
+from math import expm1, fsum
 
 import ahocorasick
 import numpy as np
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.folding import folded_words
-from playmart.llm.frames import labelled_sample, with_text_columns
+from playmart.llm.folding import folded_words, spellings
+from playmart.llm.frames import arrow_schema, labelled_sample, with_text_columns
 from playmart.sources.scratch import materialize
 
 # Every text counts as so many words longer, so that one match doesn't condemn a very short one.
@@ -27,9 +27,9 @@ EXTRA_WORDS = 50
 
 # What may be learned: whole words and stems of these lengths, seen in so many toxic documents, and
 # with at least this share of their use in toxic ones.
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 9)
 _MIN_DOCUMENTS = 2
-_MIN_TOXIC_SHARE = 0.9
+_MIN_TOXIC_SHARE = 0.6
 # The evidence that every text is granted while fitting, for labels that no word explains; the cost
 # of a unit of weight; and the weight below which a term is left out.
 _BASE_EVIDENCE = 0.005
@@ -42,6 +42,7 @@ class Lexicon:
     """Weighted words, phrases and stems (``idiot*``), and the phrases in which they are harmless.
 
     Entries are folded like texts. Those that fold to the same take the greatest of their weights.
+    An entry without accents also matches where the text has added some.
     """
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = ()) -> None:
@@ -60,11 +61,12 @@ class Lexicon:
         """A text's score from 0 to 1, and the sorted terms that counted."""
         words = folded_words(text)
         terms = self._matches(f" {' '.join(words)} ") if len(self._automaton) else []
-        evidence = sum(self.weights[term] for term in terms) / _hundreds_of_words(len(words))
+        evidence = fsum(self.weights[term] for term in terms) / _hundreds_of_words(len(words))
         return 0 - expm1(-evidence), sorted(set(terms))
 
     def _matches(self, folded: str) -> list[str]:
-        found = [(end - size, end, term) for end, (size, term) in self._automaton.iter(folded)]
+        hits = chain.from_iterable(map(self._automaton.iter, spellings(folded)))
+        found = {(end - size, end, term) for end, (size, term) in hits}
         excused = sorted((start, end) for start, end, term in found if term is None)
         starts = [start for start, _ in excused]
         reaches = [-1, *accumulate((end for _, end in excused), max)]
@@ -112,38 +114,46 @@ def _hundreds_of_words(words: int) -> float:
     return (words + EXTRA_WORDS) / 100
 
 
-def _terms_for(word: str) -> list[str]:
-    """The learnable terms that match a folded word."""
-    return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word))]
+def _terms_for(word: str) -> dict[str, int]:
+    """The learnable terms that match a folded word, each with the code of the letter after it."""
+    terms = {}
+    for form in sorted(spellings(f"{word} ")):
+        terms[form[:-1]] = 0
+        for length in range(_STEM_LENGTHS.start, min(_STEM_LENGTHS.stop, len(form))):
+            terms[f"{form[:length]}*"] = ord(form[length])
+    return terms
+
+
+def _term_uses(text: str) -> list[tuple[str, int, float]]:
+    words, rates = folded_words(text), Counter()
+    for word, count in Counter(words).items():
+        rate = count / _hundreds_of_words(len(words))
+        for use in _terms_for(word).items():
+            rates[use] += rate
+    return [(*use, rate) for use, rate in rates.items()]
 
 
 def _candidate_uses(sample: DataFrame, max_terms: int) -> pa.Table:
     """Each candidate ``term``'s ``rate`` in each toxic ``doc``, and its ``total`` rate in all."""
 
-    def term_rates(text: str) -> list[tuple[str, float]]:
-        words, rates = folded_words(text), Counter()
-        for word, count in Counter(words).items():
-            rate = count / _hundreds_of_words(len(words))
-            for term in _terms_for(word):
-                rates[term] += rate
-        return list(rates.items())
-
     def uses_in(rows: DataFrame) -> DataFrame:
-        rated = with_text_columns(
-            rows, lambda texts: [list(map(term_rates, texts.to_pylist()))], "rates map<string,double>"
-        )
-        return rated.select("doc", "toxic", F.explode("rates").alias("term", "rate"))
-
-    usage = uses_in(sample).groupBy("term")
-    usage = usage.agg(
-        F.count_if("toxic").alias("documents"),
-        F.sum(F.when(F.col("toxic"), F.col("rate"))).alias("in_toxic"),
-        F.sum("rate").alias("total"),
+        listed = _with_list(rows, _term_uses, "struct<term: string, next: int, rate: double>")
+        return listed.select("doc", "toxic", F.inline("found"))
+
+    toxic = materialize(uses_in(sample.where("toxic")))
+    usage = toxic.groupBy("term").agg(
+        F.count_distinct("doc").alias("documents"),
+        F.sum("rate").alias("in_toxic"),
+        # A stem must go on in several ways. Otherwise "pathetic" would teach that "path" is rude.
+        F.expr("min(next) = 0 OR min(next) < max(next)").alias("branches"),
     )
-    telling = usage.where(f"documents >= {_MIN_DOCUMENTS} AND in_toxic > {_MIN_TOXIC_SHARE} * total")
+    usage = usage.where(F.col("branches") & (F.col("documents") >= _MIN_DOCUMENTS))
+    clean = uses_in(sample.where("NOT toxic")).groupBy("term").agg(F.sum("rate").alias("in_clean"))
+    total = F.col("in_toxic") + F.zeroifnull("in_clean")
+    telling = usage.join(clean, "term", "left").where(F.col("in_toxic") > _MIN_TOXIC_SHARE * total)
     candidates = telling.orderBy(F.desc("documents"), "term").limit(max_terms)
-    used = uses_in(sample.where("toxic")).join(F.broadcast(candidates), "term")
-    return used.select("doc", "term", "rate", "total").toArrow()
+    used = toxic.join(F.broadcast(candidates), "term")
+    return used.select("doc", "term", "rate", total.alias("total")).toArrow()
 
 
 def _fit_weights(uses: pa.Table) -> dict[str, float]:
@@ -172,10 +182,21 @@ def _harmless_phrases(sample: DataFrame, terms: set[str], limit: int) -> list[st
         spans = [(max(at - a, 0), at + b) for at in places for a, b in ((0, 1), (0, 2), (1, 1))]
         return list({" ".join(words[start:end]) for start, end in spans})
 
-    found = with_text_columns(
-        sample, lambda texts: [list(map(around_matches, texts.to_pylist()))], "phrases array<string>"
-    )
-    usage = found.select("toxic", F.explode("phrases").alias("phrase")).groupBy("phrase")
+    found = _with_list(sample, around_matches, "string")
+    usage = found.select("toxic", F.explode("found").alias("phrase")).groupBy("phrase")
     usage = usage.agg(F.count("*").alias("documents"), F.max("toxic").alias("toxic"))
     harmless = usage.where(~F.col("toxic") & (F.col("documents") >= _MIN_DOCUMENTS))
     return [row.phrase for row in harmless.orderBy(F.desc("documents"), "phrase").take(limit)]
+
+
+def _with_list(rows: DataFrame, find: Callable[[str], list], kind: str) -> DataFrame:
+    """Add the list that is ``found`` in each text."""
+    columns = f"found array<{kind}>"
+    [arrow_type] = arrow_schema(columns).types
+
+    def listed(texts: pa.LargeStringArray) -> list[pa.ChunkedArray]:
+        # Text by text, as the lists of a whole batch would be millions of Python objects.
+        lists = [pa.array([find(text)], arrow_type) for text in texts.to_pylist()]
+        return [pa.chunked_array(lists)]
+
+    return with_text_columns(rows, listed, columns)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import gru, queries
-from playmart.llm.folding import folded_words
+from playmart.llm.folding import folded_words, spellings
 from playmart.llm.frames import labelled_sample
 from playmart.llm.language import identify_languages, keep_languages, train_language_model
 from playmart.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
@@ -48,7 +48,7 @@ def test_languages_are_right_on_held_out_documents_and_whole_texts_count(spark,
     assert fmean(row.lang_pred == row.lang for row in held_out) >= 0.98
 
     clearest = {row.lang: row.text for row in sorted(held_out, key=lambda row: row.score)}
-    english, french = (clearest[lang] * (1 + 50_000 // len(clearest[lang])) for lang in ("en", "fr"))
+    english, french = ((clearest[lang] * 5000)[:50_000] for lang in ("en", "fr"))
     odd = documents(spark, {1: None, 2: "", 3: "12 !! 🎉", 4: english + french * 3, 5: english})
     judged = identify_languages(odd, model).collect()
     assert [row.lang_pred for row in judged] == "und und und fr en en und en".split()
@@ -57,7 +57,8 @@ def test_languages_are_right_on_held_out_documents_and_whole_texts_count(spark,
 
 
 def test_without_labels_every_language_is_undetermined(spark):
-    docs = frame(spark, "doc_id bigint, text string, lang string", [(1, "abc", None), (2, None, "en")])
+    rows = [(1, "abc", None), (2, None, "en")]
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows)
     model = train_language_model(docs)
     assert {(row.lang_pred, row.score) for row in identify_languages(docs, model).collect()} == {
         ("und", 0)
@@ -73,10 +74,11 @@ def test_a_sample_is_bounded_and_keeps_rare_labels(spark):
 
 # The insults and their disguises in these tests are made up for them.
 @pytest.mark.parametrize(
-    "disguised", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "ídíöt", "id​iot", "idiot$$$"]
+    "disguised", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ＩＤＩＯＴ", "ídíöt", "id\u200biot", "idiot$$$"]
 )
 def test_disguises_fold_to_the_plain_word(disguised):
-    assert folded_words(f"an {disguised}, yes!!") == ["an", "idiot", "yes"]
+    assert "an idiot yes" in spellings(" ".join(folded_words(f"an {disguised}, yes!!")))
+    assert Lexicon({"idiot": 1, "idiòt": 1}).score(disguised)[1] == ["idiot"]
 
 
 def test_the_lexicon_minds_word_ends_stems_exceptions_and_length():
@@ -90,13 +92,14 @@ def test_the_lexicon_minds_word_ends_stems_exceptions_and_length():
 
 
 def test_learning_finds_the_insult_and_its_harmless_use(spark):
-    texts = [f"you snarg and r{n}x" for n in range(60)] + [f"you friend and c{n}x" for n in range(60)]
+    texts = [f"you snarg and r{n}x" for n in range(60)]
+    texts += [f"you friend and c{n}x" for n in range(60)]
     texts += ["the snarg beetle flies", "one snarg beetle crawls", None]
     docs = frame(spark, "doc_id bigint, text string", enumerate(texts))
     labels = docs.select("doc_id", F.expr("if(doc_id = 70, NULL, int(doc_id < 60)) AS toxic"))
     lexicon = learn_lexicon(docs, labels.union(labels))
     assert lexicon.score("what a sn4rg")[0] > 0.5
-    assert lexicon.score("you and a snarg beetle")[0] == 0
+    assert lexicon.score("you and a snarg beetle snarl")[0] == 0
 
 
 def test_every_row_is_scored_even_without_labels(spark):
