@@ -33,7 +33,7 @@ class PieceModel(NamedTuple):
 
 
 def read_piece_model(data: bytes) -> PieceModel:
-    """Read a unigram or BPE model; raise ``ValueError`` for options that would be encoded wrongly."""
+    """Read a unigram or BPE model; refuse one with options that would be encoded wrongly."""
     # The numbers are those of the fields in the format's protocol buffer definition.
     sections: dict[int, list[bytes]] = {}
     for number, value in _fields(data):

@@ -102,7 +102,7 @@ class Units:
 
 
 def _kept(data: bytes, edges: list[int]) -> bytes:
-    """Join every other stretch between ``edges``, without the gap that a cut at the start leaves."""
+    """Join every other stretch between ``edges``, less the gap that a cut at the start leaves."""
     text = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
     starts_with_cut = len(edges) > 2 and edges[0] == edges[1]
     return text[_LEADING_GAP.match(text).end() :] if starts_with_cut else text

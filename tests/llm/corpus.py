@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "x",
     "12 345 !!",
-    "no break here \x1c nor\x00here",
-    "Ünï cödé é ΟΔΟΣ. 日本語 🎉🎉 ﻿",
+    "no\u00a0break\u2003here \x1c nor\x00here",
+    "Ünï cödé e\u0301 ΟΔΟΣ. 日本語 🎉🎉 \ufeff",
     "  leading,  doubled\n\n\n and trailing. \n",
     "it's <|endoftext|> don't 'll ▁mark▁ <s> <0x41>",
     "w" * 5000,

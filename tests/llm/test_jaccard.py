@@ -47,7 +47,8 @@ def test_links_and_components_equal_brute_force(spark, width, threshold):
 
     first = {sets[doc]: doc for doc in sorted(sets, reverse=True) if sets[doc]}
     assert dict(join.copies().collect()) == {doc: first.get(sets[doc], doc) for doc in sets}
-    assert bag(join.links()) == bag(all_links({doc: held for held, doc in first.items()}, threshold))
+    originals = {doc: held for held, doc in first.items()}
+    assert bag(join.links()) == bag(all_links(originals, threshold))
 
 
 def test_a_similarity_right_at_the_threshold_links_and_the_first_document_stays(spark):

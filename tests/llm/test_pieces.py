@@ -30,13 +30,15 @@ def variant(*fields):
 
 def jumbles(count):
     rng = random.Random(0)
-    parts = [*"aeinst  \n\t.-=1é日🎉ﬁＡ①▁́ ​\x01", "   ", " " * 9, "ing", "the", "ll"]
+    parts = [*"aeinst  \n\t.-=1é日🎉ﬁＡ①▁\u0301\u00a0\u200b\x01", "   ", " " * 9, "ing", "the", "ll"]
     return ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("options", ["as given", "squeezed", "no leading space", "nfkc"])
 def test_ids_and_texts_equal_the_library(data_root, options):
-    nfkc = SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True)
+    nfkc = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True
+    )
     fields = {
         "squeezed": SQUEEZED_SPACES,
         "no leading space": NO_LEADING_SPACE,

@@ -79,11 +79,11 @@ def test_kept_lines_keep_their_indentation_and_blank_lines(spark):
     texts = {
         1: "a\nb\nc",
         2: "top\n\n  a\r\n\nb\nc\n\n    end\n",
-        3: "a\nb\nc\n\n\tend",
+        3: "a\nb\nc\n\n\tlast",
         4: " a\nb\nc \n",
     }
     left = dict(remove_repeated_lines(documents(spark, texts)).select("doc_id", "text").collect())
-    assert left == {1: "a\nb\nc", 2: "top\n\n    end\n", 3: "\tend", 4: ""}
+    assert left == {1: "a\nb\nc", 2: "top\n\n    end\n", 3: "\tlast", 4: ""}
 
 
 def test_winnowing_takes_the_rightmost_minimum():

@@ -45,7 +45,8 @@ def test_blocks_add_up_to_the_exact_top_k(spark, count):
         scores = {n: sum(map(math.prod, zip(whole[query], whole[n]))) for n in whole if n != query}
         best = sorted(scores, key=lambda n: (-scores[n], n))[:7]
         expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
-    found = top_k(vectors, vectors.where("vec_id % 10 = 0"), 7, rows_per_block=40, queries_per_block=6)
+    asked = vectors.where("vec_id % 10 = 0")
+    found = top_k(vectors, asked, 7, rows_per_block=40, queries_per_block=6)
     assert bag(found) == bag(expected)
 
 

@@ -45,7 +45,7 @@ def unpacked(ids):
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 def test_chunks_give_the_ids_of_whole_texts(name):
     rng = random.Random(0)
-    parts = [*"aZsé ß.,!?;:'\n\t\r19<|>^~Σİ日́ \u0085 ", " ", " ", "ll", "<|endoftext|>"]
+    parts = [*"aZsé ß.,!?;:'\n\t\r19<|>^~Σİ日\u0301\u00a0\u0085\u2028", " ", " ", "ll", "<|endoftext|>"]
     encoder = TextEncoder(tokenizer_file(name).read_bytes())
     for _ in range(3):
         texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=20)) for _ in range(1000))]
@@ -100,7 +100,7 @@ def test_a_store_gives_back_every_document_and_no_stranger(spark, tmp_path):
     keys = frame(spark, "doc_id bigint", [(key,) for key in [*wanted, wanted[0], 6000, None]])
     starts = dict(zip(expected, accumulate(map(len, expected.values()), initial=0)))
     found = sorted((*row[:3], unpacked(row.ids)) for row in store.lookup(keys).collect())
-    assert found == [(key, starts[key], len(expected[key]), expected[key]) for key in sorted(wanted)]
+    assert found == [(n, starts[n], len(expected[n]), expected[n]) for n in sorted(wanted)]
 
 
 @pytest.mark.parametrize("texts", [{}, {5: None}])
