@@ -3,7 +3,8 @@
 Documents are dealt by id into blocks of a few megabytes. A block sums up its own hashes and sends
 them, as packed arrays, to buckets chosen by hash; each bucket answers with the corpus-wide totals.
 So the text is shuffled once however many questions are asked, and a hash that a third of the
-corpus shares costs its bucket one entry per block.
+corpus shares costs its bucket one entry per block. Should even those be too many for a task, they
+are summed up in parts first.
 """
 
 from __future__ import annotations
@@ -20,13 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playmart.llm.arrays import BATCH_BYTES, as_binaries, as_texts, bounds_of, run_bounds
+from playmart.llm.arrays import (
+    BATCH_BYTES,
+    as_binaries,
+    as_texts,
+    bounds_of,
+    run_bounds,
+    text_bytes,
+)
 from playmart.llm.frames import arrow_schema, column, one_row_per_id, valid_text
 from playmart.operators.joins import union_all
 
 # A small corpus is still spread over the cores, down to blocks of this size.
 _SMALLEST_BLOCK_BYTES = 256 << 10
 
+# One task takes a bucket's questions from at most so many blocks, which is 4 TB of text.
+BLOCKS_PER_PART = 1_000_000
+
 _QUESTIONS = "block int, bucket int, tags binary, values binary"
 _ANSWERS = "block int, bucket int, totals binary"
 
@@ -73,8 +84,7 @@ def with_corpus_totals(
     answers: list[DataFrame] = []
     for number, fold in enumerate(folds):
         questions = _each_block(rows, answers, _asking(work, fold, count), _QUESTIONS)
-        totals = questions.groupBy("bucket").applyInArrow(_answering(fold), _ANSWERS)
-        answers.append(totals.withColumn("tally", F.lit(number)))
+        answers.append(_answers(questions, fold, count).withColumn("tally", F.lit(number)))
 
     added = StructType.fromDDL(columns)
     result = StructType([*added, rows.schema["carried"]]).toNullable()
@@ -105,8 +115,7 @@ def _each_block(
     schema: str | StructType,
 ) -> DataFrame:
     """Call ``step`` with each block and the totals that it got for each tally so far."""
-    # New names for the same columns: Spark then sees no self-join, and still reuses the shuffle.
-    blocks = rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy("block")
+    blocks = _afresh(rows).groupBy("block")
     if not answers:
         return blocks.applyInArrow(lambda block: step(block.sort_by("doc_id"), []), schema)
     tallies = range(len(answers))
@@ -162,20 +171,42 @@ def _asking(work: BlockWork, fold: np.ufunc, buckets: int) -> Callable:
     return ask
 
 
-def _answering(fold: np.ufunc) -> Callable:
-    schema = arrow_schema(_ANSWERS)
+def _answers(questions: DataFrame, fold: np.ufunc, blocks: int) -> DataFrame:
+    """Answer each parcel of questions with a parcel of totals, in the order of its tags."""
+    question_schema, answer_schema = arrow_schema(_QUESTIONS), arrow_schema(_ANSWERS)
+
+    def answer(asked: pa.Table, overall: pa.Table | None) -> pa.Table:
+        _, totals, order, runs = _folded(asked, fold)
+        totals = totals if overall is None else _unpack(overall["totals"], np.int64)
+        parcels = bounds_of(pc.binary_length(asked["values"]).to_numpy() // totals.itemsize)
+        answered = as_binaries(_for_each_item(totals, order, runs), parcels)
+        return pa.table([asked["block"], asked["bucket"], answered], schema=answer_schema)
+
+    def ask_as_one_block(asked: pa.Table) -> pa.Table:
+        parcel = [[array.tobytes()] for array in _folded(asked, fold)[:2]]
+        return pa.table([asked["part"][:1], asked["bucket"][:1], *parcel], schema=question_schema)
+
+    if blocks <= BLOCKS_PER_PART:
+        return questions.groupBy("bucket").applyInArrow(lambda asked: answer(asked, None), _ANSWERS)
+    count = ceil(blocks / BLOCKS_PER_PART)
+    parts = questions.withColumn("part", F.col("block") % count)
+    summed = _afresh(parts).groupBy("bucket", "part").applyInArrow(ask_as_one_block, _QUESTIONS)
+    overall = _answers(summed, fold, count).groupBy("bucket", "block")
+    return _afresh(parts).groupBy("bucket", "part").cogroup(overall).applyInArrow(answer, _ANSWERS)
+
+
+def _folded(asked: pa.Table, fold: np.ufunc) -> tuple[np.ndarray, ...]:
+    """The sorted distinct tags, their totals, the order of all tags, and its runs of equal ones."""
+    values, tags = _unpack(asked["values"], np.int64), _unpack(asked["tags"], np.uint8)
+    tags = tags.view(f"u{len(tags) // len(values)}")
+    order = np.argsort(tags)
+    runs = run_bounds(tags[order])
+    return tags[order[runs[:-1]]], fold.reduceat(values[order], runs[:-1]), order, runs
 
-    def answer(asked: pa.Table) -> pa.Table:
-        values, tags = _unpack(asked["values"], np.int64), _unpack(asked["tags"], np.uint8)
-        tags = tags.view(f"u{len(tags) // len(values)}")
-        order = np.argsort(tags)
-        runs = run_bounds(tags[order])
-        totals = _for_each_item(fold.reduceat(values[order], runs[:-1]), order, runs)
-        parcels = bounds_of(pc.binary_length(asked["values"]).to_numpy() // values.itemsize)
-        arrays = [asked["block"], asked["bucket"], as_binaries(totals, parcels)]
-        return pa.table(arrays, schema=schema)
 
-    return answer
+def _afresh(rows: DataFrame) -> DataFrame:
+    """The same rows as new columns: Spark then sees no self-join, and still reuses the shuffle."""
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns))
 
 
 def _for_each_item(of_run: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -186,4 +217,4 @@ def _for_each_item(of_run: np.ndarray, order: np.ndarray, runs: np.ndarray) -> n
 
 
 def _unpack(parcels: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels.to_pylist()), dtype)
+    return text_bytes(parcels.cast(pa.large_binary()).combine_chunks())[0].view(dtype)

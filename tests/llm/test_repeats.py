@@ -75,6 +75,13 @@ def test_only_later_runs_of_lines_go(spark, min_run):
         assert_removed(row, texts[row.doc_id], lines_of, gone)
 
 
+def test_a_passage_in_every_block_can_be_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("playmart.llm.blocks.BLOCKS_PER_PART", 4)
+    texts = {doc_id: f"own {doc_id}\na\nb\nc" for doc_id in range(100)}
+    left = remove_repeated_lines(documents(spark, texts), block_bytes=250).select("doc_id", "text")
+    assert dict(left.collect()) == {doc_id: f"own {doc_id}" for doc_id in texts} | {0: texts[0]}
+
+
 def test_kept_lines_keep_their_indentation_and_blank_lines(spark):
     texts = {
         1: "a\nb\nc",
