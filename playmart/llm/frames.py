@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from playmart.llm.arrays import as_texts, text_slices
 from playmart.operators.joins import skewed_join
+from playmart.operators.ranking import first_per_group
 
 
 def column(name: str) -> Column:
@@ -83,4 +84,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     counted = skewed_join(labels, labels.groupBy("label").count(), ["label"])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double") * F.col("count")
     chosen = counted.orderBy(draw, "doc_id", "label").limit(size).select("doc_id", "label")
-    return docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    # One text an id, so that the bound holds however often an id is repeated.
+    return first_per_group(texts, ["doc_id", "label"], [F.desc("text")])
