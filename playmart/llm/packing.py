@@ -64,27 +64,17 @@ def pack(
     Rounding pays off for different sizes in different corpora, so a plan is made for each of
     ``small_shares`` and the best is kept.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset").where(F.col("length") > 0))
+    # Written once, which fixes the row numbers. The ids then move only to meet their places.
+    row = unused_name(pieces)
+    pieces = pieces.drop("sequence_id", "offset").where(F.col("length") > 0)
+    pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     if capacity + 1 in histogram:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity}")
     plans = [plan_packing(histogram, capacity, share, groups) for share in small_shares]
-    placements = min(plans, key=sequences_used)
-
-    rank = unused_name(pieces)
-    ranked = number_rows(pieces, [F.desc("length"), F.col("doc_id"), F.col("piece")], rank)
-    name = unused_name(ranked)
-    fields = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(fields), names=Placement._fields))
-    plan, place = plan.select(F.struct("*").alias(name)), F.col(name)
-
-    nth = F.col(rank) - place["first_piece"]
-    belongs = (F.col("length") == place["length"]) & (nth >= 0) & (nth < place["pieces"])
-    position = {
-        "sequence_id": place["first_sequence"] + F.call_function("div", nth, place["each"]),
-        "offset": place["first_offset"] + nth % place["each"] * F.col("length"),
-    }
-    return ranked.join(F.broadcast(plan), belongs).withColumns(position).drop(rank, name)
+    lengths = pieces.select(row, "doc_id", "piece", "length")
+    placed = _placed(lengths, min(plans, key=sequences_used)).select(row, "sequence_id", "offset")
+    return pieces.join(placed.hint("shuffle_hash"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -97,3 +87,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
+
+
+def _placed(pieces: DataFrame, placements: list[Placement]) -> DataFrame:
+    """Rank the pieces as the plan does, and look each one's place up in it."""
+    ranked = number_rows(pieces, [F.desc("length"), F.col("doc_id"), F.col("piece")], "rank")
+    fields = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(fields), names=Placement._fields))
+    # The capacity, not the corpus, bounds the plan: it has about 10,000 rows for 4,096 tokens.
+    met = ranked.join(F.broadcast(plan), "length").withColumn("nth", F.expr("rank - first_piece"))
+    return met.where("0 <= nth AND nth < pieces").selectExpr(
+        "*",
+        "first_sequence + nth div each AS sequence_id",
+        "first_offset + nth % each * length AS offset",
+    )
