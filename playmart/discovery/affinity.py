@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import star
 from playmart.operators.baskets import frequent_sets, nearest_items
-from playmart.operators.minhash import similar_sets
+from playmart.operators.set_similarity import similar_sets
 
 
 def similar_songs(songplays: DataFrame, k: int = 10) -> DataFrame:
@@ -40,10 +40,7 @@ def frequent_artist_sets(
 
 
 def similar_listeners(events: DataFrame, threshold: float = 0.3, min_artists: int = 5) -> DataFrame:
-    """Pairs of users who share at least ``threshold`` of the artists that either plays.
-
-    The figures are exact, but about one in fifty pairs right at the threshold is missed.
-    """
+    """All pairs of users who share at least ``threshold`` of the artists that either plays."""
     heard = star.plays(events, "userid", "artist").selectExpr("userid AS owner", "artist AS member")
     pairs = similar_sets(heard, threshold, min_artists)
     return pairs.toDF("user_a", "user_b", "shared_artists", "similarity")

@@ -1,9 +1,10 @@
 """Communities of artists and their listeners, which stand in for the catalogue's missing genres.
 
-Listeners and artists take turns joining the community that holds more of their links than chance
-would give it, which raises the graph's modularity (Barber, "Modularity and community detection in
-bipartite networks", 2007). Only links between a listener and an artist are needed, never pairs of
-artists, so a turn is one join and one aggregation.
+Every artist starts as a community. Listeners and artists then take turns joining the one that holds
+more of their links than chance would give it, and communities join larger ones that they are closer
+to than chance. Both raise the graph's modularity (Liu and Murata, "An efficient algorithm for
+optimizing bipartite modularity in bipartite networks", 2010). Only links between a listener and an
+artist are needed, never pairs of artists.
 """
 
 from __future__ import annotations
@@ -13,69 +14,83 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import skewed_join
 from playmart.operators.ranking import first_per_group
-from playmart.sources.scratch import checkpoint, materialize
+from playmart.sources.scratch import materialize
 
-COMMUNITIES = 16
-TURNS = 4
+# The communities have settled when a turn raises the modularity, which is at most 1, by less.
+SETTLED = 1e-4
 
 
-def find_communities(
-    links: DataFrame, count: int = COMMUNITIES, turns: int = TURNS
-) -> tuple[DataFrame, DataFrame]:
-    """The ``community`` of the listeners and of the artists in distinct ``links`` between them.
+def find_communities(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``community`` of all listeners and of all artists in distinct ``links`` between them.
 
-    ``loyalty`` is the share of a member's links, among those to any community, that stay in its
-    own. Communities are numbered from 0 and grow from the ``count`` artists with the most
-    listeners; whoever they haven't reached after ``turns`` is absent.
+    ``loyalty`` is the share of a member's ``links`` that stay in its community. There are as many
+    communities as the links call for.
     """
-    reach = links.groupBy("artist_id").count()
-    seeds = reach.orderBy(F.desc("count"), "artist_id").limit(count)
-    seeds = seeds.agg(F.sort_array(F.collect_list("artist_id")).alias("seeds"))
-    artists = seeds.select(F.posexplode("seeds").alias("community", "artist_id"))
-    for _ in range(turns):
-        listeners = _choose(skewed_join(links, artists, ["artist_id"]), "user_id", count)
-        artists = _choose(skewed_join(links, listeners, ["user_id"]), "artist_id", count)
-    return listeners, artists
-
-
-def _choose(votes: DataFrame, chooser: str, count: int) -> DataFrame:
-    """Move each ``chooser`` to the community with the most of its votes beyond the expected."""
-    numbers = range(count)
-    tally = ", ".join(f"count_if(community = {number})" for number in numbers)
-    tallies = checkpoint(
-        votes.groupBy(chooser).agg(F.expr(f"array({tally}) AS votes"), F.count("*").alias("links"))
+    links = materialize(links.select("user_id", "artist_id"))
+    total = max(links.count(), 1)
+    listeners, artists = (
+        materialize(links.groupBy(member).agg(F.count("*").alias("links")))
+        for member in links.columns
     )
-    volumes = tallies.selectExpr(*(f"zeroifnull(sum(votes[{n}]))" for n in numbers)).first()
-    shares = F.lit([volume / max(sum(volumes), 1) for volume in volumes])
+    labelled = artists.withColumn("community", F.col("artist_id"))
+    best, reached = None, -1.0
+    while True:
+        listeners = _choose(links, listeners, "user_id", labelled, "artist_id", total)
+        artists = _choose(links, artists, "artist_id", listeners, "user_id", total)
+        modularity = (artists.agg(F.sum("gain")).first()[0] or 0) / total
+        if modularity > reached:
+            best = listeners, artists
+        if modularity < reached + SETTLED:
+            return best
+        reached = modularity
+        labelled = _merged(links, listeners, artists, total)
 
-    gains = F.zip_with(
-        "votes", shares, lambda got, share: F.when(got > 0, got - F.col("links") * share)
+
+def artist_communities(songplays: DataFrame) -> DataFrame:
+    """Each played artist's community, named after its member with the most listeners."""
+    heard = songplays.where(F.isnotnull("artist_id")).select("user_id", "artist_id")
+    _, artists = find_communities(heard.distinct())
+    leader = F.min(F.struct(-F.col("links"), "artist_id"))["artist_id"].alias("community_id")
+    summary = artists.groupBy("community").agg(leader, F.count("*").alias("community_size"))
+    return skewed_join(artists, summary, ["community"]).selectExpr(
+        "artist_id", "community_id", "community_size", "links AS listeners", "loyalty"
     )
-    best = (F.array_position("gains", F.array_max("gains")) - 1).cast("int")
-    chosen = tallies.withColumn("gains", gains).withColumn("community", best)
-    loyalty = F.get("votes", "community") / F.col("links")
-    return chosen.select(chooser, "community", loyalty.alias("loyalty"))
 
 
-def artist_communities(songplays: DataFrame, count: int = COMMUNITIES) -> DataFrame:
-    """Each played artist's community, named after its member with the most listeners.
+def _choose(
+    links: DataFrame, choosers: DataFrame, chooser: str, others: DataFrame, other: str, total: int
+) -> DataFrame:
+    """Move each chooser to the community with the most of its links beyond the expected."""
+    linked = skewed_join(links, others.select(other, "community"), [other])
+    votes = linked.groupBy(chooser, "community").agg(F.count("*").alias("votes"))
+    votes = skewed_join(votes, choosers.select(chooser, "links"), [chooser])
+    gain = F.col("votes") - F.col("links") * (F.col("volume") / total)
+    votes = skewed_join(votes, _volumes(others), ["community"]).withColumn("gain", gain)
+    chosen = first_per_group(votes, [chooser], [F.desc("gain"), F.asc("community")])
+    loyalty = (F.col("votes") / F.col("links")).alias("loyalty")
+    return materialize(chosen.select(chooser, "links", "community", "gain", loyalty))
 
-    An artist whose audience has no tie to the rest is a community of one, with a null loyalty.
-    """
-    heard = songplays.where(F.isnotnull("artist_id")).select("user_id", "artist_id")
-    links = materialize(heard.distinct())
-    _, placed = find_communities(links, count)
-    reach = links.groupBy("artist_id").agg(F.count("*").alias("listeners"))
-    artists = checkpoint(reach.join(placed, "artist_id", "left"))
-
-    leaders = first_per_group(artists, ["community"], [F.desc("listeners"), F.asc("artist_id")])
-    names = leaders.selectExpr("community", "artist_id AS leader")
-    # At most ``count`` rows.
-    summary = F.broadcast(names.join(artists.groupBy("community").count(), "community"))
-    return artists.join(summary, "community", "left").select(
-        "artist_id",
-        F.coalesce("leader", "artist_id").alias("community_id"),
-        F.coalesce("count", F.lit(1)).alias("community_size"),
-        "listeners",
-        "loyalty",
-    )
+
+def _merged(links: DataFrame, listeners: DataFrame, artists: DataFrame, total: int) -> DataFrame:
+    """The artists after each community has joined its best partner, if that is larger and stays."""
+    ends = skewed_join(links, listeners.selectExpr("user_id", "community AS one"), ["user_id"])
+    ends = skewed_join(ends, artists.selectExpr("artist_id", "community AS two"), ["artist_id"])
+    both_ways = "inline(array((one, two), (two AS one, one AS two))) AS (community, partner)"
+    ties = ends.where("one != two").selectExpr(both_ways).groupBy("community", "partner").count()
+
+    heard = _volumes(artists).withColumnRenamed("volume", "heard")
+    sizes = _volumes(listeners).join(heard, "community")
+    ties = skewed_join(ties, sizes, ["community"])
+    ties = skewed_join(ties, sizes.toDF("partner", "its_volume", "its_heard"), ["partner"])
+    gain = F.expr(f"count - volume * (its_heard / {total}) - its_volume * (heard / {total})")
+    best = first_per_group(ties.where(gain > 0), ["community"], [gain.desc(), F.asc("partner")])
+    is_larger = "(its_volume + its_heard AS size, community AS id) > (volume + heard, partner)"
+    wishes = materialize(best.where(is_larger).select("community", "partner"))
+
+    moves = skewed_join(wishes, wishes.selectExpr("community AS partner"), ["partner"], "left_anti")
+    moved = skewed_join(artists, moves, ["community"], "left")
+    return moved.select("artist_id", "links", F.coalesce("partner", "community").alias("community"))
+
+
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("community").agg(F.sum("links").alias("volume"))

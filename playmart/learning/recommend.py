@@ -27,9 +27,6 @@ from playmart.sources.scratch import materialize
 COMMUNITY_WEIGHT = 50.0
 GLOBAL_WEIGHT = 200.0
 
-# Listeners whom no community has reached form one of their own.
-NO_COMMUNITY = -1
-
 _PAGE_SONGS = 16
 
 
@@ -116,10 +113,9 @@ def _users(tastes: DataFrame) -> DataFrame:
     """Each user's number of heard ``songs``, their ``community``, and what that one knows."""
     placed, _ = find_communities(tastes.select("user_id", "artist_id"))
     users = tastes.groupBy("user_id").agg(F.sum("known").alias("songs"))
-    users = materialize(users.join(placed, "user_id", "left").fillna({"community": NO_COMMUNITY}))
+    users = materialize(users.join(placed.select("user_id", "community"), "user_id"))
     evidence = (F.sum("songs") + GLOBAL_WEIGHT).alias("community_evidence")
-    # One row per community.
-    return users.join(F.broadcast(users.groupBy("community").agg(evidence)), "community")
+    return skewed_join(users, users.groupBy("community").agg(evidence), ["community"])
 
 
 def _song_shares(heard: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Which items occur together in baskets, exactly, even if some baskets hold most of the items.
 
-Input is one row per distinct ``basket`` and ``item``. Pairing up a basket's items takes work in the
-square of its size, so the 63 largest baskets are set aside: each becomes one bit of a mask on
-its items, and what items share of them is counted from the masks.
+Input is one row per distinct ``basket`` and ``item``. Pairing up a basket's items gives rows in the
+square of its size, so the largest baskets are set aside: each becomes one bit of a mask on its
+items, and what items share of them is counted from the masks. Items with equal masks then meet the
+others together, and two masks give a row once, however many baskets they share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.bit_masks import Masks
 from playmart.operators.joins import skewed_join, union_all
+from playmart.operators.numbering import number_rows
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import checkpoint, materialize
@@ -18,7 +21,7 @@ from playmart.sources.scratch import checkpoint, materialize
 # Baskets of up to so many items are cheap to pair up.
 SMALL_BASKET_ITEMS = 256
 
-_MASK_BITS = 63
+_BOTH_WAYS = "inline(array((a, b), (b AS a, a AS b)))"
 
 
 def frequent_sets(
@@ -27,33 +30,42 @@ def frequent_sets(
     """Each set of 2 to ``max_size`` sorted ``items`` held by ``min_baskets`` or more ``baskets``.
 
     A set is only counted where two frequent sets that differ in their last item meet in a basket
-    (Zaki, "Scalable Algorithms for Association Mining", 2000).
+    (Zaki, "Scalable Algorithms for Association Mining", 2000), and all its other subsets are
+    frequent too. Equal baskets are searched once.
     """
-    marked, _ = _mask_largest(_common_items(contents, min_baskets), small_basket)
-    # A set may lie in masked baskets alone. It is then found in the smallest of them, where each
-    # of its items has ``min_baskets - 1`` larger ones.
-    is_needed = f"bit IS NULL OR bit_count(shiftright(mask, bit)) >= {min_baskets}"
+    marked, _, masks = _mask_largest(_common_items(contents, min_baskets), small_basket)
+    # A set may lie in masked baskets alone. It is then found in the one that has
+    # ``min_baskets - 1`` larger ones with the set, and so at least as many with each subset.
+    is_listed, rank = F.isnull("bit"), masks.count("mask", lowest="bit")
     # Each row is a frequent set in a basket: its ``stem``, its last ``item`` and its ``mask``.
-    no_items = F.slice(F.array("item"), 1, 0)
-    found = marked.where(is_needed).select("basket", "bit", no_items.alias("stem"), "item", "mask")
+    found = _weighted(marked).where(is_listed | (rank >= min_baskets))
+    found = found.withColumn("stem", F.slice(F.array("item"), 1, 0))
 
     levels = []
     for size in range(2, max_size + 1):
-        grown = tiled_pairs(found, ["basket", "stem"], F.struct("item", "mask", "bit")).select(
+        value = F.struct("item", "mask", "bit", "weight")
+        grown = tiled_pairs(materialize(found), ["basket", "stem"], value).select(
             "basket",
             "a.bit",
+            "a.weight",
             F.array_append("stem", F.col("a.item")).alias("stem"),
             "b.item",
-            F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("mask"),
+            masks.common("a.mask", "b.mask").alias("mask"),
         )
-        if size < max_size:
-            grown = materialize(grown)
-        baskets = (F.count_if(F.isnull("bit")) + F.bit_count(F.max("mask"))).alias("baskets")
-        frequent = grown.groupBy("stem", "item").agg(baskets).where(F.col("baskets") >= min_baskets)
-        if size < max_size:
-            frequent = materialize(frequent)
-            found = skewed_join(grown, frequent, ["item", "stem"], "left_semi")
-        levels.append(frequent)
+        is_needed = rank >= min_baskets if size < max_size else rank == min_baskets
+        grown = grown.where(is_listed | is_needed)
+        for left_out in range(size - 2):
+            subset = F.array_remove("stem", F.col("stem")[left_out])
+            known = levels[-1].selectExpr("item", "stem AS subset")
+            grown = grown.withColumn("subset", subset)
+            grown = skewed_join(grown, known, known.columns, "left_semi")
+
+        listed = F.zeroifnull(F.sum(F.when(is_listed, F.col("weight"))))
+        counted = grown.groupBy("stem", "item", "mask").agg(listed.alias("listed"))
+        counted = counted.withColumn("baskets", F.col("listed") + masks.count("mask"))
+        frequent = counted.where(F.col("baskets") >= min_baskets).select("stem", "item", "baskets")
+        levels.append(materialize(frequent) if size < max_size else frequent)
+        found = skewed_join(grown.drop("subset"), levels[-1], ["item", "stem"], "left_semi")
     items = F.array_append("stem", F.col("item"))
     return union_all(levels).select(items.alias("items"), "baskets")
 
@@ -64,18 +76,17 @@ def nearest_items(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET_
     ``similarity`` is the Jaccard index, and ties go to the smaller item. Only items that have at
     least two ``shared`` baskets count as related.
     """
-    marked, items = _mask_largest(_common_items(contents, 2), small_basket)
-    listed = marked.where(F.isnull("bit"))
+    marked, items, masks = _mask_largest(_common_items(contents, 2), small_basket)
+    listed, masked = marked.where(F.isnull("bit")), masks.count("a.mask", "b.mask")
     pairs = tiled_pairs(listed, ["basket"], F.struct("item", "baskets", "mask"))
-    met = pairs.groupBy("a", "b").count().where(F.col("count") + _masked_shared() >= 2)
-    directed = met.selectExpr("inline(array((a, b), (b AS a, a AS b)))", "count")
-    if items is not None:
-        directed = union_all([directed, _masked_neighbours(items, k)])
-    shared = F.zeroifnull(F.max("count")) + _masked_shared()
+    met = pairs.groupBy("a", "b").count().where(F.col("count") + masked >= 2)
+    directed = met.selectExpr(_BOTH_WAYS, "count")
+    if masks.bits:
+        directed = union_all([directed, _masked_neighbours(items, masks, k)])
     either = F.col("a.baskets") + F.col("b.baskets") - F.col("shared")
     scored = (
         directed.groupBy("a", "b")
-        .agg(shared.alias("shared"))
+        .agg((F.zeroifnull(F.max("count")) + masked).alias("shared"))
         .select(
             "a.item",
             F.col("b.item").alias("other"),
@@ -86,39 +97,33 @@ def nearest_items(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET_
     return top_per_group(scored, ["item"], [F.desc("similarity"), F.asc("other")], k, "rank")
 
 
-def _masked_neighbours(items: DataFrame, k: int) -> DataFrame:
+def _masked_neighbours(items: DataFrame, masks: Masks, k: int) -> DataFrame:
     """For each item ``a``, every ``b`` that can be in its top ``k`` by masked baskets alone.
 
-    Items of one mask share equally many of those with ``a``, so the ones in the fewest baskets are
+    Of the items that share equally many of those with ``a``, the ones in the fewest baskets are
     the most similar. ``k + 1`` of them are enough, as one may be ``a`` itself.
     """
-    items = items.where(F.bit_count("mask") >= 2)
-    item = F.struct("item", "baskets", "mask")
-    leaders = top_per_group(items, ["mask"], [F.asc("baskets"), F.asc("item")], k + 1, "rank")
-
-    # Two masks meet on the lower of their shared bits, so never on either one's largest basket.
-    masks = items.select("mask").distinct()
-    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-    bits = bits.where("bit_get(mask, bit) = 1 AND shiftright(mask, bit) > 1")
-    met = tiled_pairs(bits, ["bit"], F.col("mask")).where("bit_count(a & b) >= 2")
-    met = met.select("a", "b").distinct()
-    related = met.union(met.select("b", "a")).union(masks.select("mask", "mask"))
-    related = related.toDF("mask", "kin")
-
-    offers = related.join(leaders.select(F.col("mask").alias("kin"), item.alias("b")), "kin")
-    overlap = F.bit_count(F.col("mask").bitwiseAND(F.col("kin")))
-    by_rarity = [F.asc("b.baskets"), F.asc("b.item")]
-    offers = top_per_group(
-        offers.withColumn("overlap", overlap), ["mask", "overlap"], by_rarity, k + 1, "rank"
-    )
-    pairs = skewed_join(items.select("mask", item.alias("a")), offers, ["mask"])
+    items = items.where(masks.count("mask") >= 2)
+    by_rarity = [F.asc("baskets"), F.asc("item")]
+    leaders = top_per_group(items, ["mask"], by_rarity, k + 1, "rank").groupBy("mask")
+    kinds = materialize(leaders.agg(F.collect_list(F.struct("item", "baskets")).alias("leaders")))
+
+    # Two masks count on the second highest of their shared bits, so never on a largest basket.
+    kind = F.struct("mask", "leaders")
+    bits = kinds.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(masks.bits - 1))))
+    bits = bits.where("bit_get(mask[int(bit div 64)], bit % 64) = 1")
+    met = tiled_pairs(bits.where(masks.count("mask", lowest="bit") >= 2), ["bit"], kind)
+    met = met.where(masks.count("a.mask", "b.mask", lowest="bit") == 2)
+    related = met.selectExpr(_BOTH_WAYS).union(kinds.select(kind, kind))
+
+    overlap = masks.count("a.mask", "b.mask").alias("overlap")
+    offers = related.select("a.mask", overlap, F.col("b.mask").alias("kin"), F.inline("b.leaders"))
+    offers = top_per_group(offers, ["mask", "overlap"], by_rarity, k + 1, "rank")
+    offers = offers.selectExpr("mask", "(item, baskets, kin AS mask) AS b")
+    pairs = skewed_join(items.selectExpr("mask", "(item, baskets, mask) AS a"), offers, ["mask"])
     return pairs.where(F.col("a.item") != F.col("b.item")).select("a", "b")
 
 
-def _masked_shared() -> Column:
-    return F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))
-
-
 def _common_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The rows of items that are in at least ``min_baskets`` ``baskets``."""
     counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
@@ -126,20 +131,31 @@ def _common_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(skewed_join(contents, common, ["item"]))
 
 
-def _mask_largest(contents: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame | None]:
-    """Give each of the largest baskets a ``bit``, higher ones to larger baskets.
+def _weighted(marked: DataFrame) -> DataFrame:
+    """The rows of one of each group of equal unmasked baskets, with their number as ``weight``."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (0, 1)]
+    equal = marked.groupBy("basket", "bit").agg(*hashes).groupBy("bit", "hash_0", "hash_1")
+    firsts = equal.agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    return skewed_join(marked, firsts.select("basket", "weight"), ["basket"])
+
+
+def _mask_largest(contents: DataFrame, small_basket: int) -> tuple[DataFrame, DataFrame, Masks]:
+    """Give each large basket a ``bit``, higher ones to larger baskets.
 
-    Returns all rows with their basket's bit, if any, and one row per item; both have its ``mask``.
-    The latter is null if no basket is large.
+    The mask grows for as long as every basket in it has more items than it has bits; beyond that,
+    carrying a bit costs more than pairing the basket up. Returns all rows with their basket's bit,
+    if any, and one row per item of a masked basket; both have the item's ``mask``.
     """
-    sizes = contents.groupBy("basket").count().where(F.col("count") > small_basket)
-    largest = sizes.orderBy(F.desc("count"), "basket").limit(_MASK_BITS)
-    by_size = F.sort_array(F.collect_list(F.struct("count", "basket")))["basket"]
-    bits = checkpoint(largest.agg(F.posexplode(by_size).alias("bit", "basket")))
-    if bits.isEmpty():
-        return contents.selectExpr("*", "CAST(NULL AS int) AS bit", "0L AS mask"), None
-
-    marked = contents.join(F.broadcast(bits), "basket", "left")
-    mask = F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")
-    items = materialize(marked.groupBy("item", "baskets").agg(mask))
-    return skewed_join(marked.drop("baskets"), items, ["item"]), items
+    large = checkpoint(contents.groupBy("basket").count().where(F.col("count") > small_basket))
+    if large.isEmpty():
+        no_bits = "CAST(array() AS array<bigint>) AS mask"
+        marked = contents.selectExpr("*", "int(NULL) AS bit", no_bits)
+        return marked, marked.limit(0), Masks(0)
+
+    chosen = number_rows(large, [F.desc("count"), F.col("basket")], "rank").where("rank < count")
+    masks = Masks(chosen.count())
+    # Fewer rows than the square root of the input's.
+    bits = F.broadcast(chosen.selectExpr("basket", f"int({masks.bits} - 1 - rank) AS bit"))
+    marked = contents.join(bits, "basket", "left")
+    items = materialize(marked.groupBy("item", "baskets").agg(masks.of_group("bit").alias("mask")))
+    return skewed_join(marked.drop("baskets"), items, ["item"]), items, masks

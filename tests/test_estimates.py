@@ -107,8 +107,7 @@ def test_similar_listeners(spark, folder):
         if 10 * len(left & right) >= 3 * len(left | right)
     )
     found = bag(discovery.approx_similar_listeners(spark, folder))
-    assert found <= exact
-    assert len(found) >= 0.9 * len(exact) > 0
+    assert exact and found == exact
 
 
 def test_song_flow_rank(spark, folder):

@@ -45,15 +45,29 @@ def large_dir(data_root):
 
 def test_communities_recover_the_genres(genre_plays):
     members = defaultdict(list)
-    for row in artist_communities(genre_plays, count=8).collect():
+    for row in artist_communities(genre_plays).collect():
         members[row.community_id].append(row)
     assert sum(map(len, members.values())) == 49
     assert [row[:3] for row in members["lone"]] == [("lone", "lone", 1)]
-    assert len(members) <= 9
+    assert len(members) == 5
     for name, rows in members.items():
         assert {(row.artist_id[0], row.community_size) for row in rows} == {(name[0], len(rows))}
 
 
+def test_every_separate_audience_is_one_community_however_many_there_are(spark):
+    audiences = {group: 60 if group < 2 else 4 for group in range(25)}
+    rows = [
+        (0, START, 100 * group + user, None, None, f"{group}-{artist}")
+        for group, listeners in audiences.items()
+        for user in range(listeners)
+        for artist in range(10)
+    ]
+    found = artist_communities(frame(spark, SONGPLAYS, rows))
+    assert bag(found.select("artist_id", "community_id")) == bag(
+        (f"{group}-{artist}", f"{group}-0") for group in audiences for artist in range(10)
+    )
+
+
 def test_a_songs_nearest_embedding_is_of_its_genre(genre_plays):
     learned = embeddings.song_embeddings(genre_plays, size=6)
     songs, vectors = zip(*learned.collect())
@@ -80,7 +94,7 @@ def test_recommendations_are_the_best_of_scoring_every_song(genre_plays):
     def smoothed(counts, prior, weight):
         return (counts + weight * prior).div(counts.sum(axis=1) + weight, axis=0)
 
-    pooled = tastes.groupby(lambda user: community.get(user, recommend.NO_COMMUNITY))
+    pooled = tastes.groupby(community)
     likings = smoothed(pooled.transform("sum"), tastes.sum() / len(rows), recommend.GLOBAL_WEIGHT)
     per_listen = smoothed(tastes, likings, recommend.COMMUNITY_WEIGHT) / tastes.sum()
     artists = rows.groupby("song_id").artist_id.first()

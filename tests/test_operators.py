@@ -14,11 +14,11 @@ from playmart.functions.compare import ascending, fingerprint
 from playmart.operators.baskets import frequent_sets, nearest_items
 from playmart.operators.fuzzy import edit_distance_join
 from playmart.operators.graphs import components, pagerank
-from playmart.operators.minhash import similar_sets
 from playmart.operators.numbering import number_rows, number_within
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.sequences import with_next, with_previous, with_recent
-from tests.support import bag, frame, settings
+from playmart.operators.set_similarity import similar_sets
+from tests.support import bag, final_plan, frame, settings
 
 
 @pytest.fixture
@@ -123,21 +123,39 @@ def contents(spark, baskets):
     return frame(spark, "number int, item int", rows).selectExpr("struct(number) basket", "item")
 
 
-@pytest.mark.parametrize("small_basket", [1, 10, 1000])
-def test_nearest_items_are_exact_with_and_without_masked_baskets(spark, baskets, small_basket):
-    holders = {item: {n for n, items in enumerate(baskets) if item in items} for item in range(30)}
-    neighbours = defaultdict(list)
+def nearest_by_brute_force(baskets, k):
+    holders, neighbours = defaultdict(set), defaultdict(list)
+    for number, items in enumerate(baskets):
+        for item in items:
+            holders[item].add(number)
     for item, other in permutations(holders, 2):
         shared = len(holders[item] & holders[other])
         if shared >= 2:
             neighbours[item].append((-shared / len(holders[item] | holders[other]), other, shared))
-    assert bag(nearest_items(contents(spark, baskets), 3, small_basket)) == bag(
+    return bag(
         (item, other, shared, -negated, rank)
         for item, listed in neighbours.items()
-        for rank, (negated, other, shared) in enumerate(sorted(listed)[:3], 1)
+        for rank, (negated, other, shared) in enumerate(sorted(listed)[:k], 1)
     )
 
 
+@pytest.mark.parametrize("small_basket", [1, 10, 1000])
+def test_nearest_items_are_exact_with_and_without_masked_baskets(spark, baskets, small_basket):
+    found = nearest_items(contents(spark, baskets), 3, small_basket)
+    assert bag(found) == nearest_by_brute_force(baskets, 3)
+
+
+def test_masks_grow_beyond_one_word_with_many_large_differing_baskets(spark, dice):
+    baskets = [sorted(dice.sample(range(100), 85)) for _ in range(75)]
+    found = nearest_items(contents(spark, baskets), 3, small_basket=10)
+    assert "mask[1]" in final_plan(found)
+    assert bag(found) == nearest_by_brute_force(baskets, 3)
+
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    expected = [(pair, count) for pair, count in counts.items() if count >= 58]
+    assert expected and bag(frequent_sets(contents(spark, baskets), 58, 2, 10)) == bag(expected)
+
+
 def test_baskets_that_hold_everything_are_not_paired_up(spark):
     everything = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     nearest = nearest_items(everything, 2)
@@ -166,8 +184,7 @@ def test_similar_sets_are_measured_exactly_even_when_stored_in_shards(spark, dic
         if min(len(left), len(right)) >= 5 and 10 * len(left & right) >= 3 * len(left | right)
     )
     found = bag(similar_sets(frame(spark, "owner int, member int", rows), 0.3, 5, shard_members=8))
-    assert found <= exact
-    assert len(found) >= 0.95 * len(exact) > 100
+    assert len(exact) > 100 and found == exact
 
 
 def test_components_follow_long_chains_and_large_stars(spark, dice):
