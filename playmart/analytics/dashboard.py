@@ -18,6 +18,7 @@ from playmart.functions.text import title_case
 from playmart.functions.times import day_name
 from playmart.model import Table, plain_fields
 from playmart.operators.joins import union_all
+from playmart.sources.scratch import checkpoint
 from playmart.sources.warehouse import Warehouse
 
 DASHBOARD = Table(
@@ -49,14 +50,12 @@ def top_users(songplays: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
 
 def plays_by_hour(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Plays per hour of the day, as the time dimension has it."""
-    return _by_calendar_field(songplays, time, "hour")
+    return _hour_panel(_by_calendar_fields(songplays, time, "hour"))
 
 
 def plays_by_weekday(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Plays per day of the week from Sunday, as the time dimension has it."""
-    return _by_calendar_field(songplays, time, "weekday").select(
-        "weekday", day_name(F.col("weekday")).alias("day_name"), "play_count"
-    )
+    return _weekday_panel(_by_calendar_fields(songplays, time, "weekday"))
 
 
 def plays_by_level(songplays: DataFrame) -> DataFrame:
@@ -81,13 +80,14 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     """
     star = warehouse.star()
     plays = star["songplays"]
+    week = checkpoint(_by_calendar_fields(plays, star["time"], "hour", "weekday"))
     # Each panel's answer, and the column that labels its rows.
     panels = {
         "top_songs": (top_songs(plays, star["songs"], star["artists"]), "song_and_artist"),
-        "plays_by_hour": (plays_by_hour(plays, star["time"]), "hour"),
+        "plays_by_hour": (_hour_panel(_add_up(week, "hour")), "hour"),
         "plays_by_level": (plays_by_level(plays), "level"),
         "top_users": (top_users(plays, star["users"]), "user_id"),
-        "plays_by_weekday": (plays_by_weekday(plays, star["time"]), "day_name"),
+        "plays_by_weekday": (_weekday_panel(_add_up(week, "weekday")), "day_name"),
     }
 
     def publish(name: str) -> DataFrame:
@@ -108,10 +108,18 @@ def _most_played(counts: DataFrame, k: int, ties: Sequence[str]) -> DataFrame:
     return counts.orderBy(F.desc("play_count"), *ascending(*ties)).limit(k)
 
 
-def _by_calendar_field(songplays: DataFrame, time: DataFrame, field: str) -> DataFrame:
+def _by_calendar_fields(songplays: DataFrame, time: DataFrame, *fields: str) -> DataFrame:
     seconds = _count_plays(songplays, "start_time")
-    counts = _add_up(_through(seconds, time.select("start_time", field), "start_time"), field)
-    return counts.orderBy(*ascending(field))
+    return _add_up(_through(seconds, time.select("start_time", *fields), "start_time"), *fields)
+
+
+def _hour_panel(counts: DataFrame) -> DataFrame:
+    return counts.orderBy(*ascending("hour"))
+
+
+def _weekday_panel(counts: DataFrame) -> DataFrame:
+    named = day_name(F.col("weekday")).alias("day_name")
+    return counts.orderBy(*ascending("weekday")).select("weekday", named, "play_count")
 
 
 def _count_plays(songplays: DataFrame, *keys: str) -> DataFrame:
