@@ -25,6 +25,9 @@ _PATH_STEP = re.compile(r"""\.([^.\[\]*]+)|\['([^']*)'\]|\["([^"]*)"\]|\[(\d+)\]
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# From where the last match ended: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_NUMBER_MARK = "playmart_number_7c1e9b42:"
 _WHITE_SPACE = " \t\n\r\v\f"
 
 
@@ -50,6 +53,25 @@ def text_at(body: Column, steps: Sequence[str | int]) -> Column:
     return value
 
 
+def may_hold_number(texts: Sequence[Column]) -> Column:
+    """Whether any of these texts may come from a number, or from an array or object with one.
+
+    Spark respells those: ``1.50`` becomes ``1.5``, and ``1e999`` becomes ``"Infinity"``.
+    """
+    starts = F.concat_ws("\n", F.lit(""), *(F.substring(text, 1, 3) for text in texts))
+    return starts.rlike(r'\n(?:[-\d\[{]|"In|"-I)')
+
+
+def with_quoted_numbers(body: Column) -> Column:
+    """Valid JSON with each number turned into a marked string, which Spark doesn't respell."""
+    return F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquoted(text: Column) -> Column:
+    """The text of a value in :func:`with_quoted_numbers`, with its numbers as they were written."""
+    return F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+
+
 def is_blank(body: Column) -> Column:
     """Whether a record is empty or only white space."""
     return F.ltrim(body, F.lit(_WHITE_SPACE)) == ""

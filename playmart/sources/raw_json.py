@@ -6,6 +6,7 @@ from a table or from a stream.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,6 +58,18 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each file below ``folder``. The files are not opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(F.col("path").alias("file_path"))
+
+
+def read_listed_lines(files: DataFrame) -> DataFrame:
+    """:func:`read_lines` of the paths in a one-column table, none of which is a pattern."""
+    literally = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for (path,) in files.collect()]
+    return read_lines(files.sparkSession, *literally)
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One record per file below ``folder``, at any depth. A record may span lines."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
@@ -73,11 +86,7 @@ def with_values(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     It is null unless the body is exactly one valid JSON object. Keys are case-sensitive.
     """
-    by_key = StructType([StructField(key, StringType()) for key in (*keys, _END_KEY)])
-    by_place = "".join(f"v{place}:string," for place in range(len(keys)))
-    objects = F.from_json(_with_end(F.col("body")), ArrayType(by_key), STANDARD_JSON)
-    objects = objects.cast(f"array<struct<{by_place}{_END_KEY}:string>>")
-    return _with_sole_object(records, objects, "values")
+    return _with_sole_object(records, _objects(F.col("body"), keys), "values")
 
 
 def with_entries(records: DataFrame) -> DataFrame:
@@ -99,7 +108,8 @@ def parse_records(
 
     ``paths`` gives a JSON path per column name; columns without one are null. Without ``paths``,
     each column takes the top-level key of exactly its name. A record is parsed once for all of its
-    top-level values, and once more for each nested path. Its columns ``keep`` are passed on.
+    top-level values, and once more for each nested path. Only if a text column may hold a number
+    is it parsed again, to keep that number's spelling. Its columns ``keep`` are passed on.
 
     The reason for a rejection is ``not_one_object``, or ``bad_value`` together with the
     alphabetically first column whose value doesn't convert.
@@ -108,16 +118,20 @@ def parse_records(
     keys = sorted({path[0] for path in steps.values() if _is_top_level(path)})
     body = F.col("body")
 
-    def text_of(name: str) -> Column:
+    def text_of(name: str, values: str = "values", source: Column = body) -> Column:
         if name not in steps:
             return F.lit(None).cast("string")
         if _is_top_level(steps[name]):
-            return F.col(f"values.v{keys.index(steps[name][0])}")
-        return json_values.text_at(body, steps[name])
+            return F.col(f"{values}.v{keys.index(steps[name][0])}")
+        return json_values.text_at(source, steps[name])
 
     texts = {name: text_of(name) for name in table.columns}
     numeric = {field.name: field.type for field in table.fields if field.type != "string"}
-    typed = texts | {name: json_values.converted(texts[name], numeric[name]) for name in numeric}
+    textual = [name for name in table.columns if name not in numeric]
+    typed = {name: json_values.converted(texts[name], numeric[name]) for name in numeric}
+    for name in textual:
+        verbatim = json_values.unquoted(text_of(name, "quoted_values", F.col("quoted")))
+        typed[name] = F.coalesce(verbatim, texts[name])
     bad_column = F.coalesce(
         *(F.when(F.isnull(name) & (F.trim(texts[name]) != ""), name) for name in sorted(numeric)),
         F.lit(None),
@@ -128,6 +142,9 @@ def parse_records(
     ).when(bad_column.isNotNull(), rejection(F.lit("bad_value"), bad_column, **source))
 
     parsed = with_values(records.where(~json_values.is_blank(body)), keys)
+    is_doubtful = F.isnotnull("values") & json_values.may_hold_number([texts[n] for n in textual])
+    parsed = parsed.withColumn("quoted", F.when(is_doubtful, json_values.with_quoted_numbers(body)))
+    parsed = parsed.withColumn("quoted_values", F.get(_objects(F.col("quoted"), keys), 0))
     return parsed.withColumns(typed).select(*table.columns, *keep, verdict.alias(REJECTION))
 
 
@@ -144,6 +161,13 @@ def _is_top_level(path: JsonPath) -> bool:
     return len(path) == 1 and isinstance(path[0], str)
 
 
+def _objects(body: Column, keys: Sequence[str]) -> Column:
+    by_key = StructType([StructField(key, StringType()) for key in (*keys, _END_KEY)])
+    by_place = "".join(f"v{place}:string," for place in range(len(keys)))
+    objects = F.from_json(_with_end(body), ArrayType(by_key), STANDARD_JSON)
+    return objects.cast(f"array<struct<{by_place}{_END_KEY}:string>>")
+
+
 def _with_end(body: Column) -> Column:
     """A JSON array of the body and a closing object that holds the body's checksum.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from playmart.functions.json_values import path_steps
+from playmart.functions.json_values import may_hold_number, path_steps
 from playmart.model import CATALOGUE, EVENTS, Table, plain_fields
 from playmart.plans.full_load import run_etl, stage_catalogue, stage_events
 from playmart.quality.raw_records import key_profile
@@ -25,6 +27,12 @@ CASES = {
     '{"text": "", "whole": "", "real": "  "}': ("", None, None),
     '{"text": null, "Whole": 1, "other": {"whole": 2}}': (None, None, None),
     '{"text": 978}': ("978", None, None),
+    '{"text": 1.50, "real": 1.50}': ("1.50", None, 1.5),
+    '{"x": "a\\" 2.0", "text": 1e3}': ("1e3", None, None),
+    '{"text": 12345678.9}': ("12345678.9", None, None),
+    '{"text": -1e999}': ("-1e999", None, None),
+    '{"text": "1.50 \\"Infinity\\""}': ('1.50 "Infinity"', None, None),
+    '{"text": [0.10, "0.10", {"a": -0}]}': ('[0.10,"0.10",{"a":-0}]', None, None),
     '{"text": {"a": [true, null]}}': ('{"a":[true,null]}', None, None),
     '{"text": "null", "whole": 1, "whole": 2}': ("null", 2, None),
     '{\n  "text": "a\\"b"\n}': ('a"b', None, None),
@@ -86,10 +94,14 @@ def test_a_path_must_name_one_value(path):
         path_steps(path)
 
 
-def test_a_record_is_parsed_only_once(spark):
+def test_an_ordinary_record_is_parsed_only_once(spark):
     stored = records(spark, ["{}"]).repartition(2)
     plan = parse_records(stored, EVENTS).where("rejection IS NULL")._jdf.queryExecution()
-    assert plan.optimizedPlan().toString().count("from_json") == 1
+    _, second, first = plan.optimizedPlan().toString().split("from_json")
+    assert "body#" in first and "CASE WHEN" in second
+    assert re.search(r"concat\(\[, (\w+)#", second)[1] == "quoted"
+    ordinary = [F.lit(text) for text in ("Tide", "", None, '"App/1.2"', "Route 66")]
+    assert spark.range(1).select(may_hold_number(ordinary)).first() == (False,)
 
 
 def test_the_key_profile_tells_strings_from_numbers_and_takes_the_last_value(spark):
@@ -157,3 +169,8 @@ def test_a_song_file_holds_exactly_one_object(warehouse, tmp_path):
     assert bag(warehouse.read(CATALOGUE).select("title", "year")) == bag([("Дом", 1987)])
     [rejected] = written.rejected.collect()
     assert rejected.file_path.endswith("two.json") and rejected.reason == "not_one_object"
+
+
+def test_a_number_keeps_its_spelling_through_a_nested_path(spark):
+    records = frame(spark, RECORD_SCHEMA, [("a.json", 1, '{"a": [{"b": 1.50}]}')])
+    assert parse_records(records, TABLE, {"text": "$.a[0].b"}).first().text == "1.50"
