@@ -15,6 +15,7 @@ DAY_MS = 24 * HOUR_MS
 # The years 1 to 9999, which a SQL timestamp can hold, in epoch milliseconds.
 _EARLIEST_MS = -62_135_596_800_000
 _LATEST_MS = 253_402_300_799_999
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # By weekday number.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -27,11 +28,20 @@ def epoch_millis(moment: datetime) -> int:
     return round(moment.timestamp() * SECOND_MS)
 
 
+def is_timestamp(millis: Column) -> Column:
+    """Whether a timestamp can hold these epoch milliseconds. Parquet can test this in its scan."""
+    return (millis >= _EARLIEST_MS) & (millis <= _LATEST_MS)
+
+
 def time_of(millis: Column) -> Column:
     """Epoch milliseconds as a ``timestamp_ntz``, or null if no timestamp can hold them."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     elapsed = millis * F.expr("INTERVAL 1 MILLISECOND")
-    return F.when(millis.between(_EARLIEST_MS, _LATEST_MS), epoch + elapsed)
+    return F.when(is_timestamp(millis), F.expr(_EPOCH) + elapsed)
+
+
+def epoch_second(time: Column) -> Column:
+    """The whole seconds from the epoch to a ``timestamp_ntz``."""
+    return (time - F.expr(_EPOCH)).cast("interval second").cast("bigint")
 
 
 def cut_to_second(millis: Column) -> Column:

@@ -6,7 +6,7 @@ its file layout and the checks on its keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 
@@ -34,6 +34,9 @@ class Table:
         bucket_by: tables hashed alike on this column join on it without a shuffle.
         sort_by: the order of the rows in each file.
         dated_by: the date or time by which rows are filed, so that jobs can skip other days.
+        identity: the columns by which a patch finds the row that it replaces.
+        hidden: columns that jobs keep for themselves. They are written if offered, and read only
+            through :attr:`with_hidden`.
     """
 
     name: str
@@ -43,6 +46,8 @@ class Table:
     bucket_by: str | None = None
     sort_by: str | None = None
     dated_by: str | None = None
+    identity: tuple[str, ...] = ()
+    hidden: tuple[Field, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -58,10 +63,19 @@ class Table:
         """The columns as a DDL string for Spark's readers."""
         return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
 
+    @property
+    def with_hidden(self) -> Table:
+        """This table with its hidden columns as ordinary ones, for reading them."""
+        return replace(self, fields=self.fields + self.hidden, hidden=())
+
     @classmethod
     def from_dict(cls, saved: dict[str, Any]) -> Table:
         """The inverse of ``dataclasses.asdict``."""
-        return cls(**{**saved, "fields": tuple(Field(**field) for field in saved["fields"])})
+        columns = {
+            kind: tuple(Field(**field) for field in saved.get(kind, ()))
+            for kind in ("fields", "hidden")
+        }
+        return cls(**{**saved, **columns, "identity": tuple(saved.get("identity", ()))})
 
 
 def plain_fields(**types: str) -> tuple[Field, ...]:
@@ -91,8 +105,12 @@ EVENTS = Table(
         useragent="string",
         userid="bigint",
     ),
+    hidden=plain_fields(file_path="string"),
 )
 
+# The staged plays that earlier loads have kept.
+ARCHIVE = replace(EVENTS, name="archived_events")
+
 CATALOGUE = Table(
     "song_data",
     plain_fields(
@@ -121,6 +139,9 @@ USERS = Table(
     key="user_id",
     bucket_by="user_id",
     sort_by="user_id",
+    identity=("user_id",),
+    # The play that the row was taken from, if that is known. Even then, its time may be null.
+    hidden=plain_fields(last_play="struct<ts:bigint>"),
 )
 
 ARTISTS = Table(
@@ -185,6 +206,9 @@ SONGPLAYS = Table(
     dated_by="start_time",
 )
 
+# Each log file that an incremental load has taken, and the number of the delivery that brought it.
+LOG_FILES = Table("loaded_log_files", plain_fields(file_path="string", delivery="int"))
+
 STAGING_TABLES = (EVENTS, CATALOGUE)
 
 # In the order in which a load commits them.

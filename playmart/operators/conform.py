@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from playmart.model import Field, Table
 
-# The column that says why a row can't be loaded. It is null for a good row.
+# The column that says why a row can't be loaded, and for how many equal rows it stands. It is null
+# for a good row.
 REJECTION = "rejection"
 REJECTION_TYPE = (
-    "struct<reason:string,bad_column:string,file_path:string,line_no:bigint,record:string>"
+    "struct<reason:string,bad_column:string,file_path:string,line_no:bigint,record:string,"
+    "copies:bigint>"
 )
 
+# The column that is true for rows that :func:`carried` has marked.
+STORED = "is_stored"
+
 
 def rejection(
     reason: Column,
@@ -24,10 +29,15 @@ def rejection(
     line_no: Column | None = None,
 ) -> Column:
     """A value for the ``rejection`` column. Only raw records have a file and a line."""
-    parts = F.struct(reason, bad_column, F.lit(file_path), F.lit(line_no), record)
+    parts = F.struct(reason, bad_column, F.lit(file_path), F.lit(line_no), record, F.lit(1))
     return parts.cast(REJECTION_TYPE)
 
 
+def carried(rows: DataFrame) -> DataFrame:
+    """Mark rows as stored already. Writing them again keeps them, even if they break a rule."""
+    return rows.withColumn(STORED, F.lit(True))
+
+
 def fits(rows: DataFrame, table: Table) -> Column:
     """Whether ``table`` would take a row. Never null."""
     return ~F.expr(" OR ".join(broken for _, _, broken in _rules(rows, table)) or "false")
@@ -49,14 +59,20 @@ def judged(rows: DataFrame, table: Table) -> DataFrame:
         raise ValueError(f"Rows for {table.name} lack the columns {absent}")
 
     offered = ", ".join(f"`{name}`" for name in table.columns if name in rows.columns)
+    typed = (_typed(field, rows) for field in table.with_hidden.fields)
+    return rows.selectExpr(*typed, f"{verdict(rows, table, f'struct({offered})')} AS {REJECTION}")
+
+
+def verdict(rows: DataFrame, table: Table, record: str) -> str:
+    """SQL for a row's ``rejection``, which keeps the struct ``record`` as JSON."""
+    is_new = f"{STORED} IS NULL AND " if STORED in rows.columns else ""
     found = [
-        f"if({broken}, CAST(('{reason}', '{name}', NULL, NULL, to_json(struct({offered})))"
+        f"if({is_new}{broken}, CAST(('{reason}', '{name}', NULL, NULL, to_json({record}), 1)"
         f" AS {REJECTION_TYPE}), NULL)"
         for name, reason, broken in _rules(rows, table)
     ]
     earlier = REJECTION if REJECTION in rows.columns else f"CAST(NULL AS {REJECTION_TYPE})"
-    typed = (_typed(field, rows) for field in table.fields)
-    return rows.selectExpr(*typed, f"coalesce({', '.join([earlier, *found])}) AS {REJECTION}")
+    return f"coalesce({', '.join([earlier, *found])})"
 
 
 def _typed(field: Field, rows: DataFrame) -> str:

@@ -7,7 +7,7 @@ copies of one event look small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from playmart.sources.scratch import checkpoint
 # Hot keys are spotted in this share of the rows. The join itself takes every row.
 SPOTTING_FRACTION = 0.01
 
+# So many key hashes make a broadcast of about 200 MB.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Left-join ``rows`` to each lookup on its keys, which have one name and type on both sides."""
@@ -29,6 +32,19 @@ def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataF
     return joined
 
 
+def key_filter(arrived: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops stored rows whose ``keys`` no ``arrived`` row has, without a shuffle.
+
+    It only saves work, and callers must be right without it: it keeps a key's rows all or none,
+    and keeps every row if too many keys have arrived to broadcast them.
+    """
+    wanted = checkpoint(arrived.select(F.xxhash64(*keys).alias("_key")).distinct())
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return lambda stored: stored
+    is_wanted = F.xxhash64(*keys) == F.col("_key")
+    return lambda stored: stored.join(F.broadcast(wanted), is_wanted, "left_semi")
+
+
 def _is_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's estimate of the lookup's size is within the session's broadcast limit."""
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

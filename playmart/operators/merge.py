@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.compare import all_of
 from playmart.model import Table
 from playmart.operators.conform import REJECTION, judged
 
@@ -17,31 +18,27 @@ def upsert(
     table: Table,
     prefer_stored: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
-    """Each key's row after a merge, its ``change`` and the ``rejection`` of its incoming row.
+    """Each key's row after a merge, its ``change``, and its ``offered`` row's ``rejection``.
 
     Both inputs have one row per key. An incoming row that fits the table is ``inserted``, or
     replaces the target's row whole and leaves it ``updated`` or ``unchanged``. A target row is
     ``kept`` if nothing that fits comes in, or if ``prefer_stored(stored, offered)`` is true. A key
     with nothing but a rejected row has a null ``change``.
     """
-    values = F.struct(*table.value_columns)
-    pairs = target.select(table.key, values.alias("stored")).join(
-        judged(incoming, table).select(
-            table.key, F.when(F.isnull(REJECTION), values).alias("offered"), REJECTION
-        ),
-        table.key,
-        "full",
-    )
-    stored, offered = F.col("stored"), F.col("offered")
+    values = F.struct(*table.with_hidden.value_columns)
+    arriving = judged(incoming, table).select(table.key, values.alias("offered"), REJECTION)
+    pairs = target.select(table.key, values.alias("stored")).join(arriving, table.key, "full")
+    stored, offered = F.col("stored"), F.when(F.isnull(REJECTION), F.col("offered"))
     keeps = offered.isNull()
     if prefer_stored:
         keeps |= stored.isNotNull() & prefer_stored(stored, offered)
+    is_same = all_of(stored[name].eqNullSafe(offered[name]) for name in table.value_columns)
     change = (
         F.when(stored.isNull(), F.when(offered.isNotNull(), "inserted"))
         .when(keeps, "kept")
-        .when(stored.eqNullSafe(offered), "unchanged")
+        .when(is_same, "unchanged")
         .otherwise("updated")
     )
     return pairs.withColumn("result", F.when(keeps, stored).otherwise(offered)).select(
-        table.key, "result.*", change.alias("change"), REJECTION
+        table.key, "result.*", change.alias("change"), "offered", REJECTION
     )

@@ -1,7 +1,7 @@
 """Merge staged rows into the stored dimensions.
 
-Each merge first reduces the stored table to one row per key, and returns every key's row with the
-``change`` made to it. Merging the same input again changes no value.
+An upsert or sync first reduces the stored table to one row per key, and returns every key's row
+with the ``change`` made to it. Merging the same input again changes no value.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from playmart import star
 from playmart.functions.compare import ascending
-from playmart.model import ARTISTS, SONGPLAYS, SONGS, USERS, Table
-from playmart.operators.conform import REJECTION
-from playmart.operators.joins import union_all
+from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.operators.conform import REJECTION, STORED, carried, fits
+from playmart.operators.joins import new_rows, union_all
+from playmart.operators.lookups import key_filter
 from playmart.operators.merge import upsert
 from playmart.operators.ranking import first_per_group
-from playmart.sources.scratch import materialize
+from playmart.sources.layout import days_in
+from playmart.sources.scratch import checkpoint, materialize
 from playmart.sources.warehouse import Notes, Warehouse
 
 
@@ -28,12 +30,32 @@ def upsert_users(
     """Give each user the name and level of their latest staged play.
 
     ``change`` is ``inserted``, ``updated``, ``unchanged``, or ``kept`` for a user of whom the
-    events say nothing that fits.
+    events say nothing that fits, or whose stored row is known to come from a later play.
     """
-    merged = upsert(one_row_per_key(warehouse, USERS), star.user_rows(events), USERS)
+    target = one_row_per_key(warehouse, USERS)
+    merged = upsert(target, star.user_rows(events), USERS, prefer_stored=_played_later)
     return _apply(warehouse, USERS, merged, strict, notes)
 
 
+def advance_users(
+    warehouse: Warehouse, events: DataFrame, *, strict: bool = False, notes: Notes | None = None
+) -> None:
+    """Make the users what one load of all plays so far would, writing only those that change.
+
+    A late play never overwrites a newer one, whichever job stored that. A user whose latest play
+    doesn't fit the table leaves it for the quarantine, until a still later one does.
+    """
+    offered = checkpoint(star.user_rows(events))
+    refused = warehouse.read_folders(USERS, warehouse.existing(USERS).quarantine).drop(REJECTION)
+    related = key_filter(offered, ["user_id"])
+    known = warehouse.read(USERS.with_hidden, related=related).unionByName(related(refused))
+    order = [*star.latest_play_first(), F.desc(STORED)]
+    winners = first_per_group(union_all([carried(known), offered]), ["user_id"], order)
+    changed = checkpoint(winners.where(F.isnull(STORED)))
+    unfit = changed.where(~fits(changed, USERS))
+    warehouse.patch(USERS, changed, unfit, strict=strict, notes=notes)
+
+
 def upsert_songs(
     warehouse: Warehouse, catalogue: DataFrame, *, strict: bool = False, notes: Notes | None = None
 ) -> DataFrame:
@@ -72,11 +94,24 @@ def sync_artists(
     return _apply(warehouse, ARTISTS, merged.withColumn("change", change), strict, notes)
 
 
+def add_seconds(warehouse: Warehouse, plays: DataFrame, *, notes: Notes | None = None) -> None:
+    """Add a time row for each ``start_time`` of these plays that has none yet."""
+    seconds = plays.select(TIME.key)
+    known = key_filter(seconds, [TIME.key])(warehouse.read(TIME, days_in(seconds, TIME.key)))
+    warehouse.append(TIME, star.time_rows(new_rows(seconds, known.select(TIME.key))), notes=notes)
+
+
 def one_row_per_key(warehouse: Warehouse, table: Table) -> DataFrame:
     """A stored dimension without repeats: a song's highest year, else the row that sorts first."""
     if table == SONGS:
         return star.best_song_rows(warehouse.read(table))
-    return first_per_group(warehouse.read(table), [table.key], ascending(*table.value_columns))
+    rows = warehouse.read(table.with_hidden)
+    return first_per_group(rows, [table.key], ascending(*table.with_hidden.value_columns))
+
+
+def _played_later(stored: Column, offered: Column) -> Column:
+    before, now = stored["last_play"], offered["last_play"]["ts"]
+    return before.isNotNull() & now.isNotNull() & (before["ts"].isNull() | (before["ts"] > now))
 
 
 def _has_higher_year(stored: Column, offered: Column) -> Column:
@@ -89,8 +124,7 @@ def _apply(
     warehouse: Warehouse, table: Table, merged: DataFrame, strict: bool, notes: Notes | None
 ) -> DataFrame:
     merged = materialize(merged)
-    changes = merged.where(F.isnotnull("change")).select(*table.columns, "change")
-    remaining = changes.where(F.col("change") != "deleted")
-    refused = merged.where(F.isnotnull(REJECTION))
+    remaining = carried(merged.where(F.col("change") != "deleted").drop(REJECTION))
+    refused = merged.where(F.isnotnull(REJECTION)).select(table.key, "offered.*", REJECTION)
     warehouse.rewrite(table, union_all([remaining, refused]), strict=strict, notes=notes)
-    return changes
+    return merged.where(F.isnotnull("change")).select(*table.columns, "change")

@@ -9,15 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart import star
+from playmart.functions.times import DAY_MS, SECOND_MS, epoch_millis, epoch_second, is_timestamp
 from playmart.model import SONGPLAYS
-from playmart.operators.conform import fits
+from playmart.operators.conform import REJECTION, carried, fits
 from playmart.operators.joins import absent_from, union_all
+from playmart.operators.lookups import key_filter
 from playmart.operators.numbering import number_rows
 from playmart.sources.layout import FIRST_DAY, LAST_DAY, days_from, days_in, on_days
 from playmart.sources.warehouse import Notes, Warehouse, Written
@@ -40,21 +42,30 @@ class Increment:
 
 
 def load_new_plays(
-    warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, *, strict: bool = False
+    warehouse: Warehouse,
+    events: DataFrame,
+    catalogue: DataFrame,
+    *,
+    strict: bool = False,
+    notes: Notes | None = None,
 ) -> tuple[Written, Increment]:
     """Append the plays after the table's high-water mark, its greatest ``start_time``.
 
     This reads no stored play, but passes over those that arrive late: :func:`merge_plays` takes
-    them in. The mark advances in the same commit as the rows.
+    them in. The mark advances in the same commit as the rows. Of the staged plays before the mark,
+    only time, user and level are read, unless some of them have to be quarantined.
     """
     mark = warehouse.marks(SONGPLAYS)["start_time"]
-    staged = star.play_rows(events)
-    is_valid, is_new = fits(staged, SONGPLAYS), _after(mark)
-    counts = staged.agg(
-        F.count_if(is_valid & is_new), F.count_if(is_valid & ~is_new), F.count_if(~is_valid)
-    ).first()
-    offered = star.fact_rows(events, catalogue).where(is_new | ~is_valid)
-    written = warehouse.append(SONGPLAYS, offered, strict=strict)
+    is_recent = _may_be_after(mark)
+    staged = star.play_rows(events, F.col("ts"))
+    is_valid, is_new = fits(staged, SONGPLAYS), is_after(mark)
+    kinds = is_valid & is_new, is_valid & ~is_new, ~is_valid, ~is_valid & ~is_recent
+    *counts, old_and_invalid = staged.agg(*map(F.count_if, kinds)).first()
+
+    offered = star.fact_rows(events.where(is_recent), catalogue).where(is_new | ~is_valid)
+    if old_and_invalid:
+        offered = offered.unionByName(star.refused_plays(events.where(~is_recent)))
+    written = warehouse.append(SONGPLAYS, offered, strict=strict, notes=notes)
     increment = Increment(mark, warehouse.marks(SONGPLAYS)["start_time"], *counts)
     log.info("%s", increment)
     return written, increment
@@ -71,20 +82,24 @@ def merge_plays(
 ) -> DataFrame:
     """Insert every play, however old, unless a stored row has the same ``identity``.
 
-    Only the days on which staged plays fall are read, so ``identity`` must include
-    ``start_time``. Returns the inserted rows; ``is_late`` marks those not after the old mark.
+    Only the days on which staged plays fall are read, and only the rows of those plays' users and
+    seconds shuffled, so ``identity`` must include ``start_time`` and ``user_id``. Returns the
+    inserted rows; ``is_late`` marks those not after the old mark.
     """
     mark = warehouse.marks(SONGPLAYS)["start_time"]
-    stored = warehouse.read(SONGPLAYS, days_in(star.play_rows(events), "start_time"))
+    staged = star.play_rows(events)
+    stored = warehouse.read(SONGPLAYS, days_in(staged, "start_time"))
+    if mark is not None:
+        stored = key_filter(staged.where(~is_after(mark)), ["start_time", "user_id"])(stored)
     candidates = star.fact_rows(events, catalogue)
     # No stored row may hold back an invalid play, which has to reach the quarantine.
     missing = absent_from(
-        candidates.withColumn("is_valid", fits(candidates, SONGPLAYS)),
+        candidates.withColumn("is_valid", F.isnull(REJECTION)),
         stored.withColumn("is_valid", F.lit(True)),
         [*identity, "is_valid"],
     )
     written = warehouse.append(SONGPLAYS, missing.drop("is_valid"), strict=strict, notes=notes)
-    return written.rows.withColumn("is_late", ~_after(mark))
+    return written.rows.withColumn("is_late", ~is_after(mark))
 
 
 def reload_days(
@@ -98,14 +113,21 @@ def reload_days(
 ) -> Written:
     """Replace the plays from ``first_day`` to ``last_day`` with the staged ones of those days.
 
-    A day without staged plays becomes empty. Plays without a time might belong to any day, so
-    they are quarantined as well.
+    A day without staged plays becomes empty. Plays without a readable time might belong to any
+    day, so they are quarantined as well.
     """
-    if not FIRST_DAY < first_day <= last_day < LAST_DAY:
+    if first_day > last_day:
         raise ValueError(f"Can't reload the days from {first_day} to {last_day}")
     days = days_from(first_day, last_day)
-    rows = star.fact_rows(events, catalogue)
-    rows = rows.where(on_days("start_time", days) | F.isnull("start_time"))
+    in_range = F.col("start_time").cast("date").between(str(first_day), str(last_day))
+
+    # A slightly wider range on the raw column, which the scan can use.
+    first, last = (epoch_millis(datetime.combine(day, time())) for day in (first_day, last_day))
+    ts = F.col("ts")
+    near = ((ts > first - SECOND_MS) & (ts < last + DAY_MS)) | ts.isNull() | ~is_timestamp(ts)
+    rows = star.fact_rows(events.where(near), catalogue).where(in_range | F.isnull("start_time"))
+    if shared_days := days & {FIRST_DAY, LAST_DAY}:
+        rows = union_all([rows, carried(warehouse.read(SONGPLAYS, shared_days).where(~in_range))])
     return warehouse.rewrite(SONGPLAYS, rows, days, strict=strict)
 
 
@@ -141,7 +163,16 @@ def compare_by_day(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _after(mark: str | None) -> Column:
+def is_after(mark: str | None) -> Column:
+    """Whether a play starts after a high-water mark. Without one, every play does."""
     if mark is None:
         return F.lit(True)
     return F.col("start_time") > F.lit(mark).cast("timestamp_ntz")
+
+
+def _may_be_after(mark: str | None) -> Column:
+    """A plain bound on the raw ``ts`` that every play after the mark meets. Never null."""
+    if mark is None:
+        return F.lit(True)
+    just_before = (epoch_second(F.lit(mark).cast("timestamp_ntz")) - 1) * SECOND_MS
+    return F.isnotnull("ts") & (F.col("ts") > just_before)

@@ -80,7 +80,7 @@ def build_star(
 
     Called again with the same ``load_id``, it writes only the tables that are not yet committed.
     ``stop_after`` ends this attempt early, for instance to leave the fact table to a later one.
-    An attempt that fails removes its uncommitted files; those of a killed one are never read.
+    Uncommitted files of this process are discarded; those of a killed one are never read.
     """
     load = Load(warehouse, STAR_TABLES, load_id)
     rows_of = {

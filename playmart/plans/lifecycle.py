@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.concurrency import map_jobs
-from playmart.model import STAGING_TABLES, STAR_TABLES, Table
+from playmart.model import LOG_FILES, STAGING_TABLES, STAR_TABLES, Table
 from playmart.operators.joins import union_all
 from playmart.sources.layout import bucket_number
 from playmart.sources.warehouse import Warehouse
@@ -45,7 +45,11 @@ def drop_tables(warehouse: Warehouse, tables: Sequence[Table] = ALL_TABLES) -> N
 
 
 def reset(warehouse: Warehouse) -> None:
-    """Leave the staging and star tables empty and ready for a load. Other tables stay."""
+    """Leave the staging and star tables empty and ready for a load. Other tables stay.
+
+    Incremental loads, and the streams into these tables, start again from their first file.
+    """
+    warehouse.drop(LOG_FILES)
     drop_tables(warehouse)
     create_tables(warehouse)
 

@@ -41,22 +41,23 @@ class Load:
         """The table as it was before this load, even if an earlier attempt has changed it."""
         return self.warehouse.read(table, version=self._note(table).get("replaced_version"))
 
-    def step(self, table: Table, write: Callable[..., object], *args: Any, **options: Any) -> None:
-        """Call ``write(*args, notes=..., **options)`` unless the table is finished already."""
+    def step(self, table: Table, write: Callable[..., Any], *args: Any, **options: Any) -> Any:
+        """Return ``write(*args, notes=..., **options)``, or None if the table is finished."""
         if self.finished_in(table):
             log.info("Load %s has already committed %s", self.load_id, table.name)
-            return
+            return None
         note = {
             "id": self.load_id,
             "attempt": self.attempt,
             "replaced_version": self.warehouse.version(table).number,
         }
-        write(*args, notes={_NOTE: note}, **options)
+        return write(*args, notes={_NOTE: note}, **options)
 
     def replace_all(self, rows_of: Mapping[Table, Callable[[], DataFrame]], strict: bool) -> None:
         """Write the unfinished tables side by side, and commit each as soon as its turn has come.
 
-        If that fails, the files of the tables that stay uncommitted are removed.
+        However that ends, their drafts are discarded, with any that an earlier attempt in this
+        process has left.
         """
         drafts: dict[Table, Written] = {}
 
@@ -70,9 +71,8 @@ class Load:
                 for table in written:
                     self.step(table, self.warehouse.publish, drafts[table])
         finally:
-            for table, draft in drafts.items():
-                if not self.finished_in(table):
-                    draft.folder.remove()
+            for table in pending:
+                self.warehouse.discard_drafts(table)
 
     def _note(self, table: Table) -> dict[str, Any]:
         note = self.warehouse.version(table).notes.get(_NOTE, {})

@@ -6,9 +6,10 @@ Each function works in a scratch warehouse of its own and returns what it reads
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import star
@@ -17,12 +18,14 @@ from playmart.model import ARTISTS, CATALOGUE, EVENTS, SONGPLAYS, SONGS, STAR_TA
 from playmart.operators.conform import accepted
 from playmart.operators.joins import union_all
 from playmart.plans import daily_summary, dimensions, facts, full_load, lifecycle, repairs
+from playmart.plans.incremental import run_increment
 from playmart.plans.level_history import write_level_history
 from playmart.plans.refresh import refresh_star
 from playmart.plans.sampling import sample_listeners
-from playmart.sources.catalog import register_tables
+from playmart.sources.catalog import create_views, open_warehouse
 from playmart.sources.dataset import Dataset
 from playmart.sources.warehouse import RejectedRowsError
+from playmart.statements import statement
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +37,40 @@ def run_full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_load.run_etl(data.warehouse(), *sources, enforce=False)
 
 
+def run_incremental_etl(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[str] = ("logs/2025/01/2025-01-27", "logs/2025/02"),
+) -> DataFrame:
+    """Load the raw logs in several runs, and return what each run did and found.
+
+    One run sees the files whose paths sort before each of ``cutoffs``, and a last one sees all.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse, logs, paths = data.warehouse(), data.log_lines(), data.log_paths()
+    lifecycle.create_tables(warehouse)
+    arrivals = [*(logs.where(F.col("file_path") < cutoff) for cutoff in cutoffs), logs]
+
+    def run(number: int, arrived: DataFrame) -> DataFrame:
+        is_new = facts.is_after(warehouse.marks(SONGPLAYS)["start_time"])
+        songs = data.song_files() if number == 1 else None
+        done = run_increment(warehouse, arrived, songs, paths, enforce=False)
+        candidates = accepted(star.fact_rows(done.events, warehouse.read(CATALOGUE)), SONGPLAYS)
+        mark = F.lit(warehouse.marks(SONGPLAYS)["start_time"]).cast("timestamp_ntz")
+        in_order = F.sort_array(F.collect_list(F.struct("check_id", "observed")))["observed"]
+        return done.report.agg(in_order.alias("observed")).select(
+            F.lit(number).alias("run_no"),
+            _size(done.events).alias("staged_rows"),
+            _size(warehouse.read(SONGPLAYS).where(is_new)).alias("added_plays"),
+            _size(candidates.where(~is_new)).alias("passed_over"),
+            mark.alias("high_water"),
+            _size(warehouse.read(USERS).where(star.is_paid())).alias("paid_users"),
+            "observed",
+        )
+
+    return union_all(run(number, arrived) for number, arrived in enumerate(arrivals, start=1))
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a filled warehouse, and list its columns with the row counts before and after."""
     warehouse = Dataset(spark, data_dir).warehouse(*lifecycle.ALL_TABLES)
@@ -66,10 +103,11 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a star build before the fact table, finish it, and tell which run wrote each table."""
+    """Stop a star build short of the fact's commit, finish it, and tell which run wrote what."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     full_load.build_star(warehouse, *data.staging(), load_id="initial", stop_after=ARTISTS)
+    warehouse.draft(SONGPLAYS, star.fact_rows(*data.staging()))
     load = full_load.build_star(warehouse, *data.staging(), load_id="initial")
     return union_all(
         warehouse.read(table).agg(
@@ -131,16 +169,25 @@ def append_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ARTISTS)
 
 
-def write_star_layout(
-    spark: SparkSession, data_dir: str, database: str = "playmart_scratch"
-) -> DataFrame:
-    """Bucket and sort the stored tables, declare them in ``database``, and audit the files."""
+def write_star_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket and sort the stored tables, make them known to SQL, and audit the files."""
     warehouse = Dataset(spark, data_dir).warehouse(*STAR_TABLES)
     lifecycle.compact(warehouse)
-    register_tables(warehouse, database)
+    create_views(warehouse)
     return lifecycle.audit_layout(warehouse)
 
 
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out and load a warehouse, then join its plays and users from a second SQL session."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(*STAR_TABLES)
+    lifecycle.compact(warehouse)
+    facts.load_new_plays(warehouse, *data.staging())
+    later = spark.newSession()
+    open_warehouse(later, warehouse.root)
+    return later.sql(statement("plays_by_both_levels"))
+
+
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged plays after the high-water mark, and count each day's rows."""
     data = Dataset(spark, data_dir)
@@ -242,3 +289,7 @@ def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a warehouse of a tenth of the stored listeners, and return who was drawn."""
     data = Dataset(spark, data_dir)
     return sample_listeners(data.star(), data.warehouse())
+
+
+def _size(rows: DataFrame) -> Column:
+    return rows.agg(F.count("*")).scalar()

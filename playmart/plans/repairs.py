@@ -12,6 +12,7 @@ from playmart import star
 from playmart.functions.compare import any_of, ascending
 from playmart.functions.times import calendar_fields
 from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.operators.conform import carried
 from playmart.operators.joins import join_nulls_equal, skewed_join, union_all
 from playmart.operators.ranking import first_per_group
 from playmart.plans.dimensions import one_row_per_key
@@ -50,7 +51,7 @@ def repair_dimension(warehouse: Warehouse, table: Table, mentions: DataFrame) ->
     known = mentions.dropna(subset=table.key).distinct()
     known = first_per_group(known, [table.key], ascending(*known.columns))
     placeholders = known.join(rows, table.key, "left_anti")
-    warehouse.rewrite(table, union_all([rows, placeholders]), strict=True)
+    warehouse.rewrite(table, union_all([carried(rows), placeholders]), strict=True)
 
 
 def renumber_repeated_ids(warehouse: Warehouse) -> None:
@@ -65,7 +66,7 @@ def renumber_repeated_ids(warehouse: Warehouse) -> None:
         keeps_id = F.isnull("owner") | (F.col("owner") == F.struct(*play))
         rows = skewed_join(warehouse.read(SONGPLAYS, days), owners, [key], "left")
         rows = rows.withColumn(key, F.when(keeps_id, F.col(key)))
-        warehouse.rewrite(SONGPLAYS, rows, days, strict=True)
+        warehouse.rewrite(SONGPLAYS, carried(rows), days)
 
 
 def remove_double_loads(warehouse: Warehouse) -> DataFrame:
@@ -84,7 +85,7 @@ def remove_double_loads(warehouse: Warehouse) -> DataFrame:
         .agg(F.min("songplay_id").alias("songplay_id"), (F.count("*") - 1).alias("removed_rows"))
     )
     if days:
-        warehouse.rewrite(SONGPLAYS, single.drop("removed_rows"), days, strict=True)
+        warehouse.rewrite(SONGPLAYS, carried(single), days)
     surplus = single.where(F.col("removed_rows") > 0).drop("songplay_id")
     repaired = join_nulls_equal(warehouse.read(SONGPLAYS, days), surplus, play, "left")
     untouched = warehouse.read(SONGPLAYS).where(~on_days("start_time", days))

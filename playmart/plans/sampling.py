@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import map_jobs
 from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.operators.conform import carried
 from playmart.operators.joins import skewed_join, union_all
 from playmart.sources.warehouse import Warehouse
 from playmart.star import is_paid
@@ -25,6 +26,7 @@ def sample_listeners(
     as the warehouse grows. Returns the drawn users with their plays and their ``stratum``, which is
     ``paid`` if they ever played at that level.
     """
+    tables = {name: carried(rows) for name, rows in tables.items()}
     lot = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(_LOTS))
     plays = target.replace(SONGPLAYS, tables[SONGPLAYS.name].where(lot < fraction * _LOTS)).rows
 

@@ -3,55 +3,103 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from hashlib import sha256
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.model import STAR_TABLES, Field, Table
+from playmart.sources.layout import period_name
 from playmart.sources.warehouse import Version, Warehouse, period_of
 
 
+class TransientCatalogError(RuntimeError):
+    """The session's catalog would forget the tables when the application ends."""
+
+
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Find a warehouse by its folder alone, and give the session its star tables as views."""
+    warehouse = Warehouse(spark, root)
+    create_views(warehouse)
+    return warehouse
+
+
+def create_views(warehouse: Warehouse) -> None:
+    """Point ``songplays``, ``users``, ``songs``, ``artists`` and ``time`` at the latest commits.
+
+    The views know the tables' buckets, so plays join users without being shuffled. Plays and time
+    have an extra ``period`` column, such as ``2024-10``, and a filter on it opens no other files.
+    Adopted rows have neither advantage until they are compacted.
+    """
+    for table in STAR_TABLES:
+        _laid_out(warehouse, table).createOrReplaceTempView(table.name)
+
+
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run an analyst's SQL over ``songplays``, ``users``, ``songs``, ``artists`` and ``time``.
-
-    The five names stay registered as temporary views. ``parameters`` fill ``:name`` markers.
-    """
-    for name, rows in warehouse.star().items():
-        rows.createOrReplaceTempView(name)
+    """Run an analyst's SQL after :func:`create_views`. ``parameters`` fill ``:name`` markers."""
+    create_views(warehouse)
     return warehouse.spark.sql(statement, args=dict(parameters or {}))
 
 
 def register_tables(
     warehouse: Warehouse, database: str, tables: Iterable[Table] = STAR_TABLES
 ) -> None:
-    """Declare the tables' current files in Spark's catalog, with lengths, keys and layout.
+    """Declare the tables' current files in a metastore, for tools that don't use this library.
 
-    Readers of ``database`` join plays to users without a shuffle, and skip files by filtering on
-    the extra ``period`` column. No data is copied. Register again after a load.
+    No data is copied. Unlike :func:`run_sql`, such tools see a load only once this is repeated.
     """
-    spark = warehouse.spark
+    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        raise TransientCatalogError("Without a metastore, the names would end with this session")
+    for table in tables:
+        state = warehouse.existing(table)
+        if state.adopted or state.patches:
+            raise ValueError(f"Compact {table.name} first: some of its rows are not laid out")
+        declare_table(warehouse, database, state)
+
+
+def declare_table(warehouse: Warehouse, database: str, state: Version) -> str:
+    """Put a version's folders in Spark's catalog with lengths, keys and layout; return the name."""
+    spark, table = warehouse.spark, state.declaration
+    name = f"{_name(database)}.{_name(table.name)}"
+    version = f"{warehouse.root}@{state.number}"
     # Dropping a database removes its folder, so that folder must not hold the tables' files.
     home = f"{warehouse.root}/databases/{database}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(home)}")
-    for table in tables:
-        state = warehouse.existing(table)
-        if state.adopted:
-            raise ValueError(f"Compact {table.name} first: its adopted files have no known layout")
-        name = f"{_name(database)}.{_name(table.name)}"
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table, so replacing it could lose data")
-
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(_create_statement(name, state, warehouse.data_path(table)))
-        partitions = [
-            f"PARTITION (period = {_text(period_of(folder))}, piece = {piece}) "
-            f"LOCATION {_text(warehouse.data_path(table, folder))}"
-            for piece, folder in enumerate(state.folders)
-        ]
-        if partitions:
-            spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        if spark.sql(f"SHOW TBLPROPERTIES {name} ('playmart.version')").first().value == version:
+            spark.catalog.refreshTable(name)
+            return name
+        spark.sql(f"DROP TABLE {name}")
+
+    spark.sql(_create_statement(name, state, warehouse.data_path(table)))
+    partitions = [
+        f"PARTITION (period = {_text(period_of(folder))}, piece = {piece}) "
+        f"LOCATION {_text(warehouse.data_path(table, folder))}"
+        for piece, folder in enumerate(state.folders)
+    ]
+    if partitions:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('playmart.version' = {_text(version)})")
+    return name
+
+
+def _laid_out(warehouse: Warehouse, table: Table) -> DataFrame:
+    state = warehouse.existing(table)
+    if state.adopted or not (table.bucket_by or table.dated_by):
+        rows = warehouse.read(table, version=state.number)
+    else:
+        # Spark learns of buckets only through its catalog.
+        database = f"playmart_{sha256(warehouse.root.encode()).hexdigest()[:16]}"
+        declared = warehouse.spark.table(declare_table(warehouse, database, state))
+        rows = warehouse.with_patches(table, declared, state.patches)
+    if not table.dated_by:
+        return rows.select(*table.columns)
+    period = rows["period"] if "period" in rows.columns else period_name(table, state.layout)
+    return rows.select(*table.columns, period.alias("period"))
 
 
 def _create_statement(name: str, state: Version, location: str) -> str:
@@ -63,7 +111,7 @@ def _create_statement(name: str, state: Version, location: str) -> str:
             f"SORTED BY ({_name(table.sort_by or table.bucket_by)}) "
             f"INTO {state.layout.buckets} BUCKETS"
         )
-    facts = {"version": str(state.number), "key": table.key, "sort_by": table.sort_by}
+    facts = {"key": table.key, "sort_by": table.sort_by}
     facts |= {f"foreign_key.{field.name}": field.points_to for field in table.fields}
     properties = (f"'playmart.{fact}' = {_text(value)}" for fact, value in facts.items() if value)
     return (

@@ -22,6 +22,7 @@ class Dataset:
     * Raw JSON: ``log_lines``, ``song_files`` and the path mapping ``log_paths``.
     * Staging: ``events_data`` and ``song_data``.
     * An existing star schema: ``stored_songplays``, ``stored_users`` and so on.
+    * Upkeep: ``archived_events`` and ``erasure_requests``.
 
     Only the tables that a query reads need to be there, and none is ever changed.
     """
@@ -42,6 +43,9 @@ class Dataset:
         """The five stored star tables by name."""
         return {table.name: self.read(table) for table in STAR_TABLES}
 
+    def erasure_requests(self) -> DataFrame:
+        return self._read("erasure_requests", "user_id bigint")
+
     def log_lines(self) -> DataFrame:
         return self._spread("log_lines", self._read("log_lines", RECORD_SCHEMA))
 

@@ -26,6 +26,11 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def data_file_count(self) -> int:
+        """How many Parquet files lie directly in this folder."""
+        parquet = self._spark._jvm.org.apache.hadoop.fs.GlobFilter("part-*.parquet")
+        return len(self._system.listStatus(self._path, parquet))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -68,6 +73,10 @@ class OwnFolder(Location):
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
+    def remove_part(self, name: str) -> None:
+        """Remove one of the folders that a write made inside this one."""
+        self._system.delete(Location(self._spark, f"{self}/{name}")._path, True)
+
     def remove_at_exit(self) -> None:
         """Create the folder, and have it removed when the Spark application ends."""
         self._system.mkdirs(self._path)

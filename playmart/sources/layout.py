@@ -66,8 +66,16 @@ def filing_day(column: str) -> Column:
 
 def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a row is filed under one of ``days``. Never null."""
+    if not days:
+        return F.lit(False)
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{_filing_day(column)} IN ({listed})" if days else "false")
+    conditions = [f"{_filing_day(column)} IN ({listed})"]
+    # Plain bounds add nothing to that, but unlike it they reach the scan.
+    if min(days) > FIRST_DAY:
+        conditions.append(f"`{column}` >= '{min(days)}'")
+        if max(days) < LAST_DAY:
+            conditions.append(f"`{column}` < '{max(days) + timedelta(days=1)}'")
+    return F.expr(" AND ".join(conditions))
 
 
 def days_in(rows: DataFrame, column: str) -> set[date]:
@@ -76,7 +84,8 @@ def days_in(rows: DataFrame, column: str) -> set[date]:
 
 
 def days_from(first: date, last: date) -> set[date]:
-    """The days from ``first`` to ``last``, both included."""
+    """The days under which rows from ``first`` to ``last``, both included, are filed."""
+    first, last = (min(max(day, FIRST_DAY), LAST_DAY) for day in (first, last))
     return {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
 
 
@@ -86,7 +95,17 @@ def periods_of(days: Iterable[date]) -> set[str]:
     return {day.isoformat()[:length] for day in days for length in lengths}
 
 
-def write_slices(rows: DataFrame, table: Table, layout: Layout, path: str, first_key: int) -> None:
+def period_name(table: Table, layout: Layout) -> Column:
+    """The name of the slice that a row of ``table`` is filed in."""
+    if not table.dated_by:
+        return F.lit(UNDATED)
+    day = filing_day(table.dated_by).cast("string")
+    return F.substring(day, 1, _PERIOD_NAME_LENGTH[layout.period])
+
+
+def write_slices(
+    rows: DataFrame, table: Table, layout: Layout, path: str, first_key: int, file_rows: int
+) -> None:
     """Write judged rows in one pass: a subfolder per period, and one for the rejected rows.
 
     Rows of a table with a generated key that have none yet get one from ``first_key`` upward.
@@ -100,7 +119,7 @@ def write_slices(rows: DataFrame, table: Table, layout: Layout, path: str, first
         rows = rows.sortWithinPartitions(SLICE, table.sort_by)
 
     writer = rows.write.format("parquet").partitionBy(SLICE)
-    writer = writer.options(path=path, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer = writer.options(path=path, maxRecordsPerFile=file_rows)
     if not table.bucket_by:
         writer.save()
         return
@@ -118,11 +137,7 @@ def _filing_day(column: str) -> str:
 
 
 def _slice_name(table: Table, layout: Layout) -> Column:
-    period = F.lit(UNDATED)
-    if table.dated_by:
-        day = filing_day(table.dated_by).cast("string")
-        period = F.substring(day, 1, _PERIOD_NAME_LENGTH[layout.period])
-    return F.when(F.isnull(REJECTION), period).otherwise(REJECTED)
+    return F.when(F.isnull(REJECTION), period_name(table, layout)).otherwise(REJECTED)
 
 
 def _gathered(rows: DataFrame, table: Table, layout: Layout) -> DataFrame:

@@ -17,8 +17,8 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -26,10 +26,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.model import STAR_TABLES, Table
-from playmart.operators.conform import REJECTION, REJECTION_TYPE, judged
+from playmart.model import STAR_TABLES, Table, plain_fields
+from playmart.operators.conform import REJECTION, REJECTION_TYPE, carried, judged
+from playmart.operators.joins import union_all
+from playmart.operators.ranking import first_per_group
 from playmart.sources.files import Location, OwnFolder
 from playmart.sources.layout import (
+    LAST_DAY,
+    MAX_ROWS_PER_FILE,
     REJECTED,
     SLICE,
     Layout,
@@ -42,6 +46,9 @@ from playmart.sources.layout import (
 log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
+Narrowing = Callable[[DataFrame], DataFrame]
+
+_PATCH_FIELDS = plain_fields(patch_no="bigint", is_removed="boolean")
 
 
 class MissingTableError(LookupError):
@@ -63,24 +70,35 @@ class Version:
     Attributes:
         declaration: null before the table is created and after it is dropped.
         adopted: a Parquet table outside the warehouse whose rows belong to this one.
+        masked: the days on which the adopted rows have been replaced.
         folders, quarantine: the table's own slices, relative to its ``data`` folder.
+        patches: the slices written by :meth:`Warehouse.patch`.
         notes: what jobs have recorded about their progress.
         marks: the result of :meth:`Warehouse.marks`, if the last write knew it.
+        dropped_in: the number of the version that last dropped the table, or 0.
     """
 
     number: int
     layout: Layout
     declaration: Table | None = None
     adopted: str | None = None
+    masked: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     quarantine: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
     marks: dict[str, str | None] | None = None
+    dropped_in: int = 0
 
     def but(self, **changes: Any) -> Version:
         """A copy with these attributes changed."""
         return Version(**{**vars(self), **changes})
 
+    def only(self, wanted: Callable[[str], bool]) -> Version:
+        """A copy with just the ``wanted`` slices."""
+        kinds = "folders", "quarantine", "patches"
+        return self.but(**{kind: list(filter(wanted, getattr(self, kind))) for kind in kinds})
+
 
 @dataclass(frozen=True)
 class Written:
@@ -97,11 +115,15 @@ def period_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class Warehouse:
     """The tables below ``root``. Those created from here on get ``layout``.
 
-    Every write holds its rows to the table's declaration. Refused rows go to the quarantine, or
-    with ``strict`` fail the write. ``notes`` are published together with the rows.
+    Every write holds its new rows to the table's declaration. Refused rows go to the quarantine,
+    or with ``strict`` fail the write. ``notes`` are published together with the rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout()) -> None:
@@ -109,6 +131,9 @@ class Warehouse:
         self.root = str(Location(spark, root))
         self.layout = layout
         self._last_seen: dict[str, Version] = {}
+        # The folders that this object has made, by table. It removes no others.
+        self._drafts: dict[str, set[OwnFolder]] = {}
+        self._published: dict[str, set[OwnFolder]] = {}
 
     def tables(self) -> list[Table]:
         """Every table that was ever created here. A dropped one comes without columns."""
@@ -158,21 +183,45 @@ class Warehouse:
         return state
 
     def read(
-        self, table: Table, days: Collection[date] | None = None, version: int | None = None
+        self,
+        table: Table,
+        days: Collection[date] | None = None,
+        version: int | None = None,
+        related: Narrowing = _everything,
     ) -> DataFrame:
-        """A table's rows. With ``days``, only theirs, and other periods' files stay unopened."""
+        """A table's rows. With ``days``, only theirs, and other periods' files stay unopened.
+
+        ``related`` narrows the rows down by their identity, before any patches are joined to them.
+        """
         state = self.existing(table, version)
         if days is None:
-            return self._rows(table, state.folders, state.adopted)
-        rows = self._rows(table, _folders_of(state, days), state.adopted)
+            return self._rows(table, state, related)
+        periods = periods_of(days)
+        rows = self._rows(table, state.only(lambda folder: period_of(folder) in periods), related)
         return rows.where(on_days(table.dated_by, days))
 
-    def read_since(self, table: Table, day: date) -> DataFrame:
+    def read_since(self, table: Table, day: date, related: Narrowing = _everything) -> DataFrame:
         """A table's rows from ``day`` on. Earlier periods' files stay unopened."""
-        state = self.existing(table)
-        own, name = periods_of([day]), day.isoformat()
-        later = [path for path in state.folders if period_of(path) in own or period_of(path) > name]
-        return self._rows(table, later, state.adopted).where(filing_day(table.dated_by) >= day)
+        state, own, name = self.existing(table), periods_of([day]), day.isoformat()
+        later = state.only(lambda folder: period_of(folder) in own or period_of(folder) > name)
+        return self._rows(table, later, related).where(filing_day(table.dated_by) >= day)
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """All that some slices hold: hidden columns too, and the ``rejection`` of refused rows."""
+        schema = f"{table.with_hidden.schema}, {REJECTION} {REJECTION_TYPE}"
+        return self._scan(table, folders, schema)
+
+    def with_patches(
+        self, table: Table, rows: DataFrame, patches: list[str], related: Narrowing = _everything
+    ) -> DataFrame:
+        """The stored ``rows`` of a table after the changes in its ``patches``."""
+        if not patches:
+            return rows
+        identity = list(table.identity)
+        changes = related(self._scan(table, patches, _patch_of(table).with_hidden.schema))
+        latest = first_per_group(changes, identity, [F.desc("patch_no"), F.asc("is_removed")])
+        current = latest.where(F.isnull("is_removed"))
+        return union_all([rows.join(changes, identity, "left_anti"), current]).select(table.columns)
 
     def star(self) -> dict[str, DataFrame]:
         """The five star tables by name."""
@@ -180,7 +229,7 @@ class Warehouse:
 
     def quarantine(self, table: Table) -> DataFrame:
         """The distinct records refused since the table was last replaced, with the reasons."""
-        return self._rejected(table, self.version(table).quarantine).distinct()
+        return self._rejected(table, self.version(table).quarantine).drop("copies").distinct()
 
     def marks(self, table: Table) -> dict[str, str | None]:
         """A generated key's greatest value so far and the table's latest time, as text or null.
@@ -196,13 +245,34 @@ class Warehouse:
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and abandoned folders, which can go once no job is running or unfinished."""
         state = self.version(table)
-        live = {*state.folders, *state.quarantine}
+        live = {*state.folders, *state.quarantine, *state.patches}
         unused = []
         for write in Location(self.spark, self.data_path(table)).names():
             slices = set(self._slices(table, write))
             unused += sorted(slices - live) if slices & live else [write]
         return [self.data_path(table, folder) for folder in unused]
 
+    def discard_drafts(self, table: Table) -> None:
+        """Remove what this object has written for a table without publishing it."""
+        for folder in self._drafts.pop(table.name, ()):
+            folder.remove()
+
+    def discard_unused(self, table: Table) -> list[str]:
+        """Remove the :meth:`unused_folders` that this object made, and return the others.
+
+        DataFrames of the table's earlier versions can no longer be read afterwards.
+        """
+        self.discard_drafts(table)
+        unused, published = set(self.unused_folders(table)), self._published.get(table.name, set())
+        for folder in list(published):
+            if self.data_path(table, folder.name) in unused:
+                folder.remove()
+                published.remove(folder)
+            for name in folder.names():
+                if self.data_path(table, f"{folder.name}/{name}") in unused:
+                    folder.remove_part(name)
+        return self.unused_folders(table)
+
     def append(
         self, table: Table, rows: DataFrame, *, strict: bool = False, notes: Notes | None = None
     ) -> Written:
@@ -219,14 +289,23 @@ class Warehouse:
     def draft(self, table: Table, rows: DataFrame, *, strict: bool = False) -> Written:
         """The first half of :meth:`replace`: write the rows, but show them to nobody yet."""
         base = self.version(table)
-        return self._write(table, Version(base.number, base.layout), rows, strict)
+        empty = Version(base.number, base.layout, dropped_in=base.dropped_in)
+        return self._write(table, empty, rows, strict)
 
     def publish(self, written: Written, notes: Notes | None = None) -> Written:
         """Make a :meth:`draft` its table's current state."""
-        state = written.state
-        self._commit(state.declaration, state.but(notes={**state.notes, **(notes or {})}))
+        state, table = written.state, written.state.declaration
+        # From here on it is no draft, as a commit that seems to fail may yet have taken effect.
+        self._drafts[table.name].remove(written.folder)
+        self._published.setdefault(table.name, set()).add(written.folder)
+        self._commit(table, state.but(notes={**state.notes, **(notes or {})}))
         return written
 
+    def note(self, table: Table, notes: Notes) -> None:
+        """Publish notes without any rows."""
+        state = self.existing(table)
+        self._commit(table, state.but(notes={**state.notes, **notes}))
+
     def rewrite(
         self,
         table: Table,
@@ -239,49 +318,105 @@ class Warehouse:
         """Put ``rows`` in place of the table's rows, or of those on ``days`` alone.
 
         ``rows`` may be derived from the table itself. Other days that share a folder with
-        ``days`` are written again unchanged; all other folders stay as they are.
+        ``days`` are written again unchanged; other folders and adopted files stay as they are.
         """
         base = self._marked(table)
-        given_up = base.folders if days is None else _folders_of(base, days)
-        if days is not None and (base.adopted or (given_up and base.layout.period != "day")):
-            others = self._rows(table, given_up, base.adopted).where(~on_days(table.dated_by, days))
-            rows = judged(rows, table).unionByName(others, allowMissingColumns=True)
-        kept = sorted(set(base.folders) - set(given_up))
-        latest_day = (base.marks.get(table.dated_by) or "").split(" ")[0]
-        marks_hold = days is not None and all(day.isoformat() < latest_day for day in days)
-        rest = base.but(adopted=None, folders=kept, marks=base.marks if marks_hold else None)
+        if days is None:
+            rest = base.but(adopted=None, masked=[], folders=[], patches=[], marks=None)
+        else:
+            periods = periods_of(days)
+            if base.layout.period != "day":
+                sharing = base.only(lambda folder: period_of(folder) in periods).but(adopted=None)
+                others = self._rows(table.with_hidden, sharing)
+                others = others.where(~on_days(table.dated_by, days))
+                rows = carried(union_all([judged(rows, table), others]))
+            names = {day.isoformat() for day in days}
+            latest_day = (base.marks.get(table.dated_by) or "").split(" ")[0]
+            marks_hold = max(names, default="") < min(latest_day, LAST_DAY.isoformat())
+            rest = base.only(lambda folder: period_of(folder) not in periods).but(
+                masked=sorted({*base.masked, *names}) if base.adopted else [],
+                marks=base.marks if marks_hold else None,
+            )
         return self.publish(self._write(table, rest, rows, strict, _next_key(table, base)), notes)
 
+    def patch(
+        self,
+        table: Table,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        *,
+        strict: bool = False,
+        notes: Notes | None = None,
+    ) -> None:
+        """Delete the rows with the ``identity`` of ``removed``, then insert or replace ``rows``.
+
+        Only these changes are written. Readers apply them until :meth:`compact` works them in.
+        """
+        base = self.existing(table)
+        if not (base.adopted or base.folders or base.patches):
+            self.append(table, rows, strict=strict, notes=notes)
+            return
+        if removed is not None:
+            gone = removed.select(*table.identity, F.lit(True).alias("is_removed"))
+            rows = union_all([rows, carried(gone)])
+        rows = rows.withColumn("patch_no", F.lit(base.number))
+        written = self._write(_patch_of(table), base.but(folders=base.patches), rows, strict)
+        patches = written.state.folders
+        state = written.state.but(declaration=table, folders=base.folders, patches=patches)
+        self.publish(replace(written, state=state), notes)
+
+    def replace_folders(
+        self,
+        table: Table,
+        folders: Collection[str],
+        rows: DataFrame,
+        file_rows: int = MAX_ROWS_PER_FILE,
+    ) -> None:
+        """Put some or all of the rows that :meth:`read_folders` gave in place of those slices."""
+        rest = self.existing(table).only(lambda folder: folder not in folders)
+        self.publish(self._write(table, rest, carried(rows), strict=False, file_rows=file_rows))
+
     def compact(self, table: Table, min_folders: int = 1) -> None:
         """Write each period that has ``min_folders`` or more again as one, row for row.
 
         By default that is the whole table, adopted rows included, which so get their layout.
         """
         base = self.existing(table)
-        counts = Counter(map(period_of, base.folders))
-        merged = [folder for folder in base.folders if counts[period_of(folder)] >= min_folders]
-        taken_in, left_out = (base.adopted, None) if min_folders == 1 else (None, base.adopted)
-        if merged or taken_in:
-            rows = self._rows(base.declaration, merged, taken_in)
-            rest = base.but(adopted=left_out, folders=sorted(set(base.folders) - set(merged)))
-            self.publish(self._write(base.declaration, rest, rows, strict=True))
+        counts = Counter(map(period_of, base.folders + base.patches))
+        periods = {period for period, count in counts.items() if count >= min_folders}
+        # Patches can't be worked in without the adopted rows that they replace.
+        if min_folders == 1 or (periods and base.patches and base.adopted):
+            merged, rest = base, base.but(adopted=None, masked=[], folders=[], patches=[])
+        else:
+            merged = base.only(lambda folder: period_of(folder) in periods).but(adopted=None)
+            rest = base.only(lambda folder: period_of(folder) not in periods)
+        if periods or merged.adopted:
+            rows = carried(self._rows(base.declaration.with_hidden, merged))
+            self.publish(self._write(base.declaration, rest, rows, strict=False))
 
     def _write(
-        self, table: Table, base: Version, rows: DataFrame, strict: bool, first_key: int = 0
+        self,
+        table: Table,
+        base: Version,
+        rows: DataFrame,
+        strict: bool,
+        first_key: int = 0,
+        file_rows: int = MAX_ROWS_PER_FILE,
     ) -> Written:
         """Write rows to a new folder, and add them to the unpublished state ``base``."""
         target = OwnFolder(self.spark, self.data_path(table), "write")
         try:
-            write_slices(judged(rows, table), table, base.layout, str(target), first_key)
+            write_slices(judged(rows, table), table, base.layout, str(target), first_key, file_rows)
             slices = self._slices(table, target.name)
             good = [folder for folder in slices if period_of(folder) != REJECTED]
             bad = [folder for folder in slices if period_of(folder) == REJECTED]
-            taken, rejected = self._rows(table, good), self._rejected(table, bad)
+            taken, rejected = self._scan(table, good, table.schema), self._rejected(table, bad)
             if strict and bad:
                 raise RejectedRowsError(f"{table.name} refuses rows: {_tally(rejected)}")
         except Exception:
             target.remove()
             raise
+        self._drafts.setdefault(table.name, set()).add(target)
         if bad:
             log.info("Quarantined rows of %s in %s", table.name, self.data_path(table, bad[0]))
         state = base.but(
@@ -306,7 +441,7 @@ class Warehouse:
     def _load(self, table: Table, number: int) -> Version:
         saved = json.loads(self._version_file(table, number).read_text()) if number else {}
         if not saved.get("declaration"):
-            return Version(number, self.layout)
+            return Version(number, self.layout, dropped_in=number)
         saved["declaration"] = Table.from_dict(saved["declaration"])
         saved["layout"] = Layout(**saved["layout"])
         return Version(**saved)
@@ -318,7 +453,7 @@ class Warehouse:
             marked = filter(None, (table.key, table.dated_by)) if table.generated_key else ()
             marks = dict.fromkeys(marked)
             if marks and (state.folders or state.adopted):
-                marks = _raised(marks, self._rows(table, state.folders, state.adopted))
+                marks = _raised(marks, self._rows(table, state))
             state = self._last_seen[table.name] = state.but(marks=marks)
         return state
 
@@ -329,24 +464,26 @@ class Warehouse:
         names = Location(self.spark, self.data_path(table, write)).names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{SLICE}=")]
 
-    def _rows(self, table: Table, folders: list[str], adopted: str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
-        own = [self.data_path(table, folder) for folder in folders]
-        if not adopted:
-            return reader.parquet(*own)
-        # On its own, because an adopted table may have partition folders of any shape.
-        outside = reader.parquet(adopted).select(*table.columns)
-        return outside.unionByName(reader.parquet(*own)) if own else outside
+    def _scan(self, table: Table, folders: Collection[str], schema: str) -> DataFrame:
+        paths = [self.data_path(table, folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _rows(self, table: Table, state: Version, related: Narrowing = _everything) -> DataFrame:
+        rows = self._scan(table, state.folders, table.schema)
+        if state.adopted:
+            # On its own, because an adopted table may have partition folders of any shape.
+            outside = self.spark.read.schema(table.schema).parquet(state.adopted)
+            masked = on_days(table.dated_by, list(map(date.fromisoformat, state.masked)))
+            outside = outside.select(*table.columns).where(~masked)
+            rows = outside.unionByName(rows) if state.folders else outside
+        return self.with_patches(table, related(rows), state.patches, related)
 
     def _rejected(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{REJECTION} {REJECTION_TYPE}")
-        paths = [self.data_path(table, folder) for folder in folders]
-        return reader.parquet(*paths).select(f"{REJECTION}.*")
+        return self._scan(table, folders, f"{REJECTION} {REJECTION_TYPE}").select(f"{REJECTION}.*")
 
 
-def _folders_of(state: Version, days: Collection[date]) -> list[str]:
-    periods = periods_of(days)
-    return [folder for folder in state.folders if period_of(folder) in periods]
+def _patch_of(table: Table) -> Table:
+    return replace(table, hidden=table.hidden + _PATCH_FIELDS)
 
 
 def _next_key(table: Table, state: Version) -> int:

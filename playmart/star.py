@@ -1,8 +1,8 @@
 """From staged events and catalogue records to the rows of the star schema.
 
-These functions only choose and shape rows. Whether a row fits its table is decided when it is
-written, or by :func:`playmart.operators.conform.accepted`. A winner that doesn't fit is therefore
-rejected, and no runner-up takes its place.
+Whether a dimension's row fits its table is decided when it is written, or by
+:func:`playmart.operators.conform.accepted`. A winner that doesn't fit is therefore rejected, and no
+runner-up takes its place. Plays are judged here, while all their staged values are at hand.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.compare import all_of, ascending
-from playmart.functions.times import calendar_fields, cut_to_second, time_of
+from playmart.functions.times import calendar_fields, cut_to_second, is_timestamp, time_of
 from playmart.model import ARTISTS, SONGPLAYS, USERS
+from playmart.operators.conform import REJECTION, rejection, verdict
 from playmart.operators.lookups import look_up
 from playmart.operators.ranking import first_per_group
 
@@ -70,22 +71,29 @@ def recordings(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def user_sightings(events: DataFrame) -> DataFrame:
-    """The user as each of their plays describes them, with the play's ``ts``."""
-    return plays(events, "userid").selectExpr(
+def unreadable_time(events: DataFrame) -> Column:
+    """The ``rejection`` of an event whose ``ts`` is no time, such as one sent in microseconds."""
+    refusal = rejection(F.lit("bad_value"), F.lit("ts"), F.to_json(F.struct(*events.columns)))
+    return F.when(~is_timestamp(F.col("ts")), refusal).alias(REJECTION)
+
+
+def latest_play_first() -> list[Column]:
+    """An order of a user's rows. A play without a time comes first, and an unknown play last."""
+    by_time = F.isnull("last_play").asc(), F.desc_nulls_first("last_play.ts")
+    return [*by_time, *ascending(*USERS.value_columns)]
+
+
+def user_rows(events: DataFrame) -> DataFrame:
+    """Each user as of their latest play."""
+    sightings = plays(events, "userid").selectExpr(
         "userid AS user_id",
         "firstname AS first_name",
         "lastname AS last_name",
         "gender",
         "level",
-        "ts",
+        "struct(ts) AS last_play",
     )
-
-
-def user_rows(events: DataFrame) -> DataFrame:
-    """Each user as of their latest play. A play without a time counts as the latest."""
-    latest = [F.desc_nulls_first("ts"), *ascending(*USERS.value_columns)]
-    return first_per_group(user_sightings(events), ["user_id"], latest).drop("ts")
+    return first_per_group(sightings, ["user_id"], latest_play_first())
 
 
 def best_song_rows(songs: DataFrame) -> DataFrame:
@@ -133,12 +141,31 @@ def fact_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     Plays are matched against the staged catalogue, because the dimensions have lost alternative
     names and exact durations. A play without a match keeps null ids, and one that matches two
     songs gives two rows. Repeats within one second collapse.
+
+    A play that the table refuses is not matched. Its ``rejection`` holds the whole staged event.
     """
-    matched = look_up(play_rows(events), (recordings(catalogue).distinct(), RECORDING))
-    return matched.select(*SONGPLAYS.value_columns).distinct()
+    staged = _judged_plays(events).withColumn("song", F.when(F.isnull(REJECTION), F.col("song")))
+    return _distinct_facts(look_up(staged, (recordings(catalogue).distinct(), RECORDING)))
+
+
+def refused_plays(events: DataFrame) -> DataFrame:
+    """Those :func:`fact_rows` that have a ``rejection``."""
+    no_ids = dict.fromkeys(("song_id", "artist_id"), F.lit(None).cast("string"))
+    return _distinct_facts(_judged_plays(events).where(F.isnotnull(REJECTION)).withColumns(no_ids))
 
 
 def time_rows(songplays: DataFrame) -> DataFrame:
     """The calendar fields of every second in which a play starts."""
     seconds = songplays.select("start_time").distinct()
     return seconds.withColumns(calendar_fields(F.col("start_time")))
+
+
+def _judged_plays(events: DataFrame) -> DataFrame:
+    staged = play_rows(events, unreadable_time(events), F.struct(*events.columns).alias("event"))
+    return staged.withColumn(REJECTION, F.expr(verdict(staged, SONGPLAYS, "event"))).drop("event")
+
+
+def _distinct_facts(rows: DataFrame) -> DataFrame:
+    counted = F.col(REJECTION).withField("copies", F.col("count")).alias(REJECTION)
+    distinct = rows.groupBy(*SONGPLAYS.value_columns, REJECTION).count()
+    return distinct.select(*SONGPLAYS.value_columns, counted)

@@ -9,10 +9,14 @@ from playmart import star
 from playmart.functions.compare import ascending, fingerprint
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, day_of, floor_to, time_of
 from playmart.model import EVENTS, Table, plain_fields
-from playmart.operators.joins import skewed_join
+from playmart.operators.joins import new_rows, skewed_join
+from playmart.operators.lookups import key_filter
 from playmart.operators.ranking import first_per_group, top_per_group
 from playmart.operators.sequences import latest_before
-from playmart.streaming.ledger import LiveTable
+from playmart.sources.layout import on_days
+from playmart.sources.scratch import checkpoint
+from playmart.streaming.ledger import Change, LiveTable, added_up, widened
+from playmart.streaming.runner import Batch
 
 # A trend covers one day, and a new one starts every six hours.
 TREND_STEP_MS = 6 * HOUR_MS
@@ -22,12 +26,22 @@ TREND_PLACES = 10
 ERROR_REACH_MS = 10 * MINUTE_MS
 
 _LISTEN = ("song", "artist", "userid")
+_TREND = ["window_start", "song", "artist"]
+_SESSION = ("user_id", "session_id")
+
+# A song's listeners in a window are the sum of its rows here, one for each batch that raised them.
+TREND_GAINS = Table(
+    "trending_songs_gains",
+    plain_fields(window_start="timestamp_ntz", song="string", artist="string", listeners="bigint"),
+    dated_by="window_start",
+)
 
 
 def _identified_plays(events: DataFrame) -> DataFrame:
     hour_start = time_of(floor_to(F.col("ts"), HOUR_MS)).alias("hour_start")
     identity = "userid", "ts", fingerprint(*EVENTS.columns)
-    return star.plays(events, "ts").select(hour_start, "level", *identity)
+    plays = star.plays(events, "ts")
+    return plays.select(hour_start, "level", *identity, star.unreadable_time(events))
 
 
 def _hourly_figures(plays: DataFrame) -> DataFrame:
@@ -36,6 +50,12 @@ def _hourly_figures(plays: DataFrame) -> DataFrame:
     )
 
 
+def _update_hours(batch: Batch, change: Change) -> None:
+    warehouse, table, figures = batch.warehouse, HOURLY_PLAYS.result, ("play_count", "listeners")
+    rows = warehouse.read(table, change.days).unionByName(change.gain(_hourly_figures, *figures))
+    batch.step(table, warehouse.rewrite, table, added_up(rows, *figures), change.days)
+
+
 # Distinct plays and their listeners, per hour and subscription level.
 HOURLY_PLAYS = LiveTable(
     ledger=Table(
@@ -58,21 +78,22 @@ HOURLY_PLAYS = LiveTable(
         dated_by="hour_start",
     ),
     entries=_identified_plays,
-    compute=_hourly_figures,
+    unit=("hour_start", "level", "userid"),
+    update=_update_hours,
 )
 
 
 def _listens(events: DataFrame) -> DataFrame:
     ts = F.col("ts")
     when = day_of(ts).alias("day"), floor_to(ts, TREND_STEP_MS).alias("step")
-    return star.plays(events, "ts", *_LISTEN).select(*when, *_LISTEN)
+    return star.plays(events, "ts", *_LISTEN).select(*when, *_LISTEN, star.unreadable_time(events))
 
 
-def _trends(listens: DataFrame) -> DataFrame:
+def _window_listeners(listens: DataFrame) -> DataFrame:
     """A listen counts in those of its windows that start after the user's previous listen."""
     step = F.col("step")
     previous = F.lag(step).over(Window.partitionBy(*_LISTEN).orderBy(step))
-    counts = (
+    return (
         listens.withColumn("earliest", F.greatest(previous, step - DAY_MS) + TREND_STEP_MS)
         .groupBy("song", "artist", "earliest", step)
         .count()
@@ -80,8 +101,20 @@ def _trends(listens: DataFrame) -> DataFrame:
         .groupBy(time_of(F.col("start")).alias("window_start"), "song", "artist")
         .agg(F.sum("count").alias("listeners"))
     )
+
+
+def _update_trends(batch: Batch, change: Change) -> None:
+    """Listeners only grow, so a new chart comes from the old one and the songs that gained."""
+    warehouse, table, days = batch.warehouse, TRENDING_SONGS.result, widened(change.days, -1)
+    gains = checkpoint(change.gain(_window_listeners, "listeners").where("listeners > 0"))
+    earlier = key_filter(gains, _TREND)(warehouse.read(TREND_GAINS, days))
+    totals = added_up(earlier.unionByName(gains), "listeners")
+    contenders = warehouse.read(table, days).drop("trend_rank").unionByName(totals)
+    contenders = contenders.groupBy(*_TREND).agg(F.max("listeners").alias("listeners"))
     best_first = [F.desc("listeners"), *ascending("song", "artist")]
-    return top_per_group(counts, ["window_start"], best_first, TREND_PLACES, "trend_rank")
+    chart = top_per_group(contenders, ["window_start"], best_first, TREND_PLACES, "trend_rank")
+    batch.step(table, warehouse.rewrite, table, chart, days)
+    batch.step(TREND_GAINS, warehouse.append, TREND_GAINS, gains)
 
 
 # The songs with the most listeners in each sliding day. A play is in windows of the day before too.
@@ -104,8 +137,10 @@ TRENDING_SONGS = LiveTable(
         dated_by="window_start",
     ),
     entries=_listens,
-    compute=_trends,
-    reach=(-1, 0),
+    unit=_LISTEN,
+    update=_update_trends,
+    reach=1,
+    helpers=(TREND_GAINS,),
 )
 
 
@@ -123,7 +158,7 @@ def _plays_and_errors(events: DataFrame) -> DataFrame:
 
 
 def _errors_with_songs(entries: DataFrame) -> DataFrame:
-    session = ["user_id", "session_id"]
+    session = list(_SESSION)
     errors = entries.where(~F.col("is_play")).select(*session, "ts", "day").distinct()
     # Errors are rare, so most sessions' plays need not be looked at.
     troubled = errors.select(*session).distinct()
@@ -135,6 +170,13 @@ def _errors_with_songs(entries: DataFrame) -> DataFrame:
     )
 
 
+def _update_errors(batch: Batch, change: Change) -> None:
+    warehouse, table, days = batch.warehouse, ERRORS_AFTER_PLAYS.result, widened(change.days, 1)
+    errors = _errors_with_songs(change.after).where(on_days("day", days))
+    changed = new_rows(errors, warehouse.read(table, days, related=change.related))
+    batch.step(table, warehouse.patch, table, changed)
+
+
 # Each error with the song that last started in its session. That may be on the day before.
 ERRORS_AFTER_PLAYS = LiveTable(
     ledger=Table(
@@ -163,8 +205,10 @@ ERRORS_AFTER_PLAYS = LiveTable(
         ),
         sort_by="error_ts",
         dated_by="day",
+        identity=(*_SESSION, "error_ts"),
     ),
     entries=_plays_and_errors,
-    compute=_errors_with_songs,
-    reach=(0, 1),
+    unit=_SESSION,
+    update=_update_errors,
+    reach=1,
 )

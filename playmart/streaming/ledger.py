@@ -1,63 +1,94 @@
 """Exact results over events that may be repeated, and late by any amount.
 
 No watermark can bound such state: it would drop the late events, and without one Spark's state
-store grows forever. So the distinct events are kept in a *ledger*, a warehouse table filed by day,
-and a batch reads and rewrites only the days that it touches. Its cost follows the size of those
-days, not the length of the history.
+store grows forever. So the distinct events are kept in a *ledger*, a warehouse table filed by day.
+A batch scans only the days that it touches, and shuffles only the entries related to its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.model import Table
-from playmart.operators.joins import new_rows
-from playmart.sources.layout import days_in, on_days
-from playmart.sources.warehouse import Warehouse
+from playmart.operators.joins import new_rows, union_all
+from playmart.operators.lookups import key_filter
+from playmart.sources.layout import days_in
+from playmart.sources.scratch import checkpoint
+from playmart.sources.warehouse import Narrowing, Warehouse
 from playmart.streaming.runner import Batch, start_stream
 
 
+@dataclass(frozen=True)
+class Change:
+    """The entries of the units that a batch touches on its ``days``, ``before`` and ``after`` it.
+
+    ``related`` narrows any other table with the unit's columns down to those units.
+    """
+
+    before: DataFrame
+    after: DataFrame
+    days: set[date]
+    related: Narrowing
+
+    def gain(self, count: Callable[[DataFrame], DataFrame], *figures: str) -> DataFrame:
+        """By how much the batch raises the ``figures`` of ``count``, which add up over units."""
+        lost = count(self.before).withColumns({name: -F.col(name) for name in figures})
+        return added_up(count(self.after).unionByName(lost), *figures)
+
+
 @dataclass(frozen=True)
 class LiveTable:
-    """A table that always equals ``compute`` of the distinct ``entries`` of all events so far.
+    """A ``result`` that always follows from the distinct ``entries`` of all events so far.
 
     Attributes:
-        entries: turns a stream of events into rows of ``ledger``.
-        compute: turns ledger rows into rows of ``result``.
-        reach: the days, counted from an entry's own, on which it can change the result.
+        entries: turns a stream of events into rows of ``ledger``, perhaps with a ``rejection``.
+        unit, reach: a new entry's effect depends only on those that agree with it in these
+            columns, and are at most so many days away.
+        update: brings ``result``, and then any ``helpers``, up to date.
     """
 
     ledger: Table
     result: Table
     entries: Callable[[DataFrame], DataFrame]
-    compute: Callable[[DataFrame], DataFrame]
-    reach: tuple[int, ...] = (0,)
+    unit: tuple[str, ...]
+    update: Callable[[Batch, Change], None]
+    reach: int = 0
+    helpers: tuple[Table, ...] = ()
 
     def start(
         self, warehouse: Warehouse, events: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start keeping the table current; see :func:`~playmart.streaming.runner.start_stream`."""
-        warehouse.create(self.ledger)
-        warehouse.create(self.result)
-        return start_stream(warehouse, self.result.name, self.entries(events), self._apply, every)
+        for table in (self.ledger, self.result, *self.helpers):
+            warehouse.create(table)
+        entries = self.entries(events)
+        return start_stream(warehouse, self.result.name, self.ledger, entries, self._apply, every)
 
     def _apply(self, batch: Batch) -> None:
         warehouse = batch.warehouse
-        days = days_in(batch.rows, self.ledger.dated_by)
-        fresh = new_rows(batch.rows, warehouse.read(self.ledger, days))
-        batch.step(self.ledger, warehouse.append, self.ledger, fresh)
-
-        affected = _shifted(days, self.reach)
-        needed = _shifted(affected, [-offset for offset in self.reach])
-        rows = self.compute(warehouse.read(self.ledger, needed))
-        rows = rows.where(on_days(self.result.dated_by, affected))
-        batch.step(self.result, warehouse.rewrite, self.result, rows, affected)
+        arrived, refused = batch.split()
+        days, related = days_in(arrived, self.ledger.dated_by), key_filter(arrived, self.unit)
+        near = widened(days, -self.reach) | widened(days, self.reach)
+        known = checkpoint(related(warehouse.read(self.ledger, near)))
+        fresh = checkpoint(new_rows(arrived, known))
+        self.update(batch, Change(known, known.unionByName(fresh), days, related))
+        # The ledger goes last, so that a repeat of the batch finds the same entries to be new.
+        batch.step(self.ledger, warehouse.append, self.ledger, union_all([fresh, refused]))
 
 
-def _shifted(days: Collection[date], offsets: Iterable[int]) -> set[date]:
+def widened(days: set[date], by: int) -> set[date]:
+    """These days, and those up to ``by`` later or, if that is negative, earlier."""
+    offsets = range(min(by, 0), max(by, 0) + 1)
     return {day + timedelta(days=offset) for offset in offsets for day in days}
+
+
+def added_up(rows: DataFrame, *figures: str) -> DataFrame:
+    """The sums of ``figures`` by all other columns."""
+    keys = [name for name in rows.columns if name not in figures]
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))

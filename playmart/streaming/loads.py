@@ -5,32 +5,25 @@ Each function starts its stream and returns it; see :func:`~playmart.streaming.r
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart import star
-from playmart.functions.compare import nulls_last_fields
 from playmart.functions.json_values import is_blank
-from playmart.model import EVENTS, SONGPLAYS, TIME, USERS, Field, Table, plain_fields
+from playmart.model import EVENTS, SONGPLAYS, TIME, USERS, Table, plain_fields
 from playmart.operators.conform import accepted
-from playmart.operators.joins import new_rows, union_all
+from playmart.operators.joins import union_all
+from playmart.plans.dimensions import add_seconds, advance_users
 from playmart.plans.facts import merge_plays
 from playmart.plans.full_load import DEFAULT_LOG_PATHS
-from playmart.sources.layout import days_in
-from playmart.sources.raw_json import parse_records, read_lines
+from playmart.sources.raw_json import parse_records, read_listed_lines
 from playmart.sources.streams import path_stream
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import Batch, start_stream
 
-# The ordinary tables with one more column each, which their other readers simply don't ask for.
-TRACED_EVENTS = replace(EVENTS, fields=(*EVENTS.fields, Field("file_path")))
-TIMED_USERS = replace(USERS, fields=(*USERS.fields, Field("last_ts", "bigint")))
-
 BLANK_LINES = Table("blank_log_lines", plain_fields(file_path="string", skipped="bigint"))
 
 
@@ -45,27 +38,27 @@ def stage_log_lines(
     ``logs`` is a folder in which JSON files keep appearing, or a stream of raw records.
     """
     from_folder = isinstance(logs, str)
-    warehouse.create(TRACED_EVENTS)
+    warehouse.create(EVENTS)
     warehouse.create(BLANK_LINES)
 
     def apply(batch: Batch) -> None:
-        records = _lines_of(batch) if from_folder else batch.rows
+        records = read_listed_lines(batch.rows) if from_folder else batch.rows
         rows = parse_records(records, EVENTS, paths, keep=["file_path"])
         blank = records.where(is_blank(F.col("body"))).groupBy("file_path")
-        batch.step(TRACED_EVENTS, warehouse.append, TRACED_EVENTS, rows)
+        batch.step(EVENTS, warehouse.append, EVENTS, rows)
         batch.step(BLANK_LINES, warehouse.append, BLANK_LINES, blank.agg(_count("skipped")))
 
     arriving = path_stream(warehouse.spark, logs) if from_folder else logs
-    return start_stream(warehouse, "stage_log_lines", arriving, apply, every)
+    return start_stream(warehouse, "stage_log_lines", EVENTS, arriving, apply, every)
 
 
 def staged_files(warehouse: Warehouse) -> DataFrame:
     """What :func:`stage_log_lines` has made of each file's lines so far."""
-    loaded = warehouse.read(TRACED_EVENTS).groupBy("file_path")
+    loaded = warehouse.read(EVENTS.with_hidden).groupBy("file_path")
     loaded = loaded.agg(
         _count("loaded"), F.count_if(star.is_play()).alias("plays"), F.max("ts").alias("max_ts")
     )
-    rejected = warehouse.quarantine(TRACED_EVENTS).groupBy("file_path").agg(_count("rejected"))
+    rejected = warehouse.quarantine(EVENTS).groupBy("file_path").agg(_count("rejected"))
     counts = ("loaded", "plays", "rejected", "skipped")
     return (
         union_all([loaded, rejected, warehouse.read(BLANK_LINES)])
@@ -91,8 +84,7 @@ def load_plays(
         whole_row = SONGPLAYS.value_columns
         batch.step(SONGPLAYS, merge_plays, warehouse, batch.rows, catalogue, identity=whole_row)
 
-    used = ["page", "ts", "userid", "level", "sessionid", "location", "useragent", *star.RECORDING]
-    return start_stream(warehouse, "load_plays", star.plays(events).select(*used), apply, every)
+    return start_stream(warehouse, "load_plays", SONGPLAYS, star.plays(events), apply, every)
 
 
 def load_time(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -100,11 +92,10 @@ def load_time(warehouse: Warehouse, events: DataFrame, every: str | None = None)
     warehouse.create(TIME)
 
     def apply(batch: Batch) -> None:
-        known = warehouse.read(TIME, days_in(batch.rows, TIME.key)).select(TIME.key)
-        batch.step(TIME, warehouse.append, TIME, star.time_rows(new_rows(batch.rows, known)))
+        batch.step(TIME, add_seconds, warehouse, batch.rows)
 
     seconds = accepted(star.play_rows(events), SONGPLAYS).select(TIME.key)
-    return start_stream(warehouse, "load_time", seconds, apply, every)
+    return start_stream(warehouse, "load_time", TIME, seconds, apply, every)
 
 
 def upsert_users(
@@ -112,32 +103,16 @@ def upsert_users(
 ) -> StreamingQuery:
     """Keep each user as of their latest play, which a late event never overwrites.
 
-    Spark's state store holds one row per user. A user whose latest row doesn't fit the table
-    leaves it for the quarantine, until a later row does.
+    The user table itself remembers each row's play, so this holds across loads and checkpoints.
     """
-    warehouse.create(TIMED_USERS)
-    # No time sorts before every time, and the complement puts later times before earlier ones.
-    latest_first = F.bitwise_not("ts").alias("order")
-    best = F.min(F.struct(latest_first, *nulls_last_fields(*USERS.value_columns), "ts"))
-    latest = (
-        star.user_sightings(events)
-        .groupBy("user_id")
-        .agg(best.alias("best"))
-        .select("user_id", "best.*")
-        .select(*USERS.columns, F.col("ts").alias("last_ts"))
-    )
+    warehouse.create(USERS)
 
     def apply(batch: Batch) -> None:
-        others = warehouse.read(TIMED_USERS).join(batch.rows, "user_id", "left_anti")
-        batch.step(TIMED_USERS, warehouse.rewrite, TIMED_USERS, others.unionByName(batch.rows))
-
-    return start_stream(warehouse, "upsert_users", latest, apply, every)
-
+        batch.step(USERS, advance_users, warehouse, batch.rows)
 
-def _lines_of(batch: Batch) -> DataFrame:
-    """The records of a batch of file paths, whose number the stream limits."""
-    literally = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for (path,) in batch.rows.collect()]
-    return read_lines(batch.warehouse.spark, *literally)
+    used = "page", "ts", "userid", "firstname", "lastname", "gender", "level"
+    plays = star.plays(events, "userid").select(*used)
+    return start_stream(warehouse, "advance_users", USERS, plays, apply, every)
 
 
 def _count(name: str) -> Column:

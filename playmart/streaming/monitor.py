@@ -39,35 +39,38 @@ def monitor_plays(
 ) -> StreamingQuery:
     """Start keeping each hour's counts and ``alert``. An alert is a row, and stops nothing.
 
-    Plays without a time share a null hour, which always alerts. The counts add up, so a batch is
-    simply added to the stored figures of its days.
+    Plays without a time share a null hour, which always alerts; those whose ``ts`` is no time are
+    quarantined. The counts add up, so a batch is simply added to the stored figures of its days.
     """
     warehouse.create(PLAY_QUALITY)
     known = star.recordings(catalogue).select(*RECORDING, F.lit(True).alias("known")).distinct()
 
     def apply(batch: Batch) -> None:
+        arrived, refused = batch.split()
         # Counted before the join, a hit is one row per hour like any other song.
         added = (
-            batch.rows.groupBy("hour_start", *RECORDING)
+            arrived.groupBy("hour_start", *RECORDING)
             .agg(F.count("*").alias("play_count"), F.count_if("no_user").alias("missing_user"))
             .join(known, RECORDING, "left")
             .withColumn("unmatched", F.when(F.col("known"), 0).otherwise(F.col("play_count")))
         )
-        days = days_in(batch.rows, "hour_start")
+        days = days_in(arrived, "hour_start")
         figures = (
             union_all([warehouse.read(PLAY_QUALITY, days), added])
             .groupBy("hour_start")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .withColumn("alert", _is_alarming())
         )
-        batch.step(PLAY_QUALITY, warehouse.rewrite, PLAY_QUALITY, figures, days)
+        rows = union_all([figures, refused])
+        batch.step(PLAY_QUALITY, warehouse.rewrite, PLAY_QUALITY, rows, days)
 
     plays = star.plays(events).select(
         time_of(floor_to(F.col("ts"), HOUR_MS)).alias("hour_start"),
         F.isnull("userid").alias("no_user"),
         *RECORDING,
+        star.unreadable_time(events.select("ts", *RECORDING)),
     )
-    return start_stream(warehouse, PLAY_QUALITY.name, plays, apply, every)
+    return start_stream(warehouse, PLAY_QUALITY.name, PLAY_QUALITY, plays, apply, every)
 
 
 def _is_alarming() -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.model import CATALOGUE, SONGPLAYS, TIME
+from playmart.model import CATALOGUE, SONGPLAYS, TIME, USERS
 from playmart.sources.dataset import Dataset
 from playmart.streaming import activity, loads, monitor, sessions
 from playmart.streaming.ledger import LiveTable
@@ -43,7 +43,7 @@ def stream_user_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse()
     loads.upsert_users(warehouse, data.event_stream()).awaitTermination()
-    return warehouse.read(loads.TIMED_USERS)
+    return warehouse.read(USERS.with_hidden).selectExpr(*USERS.columns, "last_play.ts AS last_ts")
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.model import Table
+from playmart.operators.conform import REJECTION
+from playmart.sources.compaction import limit_folders
 from playmart.sources.scratch import scratch_scope
 from playmart.sources.warehouse import Warehouse
 
@@ -36,23 +39,30 @@ class Batch:
         note = f"stream:{self.name}"
         if self.warehouse.version(table).notes.get(note) != self.batch_id:
             write(*args, notes={note: self.batch_id}, **options)
-        if table.dated_by:
-            self.warehouse.compact(table, COMPACT_AT_FOLDERS)
+        limit_folders(self.warehouse, table, COMPACT_AT_FOLDERS)
+
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows without a ``rejection``, and those with one."""
+        is_good = F.isnull(REJECTION) if REJECTION in self.rows.columns else F.lit(True)
+        return self.rows.where(is_good).drop(REJECTION), self.rows.where(~is_good)
 
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
+    table: Table,
     rows: DataFrame,
     apply: Callable[[Batch], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start passing the new or updated ``rows`` to ``apply``, from where ``name`` last stopped.
+    """Start passing the new ``rows`` to ``apply``, from where ``name`` last stopped.
 
     The stream takes a batch ``every`` so often, such as ``"5 minutes"``. Without that, it works
     through what has arrived so far and ends. Its position lies in the warehouse's folder
-    ``streams/<name>``, and outlasts a reset of the tables.
+    ``streams``, and holds until ``table``, which it fills, is dropped or reset.
     """
+    dropped_in = warehouse.version(table).dropped_in
+    position = f"{name}-after-{dropped_in}" if dropped_in else name
 
     def on_batch(arrived: DataFrame, number: int) -> None:
         # Numbers start again under a new checkpoint, but the id of the query changes with it.
@@ -68,7 +78,7 @@ def start_stream(
     return (
         rows.writeStream.outputMode("update")
         .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/streams/{position}")
         .trigger(**trigger)
         .start()
     )

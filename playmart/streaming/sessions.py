@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart import star
 from playmart.functions.times import MINUTE_MS, day_of, floor_to, time_of
 from playmart.model import Table, plain_fields
-from playmart.operators.joins import new_rows
+from playmart.operators.joins import new_rows, union_all
+from playmart.operators.lookups import key_filter
 from playmart.operators.sequences import merge_spans
 from playmart.sources.layout import days_in, filing_day, on_days
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.scratch import checkpoint
 from playmart.streaming.runner import Batch, start_stream
 
 IDLE_MS = 30 * MINUTE_MS
@@ -33,6 +34,7 @@ LISTENING_SESSIONS = Table(
     ),
     sort_by="ended_at",
     dated_by="ended_at",
+    identity=("user_id", "ended_at"),
 )
 
 
@@ -41,45 +43,48 @@ def track_sessions(
 ) -> StreamingQuery:
     """Start grouping each user's plays into sessions. A late play can join two into one.
 
-    New plays are merged with the stored sessions, so earlier plays are never read again, except to
-    recognise repeats on the batch's own days.
+    New plays are merged with their users' stored sessions, and only those that change are written.
+    Earlier plays are never read again, except to recognise repeats on the batch's own days. A play
+    whose ``ts`` is no time goes to the quarantine of the ledger.
     """
     warehouse.create(PLAY_TIMES)
     warehouse.create(LISTENING_SESSIONS)
-    plays = star.plays(events, "userid", "ts").select(
-        day_of(F.col("ts")).alias("day"), F.col("userid").alias("user_id"), "ts"
-    )
-    timed = plays.where(F.isnotnull("day"))
-    return start_stream(warehouse, LISTENING_SESSIONS.name, timed, _apply, every)
+    entry = day_of(F.col("ts")).alias("day"), F.col("userid").alias("user_id"), "ts"
+    plays = star.plays(events, "userid", "ts").select(*entry, star.unreadable_time(events))
+    return start_stream(warehouse, LISTENING_SESSIONS.name, PLAY_TIMES, plays, _apply, every)
 
 
 def _apply(batch: Batch) -> None:
     warehouse = batch.warehouse
-    days = days_in(batch.rows, "day")
-    if not days:
-        return
-    fresh = new_rows(batch.rows, warehouse.read(PLAY_TIMES, days))
+    arrived, refused = batch.split()
+    days = days_in(arrived, "day")
+    repeats = key_filter(arrived, ["user_id", "ts"])(warehouse.read(PLAY_TIMES, days))
+    fresh = checkpoint(new_rows(arrived, repeats))
+    if days:
+        _extend_sessions(batch, fresh, days)
+    # The ledger goes last, so that a repeat of the batch still finds the same plays to be new.
+    batch.step(PLAY_TIMES, warehouse.append, PLAY_TIMES, union_all([fresh, refused]))
+
 
+def _extend_sessions(batch: Batch, fresh: DataFrame, days: set[date]) -> None:
+    warehouse, table = batch.warehouse, LISTENING_SESSIONS
     # Plays within one idle spell always share a session, which leaves a user 48 spans a day.
     new = fresh.groupBy("user_id", floor_to(F.col("ts"), IDLE_MS).alias("spell")).agg(
         time_of(F.min("ts")).alias("first"),
         time_of(F.max("ts")).alias("last"),
         F.count("*").alias("weight"),
     )
-    replaced = days | _days_of_sessions_near(warehouse, days)
-    stored = warehouse.read(LISTENING_SESSIONS, replaced)
+    related = key_filter(fresh, ["user_id"])
+    later = warehouse.read_since(table, min(days) - timedelta(days=1), related)
+    stored = checkpoint(warehouse.read(table, _days_of_sessions_near(later, days), related=related))
     spans = stored.toDF("user_id", "first", "last", "weight").unionByName(new.drop("spell"))
     idle = F.expr(f"INTERVAL {IDLE_MS} MILLISECONDS")
-    merged = merge_spans(spans, "user_id", idle).toDF(*LISTENING_SESSIONS.columns)
-
-    # The ledger goes last, so that a repeat of the batch still finds the same plays to be new.
-    batch.step(LISTENING_SESSIONS, warehouse.rewrite, LISTENING_SESSIONS, merged, replaced)
-    batch.step(PLAY_TIMES, warehouse.append, PLAY_TIMES, fresh)
+    merged = checkpoint(merge_spans(spans, "user_id", idle).toDF(*table.columns))
+    batch.step(table, warehouse.patch, table, new_rows(merged, stored), new_rows(stored, merged))
 
 
-def _days_of_sessions_near(warehouse: Warehouse, days: set[date]) -> set[date]:
+def _days_of_sessions_near(sessions: DataFrame, days: set[date]) -> set[date]:
     """The last days of the stored sessions that cover one of ``days`` or a day next to it."""
-    sessions = warehouse.read_since(LISTENING_SESSIONS, min(days) - timedelta(days=1))
     ends = filing_day("started_at").alias("first"), filing_day("ended_at").alias("last")
     near = F.explode(F.sequence(F.date_sub("first", 1), F.date_add("last", 1)))
     spans = sessions.select(*ends).distinct().withColumn("near", near)

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from playmart.functions.times import epoch_millis
-from playmart.model import ARTISTS, CATALOGUE, EVENTS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.model import ARCHIVE, ARTISTS, CATALOGUE, EVENTS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.plans.full_load import LOG_KEYS
 
 _ARROW_TYPES = {
@@ -58,7 +58,7 @@ ARTIST_IDS = [f"A{number}" for number in range(14)]
 
 
 def write_tables(folder: Path, seed: int) -> None:
-    """Write all ten tables of a dataset."""
+    """Write all twelve tables of a dataset."""
     dice = _Dice(seed)
     plays = dice.with_copies([dice.stored_play() for _ in range(700)])
     tables = {
@@ -72,8 +72,7 @@ def write_tables(folder: Path, seed: int) -> None:
     }
     for table, rows in tables.items():
         name = table.name if table in (EVENTS, CATALOGUE) else f"stored_{table.name}"
-        schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        _write(rows, table, folder / f"{name}.parquet")
 
     files = ["a/2024-10-22-c0.json", "a/b/2025-01-20.json", "2024-02-30.json", "2024-10-22/x.json"]
     logs = [{key: row[key.lower()] for key in LOG_KEYS} for row in tables[EVENTS][:400]]
@@ -91,9 +90,20 @@ def write_tables(folder: Path, seed: int) -> None:
             for key in LOG_KEYS
             if key != "method"
         ],
+        "erasure_requests": [
+            {"request_id": number, "user_id": user}
+            for number, user in enumerate([1, 1, -1, 5, 0, 404, None])
+        ],
     }
     for name, rows in raw.items():
         pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
+    copies = dice.with_copies([dice.staged_copy(row) for row in dice.choices(plays, k=900)])
+    _write(copies, ARCHIVE, folder / f"{ARCHIVE.name}.parquet")
+
+
+def _write(rows: list[dict], table: Table, path: Path) -> None:
+    schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in table.fields])
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
 class _Dice(random.Random):
@@ -166,6 +176,10 @@ class _Dice(random.Random):
             "user_agent": self.maybe(AGENTS),
         }
 
+    def staged_copy(self, play: dict) -> dict:
+        same = {"userid": play["user_id"], "sessionid": play["session_id"], "level": play["level"]}
+        return self.event() | same | {"ts": epoch_millis(play["start_time"]) + self.randrange(1000)}
+
     def user(self) -> dict:
         choices = FIRST_NAMES, ["Lee", "Wu"], ["F", "M"], ["free", "paid"]
         return dict(zip(USERS.columns, [self.session()[0], *map(self.maybe, choices)]))

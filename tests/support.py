@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -68,7 +71,8 @@ def assert_matches_statement(result: DataFrame, name: str, folder: str | Path) -
     """Compare a result with the SQL of that name, in all columns whose values are determined."""
     with duck(folder) as connection:
         expected = connection.sql(statement(name))
-        assert set(result.columns) - set(expected.columns) <= {"songplay_id", "file_count"}
+        open_columns = {"songplay_id", "file_count", "files_before", "files_after"}
+        assert set(result.columns) - set(expected.columns) <= open_columns
         assert bag(result.select(*expected.columns)) == bag(expected.fetchall())
 
 
@@ -91,6 +95,33 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@dataclass
+class Work:
+    """The physical plans of some jobs, and the rows that they shuffled and wrote."""
+
+    plans: str = ""
+    shuffled: int = 0
+    written: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """The :class:`Work` done in a block, which is read from the event log when the block ends."""
+    [log], work = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), Work()
+    listeners = spark._jsc.sc().listenerBus()
+    listeners.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(0, os.SEEK_END)
+        yield work
+        listeners.waitUntilEmpty()
+        for event in map(json.loads, lines):
+            figures = event.get("Stage Info", {}).get("Accumulables", [])
+            totals = {each["Name"]: each["Value"] for each in figures}
+            work.plans += event.get("physicalPlanDescription", "")
+            work.shuffled += totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
+            work.written += totals.get("internal.metrics.output.recordsWritten", 0)
+
+
 class Crash(Exception):
     """Stands for the death of the process."""
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from playmart import star
 from playmart.model import ARTISTS, CATALOGUE, EVENTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 from playmart.plans import daily_summary, dimensions, facts, lifecycle, repairs
 from playmart.plans.full_load import build_star
+from playmart.plans.incremental import run_increment
 from playmart.plans.refresh import refresh_star
 from playmart.plans.sampling import sample_listeners
 from playmart.quality import checks
@@ -22,6 +26,7 @@ from tests.support import (
     bag,
     expected_rows,
     frame,
+    measured,
     play,
 )
 
@@ -133,6 +138,84 @@ def test_a_reload_can_be_repeated_and_reuses_no_kept_id(data, warehouse):
         facts.reload_days(warehouse, *data.staging(), *reversed(days))
 
 
+def test_rewrites_leave_other_adopted_days_and_overlong_values_alone(spark, warehouse, tmp_path):
+    level, days = "sixteen letters!", [datetime(2020, 1, 1), *[datetime(2021, 1, 1)] * 2]
+    stored = {
+        SONGPLAYS: [(n, day, 1, level) for n, day in enumerate([*days, datetime(2024, 1, 2)])],
+        USERS: [{"user_id": 1, "level": level}],
+    }
+    for table, rows in stored.items():
+        frame(spark, table, rows).write.parquet(str(tmp_path / table.name))
+        warehouse.create(table, adopt=str(tmp_path / table.name))
+    events, catalogue = frame(spark, EVENTS, [play("2024-01-02", 2)]), frame(spark, CATALOGUE, [])
+
+    facts.reload_days(warehouse, events, catalogue, date(2024, 1, 1), date(2024, 1, 3))
+    repairs.remove_double_loads(warehouse)
+    dimensions.upsert_users(warehouse, events)
+    written = [folder[-10:] for folder in warehouse.version(SONGPLAYS).folders]
+    assert sorted(written) == ["2021-01-01", "2024-01-02"]
+    for _ in range(2):
+        assert bag(warehouse.read(SONGPLAYS).select("level")) == {(level,): 2, (None,): 1}
+        assert bag(warehouse.read(USERS).select("level")) == {(level,): 1, (None,): 1}
+        lifecycle.compact(warehouse, list(stored))
+
+
+def test_days_that_share_the_earliest_folder_can_be_reloaded_apart(spark, warehouse):
+    old = [(n, datetime(year, 1, 1), 1) for n, year in enumerate((1800, 1850))]
+    warehouse.replace(SONGPLAYS, frame(spark, SONGPLAYS, old))
+    events, catalogue = frame(spark, EVENTS, [play("1850-01-01", 2)]), frame(spark, CATALOGUE, [])
+    facts.reload_days(warehouse, events, catalogue, date(1850, 1, 1), date(1850, 1, 1))
+    after = warehouse.read(SONGPLAYS).select(F.year("start_time"), "user_id")
+    assert bag(after) == bag([(1800, 1), (1850, 2)])
+
+
+def test_time_ranges_reach_the_scan_of_the_staged_events(data):
+    warehouse, day = data.warehouse(SONGPLAYS), date(2024, 10, 22)
+    for load, days in ((facts.load_new_plays, ()), (facts.reload_days, (day, day))):
+        with measured(data.spark) as work:
+            load(warehouse, *data.staging(), *days)
+        assert re.search(r"PushedFilters: [^\n]*GreaterThan\(ts,\d+\)", work.plans)
+
+
+def test_refused_plays_keep_their_staged_values(spark, warehouse):
+    events = [play(None, song="A"), play(None, song="B"), play(None) | {"ts": 2**62}]
+    rows = star.fact_rows(frame(spark, EVENTS, [*events, events[0]]), frame(spark, CATALOGUE, []))
+    refused = warehouse.replace(SONGPLAYS, rows).rejected.orderBy("record").collect()
+    assert [(r.reason, {"ts": None} | json.loads(r.record), r.copies) for r in refused] == [
+        ("missing_value", events[0], 2),
+        ("missing_value", events[1], 1),
+        ("bad_value", events[2], 1),
+    ]
+
+
+def test_a_resumed_build_discards_its_own_unfinished_write_and_no_other(data, warehouse):
+    plays = star.fact_rows(*data.staging())
+    warehouse.draft(SONGPLAYS, plays)
+    foreign = Warehouse(data.spark, warehouse.root, warehouse.layout).draft(SONGPLAYS, plays)
+    build_star(warehouse, *data.staging(), stop_after=SONGPLAYS)
+    assert warehouse.unused_folders(SONGPLAYS) == [str(foreign.folder)]
+
+
+def test_an_increment_that_dies_before_every_commit_takes_each_file_once(warehouse, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    lifecycle.create_tables(warehouse)
+    line = '{"page": "NextSong", "userId": 1, "ts": %d, "level": "%s"}'
+    (logs / "a [1].json").write_text(line % (5000, "paid"))
+    for table in (EVENTS, SONGPLAYS, USERS, TIME):
+        with pytest.raises(Crash):
+            run_increment(CrashingWarehouse(warehouse, table), str(logs))
+    (logs / "b.json").write_text(line % (1000, "free"))
+    assert run_increment(warehouse, str(logs), enforce=False).events.count() == 2
+
+    assert [warehouse.read(table).count() for table in (EVENTS, SONGPLAYS, TIME)] == [2, 1, 1]
+    assert warehouse.read(USERS).first().level == "paid"
+    before = versions(warehouse)
+    with pytest.raises(checks.QualityError, match="songs is not empty"):
+        run_increment(warehouse, str(logs))
+    assert versions(warehouse) == before
+
+
 def test_repairing_again_writes_nothing(data, warehouse):
     for table in (SONGPLAYS, TIME):
         warehouse.replace(table, data.read(table))

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart import star
 from playmart.model import CATALOGUE, EVENTS, SONGPLAYS, TIME, USERS
+from playmart.plans import dimensions, lifecycle
 from playmart.sources.dataset import Dataset
 from playmart.sources.layout import days_in
 from playmart.sources.raw_json import RECORD_SCHEMA
@@ -18,7 +20,7 @@ from playmart.streaming import loads
 from playmart.streaming.activity import ERRORS_AFTER_PLAYS, HOURLY_PLAYS, TRENDING_SONGS
 from playmart.streaming.monitor import PLAY_QUALITY, monitor_plays
 from playmart.streaming.sessions import LISTENING_SESSIONS, PLAY_TIMES, track_sessions
-from tests.support import CrashingWarehouse, assert_matches_statement, bag, frame, play
+from tests.support import CrashingWarehouse, assert_matches_statement, bag, frame, measured, play
 
 
 @pytest.fixture
@@ -66,7 +68,7 @@ def deliver(spark, warehouse, inbox):
     "live", [HOURLY_PLAYS, TRENDING_SONGS, ERRORS_AFTER_PLAYS], ids=lambda live: live.result.name
 )
 def test_live_tables(replay, warehouse, awkward_dir, live):
-    replay(live.start, live.ledger, live.result)
+    replay(live.start, live.result, *live.helpers, live.ledger)
     result = warehouse.read(live.result).drop("day")
     assert_matches_statement(result, f"stream_{live.result.name}", awkward_dir)
 
@@ -100,17 +102,21 @@ def test_time_dimension_whose_appends_are_merged(replay, warehouse, awkward_dir,
 
 def test_user_dimension(replay, warehouse, awkward_dir):
     replay(loads.upsert_users, USERS)
-    assert_matches_statement(warehouse.read(loads.TIMED_USERS), "stream_user_upserts", awkward_dir)
+    timed = warehouse.read(USERS.with_hidden).selectExpr(*USERS.columns, "last_play.ts AS last_ts")
+    assert_matches_statement(timed, "stream_user_upserts", awkward_dir)
     assert_matches_statement(warehouse.read(USERS), "dim_users", awkward_dir)
 
 
-def test_log_lines(replay, spark, warehouse, awkward_dir):
+def test_log_lines(replay, spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr("playmart.streaming.runner.COMPACT_AT_FOLDERS", 2)
+
     def start(target, lines):
         return loads.stage_log_lines(target, lines, Dataset(spark, awkward_dir).log_paths())
 
     replay(start, EVENTS, loads.BLANK_LINES, source="log_lines", schema=RECORD_SCHEMA)
     assert_matches_statement(loads.staged_files(warehouse), "stream_stage_logs", awkward_dir)
     assert_matches_statement(warehouse.read(EVENTS), "stage_event_logs", awkward_dir)
+    assert len(warehouse.version(EVENTS).folders) == len(warehouse.version(EVENTS).quarantine) == 1
 
 
 def test_json_files_are_staged_once_as_they_appear(warehouse, inbox):
@@ -160,6 +166,54 @@ def test_an_older_event_does_not_bring_back_a_rejected_user(deliver, warehouse):
     assert warehouse.quarantine(USERS).count() == 1
 
 
+def test_an_older_streamed_play_changes_no_loaded_or_refreshed_user(spark, deliver, warehouse):
+    june = frame(spark, EVENTS, [play("2024-06-01", user, level="paid") for user in (1, 2, 3)])
+    warehouse.replace(USERS, star.user_rows(june.where("userid != 2")))
+    dimensions.upsert_users(warehouse, june.where("userid = 2"))
+    stored = warehouse.version(USERS).folders
+    streamed = {1: "2024-01-01", 2: "2024-01-01", 3: "2024-07-01"}
+    deliver(loads.upsert_users, *(play(day, user, level="free") for user, day in streamed.items()))
+
+    levels = dict(warehouse.read(USERS).select("user_id", "level").collect())
+    assert levels == {1: "paid", 2: "paid", 3: "free"}
+    assert warehouse.version(USERS).folders == stored
+    assert warehouse.read_folders(USERS, warehouse.version(USERS).patches).count() == 1
+
+
+def test_a_stream_fills_its_table_again_after_a_reset(deliver, warehouse):
+    deliver(loads.load_time, play("2024-01-01"))
+    lifecycle.reset(warehouse)
+    deliver(loads.load_time, play("2024-01-02"))
+    assert warehouse.read(TIME).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("start", "ledger"), [(track_sessions, PLAY_TIMES), (HOURLY_PLAYS.start, HOURLY_PLAYS.ledger)]
+)
+def test_a_time_in_microseconds_is_quarantined(deliver, warehouse, start, ledger):
+    deliver(start, play(None) | {"ts": 1_730_000_000_000_000})
+    [refused] = warehouse.quarantine(ledger).collect()
+    assert refused[:2] == ("bad_value", "ts") and "1730000000000000" in refused.record
+    assert warehouse.read(ledger).isEmpty()
+
+
+@pytest.mark.parametrize("job", ["hourly", "trending", "errors", "sessions", "plays"])
+def test_one_late_event_costs_little_on_a_large_day(spark, deliver, catalogue, job):
+    start = {
+        "hourly": HOURLY_PLAYS.start,
+        "trending": TRENDING_SONGS.start,
+        "errors": ERRORS_AFTER_PLAYS.start,
+        "sessions": track_sessions,
+        "plays": lambda target, events: loads.load_plays(target, events, catalogue.limit(0)),
+    }[job]
+
+    heard = [play("2024-01-01 12:00", user, song=str(user), artist="A") for user in range(3000)]
+    deliver(start, *heard, *(event | {"page": "Error"} for event in heard))
+    with measured(spark) as work:
+        deliver(start, play("2024-01-01 11:59", song="Late", artist="A"))
+    assert 0 < work.shuffled < 300 and 0 < work.written < 100
+
+
 def test_a_running_stream_takes_a_backlog_in_bounded_batches(spark, warehouse, inbox):
     events = [play(f"2024-01-01 00:0{minute}", userid=minute) for minute in range(3)]
     frame(spark, EVENTS, events).write.option("maxRecordsPerFile", 1).parquet(str(inbox / "new"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.model import ARTISTS, SONGPLAYS, USERS, Table, plain_fields
 from playmart.plans import lifecycle
 from playmart.plans.queries import bucket_key_skew
-from playmart.sources.catalog import register_tables
+from playmart.sources.catalog import TransientCatalogError, declare_table, register_tables, run_sql
 from playmart.sources.dataset import Dataset
 from playmart.sources.files import Location
 from playmart.sources.layout import Layout
@@ -165,22 +165,44 @@ def test_tables_are_created_after_those_they_point_to():
     assert order[-1] == "songplays"
 
 
-def test_registered_plays_and_users_join_without_a_shuffle(spark, warehouse):
+def test_sql_joins_plays_and_users_without_a_shuffle_after_every_load(spark, warehouse):
+    lifecycle.create_tables(warehouse)
     warehouse.replace(USERS, users(spark, *["free"] * 6))
-    for user_id in range(3):
-        warehouse.append(SONGPLAYS, plays(spark, 1, 2, user_id=user_id))
-    database = f"test_{uuid4().hex}"
     # A later reader needs nothing but the folder: the tables know their own layout.
-    for _ in range(2):
-        register_tables(Warehouse(spark, warehouse.root), database, [USERS, SONGPLAYS])
-
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        joined = spark.sql(f"FROM {database}.songplays JOIN {database}.users USING (user_id)")
+    reader = Warehouse(spark.newSession(), warehouse.root)
+    reader.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for loads in (1, 2):
+        warehouse.append(SONGPLAYS, plays(spark, 1, 2, user_id=loads))
+        joined = run_sql(reader, "FROM songplays JOIN users USING (user_id)")
         assert "Exchange" not in final_plan(joined)
-        assert joined.count() == 6
-    declared = spark.sql(f"SHOW CREATE TABLE {database}.songplays").first()[0]
+        assert joined.count() == 2 * loads
+
+    warehouse.patch(USERS, users(spark, "paid"), users(spark, "any", "any"))
+    assert bag(run_sql(reader, "SELECT level FROM users")) == {("paid",): 1, ("free",): 4}
+    one_day = run_sql(reader, "SELECT * FROM songplays WHERE period = '2024-01-02'")
+    assert re.search(r"PartitionFilters: \[[^]]*2024-01-02", final_plan(one_day))
+    assert one_day.count() == 2
+
+
+def test_a_declaration_has_lengths_and_keys_but_needs_a_metastore_to_be_published(spark, warehouse):
+    lifecycle.create_tables(warehouse)
+    name = declare_table(warehouse, f"test_{uuid4().hex}", warehouse.version(SONGPLAYS))
+    declared = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
     assert "level VARCHAR(10)" in declared
     assert "'playmart.foreign_key.user_id' = 'users'" in declared
+    with pytest.raises(TransientCatalogError):
+        register_tables(warehouse, "lasting")
+
+
+def test_patches_write_only_their_rows_and_compaction_works_them_in(spark, warehouse):
+    first = set(warehouse.replace(USERS, users(spark, "a", "b", "c")).rows.inputFiles())
+    warehouse.patch(USERS, users(spark, "x"), removed=users(spark, "a", "b"))
+    warehouse.patch(USERS, users(spark, "y"))
+    assert first < set(warehouse.read(USERS).inputFiles())
+    for _ in range(2):
+        assert dict(warehouse.read(USERS).select("user_id", "level").collect()) == {0: "y", 2: "c"}
+        warehouse.compact(USERS, min_folders=2)
+    assert not warehouse.version(USERS).patches
 
 
 def test_registering_never_replaces_a_managed_table(spark, warehouse):
@@ -189,7 +211,7 @@ def test_registering_never_replaces_a_managed_table(spark, warehouse):
     users(spark, "precious").write.saveAsTable(f"{database}.users")
     warehouse.create(USERS)
     with pytest.raises(ValueError, match="not an external table"):
-        register_tables(warehouse, database, [USERS])
+        declare_table(warehouse, database, warehouse.version(USERS))
     assert spark.table(f"{database}.users").count() == 1
 
 
