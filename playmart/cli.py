@@ -12,31 +12,45 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.analytics.dashboard import refresh_dashboard
-from playmart.model import CATALOGUE, EVENTS
+from playmart.model import ARCHIVE, CATALOGUE, EVENTS
 from playmart.plans import facts, full_load, lifecycle, repairs
+from playmart.plans.incremental import run_increment
 from playmart.plans.refresh import refresh_star
 from playmart.quality import checks
 from playmart.registry import all_queries
 from playmart.session import build_session
-from playmart.sources.catalog import register_tables, run_sql
+from playmart.sources.catalog import TransientCatalogError, register_tables, run_sql
+from playmart.sources.compaction import FILE_BYTES, merge_small_files
 from playmart.sources.files import Location
 from playmart.sources.layout import Layout
 from playmart.sources.warehouse import MissingTableError, RejectedRowsError, Warehouse
 from playmart.streaming.follow import STREAM_JOBS, follow_logs
+from playmart.upkeep.comparison import compare_stars
+from playmart.upkeep.erasure import IncompleteErasureError, erase_users
+from playmart.upkeep.rematching import rematch_plays
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
+# What a command reports in one line, rather than with a traceback.
+_REFUSALS = (
+    checks.QualityError,
+    IncompleteErasureError,
+    MissingTableError,
+    RejectedRowsError,
+    TransientCatalogError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if checks fail, a strict load is refused or a table is missing."""
+    """Run one command. Returns 1 if checks fail, or the command is refused or left incomplete."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (checks.QualityError, RejectedRowsError, MissingTableError) as problem:
+    except _REFUSALS as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -73,6 +87,12 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     full_load.run_etl(warehouse, *sources, strict=options.strict, load_id=options.load_id)
 
 
+def _increment(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Stage the new log files, load the plays above the high-water mark and check the result."""
+    paths = _log_paths(warehouse, options)
+    run_increment(warehouse, options.logs, options.songs, paths, strict=options.strict)
+
+
 def _stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the staging tables from raw JSON, and leave the star schema alone."""
     paths = _log_paths(warehouse, options)
@@ -113,8 +133,36 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     lifecycle.compact(warehouse, min_folders=options.min_folders)
 
 
+def _merge_files(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the small files of every table and quarantine, and leave large ones alone."""
+    for table in filter(warehouse.exists, warehouse.tables()):
+        merge_small_files(warehouse, table, options.file_mb << 20)
+
+
+def _rematch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Fill in the ids of unmatched plays whose songs the staged catalogue now has."""
+    copies, catalogue = _staged(warehouse)
+    if options.archive:
+        copies = warehouse.spark.read.schema(ARCHIVE.schema).parquet(options.archive)
+    rematch_plays(warehouse, copies, catalogue).groupBy("outcome").count().show()
+
+
+def _compare(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Compare the star schema with another one, and write the differences to that other."""
+    other = Warehouse(warehouse.spark, options.rebuilt)
+    compare_stars(warehouse.star(), other.star(), other).orderBy("table_name", "status").show(25)
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Erase users from all tables, and print the old folders that must still be removed."""
+    users = warehouse.spark.createDataFrame([(user,) for user in options.users], "user_id bigint")
+    if left := erase_users(warehouse, users):
+        print("\n".join(left))
+        raise IncompleteErasureError(f"Remove the {len(left)} paths printed to finish the erasure")
+
+
 def _register(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Declare the star tables in a database of Spark's catalog."""
+    """Declare the star tables in a database of a metastore."""
     register_tables(warehouse, options.database)
 
 
@@ -188,6 +236,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("reset", _reset)
     add("load", _load, logs, songs, strict, resumable)
+    add("increment", _increment, logs, strict).add_argument(
+        "--songs", help="folder of a complete new catalogue, to be merged first"
+    )
     add("stage", _stage, logs, songs, strict)
     add("refresh", _refresh, strict, resumable)
     stream = add("stream", _stream, logs)
@@ -203,6 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact).add_argument(
         "--min-folders", type=int, default=1, help="leave periods in fewer pieces alone"
     )
+    add("merge-files", _merge_files).add_argument("--file-mb", type=int, default=FILE_BYTES >> 20)
+    add("rematch", _rematch).add_argument(
+        "--archive", help="Parquet table of staged events to use instead of the staging table"
+    )
+    add("compare", _compare).add_argument("rebuilt", help="folder or URI of the other warehouse")
+    add("erase", _erase).add_argument("users", nargs="+", type=int, metavar="USER_ID")
     add("register", _register).add_argument("database")
     add("unused", _unused)
     add("quarantine", _quarantine, printed)

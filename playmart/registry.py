@@ -8,7 +8,7 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "quality", "analytics", "streaming", "discovery", "learning")
+PACKAGES = ("plans", "upkeep", "quality", "analytics", "streaming", "discovery", "learning")
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

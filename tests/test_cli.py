@@ -69,6 +69,18 @@ def test_streams_keep_a_loaded_warehouse_sound(run, delivery, warehouse):
     assert warehouse.quarantine(EVENTS).first().line_no == 2
 
 
+def test_increments_and_upkeep(run, delivery, warehouse, capsys):
+    sources = delivery("only", {**PLAY, "ts": 1000}, {**PLAY, "ts": 2000, "userId": 8})
+    assert run("reset") == run("increment", *sources) == run("increment", *sources[:2]) == 0
+    assert run("rematch") == run("merge-files") == run("compare", warehouse.root) == 0
+    assert run("register", "lasting") == 1
+
+    capsys.readouterr()
+    assert run("erase", 7) == 1
+    assert f"{warehouse.root}/songplays/data/write-" in capsys.readouterr().out
+    assert [row.user_id for row in warehouse.read(SONGPLAYS).collect()] == [8]
+
+
 def test_queries_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "top_users: The ten users" in capsys.readouterr().out
