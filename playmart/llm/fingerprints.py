@@ -21,7 +21,7 @@ from playmart.llm.frames import column
 # A sample is written as so many hex digits; unequal samples look equal once in 65,536 times.
 DIGITS = 4
 
-# A gamma variate is looked up among the 2 ** 14 quantiles, as logarithms would cost ten times more.
+# A gamma variate is looked up among the 2 ** 14 quantiles, which saves three logarithms a bid.
 _QUANTILE_BITS = 14
 
 
@@ -39,8 +39,8 @@ def fingerprint_texts(
     """The ``keys`` and the ``fingerprint`` of each whole text, as ``samples`` groups of hex digits.
 
     Terms are the words in lower case, and ``weigh`` turns a term's count into its positive weight.
-    Terms are counted and sampled where the text lies: one row a document is shuffled, at most. Up
-    to about 90 samples, Spark compiles all of it into one loop.
+    Terms are counted and sampled where the text lies: one row a document is shuffled, at most.
+    Keep ``samples`` below ``spark.sql.codegen.maxFields``, so that this compiles into one loop.
 
     Null and blank texts all get the fingerprint of the empty term. Rows with equal keys, null ones
     too, are one text with each term's greatest weight, so a repeated row changes nothing. Other

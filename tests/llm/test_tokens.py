@@ -45,7 +45,8 @@ def unpacked(ids):
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 def test_chunks_give_the_ids_of_whole_texts(name):
     rng = random.Random(0)
-    parts = [*"aZsé ß.,!?;:'\n\t\r19<|>^~Σİ日\u0301\u00a0\u0085\u2028", " ", " ", "ll", "<|endoftext|>"]
+    parts = [*"aZsé ß.,!?;:'\n\t\r19<|>^~Σİ日\u0301\u00a0\u0085\u2028"]
+    parts += [" ", " ", "ll", "<|endoftext|>"]
     encoder = TextEncoder(tokenizer_file(name).read_bytes())
     for _ in range(3):
         texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=20)) for _ in range(1000))]
