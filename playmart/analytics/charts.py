@@ -58,7 +58,7 @@ def artist_months(songplays: DataFrame, songs: DataFrame) -> DataFrame:
 
     durations = songs.groupBy("song_id").agg(F.max("duration").alias("duration"))
     seconds = F.zeroifnull(F.sum(F.col("plays") * F.col("duration")))
-    volume = (
+    volume = materialize(
         plays.groupBy(*artist_month, "song_id")
         .agg(F.count("*").alias("plays"), F.count_if(is_paid()).alias("paid"))
         .join(durations, "song_id", "left")
@@ -71,10 +71,10 @@ def artist_months(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     )
     reach = plays.groupBy(*artist_month).agg(F.count_distinct("user_id").alias("listeners"))
     # One row per calendar month.
-    totals = F.broadcast(plays.groupBy("month_start").agg(F.count("*").alias("month_plays")))
+    totals = volume.groupBy("month_start").agg(F.sum("play_count").alias("month_plays"))
     return (
         volume.join(reach, artist_month)
-        .join(totals, "month_start")
+        .join(F.broadcast(totals), "month_start")
         .select(
             *artist_month,
             "play_count",

@@ -16,7 +16,6 @@ from playmart.functions.text import agent_app, agent_device
 from playmart.functions.times import period_start, weekday
 from playmart.operators.calendar import every_day
 from playmart.operators.joins import join_nulls_equal
-from playmart.operators.ranking import first_per_group
 from playmart.star import is_paid
 
 
@@ -72,23 +71,24 @@ def listener_profiles(songplays: DataFrame) -> DataFrame:
         F.max("streak").alias("longest_streak"),
         (F.sum("paid") / F.sum("plays")).alias("paid_share"),
     )
-    variety = songplays.groupBy("user_id").agg(F.count_distinct("song_id").alias("songs_played"))
-    artists = songplays.where(F.isnotnull("artist_id")).groupBy("user_id", "artist_id").count()
-    favourite = first_per_group(artists, ["user_id"], [F.desc("count"), F.asc("artist_id")])
-    return (
-        volume.join(variety, "user_id")
-        .join(favourite, "user_id", "left")
-        .select(
-            "user_id",
-            "play_count",
-            "songs_played",
-            "first_play",
-            "last_play",
-            "active_days",
-            "longest_streak",
-            F.col("artist_id").alias("top_artist_id"),
-            "paid_share",
-        )
+    # Songs and artists are counted in one pass.
+    ids = F.posexplode(F.array("song_id", "artist_id")).alias("is_artist", "id")
+    heard = songplays.select("user_id", ids).groupBy("user_id", "is_artist", "id").count()
+    is_song, is_artist = (F.isnotnull("id") & (F.col("is_artist") == flag) for flag in (0, 1))
+    favourite = F.min(F.when(is_artist, F.struct(-F.col("count"), "id")))["id"]
+    tastes = heard.groupBy("user_id").agg(
+        F.count_if(is_song).alias("songs_played"), favourite.alias("top_artist_id")
+    )
+    return volume.join(tastes, "user_id").select(
+        "user_id",
+        "play_count",
+        "songs_played",
+        "first_play",
+        "last_play",
+        "active_days",
+        "longest_streak",
+        "top_artist_id",
+        "paid_share",
     )
 
 
