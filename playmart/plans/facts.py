@@ -21,7 +21,7 @@ from playmart.operators.conform import REJECTION, carried, fits
 from playmart.operators.joins import absent_from, union_all
 from playmart.operators.lookups import key_filter
 from playmart.operators.numbering import number_rows
-from playmart.sources.layout import FIRST_DAY, LAST_DAY, days_from, days_in, on_days
+from playmart.sources.layout import FIRST_DAY, LAST_DAY, days_from, days_in
 from playmart.sources.warehouse import Notes, Warehouse, Written
 
 log = logging.getLogger(__name__)

@@ -19,17 +19,11 @@ WITH judged (table_name, problem) AS (
     SELECT 'artists', problem FROM ({{offered_artists}}) WHERE artist_id IS NOT NULL AND place = 1
     UNION ALL
     SELECT 'songplays', CASE
-        WHEN second IS NULL THEN 'missing_value start_time'
+        WHEN ts IS NULL THEN 'missing_value start_time'
         WHEN userid IS NULL THEN 'missing_value user_id'
         WHEN length(level) > 10 THEN 'too_long level'
     END
-    FROM (
-        SELECT DISTINCT
-            ts // 1000 AS second, userid, level, song_id, artist_id, sessionid, location, useragent
-        FROM events_data
-        LEFT JOIN song_data ON song = title AND artist = artist_name AND length = duration
-        WHERE page = 'NextSong'
-    )
+    FROM (SELECT DISTINCT * FROM events_data WHERE page = 'NextSong')
 )
 SELECT
     table_name, split_part(problem, ' ', 1) AS reason, split_part(problem, ' ', 2) AS bad_column,
