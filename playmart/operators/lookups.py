@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.sources.scratch import checkpoint
@@ -23,13 +23,15 @@ MAX_BROADCAST_KEYS = 5_000_000
 
 def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Left-join ``rows`` to each lookup on its keys, which have one name and type on both sides."""
-    joined = rows
-    for lookup, keys in lookups:
-        if _is_broadcast(lookup):
-            joined = joined.join(lookup, list(keys), "left")
+    is_small = [_is_broadcast(lookup) for lookup, _ in lookups]
+    salted = [keys for (_, keys), small in zip(lookups, is_small) if not small]
+    hot = _hot_keys(rows, salted) if salted else None
+    for (lookup, keys), small in zip(lookups, is_small):
+        if small:
+            rows = rows.join(lookup, list(keys), "left")
         else:
-            joined = _salted_join(joined, lookup, keys, _hot_keys(rows, keys))
-    return joined
+            rows = _salted_join(rows, lookup, keys, hot)
+    return rows
 
 
 def key_filter(arrived: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -51,13 +53,20 @@ def _is_broadcast(lookup: DataFrame) -> bool:
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Includes the columns' names, which keeps the keys of different lookups apart."""
+    return F.xxhash64(F.lit(",".join(keys)), *keys)
+
+
+def _hot_keys(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> DataFrame:
     """The hash of each key that fills over a quarter of a shuffle partition, and its salts.
 
-    At most four keys per partition can be that large, so the result is safe to broadcast.
+    One pass serves all lookups. Of each one's keys, at most four per partition can be that large,
+    so the result is safe to broadcast.
     """
-    quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spotted = rows.select(F.xxhash64(*keys).alias("_key")).sample(SPOTTING_FRACTION, seed=0)
+    quarters = 4 * len(key_lists) * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = rows.select(F.array(*map(_key_hash, key_lists)).alias("_keys"))
+    spotted = hashes.sample(SPOTTING_FRACTION, seed=0).select(F.explode("_keys").alias("_key"))
     counts = spotted.groupBy("_key").count()
     salts = F.ceil(quarters * F.col("count") / counts.agg(F.sum("count")).scalar())
     # Written once, so that both sides of the join agree on the salts whatever is retried.
@@ -71,7 +80,7 @@ def _salted_join(
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+        return side.withColumn("_key", _key_hash(keys)).join(F.broadcast(hot), "_key", "left")
 
     # Unlike a random number, this is the same when a task is retried. It parts copies too.
     lot = F.hash(*rows.columns, F.spark_partition_id())
