@@ -20,7 +20,7 @@ from playmart.llm.packing import cut_pieces, pack
 from playmart.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table
 from playmart.llm.substrings import remove_repeated_passages
 from playmart.llm.tokens import tokenizer_file
-from playmart.sources.scratch import materialize
+from playmart.sources.scratch import scratch_folder, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, writing each result to shared storage."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = scratch_folder(spark)
+    for name, stage in STAGES:
+        # A stage's own working tables go as soon as its result is written.
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
