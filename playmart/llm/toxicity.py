@@ -96,7 +96,7 @@ def learn_lexicon(
     """Learn terms, weights and exceptions from ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     It reads at most ``max_documents`` labelled documents, about half of them toxic, and weighs the
-    ``max_terms`` commonest words and stems that are nearly confined to those. A word or pair of
+    ``max_terms`` commonest words and stems that are mostly used in those. A word or pair of
     words in which a term appears only in clean documents joins the given ``exceptions``. Null
     labels teach nothing, a document with both labels is toxic, and no labels give no terms.
     """
