@@ -21,21 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playmart.llm.arrays import (
-    BATCH_BYTES,
-    as_binaries,
-    as_texts,
-    bounds_of,
-    run_bounds,
-    text_bytes,
-)
+from playmart.llm.arrays import as_binaries, as_texts, bounds_of, run_bounds, text_bytes
 from playmart.llm.frames import arrow_schema, column, one_row_per_id, valid_text
 from playmart.operators.joins import union_all
 
+# The text in a block. Working on it takes about forty times as much memory.
+BLOCK_BYTES = 2 << 20
+
 # A small corpus is still spread over the cores, down to blocks of this size.
 _SMALLEST_BLOCK_BYTES = 256 << 10
 
-# One task takes a bucket's questions from at most so many blocks, which is 4 TB of text.
+# One task takes a bucket's questions from at most so many blocks, which is 2 TB of text.
 BLOCKS_PER_PART = 1_000_000
 
 _QUESTIONS = "block int, bucket int, tags binary, values binary"
@@ -66,7 +62,7 @@ def with_corpus_totals(
     work: BlockWork,
     folds: Sequence[np.ufunc],
     columns: str,
-    block_bytes: int = BATCH_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the ``columns`` (in DDL) that ``work`` returns, after :func:`one_row_per_id`.
 
@@ -129,6 +125,8 @@ def _each_block(
 
 def _advance(work: BlockWork, block: pa.Table, known: list[np.ndarray], buckets: int):
     """Run ``work`` through the tallies that are answered, up to its next tally or its result."""
+    # Workers are reused, and Arrow's allocator keeps what earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
     steps = work(block["doc_id"].to_numpy(), as_texts(block["text"]))
     try:
         tally = next(steps)

@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import BATCH_BYTES
+from playmart.llm.blocks import BLOCK_BYTES
 from playmart.llm.forests import smallest_linked
 from playmart.llm.frames import one_row_per_id
 from playmart.llm.shingles import ordered_sets
@@ -37,7 +37,7 @@ class JaccardJoin:
         words: int = 5,
         threshold: float = 0.8,
         orders: int = 3,
-        block_bytes: int = BATCH_BYTES,
+        block_bytes: int = BLOCK_BYTES,
         holders_per_task: int = HOLDERS_PER_TASK,
     ) -> None:
         if words < 1 or orders < 2 or not 0 < threshold <= 1:

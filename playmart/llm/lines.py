@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playmart.llm.arrays import BATCH_BYTES, covered
-from playmart.llm.blocks import Tally, with_corpus_totals
+from playmart.llm.arrays import covered
+from playmart.llm.blocks import BLOCK_BYTES, Tally, with_corpus_totals
 from playmart.llm.units import SPANS, Units
 
 
@@ -25,7 +25,7 @@ def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_run: int = 3, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, min_run: int = 3, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Delete each run of ``min_run`` or more lines that also starts earlier in the corpus.
 

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playmart.llm.arrays import BATCH_BYTES, covered
-from playmart.llm.blocks import Tally, with_corpus_totals
+from playmart.llm.arrays import covered
+from playmart.llm.blocks import BLOCK_BYTES, Tally, with_corpus_totals
 from playmart.llm.units import SPANS, Units
 
 # The periods q*q + q + 1 have perfect covers of q + 1 remainders, the sparsest possible.
@@ -34,7 +34,7 @@ def difference_cover(period: int) -> tuple[int, ...]:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, block_bytes: int = BATCH_BYTES
+    docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words which also start anywhere else.
 
