@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playmart.llm.blocks import BLOCK_BYTES
 from playmart.llm.forests import smallest_linked
 from playmart.llm.frames import one_row_per_id
-from playmart.llm.shingles import ordered_sets
+from playmart.llm.shingles import PARITY_WORDS, ordered_sets
 from playmart.operators.joins import skewed_join
 from playmart.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ class JaccardJoin:
         """
         alone = self._sets.withColumn("component", F.col("doc_id"))
         near_hubs = smallest_linked(self._verify(self._hub_pairs(self._holders(alone))))
-        holders = materialize(self._holders(_with_component(self._sets, near_hubs), at_least=3))
+        holders = self._holders(_with_component(self._sets, near_hubs), at_least=3)
         remaining = self._verify(self._other_pairs(holders)).drop("jaccard")
         labelled = _with_component(self._docs, smallest_linked(near_hubs.union(remaining)))
         return labelled.selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
@@ -88,34 +88,42 @@ class JaccardJoin:
         groups = held.groupBy("token").agg(
             F.min("holder").alias("hub"),
             F.count("*").alias("holders"),
-            F.min("holder.size").alias("least_size"),
             (F.min("holder.component") < F.max("holder.component")).alias("is_mixed"),
         )
         groups = groups.where(F.col("is_mixed") & (F.col("holders") >= at_least))
-        return skewed_join(held, groups.drop("is_mixed"), ["token"])
+        return skewed_join(held, groups.select("token", "hub"), ["token"])
 
     def _hub_pairs(self, holders: DataFrame) -> DataFrame:
         pairs = holders.where("holder.doc_id != hub.doc_id").where(self._may_link("holder", "hub"))
         return _pairs(pairs, "holder", "hub")
 
     def _other_pairs(self, holders: DataFrame) -> DataFrame:
-        """Pair each holder outside the hub's component with those outside its own, but the hub."""
-        holders = holders.where("holder.doc_id != hub.doc_id")
-        parts = F.ceil(F.col("holders") / self._holders_per_task)
-        near_hub = F.col("holder.component") == F.col("hub.component")
-        everyone = holders.select(
-            "token",
-            F.pmod(F.xxhash64("holder.doc_id"), parts).alias("part"),
-            F.col("holder").alias("other"),
-            near_hub.alias("near_hub"),
-        )
-        has_chance = self._suffices(_reach("holder"), F.col("holder.size") + F.col("least_size"))
-        outsiders = holders.where(~near_hub & has_chance).select(
-            "token", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "holder"
-        )
-        once = F.col("near_hub") | (F.col("holder.component") < F.col("other.component"))
-        met = outsiders.join(everyone.hint("shuffle_hash"), ["token", "part"])
-        return _pairs(met.where(once & self._may_link("holder", "other")), "holder", "other")
+        """Pair each holder outside the hub's component with those outside its own, but the hub.
+
+        Holders with equal sizes and equally many rarer tokens are of one ``kind``. An outsider is
+        sent only to the kinds that it may link with, so most of a large group never meets it.
+        """
+        kind = "(holder.size, holder.rarer, holder.component = hub.component AS near_hub) AS kind"
+        rows = holders.where("holder.doc_id != hub.doc_id")
+        rows = rows.selectExpr("token", "holder", "holder.doc_id", kind)
+        rows = materialize(skewed_join(rows, self._sets.select("doc_id", "parity"), ["doc_id"]))
+        parts = F.ceil(F.count("*") / self._holders_per_task).alias("parts")
+        kinds = rows.groupBy("token", "kind").agg(parts)
+
+        place = ["token", "kind", "part"]
+        everyone = skewed_join(rows, kinds, ["token", "kind"])
+        everyone = everyone.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        everyone = everyone.selectExpr(*place, "holder AS other", "parity AS its_parity")
+        outsiders = skewed_join(rows.where("NOT kind.near_hub").drop("kind"), kinds, ["token"])
+        outsiders = outsiders.where(self._may_link("holder", "kind"))
+        outsiders = outsiders.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+
+        met = outsiders.join(everyone.hint("shuffle_hash"), place)
+        met = met.where("kind.near_hub OR holder.component < other.component")
+        sizes = F.col("holder.size") + F.col("other.size")
+        flips = (F.expr(f"bit_count(parity[{n}] ^ its_parity[{n}])") for n in range(PARITY_WORDS))
+        most_shared = F.shiftright(sizes - sum(flips), 1)
+        return _pairs(met.where(self._suffices(most_shared, sizes)), "holder", "other")
 
     def _may_link(self, one: str, other: str) -> Column:
         """Whether two holders can be similar if this is the rarest token that they share."""

@@ -13,6 +13,8 @@ from playmart.llm.arrays import as_lists, bounds_of, owners, places, scramble
 from playmart.llm.blocks import Tally, with_corpus_totals
 from playmart.llm.units import Units
 
+PARITY_WORDS = 8
+
 
 def ordered_sets(
     docs: DataFrame, words: int, threshold: Fraction, orders: int, block_bytes: int
@@ -21,6 +23,8 @@ def ordered_sets(
 
     * ``size``: its number of distinct shingles, here called tokens and held as 64-bit hashes.
     * ``original``: the smallest id with the same set; its own id if the set is empty.
+    * ``parity``: a bitmap in which each token has flipped one bit. Two sets differ in at least as
+      many tokens as their bitmaps do in bits.
     * ``shared``: its tokens that some other set has too. Only these can lie in an intersection.
     * ``prefix_0`` and so on: the shared tokens of its prefix under each of ``orders`` orders.
 
@@ -44,6 +48,7 @@ def ordered_sets(
         least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
         n_shared[n_shared < least_overlap] = 0
         n_prefix = np.where(n_shared > 0, n_shared - least_overlap + 1, 0)
+        parity = _parities(tokens, owner, n_shared > 0)
         kept = (frequency > 1) & (n_shared > 0)[owner]
         tokens, owner, frequency = tokens[kept], owner[kept], frequency[kept]
 
@@ -51,9 +56,10 @@ def ordered_sets(
         ranks = [frequency, *(scramble(tokens, seed) for seed in range(1, orders))]
         prefixes = [tokens[np.lexsort((tokens, rank, owner))][in_prefix] for rank in ranks]
         prefixes = [as_lists(prefix.view(np.int64), bounds_of(n_prefix)) for prefix in prefixes]
-        return sizes, original, as_lists(tokens.view(np.int64), bounds_of(n_shared)), *prefixes
+        shared = as_lists(tokens.view(np.int64), bounds_of(n_shared))
+        return sizes, original, parity, shared, *prefixes
 
-    lists = ["shared", *(f"prefix_{order}" for order in range(orders))]
+    lists = ["parity", "shared", *(f"prefix_{order}" for order in range(orders))]
     columns = "size bigint, original bigint, " + ", ".join(f"{x} array<bigint>" for x in lists)
     texts = docs.select("doc_id", "text")
     return with_corpus_totals(texts, work, (np.minimum, np.add), columns, block_bytes)
@@ -75,3 +81,10 @@ def _set_hashes(tokens: np.ndarray, bounds: np.ndarray, seed: int) -> np.ndarray
     sums = np.zeros(len(tokens) + 1, np.uint64)
     np.cumsum(scramble(tokens, seed), out=sums[1:])
     return np.diff(sums[bounds])
+
+
+def _parities(tokens: np.ndarray, owner: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
+    tokens, row = tokens[wanted[owner]], (np.cumsum(wanted) - 1)[owner[wanted[owner]]]
+    words = np.zeros((wanted.sum(), PARITY_WORDS), np.uint64)
+    np.bitwise_xor.at(words, (row, (tokens >> 6) % PARITY_WORDS), 1 << (tokens & 63))
+    return as_lists(words.ravel().view(np.int64), bounds_of(wanted * PARITY_WORDS))

@@ -12,7 +12,7 @@ from playmart.llm import queries
 from playmart.llm.forests import smallest_linked
 from playmart.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.llm.corpus import documents, edited, mixed_texts, prose, words_of
-from tests.support import assert_matches_statement, bag, frame
+from tests.support import assert_matches_statement, bag, frame, measured
 
 
 def shingles(text, width):
@@ -51,6 +51,17 @@ def test_links_and_components_equal_brute_force(spark, width, threshold):
     assert bag(join.links()) == bag(all_links(originals, threshold))
 
 
+def test_a_large_group_of_near_copies_is_not_paired_up(spark):
+    rng = random.Random(2)
+    base = prose(rng, 150)
+    texts = {doc_id: edited(rng, base, rng.randrange(6)) for doc_id in range(6000)}
+    join = JaccardJoin(documents(spark, texts), words=4, threshold=0.85)
+    with measured(spark) as work:
+        largest = join.components().groupBy("component_id").count().agg({"count": "max"}).first()[0]
+    assert largest > len(texts) / 2
+    assert work.shuffled < len(texts) ** 2 / 50
+
+
 def test_a_similarity_right_at_the_threshold_links_and_the_first_document_stays(spark):
     texts = {3: "a b c d e", 2: "A B C D", 5: "f g h i j k l m n", 4: "f g h i j k l", 6: "", 7: ""}
     docs = documents(spark, texts)
