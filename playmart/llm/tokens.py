@@ -75,6 +75,8 @@ class ChunkEncoder:
         cuts = np.flatnonzero(is_edge)
         chunks = as_binaries(data, cuts).dictionary_encode()
         ids, bounds = flat_lists(self._ids_of(chunks.dictionary).take(chunks.indices))
+        # Arrow's allocator would otherwise hold on to several old copies of the remembered chunks.
+        pa.default_memory_pool().release_unused()
         return ids, bounds[np.searchsorted(cuts, edges)]
 
     def _ids_of(self, chunks: pa.LargeBinaryArray) -> pa.ListArray:
