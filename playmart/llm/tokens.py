@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain, compress
+import re
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 from typing import Generic, TypeVar
 
@@ -22,12 +23,10 @@ Built = TypeVar("Built")
 REMEMBERED_CHUNKS = 1_000_000
 _CHUNKS_PER_CALL = 4096
 
-# A text costs the library as much as a word, so plain words go in as one text with this between.
-_SEPARATOR = " ^"
-_WORDS_PER_TEXT = 64
+_LATIN_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
 
 # A tokenizer is given chunks only if they make no difference to its ids for this text.
-_PROBE = "It's 1,234.5 km,\nisn't it?  Yes:\n\n\tcafé au lait!\r\nA.B. é  x; (y) 日本 . "
+_PROBE = "It's 1,234.5 km,\nisn't it?  Yes:\n\n\tcafé, au Lait!\r\nA.B. é  x; (y) 日本 . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -121,7 +120,9 @@ class TextEncoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = " ".join([_PROBE, *(token.content for token in added), _PROBE])
-        self._separator = self._encode([_SEPARATOR])[0]
+        self._spelling = self._letter_forms()
+        self._is_word = re.compile(f" ?[a{''.join(map(chr, self._spelling))}]+").fullmatch
+        self._spelling[ord(" ")] = "".join(self._pre_tokens(" a"))[:-1]
         self._chunked = ChunkEncoder(_word_cuts, self._encode_chunks)
         if self._chunked(as_texts(pa.array([probe])))[0].tolist() != self._encode([probe])[0]:
             self._chunked = ChunkEncoder(lambda data: np.zeros(len(data), bool), self._encode, 0)
@@ -136,21 +137,23 @@ class TextEncoder:
         return [encoding.ids for encoding in encoded]
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        is_word = [chunk[0] == " " and chunk[1:].isalpha() for chunk in chunks]
-        words = self._encode_words(list(compress(chunks, is_word)))
+        """Plain words go straight to the tokenizer's model, which takes a quarter of the time."""
+        tokenize, is_word = self._tokenizer.model.tokenize, list(map(self._is_word, chunks))
         others = iter(self._encode([chunk for chunk, word in zip(chunks, is_word) if not word]))
-        return [next(words if word else others) for word in is_word]
+        return [
+            [t.id for t in tokenize(chunk.translate(self._spelling))] if word else next(others)
+            for chunk, word in zip(chunks, is_word)
+        ]
 
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(words), _WORDS_PER_TEXT):
-            some = words[first : first + _WORDS_PER_TEXT]
-            [ids], end = self._encode([_SEPARATOR.join(some) + _SEPARATOR]), -1
-            if ids[-1:] != self._separator or ids.count(ids[-1]) != len(some):
-                yield from self._encode(some)
-                continue
-            for _ in some:
-                start, end = end + 1, ids.index(ids[-1], end + 1)
-                yield ids[start:end]
+    def _letter_forms(self) -> dict[int, str]:
+        """How the model gets to see each Latin letter that doesn't split a word."""
+        seen = {letter: self._pre_tokens(f"a{letter}a") for letter in _LATIN_LETTERS}
+        return {ord(letter): parts[0][1:-1] for letter, parts in seen.items() if len(parts) == 1}
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normaliser is None else normaliser.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 def text_encoder(spark: SparkSession, tokenizer: Path) -> PerWorker[TextEncoder]:
@@ -165,12 +168,16 @@ def text_encoder(spark: SparkSession, tokenizer: Path) -> PerWorker[TextEncoder]
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """Before a space that leads a word, and between an ASCII letter and a stop or line end."""
-    # The bytes C3 to DF begin the characters U+00C0 to U+07FF, none of which is white space.
+    """Before a space that leads a word, from a letter to a stop, and after a lone line end."""
+    # The bytes C3 to DF begin the characters U+00C0 to U+07FF, none of which is white space. Those
+    # that begin with C3 are letters, except for the signs × and ÷.
     visible = ((data > 0x20) & (data < 0x7F)) | ((data >= 0xC3) & (data <= 0xDF))
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    lower = data | 0x20
+    ends_letter = (lower >= ord("a")) & (lower <= ord("z"))
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (lower[1:] != 0xB7)
     stop = np.logical_or.reduce([data == byte for byte in b".,;:!?\n"])
     cuts = np.zeros(len(data), bool)
     cuts[:-1] = (data[:-1] == ord(" ")) & visible[1:]
-    cuts[1:] |= letter[:-1] & stop[1:]
+    cuts[1:] |= ends_letter[:-1] & stop[1:]
+    cuts[2:] |= visible[:-2] & (data[1:-1] == ord("\n")) & (ends_letter[2:] | (data[2:] == 0xC3))
     return cuts

@@ -46,7 +46,7 @@ def unpacked(ids):
 def test_chunks_give_the_ids_of_whole_texts(name):
     rng = random.Random(0)
     parts = [*"aZsé ß.,!?;:'\n\t\r19<|>^~Σİ日\u0301\u00a0\u0085\u2028"]
-    parts += [" ", " ", "ll", "<|endoftext|>"]
+    parts += [*"  \n×÷ÉǅŉẞɏÿK", "ll", "<|endoftext|>"]
     encoder = TextEncoder(tokenizer_file(name).read_bytes())
     for _ in range(3):
         texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=20)) for _ in range(1000))]
@@ -54,6 +54,14 @@ def test_chunks_give_the_ids_of_whole_texts(name):
         assert encoded == [whole_ids(name, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_every_latin_character_encodes_alike_at_every_place_in_a_word(name):
+    texts = [f"{c} {c}{c}b, b{c}.\n{c}b'{c}" for c in map(chr, range(0x300))]
+    encoder = TextEncoder(tokenizer_file(name).read_bytes())
+    encoded = listed(*encoder(as_texts(pa.array(texts)), 7))
+    assert encoded == [whole_ids(name, text, 7) for text in texts]
+
+
 def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts():
     definition = json.loads(tokenizer_file(BYTE_BPE).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
