@@ -7,7 +7,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import flat_lists, owners, places
@@ -66,7 +66,7 @@ def top_k(
         arrays = [[array.tobytes()] for array in (rows["vec_id"].to_numpy(), least, slices)]
         return pa.table([rows["block"][:1], *arrays], schema=index_schema)
 
-    def search_block(indexed: pa.Table, asked: pa.Table) -> pa.Table:
+    def search_tile(indexed: pa.Table, asked: pa.Table) -> pa.Table:
         found = _search(indexed.to_pylist()[0], asked, k) if len(indexed) else []
         hits = [pa.record_batch(list(arrays), schema=hits_schema) for arrays in found]
         return pa.Table.from_batches(hits, hits_schema)
@@ -74,13 +74,7 @@ def top_k(
     index = _dealt(vectors, "block", blocks).groupBy("block").applyInArrow(index_block, _INDEX)
     index = _repeated(index, "query_block", query_blocks)
     asked = _repeated(_dealt(queries, "query_block", query_blocks), "block", blocks)
-    # The work is in the pairing, not in the bytes, so Spark must not merge these small partitions.
-    tile = (F.col("query_block").cast("bigint") * blocks + F.col("block")).alias("tile")
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    index, asked = (
-        side.select("*", tile).repartition(tasks, "tile").groupBy("tile") for side in (index, asked)
-    )
-    hits = index.cogroup(asked).applyInArrow(search_block, _HITS)
+    hits = _by_tile(index, blocks).cogroup(_by_tile(asked, blocks)).applyInArrow(search_tile, _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -93,6 +87,14 @@ def _repeated(rows: DataFrame, name: str, count: int) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
 
 
+def _by_tile(rows: DataFrame, blocks: int) -> GroupedData:
+    """Deal the pairs of blocks to the tasks in turn, as their bytes say little about their work."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = F.col("query_block").cast("bigint") * blocks + F.col("block")
+    dealt = rows.withColumn("task", (tile % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "block", "query_block")
+
+
 def _search(indexed: dict, asked: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
     ids, least = (np.frombuffer(indexed[name], np.int64) for name in ("ids", "least"))
     words = ceil(len(ids) / 64)
