@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import closing
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from playmart.concurrency import each_job
 from playmart.model import Table
-from playmart.sources.warehouse import Warehouse, Written
+from playmart.sources.warehouse import Notes, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +54,50 @@ class Load:
         }
         return write(*args, notes={_NOTE: note}, **options)
 
-    def replace_all(self, rows_of: Mapping[Table, Callable[[], DataFrame]], strict: bool) -> None:
+    def write_all(self, jobs: Mapping[Table, Callable[[Warehouse], Any]]) -> None:
         """Write the unfinished tables side by side, and commit each as soon as its turn has come.
 
-        However that ends, their drafts are discarded, with any that an earlier attempt in this
-        process has left.
+        Each job writes its table once, to the warehouse that it is given, and reads none of the
+        other jobs' tables. However that ends, the drafts are discarded, with any that an earlier
+        attempt in this process has left.
         """
-        drafts: dict[Table, Written] = {}
 
-        def write(table: Table) -> Table:
-            drafts[table] = self.warehouse.draft(table, rows_of[table](), strict=strict)
-            return table
+        def write(table: Table) -> Written:
+            drafting = _Drafting(self.warehouse)
+            jobs[table](drafting)
+            [draft] = drafting.held
+            return draft
 
-        pending = [table for table in rows_of if not self.finished_in(table)]
+        pending = [table for table in jobs if not self.finished_in(table)]
         try:
-            with closing(each_job(self.warehouse.spark, write, pending)) as written:
-                for table in written:
-                    self.step(table, self.warehouse.publish, drafts[table])
+            with closing(each_job(self.warehouse.spark, write, pending)) as drafts:
+                for table, draft in zip(pending, drafts):
+                    self.step(table, self.warehouse.publish, draft)
         finally:
             for table in pending:
                 self.warehouse.discard_drafts(table)
 
+    def replace_all(self, rows_of: Mapping[Table, Callable[[], DataFrame]], strict: bool) -> None:
+        """Load tables afresh, as in :meth:`write_all`."""
+
+        def replace(table: Table, warehouse: Warehouse) -> None:
+            warehouse.replace(table, rows_of[table](), strict=strict)
+
+        self.write_all({table: partial(replace, table) for table in rows_of})
+
     def _note(self, table: Table) -> dict[str, Any]:
         note = self.warehouse.version(table).notes.get(_NOTE, {})
         return note if note.get("id") == self.load_id else {}
+
+
+class _Drafting(Warehouse):
+    """A view of a warehouse whose writes stay that warehouse's drafts, for it to publish later."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        vars(self).update(vars(warehouse))
+        self.held: list[Written] = []
+
+    def publish(self, written: Written, notes: Notes | None = None) -> Written:
+        state = written.state.but(notes={**written.state.notes, **(notes or {})})
+        self.held.append(Written(written.rows, written.rejected, state, written.folder))
+        return written

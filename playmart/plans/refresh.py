@@ -22,6 +22,8 @@ def refresh_star(
 ) -> DataFrame:
     """Merge users, songs, artists and plays, repair time, and check the result.
 
+    The four merges are computed side by side, and committed in that order.
+
     Returns each check's count before and after. Called again with the same ``load_id``, it
     carries on after the last committed table and ends as an unbroken run would have. With
     ``enforce``, failed checks raise :class:`~playmart.quality.checks.QualityError` at the end.
@@ -30,9 +32,13 @@ def refresh_star(
     before = {table.name: load.rows_before(table) for table in STAR_TABLES}
     used_by = [before[SONGS.name], before[SONGPLAYS.name]]
 
-    load.step(USERS, dimensions.upsert_users, warehouse, events, strict=strict)
-    load.step(SONGS, dimensions.upsert_songs, warehouse, catalogue, strict=strict)
-    load.step(ARTISTS, dimensions.sync_artists, warehouse, catalogue, used_by, strict=strict)
-    load.step(SONGPLAYS, facts.merge_plays, warehouse, events, catalogue, strict=strict)
+    load.write_all(
+        {
+            USERS: lambda into: dimensions.upsert_users(into, events, strict=strict),
+            SONGS: lambda into: dimensions.upsert_songs(into, catalogue, strict=strict),
+            ARTISTS: lambda into: dimensions.sync_artists(into, catalogue, used_by, strict=strict),
+            SONGPLAYS: lambda into: facts.merge_plays(into, events, catalogue, strict=strict),
+        }
+    )
     load.step(TIME, repairs.repair_time, warehouse, confirm=False)
     return checks.before_and_after(before, warehouse.star(), enforce=enforce)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from playmart.plans.refresh import refresh_star
 from playmart.plans.sampling import sample_listeners
 from playmart.quality import checks
 from playmart.sources.dataset import Dataset
+from playmart.sources.layout import write_slices
 from playmart.sources.warehouse import RejectedRowsError, Warehouse
 from tests.support import (
     Crash,
@@ -77,6 +79,20 @@ def test_a_stopped_refresh_resumes_and_a_second_one_adds_nothing(data):
     assert quarantined and bag(warehouse.quarantine(SONGPLAYS)) == quarantined
 
 
+def test_a_refresh_writes_its_merges_together_and_commits_them_in_turn(data, monkeypatch):
+    warehouse, all_writing = data.warehouse(*STAR_TABLES), Barrier(4, timeout=120)
+
+    def write_together(*args):
+        all_writing.wait()
+        write_slices(*args)
+
+    monkeypatch.setattr("playmart.sources.warehouse.write_slices", write_together)
+    with pytest.raises(Crash):
+        refresh_star(CrashingWarehouse(warehouse, ARTISTS), *data.staging())
+    assert versions(warehouse) == [2, 2, 1, 1, 1]
+    assert not any(warehouse.unused_folders(table) for table in STAR_TABLES)
+
+
 def test_an_artist_is_deleted_only_when_nothing_names_them(spark, warehouse):
     names = ["withdrawn", "has song", "has play", "rejected"]
     warehouse.replace(ARTISTS, frame(spark, ARTISTS, [(name, "old") for name in names]))
