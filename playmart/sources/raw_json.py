@@ -17,31 +17,41 @@ from playmart.functions import json_values
 from playmart.functions.json_values import STANDARD_JSON, JsonPath
 from playmart.model import Table
 from playmart.operators.conform import REJECTION, rejection
-from playmart.sources.scratch import checkpoint, materialize
+from playmart.sources.scratch import checkpoint, is_single_machine, materialize
 
 RECORD_SCHEMA = "file_path string, line_no bigint, body string"
 
-# Three numbers per split make about 250 MB at this limit, which is 500 TB in splits of 128 MB.
+# Five numbers per split make about 320 MB at this limit, which is 500 TB in splits of 128 MB.
 MAX_BROADCAST_SPLITS = 4_000_000
 
+# With any of these set, the size of a split doesn't depend on how many cores are there just then.
+_SPLIT_SETTINGS = (
+    "spark.sql.files.minPartitionNum",
+    "spark.sql.leafNodeDefaultParallelism",
+    "spark.default.parallelism",
+)
+
 _END_KEY = "playmart_end_of_record"
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """One record per line of the files at or below ``paths``, at any depth, compressed or not.
 
-    Large files are read in parallel splits. The lines land in a scratch table first, which fixes
-    those splits; a line's number is then its place in its split plus the lines of earlier splits.
+    Large files are read in parallel splits. A first scan only counts their lines; a line's number
+    is then its place in its split plus the lines of earlier splits. Both scans must cut the files
+    alike, and the second fails rather than misnumber a line. Where the cuts would follow the number
+    of live executors, the lines land in a scratch table first; set
+    ``spark.sql.files.minPartitionNum`` on a cluster to save that copy.
     """
-    lines = materialize(
-        spark.read.text(list(paths), recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_path", metadata={}),
-            F.col("_metadata.file_block_start").alias("split", metadata={}),
-            F.spark_partition_id().alias("task"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("body"),
-        )
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_path", metadata={}),
+        F.col("_metadata.file_block_start").alias("split", metadata={}),
+        F.spark_partition_id().alias("task"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("body"),
     )
+    if not _has_fixed_splits(spark):
+        lines = materialize(lines)
     # A split is known by the task that read it and, among that task's few splits, by a hash.
     split_key = ["task", "split_hash"]
     lines = lines.withColumn("split_hash", F.xxhash64("file_path", "split"))
@@ -49,12 +59,15 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
         F.max("place").alias("last_place"), F.count("*").alias("lines")
     )
     last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
-    shift = (last_line - F.col("last_place")).alias("shift")
-    shifts = checkpoint(splits.select(*split_key, shift))
-    if shifts.count() <= MAX_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
-    return lines.join(shifts, split_key).select(
-        "file_path", (F.col("place") + F.col("shift")).alias("line_no"), "body"
+    ends = checkpoint(splits.withColumn("last_line", last_line).drop("file_path", "split"))
+    if ends.count() <= MAX_BROADCAST_SPLITS:
+        ends = F.broadcast(ends)
+
+    to_end = F.col("last_place") - F.col("place")
+    recut = F.raise_error(F.lit("The files were split differently when their lines were counted"))
+    line_no = F.when(to_end.between(0, F.col("lines") - 1), F.col("last_line") - to_end)
+    return lines.join(ends, split_key, "left").select(
+        "file_path", line_no.otherwise(recut).alias("line_no"), "body"
     )
 
 
@@ -148,6 +161,10 @@ def parse_records(
     return parsed.withColumns(typed).select(*table.columns, *keep, verdict.alias(REJECTION))
 
 
+def _has_fixed_splits(spark: SparkSession) -> bool:
+    return is_single_machine(spark) or any(spark.conf.get(name, None) for name in _SPLIT_SETTINGS)
+
+
 def _steps_by_column(table: Table, paths: Mapping[str, str] | None) -> dict[str, JsonPath]:
     if paths is None:
         return {name: (name,) for name in table.columns}

@@ -16,7 +16,7 @@ from playmart.quality.raw_records import key_profile
 from playmart.sources.dataset import Dataset
 from playmart.sources.raw_json import RECORD_SCHEMA, parse_records, read_lines
 from playmart.sources.warehouse import RejectedRowsError
-from tests.support import assert_matches_statement, bag, frame, settings
+from tests.support import assert_matches_statement, bag, frame, measured, settings
 
 TABLE = Table("parsed", plain_fields(text="string", whole="smallint", real="double"))
 
@@ -128,6 +128,39 @@ def test_lines_keep_their_numbers_across_splits_folders_and_compression(spark, t
     )
 
 
+@pytest.fixture
+def numbered_files(tmp_path):
+    """A folder of files of equal and unequal sizes, in which each line holds its number."""
+    for name, count in enumerate([3000, 3000, 700, 40, 40, 1]):
+        (tmp_path / f"{name}.json").write_text("".join(f"{n + 1}\n" for n in range(count)))
+    return str(tmp_path)
+
+
+def small_splits(size):
+    return {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": 1}
+
+
+def test_lines_are_numbered_without_being_copied_or_shuffled(spark, numbered_files):
+    with settings(spark, small_splits(5000)), measured(spark) as work:
+        found = read_lines(spark, numbered_files).where("body LIKE '%7'").collect()
+    assert len(found) == 678 and all(row.line_no == int(row.body) for row in found)
+    assert work.written == 0 and work.shuffled < 100
+
+
+def test_files_that_are_split_anew_fail_instead_of_being_misnumbered(spark, numbered_files):
+    lines = read_lines(spark, numbered_files)
+    with settings(spark, small_splits(5000)), pytest.raises(Exception, match="split differently"):
+        lines.collect()
+
+
+def test_line_numbers_hold_on_a_cluster_whose_splits_change(spark, numbered_files, monkeypatch):
+    monkeypatch.setattr("playmart.sources.raw_json.is_single_machine", lambda _: False)
+    lines = read_lines(spark, numbered_files)
+    with settings(spark, small_splits(5000)):
+        found = lines.collect()
+    assert len(found) == 6781 and all(row.line_no == int(row.body) for row in found)
+
+
 def test_rejected_lines_are_quarantined_or_fail_a_strict_load(warehouse, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()
