@@ -10,6 +10,9 @@ from typing import NamedTuple
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+# Pieces of these kinds stand for their own text.
+SPELLED = (NORMAL, USER_DEFINED)
+
 # Pieces spell a space with this character.
 SPACE_MARK = "▁"
 
@@ -31,6 +34,10 @@ class PieceModel(NamedTuple):
     adds_leading_space: bool
     squeezes_spaces: bool
 
+    def user_symbols(self) -> list[str]:
+        """The pieces that the model's author defined, such as markup, which are kept whole."""
+        return [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+
 
 def read_piece_model(data: bytes) -> PieceModel:
     """Read a unigram or BPE model; refuse one with options that would be encoded wrongly."""
@@ -56,7 +63,8 @@ def read_piece_model(data: bytes) -> PieceModel:
     )
     unsupported = {
         "word or character models": model.algorithm not in (UNIGRAM, BPE),
-        "user-defined or unused pieces": any(p.kind in (USER_DEFINED, UNUSED) for p in pieces),
+        "unused pieces": any(piece.kind == UNUSED for piece in pieces),
+        "user-defined pieces with unmarked spaces": " " in "".join(model.user_symbols()),
         "spaces that are unmarked or end a piece": trainer.get(24) or not normaliser.get(5, True),
         "denormalisation rules": denormaliser.get(2),
     }

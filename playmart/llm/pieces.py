@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import as_lists, flat_lists, slices_by_size, text_bytes
 from playmart.llm.frames import with_text_columns
-from playmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, Piece, read_piece_model
+from playmart.llm.piece_model import BYTE, CONTROL, SPACE_MARK, SPELLED, Piece, read_piece_model
 from playmart.llm.tokens import ChunkEncoder, PerWorker
 from playmart.llm.transducers import Normaliser, Segmenter
 
@@ -36,7 +36,7 @@ class PieceCodec:
         # One more entry stands for every id outside the vocabulary.
         surfaces = [*map(self._surface, model.pieces), model.unknown_surface.encode()]
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._leads_word = [p.kind == NORMAL and p.text[0] == SPACE_MARK for p in model.pieces]
+        self._leads_word = [p.kind in SPELLED and p.text[0] == SPACE_MARK for p in model.pieces]
         self._leads_word.append(False)
 
     def encode(self, texts: pa.LargeStringArray) -> pa.ListArray:
@@ -60,8 +60,9 @@ class PieceCodec:
     def _surface(self, piece: Piece) -> bytes:
         if piece.kind == BYTE:
             return bytes([int(piece.text[1:-1], 16)])
-        known = {NORMAL: piece.text.replace(SPACE_MARK, " "), CONTROL: ""}
-        return known.get(piece.kind, self._model.unknown_surface).encode()
+        if piece.kind in SPELLED:
+            return piece.text.replace(SPACE_MARK, " ").encode()
+        return b"" if piece.kind == CONTROL else self._model.unknown_surface.encode()
 
     def _added_spaces(self, ids: Iterable[int]) -> int:
         """How many spaces at the start of these pieces are the normaliser's, not the text's."""

@@ -9,21 +9,27 @@
   each pair of neighbours, merged by itself, gives that pair (Berglund, Martens and van der Merwe,
   "Constructing a BPE Tokenization DFA", 2024). Those pairs weigh 0 and all others infinity, so the
   shortest path is exactly the BPE encoding. Its arcs are worked out when first needed.
+
+User-defined symbols pass the normaliser unchanged. A unigram model gives them lighter arcs than any
+other piece. In a BPE model every path must take them, leftmost and longest first.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterable
 from itertools import pairwise
 from math import inf
 
 import numpy as np
 
-from playmart.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from playmart.llm.piece_model import BPE, BYTE, SPACE_MARK, SPELLED, UNKNOWN, PieceModel
 
 # In a unigram model, an unknown character scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
+# A user-defined symbol scores this much for each byte after its first.
+_SYMBOL_BONUS = 0.1
 _REMEMBERED_NEIGHBOURS = 500_000
 
 
@@ -37,6 +43,7 @@ class Normaliser:
         size = int.from_bytes(model.rules[:4], "little")
         self._units = np.frombuffer(model.rules[4 : 4 + size], "<u4").tolist()
         self._outputs = model.rules[4 + size :]
+        self._symbols = re.compile(_longest_of(model.user_symbols()).encode())
 
     def __call__(self, text: str) -> str:
         """The normalised text, with plain spaces where pieces have their mark."""
@@ -52,6 +59,10 @@ class Normaliser:
     def _rewrite(self, data: bytes) -> bytes:
         units, result, start = self._units, bytearray(), 0
         while start < len(data):
+            if symbol := self._symbols.match(data, start):
+                result += symbol[0]
+                start = symbol.end()
+                continue
             output, end, state = data[start : start + 1], start + 1, _jump(units[0])
             for at in range(start, len(data)):
                 unit = units[state ^ data[at]]
@@ -70,18 +81,27 @@ def _jump(unit: int) -> int:
     return (unit >> 10) << (8 if unit & 0x200 else 0)
 
 
+def _longest_of(texts: Iterable[str]) -> str:
+    """A pattern that captures the longest of these texts, and never matches if there are none."""
+    choices = "|".join(map(re.escape, sorted(texts, key=len, reverse=True)))
+    return f"({choices or '(?!)'})"
+
+
 class Segmenter:
     """The lexicon composed with the neighbours automaton."""
 
     def __init__(self, model: PieceModel) -> None:
         numbered = list(enumerate(model.pieces))
-        self._ids = {p.text.replace(SPACE_MARK, " "): n for n, p in numbered if p.kind == NORMAL}
+        self._ids = {p.text.replace(SPACE_MARK, " "): n for n, p in numbered if p.kind in SPELLED}
         self._byte_ids = {int(p.text[1:-1], 16): n for n, p in numbered if p.kind == BYTE}
         self._unknown_id = next(n for n, piece in numbered if piece.kind == UNKNOWN)
         self._byte_fallback = model.byte_fallback
 
         scores = {text: model.pieces[number].score for text, number in self._ids.items()}
+        symbols = [symbol.replace(SPACE_MARK, " ") for symbol in model.user_symbols()]
+        scores |= {symbol: _SYMBOL_BONUS * (len(symbol.encode()) - 1) for symbol in symbols}
         merges = model.algorithm == BPE
+        self._forced = re.compile(_longest_of(symbols)) if merges and symbols else None
         self._neighbours = _Neighbours(scores if merges else None)
         self._fallback_weight = 0.0 if merges else _UNKNOWN_PENALTY - min(scores.values())
         # A state of the trie is its prefix. Where a piece ends, an arc leads back to the start.
@@ -102,6 +122,16 @@ class Segmenter:
 
     def shortest_path(self, text: str) -> list[int]:
         """The ids on the lightest path through the composition with a normalised text."""
+        if self._forced is None:
+            return self._free_path(text)
+        first, *others = self._forced.split(text)
+        ids = self._free_path(first)
+        for symbol, after in zip(others[::2], others[1::2]):
+            ids += [self._ids[symbol], *self._free_path(after)]
+        return ids
+
+    def _free_path(self, text: str) -> list[int]:
+        """The lightest path through a stretch of text in which no piece is forced."""
         exits, neighbours, size = self._exits, self._neighbours, len(text)
         # The lattice is acyclic, so positions are settled from left to right. One last piece per
         # position is enough, as BPE lets just one path arrive there.

@@ -22,27 +22,40 @@ NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 UNIGRAM = b"\x12\x02\x18\x01"
 WORD_MODEL = b"\x12\x02\x18\x03"
 
+# Made-up symbols that nest, overlap, start a word, and hold what a normaliser would rewrite.
+SYMBOLS = ["<turn>", "<turn>=", "\n", "\n\n", "=1", "1.", "▁1", "ﬁＡ", "①"]
+
 
 def variant(*fields):
     definition = tokenizer_file(MODEL).read_bytes() + b"".join(fields)
     return PieceCodec(definition), SentencePieceProcessor(model_proto=definition)
 
 
-def jumbles(count):
+def user_defined(symbols):
+    """The fields that add these pieces to a model file."""
+    pieces = (b"\x0a%c%b\x18\x04" % (len(text), text) for text in map(str.encode, symbols))
+    return b"".join(b"\x0a%c%b" % (len(piece), piece) for piece in pieces)
+
+
+def nfkc_rules():
+    normaliser = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True
+    )
+    return normaliser.serialized_model_proto()
+
+
+def jumbles(count, *more):
     rng = random.Random(0)
     parts = [*"aeinst  \n\t.-=1é日🎉ﬁＡ①▁\u0301\u00a0\u200b\x01", "   ", " " * 9, "ing", "the", "ll"]
-    return ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(count)]
+    return ["".join(rng.choices([*parts, *more], k=rng.randrange(25))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("options", ["as given", "squeezed", "no leading space", "nfkc"])
 def test_ids_and_texts_equal_the_library(data_root, options):
-    nfkc = SentencePieceNormalizer(
-        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True
-    )
     fields = {
         "squeezed": SQUEEZED_SPACES,
         "no leading space": NO_LEADING_SPACE,
-        "nfkc": nfkc.serialized_model_proto(),
+        "nfkc": nfkc_rules(),
     }
     codec, library = variant(fields.get(options, b""))
     with duck(data_root / "sf0.001") as connection:
@@ -72,6 +85,23 @@ def test_a_unigram_path_has_the_best_score_of_all_segmentations():
         assert sum(library.get_score(ids)) >= sum(library.get_score(library.encode(text)))
 
 
+@pytest.mark.parametrize("normalised", [False, True])
+def test_user_defined_symbols_stay_whole_as_in_the_library(normalised):
+    codec, library = variant(user_defined(SYMBOLS), nfkc_rules() if normalised else b"")
+    texts = ["a<turn>b", *jumbles(2000, *SYMBOLS, "<tur")]
+    encoded = codec.encode(as_texts(pa.array(texts)))
+    assert library.id_to_piece(encoded[0].as_py()) == ["▁a", "<turn>", "b"]
+    assert encoded.to_pylist() == library.encode(texts)
+    assert codec.decode(encoded).to_pylist() == list(map(library.decode, encoded.to_pylist()))
+
+
+def test_a_unigram_path_prefers_user_defined_symbols():
+    # No spaces: this model scores a lone one -1e9, which swamps the library's 32-bit sums.
+    codec, library = variant(UNIGRAM, NO_LEADING_SPACE, user_defined(SYMBOLS))
+    texts = ["the<turn>fox", "a<turn>=b", "one\n\ntwo\n", "x=1is1.", "<turn><turn>"]
+    assert codec.encode(as_texts(pa.array(texts))).to_pylist() == library.encode(texts)
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
     with pytest.raises(ValueError, match="word or character models"):
         variant(WORD_MODEL)
