@@ -57,6 +57,20 @@ class Tally(NamedTuple):
 BlockWork = Callable[[np.ndarray, pa.LargeStringArray], Generator[Tally, np.ndarray, Sequence]]
 
 
+def occurred_before(
+    keys: np.ndarray, holders: np.ndarray, tags: np.ndarray
+) -> Generator[Tally, np.ndarray, np.ndarray]:
+    """Whether each key, in reading order, is also in a document with a smaller id or higher up.
+
+    ``holders`` are the ids of the keys' documents. Asks one tally, whose fold is ``np.minimum``.
+    """
+    first_holders = yield Tally(keys, holders, tags)
+    # A block is in order of id, so a key's first occurrence is also the first in its block.
+    is_later = np.ones(len(keys), bool)
+    is_later[np.unique(keys, return_index=True)[1]] = False
+    return is_later | (holders != first_holders)
+
+
 def with_corpus_totals(
     docs: DataFrame,
     work: BlockWork,

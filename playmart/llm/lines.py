@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.llm.arrays import covered
-from playmart.llm.blocks import BLOCK_BYTES, Tally, with_corpus_totals
+from playmart.llm.blocks import BLOCK_BYTES, Tally, occurred_before, with_corpus_totals
 from playmart.llm.units import SPANS, Units
 
 
@@ -54,14 +54,8 @@ def remove_repeated_lines(
 
         starts = starts[matches[chosen] > 1]
         keys, tags = (lines.window_hashes(starts, min_run, seed) for seed in (1, 2))
-        holders = doc_ids[lines.owner[starts]]
-        first_holders = yield Tally(keys, holders, tags)
-
-        # A block is in order of id, so a run's first occurrence is also the first in its block.
-        is_first = np.zeros(len(starts), bool)
-        is_first[np.unique(keys, return_index=True)[1]] = True
-        is_first &= holders == first_holders
-        return lines.without(covered(starts[~is_first], min_run, len(lines)))
+        is_later = yield from occurred_before(keys, doc_ids[lines.owner[starts]], tags)
+        return lines.without(covered(starts[is_later], min_run, len(lines)))
 
     columns = f"text string, n_lines bigint, n_removed bigint, removed {SPANS}"
     return with_corpus_totals(docs, work, (np.add, np.minimum), columns, block_bytes)

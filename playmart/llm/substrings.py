@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.llm.arrays import covered
-from playmart.llm.blocks import BLOCK_BYTES, Tally, with_corpus_totals
+from playmart.llm.blocks import BLOCK_BYTES, Tally, occurred_before, with_corpus_totals
 from playmart.llm.units import SPANS, Units
 
 # The periods q*q + q + 1 have perfect covers of q + 1 remainders, the sparsest possible.
@@ -34,13 +34,14 @@ def difference_cover(period: int) -> tuple[int, ...]:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 35, keep_first: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut each word that lies in ``window`` consecutive words which also start anywhere else.
 
     All occurrences go, in the same document too, and windows are judged on the input. Returns the
     documents with what is left of ``text``, and adds ``n_words`` (before), ``n_removed`` and
-    ``removed``: each cut passage's ``start`` and ``length`` in words.
+    ``removed``: each cut passage's ``start`` and ``length`` in words. With ``keep_first``, a window
+    goes only if it also starts earlier: in a document with a smaller id, or higher up in its own.
 
     Anchors are counted over the corpus. Those that repeat are extended both ways to the windows
     around them, and these are compared by counting their hashes, so that a passage in a million
@@ -58,7 +59,7 @@ def remove_repeated_passages(
     anchor = window - period + 1
     on_cover = np.isin(np.arange(period), difference_cover(period))
 
-    def work(_: np.ndarray, texts: pa.LargeStringArray):
+    def work(doc_ids: np.ndarray, texts: pa.LargeStringArray):
         words = Units(texts)
         anchors = np.flatnonzero(on_cover[words.place % period] & words.fits(anchor))
         anchor_counts = yield Tally(words.window_hashes(anchors, anchor))
@@ -66,9 +67,12 @@ def remove_repeated_passages(
         around_shared = covered(anchors[anchor_counts > 1] - (period - 1), period, len(words))
         starts = np.flatnonzero(around_shared & words.fits(window))
         keys, tags = (words.window_hashes(starts, window, seed) for seed in (1, 2))
-        window_counts = yield Tally(keys, tags=tags)
-
-        return words.without(covered(starts[window_counts > 1], window, len(words)))
+        if keep_first:
+            goes = yield from occurred_before(keys, doc_ids[words.owner[starts]], tags)
+        else:
+            goes = (yield Tally(keys, tags=tags)) > 1
+        return words.without(covered(starts[goes], window, len(words)))
 
     columns = f"text string, n_words bigint, n_removed bigint, removed {SPANS}"
-    return with_corpus_totals(docs, work, (np.add, np.add), columns, block_bytes)
+    folds = np.add, np.minimum if keep_first else np.add
+    return with_corpus_totals(docs, work, folds, columns, block_bytes)

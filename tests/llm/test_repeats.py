@@ -60,6 +60,21 @@ def test_passages_go_exactly_where_a_window_repeats(spark, window):
         assert_removed(row, texts[row.doc_id], words_of, gone)
 
 
+def test_the_first_occurrence_of_a_passage_can_stay(spark):
+    texts, window = mixed_texts(5), 20
+    left = remove_repeated_passages(
+        documents(spark, texts), window, keep_first=True, block_bytes=40_000
+    )
+    rows, earlier = sorted(left.collect(), key=lambda row: row.doc_id), set()
+    assert [row.doc_id for row in rows] == sorted(texts)
+    for row in rows:
+        gone = set()
+        for start, passage in enumerate(windows(words_of(texts[row.doc_id]), window)):
+            gone |= set(range(start, start + window)) if passage in earlier else set()
+            earlier.add(passage)
+        assert_removed(row, texts[row.doc_id], words_of, gone)
+
+
 @pytest.mark.parametrize("min_run", [1, 3])
 def test_only_later_runs_of_lines_go(spark, min_run):
     texts = mixed_texts(min_run)
