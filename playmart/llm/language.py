@@ -7,7 +7,8 @@ advance in each array operation and a long text needs no more memory than a shor
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,6 @@ STRETCH = 64
 
 # So many stretches advance together; their gates then fit the processor's cache.
 _LANES = 1024
-_LETTER = r"\p{L}"
 
 
 class LanguageModel(NamedTuple):
@@ -46,6 +46,34 @@ class LanguageModel(NamedTuple):
             np.add.at(sums, owner[lanes], (labelled * (symbols != gru.PAD)[:, None]).sum(axis=0).T)
         return sums / np.maximum(np.diff(edges), 1)[:, None]
 
+    def byte_probabilities(self, texts: pa.LargeStringArray) -> Iterator[np.ndarray]:
+        """Each language's probability at every byte of the texts, in order and in bounded parts."""
+        data, edges = text_bytes(texts)
+        _, starts, ends = _stretches(edges)
+        for first in range(0, len(starts), _LANES):
+            lanes = slice(first, first + _LANES)
+            symbols = _symbols(data, starts[lanes], ends[lanes])
+            labelled = gru.label_positions(self.network, symbols)
+            yield labelled.transpose(2, 0, 1)[symbols.T != gru.PAD]
+
+    def to_json(self) -> str:
+        """The model as text, so that later deliveries can be judged by the same weights."""
+        arrays = self.network._asdict() if self.network else {}
+        weights = {name: array.tolist() for name, array in arrays.items()}
+        return json.dumps({"languages": self.languages, "network": weights})
+
+    @classmethod
+    def from_json(cls, text: str) -> LanguageModel:
+        """The model that :meth:`to_json` wrote."""
+        stored = json.loads(text)
+        weights = {name: np.array(values, np.float32) for name, values in stored["network"].items()}
+        return cls(stored["languages"], gru.Network(**weights) if weights else None)
+
+
+def has_letter(texts: pa.Array | pa.ChunkedArray) -> pa.BooleanArray | pa.ChunkedArray:
+    """Whether each text has anything that a language could be told from."""
+    return pc.match_substring_regex(texts, r"\p{L}")
+
 
 def train_language_model(
     docs: DataFrame,
@@ -66,7 +94,7 @@ def train_language_model(
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), slack).cast("int") + 1
     sample = sample.withColumn("text", F.substring("text", start, max_characters))
     rows = sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])
-    rows = rows.filter(pc.match_substring_regex(rows["text"], _LETTER))
+    rows = rows.filter(has_letter(rows["text"]))
     if not len(rows):
         return LanguageModel([], None)
 
@@ -89,7 +117,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         chances = np.zeros((len(texts), len(names)))
         if model.languages:
-            legible = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+            legible = has_letter(texts).to_numpy(zero_copy_only=False)
             chances[legible, 1:] = model.probabilities(texts.filter(legible))
         return names[chances.argmax(axis=1)], chances.max(axis=1).round(5).clip(0, 1)
 

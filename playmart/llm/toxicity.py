@@ -6,6 +6,7 @@ so one rude word in a book counts for little. A match inside an exception phrase
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
@@ -64,6 +65,17 @@ class Lexicon:
         evidence = fsum(self.weights[term] for term in terms) / _hundreds_of_words(len(words))
         return 0 - expm1(-evidence), sorted(set(terms))
 
+    def to_json(self) -> str:
+        """The lexicon as text, an entry a line, to be reviewed, edited and used again."""
+        entries = {"weights": self.weights, "exceptions": self.exceptions}
+        return json.dumps(entries, ensure_ascii=False, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> Lexicon:
+        """The lexicon in a JSON object with ``weights`` by term and, if any, ``exceptions``."""
+        stored = json.loads(text)
+        return cls(stored["weights"], stored.get("exceptions", ()))
+
     def _matches(self, folded: str) -> list[str]:
         hits = chain.from_iterable(map(self._automaton.iter, spellings(folded)))
         found = {(end - size, end, term) for end, (size, term) in hits}

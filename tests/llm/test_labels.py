@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 from statistics import fmean
 
 import numpy as np
@@ -12,12 +13,30 @@ from pyspark.sql import functions as F
 from playmart.llm import gru, queries
 from playmart.llm.folding import folded_words, spellings
 from playmart.llm.frames import labelled_sample
-from playmart.llm.language import identify_languages, keep_languages, train_language_model
+from playmart.llm.language import (
+    LanguageModel,
+    identify_languages,
+    keep_languages,
+    train_language_model,
+)
+from playmart.llm.language_spans import find_language_spans
 from playmart.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from tests.llm.corpus import documents, mixed_texts
 from tests.support import frame
 
 
+@pytest.fixture(scope="module")
+def model(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    return train_language_model(docs.where(~queries.is_held_out()))
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, sample_dir, model):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    return identify_languages(docs.where(queries.is_held_out()), model).collect()
+
+
 def test_backpropagation_matches_finite_differences():
     rng = np.random.default_rng(0)
     network = gru.Network(*(array.astype(float) for array in gru.new_network(3, 4, rng)))
@@ -41,10 +60,7 @@ def test_a_position_hears_both_sides_but_no_padding():
     assert len({middle(1, 2, 3), middle(9, 2, 3), middle(1, 2, 9)}) == 3
 
 
-def test_languages_are_right_on_held_out_documents_and_whole_texts_count(spark, sample_dir):
-    docs = queries.read_table(spark, sample_dir, "documents")
-    model = train_language_model(docs.where(~queries.is_held_out()))
-    held_out = identify_languages(docs.where(queries.is_held_out()), model).collect()
+def test_languages_are_right_on_held_out_documents_and_whole_texts_count(spark, model, held_out):
     assert fmean(row.lang_pred == row.lang for row in held_out) >= 0.98
 
     clearest = {row.lang: row.text for row in sorted(held_out, key=lambda row: row.score)}
@@ -56,6 +72,41 @@ def test_languages_are_right_on_held_out_documents_and_whole_texts_count(spark,
     assert keep_languages(odd, model, ["fr"]).collect() == odd.where("doc_id = 4").collect()
 
 
+def test_spans_tell_where_a_text_changes_its_language(spark, model, held_out):
+    english, french = (
+        " ".join(row.text for row in held_out if row.lang == lang and row.score > 0.9)[:3000]
+        for lang in ("en", "fr")
+    )
+    # Long enough to be labelled in several parts.
+    text = (english + french) * 15
+    [row] = find_language_spans(frame(spark, "text string", [(text,)]), model).collect()
+    found = [span.lang for span in row.languages for _ in range(span.length)]
+    true = (["en"] * len(english) + ["fr"] * len(french)) * 15
+    assert fmean(one == other for one, other in zip(found, true, strict=True)) >= 0.97
+
+
+def test_spans_cover_every_text_with_a_letter_exactly_once(spark, model):
+    docs = documents(spark, mixed_texts(0))
+    rows = find_language_spans(docs, model).collect()
+    assert len(rows) == docs.count()
+    for row in rows:
+        size = len(row.text) if any(map(str.isalpha, row.text or "")) else 0
+        edges = list(accumulate((span.length for span in row.languages), initial=0))
+        assert edges == [*(span.start for span in row.languages), size]
+        assert all(span.length > 0 and 0 <= span.score <= 1 for span in row.languages)
+    blank = find_language_spans(documents(spark, {1: None, 2: "12"}), model)
+    assert not any(row.languages for row in blank.collect())
+    assert find_language_spans(documents(spark, {}), model).collect() == []
+
+
+def test_a_stored_language_model_has_the_same_weights(model):
+    stored = LanguageModel.from_json(model.to_json())
+    assert stored.languages == model.languages
+    for read, written in zip(stored.network, model.network):
+        np.testing.assert_array_equal(read, written, strict=True)
+    assert LanguageModel.from_json(LanguageModel([], None).to_json()) == ([], None)
+
+
 def test_without_labels_every_language_is_undetermined(spark):
     rows = [(1, "abc", None), (2, None, "en")]
     docs = frame(spark, "doc_id bigint, text string, lang string", rows)
@@ -64,6 +115,7 @@ def test_without_labels_every_language_is_undetermined(spark):
         ("und", 0)
     }
     assert identify_languages(documents(spark, {}), model).collect() == []
+    assert [row.languages for row in find_language_spans(docs, model).collect()] == [[], []]
 
 
 def test_a_sample_is_bounded_and_keeps_rare_labels(spark):
@@ -91,6 +143,13 @@ def test_the_lexicon_minds_word_ends_stems_exceptions_and_length():
     assert 0 < lexicon.score("word " * 100_000 + "trash")[0] < 0.01
 
 
+def test_a_stored_lexicon_scores_alike():
+    lexicon = Lexicon({"trash": 1, "crétin*": 0.5}, ["trash can"])
+    text = "a trash can for crétins"
+    assert Lexicon.from_json(lexicon.to_json()).score(text) == lexicon.score(text)
+    assert Lexicon.from_json('{"weights": {"trash": 1}}').score(text)[1] == ["trash"]
+
+
 def test_learning_finds_the_insult_and_its_harmless_use(spark):
     texts = [f"you snarg and r{n}x" for n in range(60)]
     texts += [f"you friend and c{n}x" for n in range(60)]
