@@ -60,6 +60,18 @@ class JaccardJoin:
         holders = self._holders(self._sets.withColumn("component", F.col("doc_id")))
         return self._verify(self._hub_pairs(holders).union(self._other_pairs(holders)))
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``: how many other documents are similar to it.
+
+        Copies count, but are never paired up: each of the :meth:`links` stands for all of them.
+        """
+        copies = self._docs.where("size > 0").groupBy("original").count()
+        ends = self.links().selectExpr("stack(2, doc_a, doc_b, doc_b, doc_a) AS (one, original)")
+        partners = skewed_join(ends, copies, ["original"]).selectExpr("one AS original", "count")
+        totals = partners.union(copies).groupBy("original").agg(F.sum("count").alias("similar"))
+        counted = skewed_join(self.copies(), totals, ["original"], "left")
+        return counted.selectExpr("doc_id", "zeroifnull(similar - 1) AS n_links")
+
     def components(self) -> DataFrame:
         """Each ``doc_id``, its ``n_shingles`` and ``component_id``: the smallest id it can reach.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -36,8 +37,9 @@ def test_links_and_components_equal_brute_force(spark, width, threshold):
     for doc_id in range(9001, 9030):
         texts[doc_id] = edited(rng, texts[doc_id - 1], 2)
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
-    component = {doc_id: doc_id for doc_id in sets}
+    component, n_links = {doc_id: doc_id for doc_id in sets}, Counter()
     for a, b, _ in all_links(sets, threshold):
+        n_links.update([a, b])
         low, high = sorted((component[a], component[b]))
         component = {doc: low if label == high else label for doc, label in component.items()}
 
@@ -49,6 +51,7 @@ def test_links_and_components_equal_brute_force(spark, width, threshold):
     assert dict(join.copies().collect()) == {doc: first.get(sets[doc], doc) for doc in sets}
     originals = {doc: held for held, doc in first.items()}
     assert bag(join.links()) == bag(all_links(originals, threshold))
+    assert bag(join.link_counts()) == bag((doc, n_links[doc]) for doc in sets)
 
 
 def test_a_large_group_of_near_copies_is_not_paired_up(spark):
