@@ -55,10 +55,29 @@ def top_k(
     Rows are indexed once, in blocks. A task searches one block for one block of queries and emits
     ``k`` rows a query, so its memory depends on neither table's size, nor on repeated vectors.
     """
-    blocks = max(1, ceil(vectors.count() / rows_per_block))
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(ceil(queries.count() / queries_per_block), ceil(cores / blocks))
-    index_schema, hits_schema = arrow_schema(_INDEX), arrow_schema(_HITS)
+    blocks = _block_count(vectors, rows_per_block)
+    return _searched(_indexed(vectors, blocks), blocks, queries, k, queries_per_block)
+
+
+def build_index(vectors: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """The bit slices of quantised vectors, a row a block, to store for :func:`search_index`."""
+    return _indexed(vectors, _block_count(vectors, rows_per_block))
+
+
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, queries_per_block: int = QUERIES_PER_BLOCK
+) -> DataFrame:
+    """The result of :func:`top_k`, from a stored index and without the vectors themselves."""
+    blocks = 1 + index.agg(F.zeroifnull(F.max("block"))).first()[0]
+    return _searched(index, blocks, queries, k, queries_per_block)
+
+
+def _block_count(vectors: DataFrame, rows_per_block: int) -> int:
+    return max(1, ceil(vectors.count() / rows_per_block))
+
+
+def _indexed(vectors: DataFrame, blocks: int) -> DataFrame:
+    index_schema = arrow_schema(_INDEX)
 
     def index_block(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
@@ -66,12 +85,21 @@ def top_k(
         arrays = [[array.tobytes()] for array in (rows["vec_id"].to_numpy(), least, slices)]
         return pa.table([rows["block"][:1], *arrays], schema=index_schema)
 
+    return _dealt(vectors, "block", blocks).groupBy("block").applyInArrow(index_block, _INDEX)
+
+
+def _searched(
+    index: DataFrame, blocks: int, queries: DataFrame, k: int, queries_per_block: int
+) -> DataFrame:
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    query_blocks = max(ceil(queries.count() / queries_per_block), ceil(cores / blocks))
+    hits_schema = arrow_schema(_HITS)
+
     def search_tile(indexed: pa.Table, asked: pa.Table) -> pa.Table:
         found = _search(indexed.to_pylist()[0], asked, k) if len(indexed) else []
         hits = [pa.record_batch(list(arrays), schema=hits_schema) for arrays in found]
         return pa.Table.from_batches(hits, hits_schema)
 
-    index = _dealt(vectors, "block", blocks).groupBy("block").applyInArrow(index_block, _INDEX)
     index = _repeated(index, "query_block", query_blocks)
     asked = _repeated(_dealt(queries, "query_block", query_blocks), "block", blocks)
     hits = _by_tile(index, blocks).cogroup(_by_tile(asked, blocks)).applyInArrow(search_tile, _HITS)

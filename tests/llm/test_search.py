@@ -10,7 +10,8 @@ import pytest
 
 from playmart.llm import queries
 from playmart.llm.bit_slices import slice_block, top_rows
-from playmart.llm.search import quantise, top_k
+from playmart.llm.search import build_index, quantise, search_index, top_k
+from playmart.sources.scratch import materialize
 from tests.support import assert_matches_statement, bag, frame
 
 
@@ -48,6 +49,8 @@ def test_blocks_add_up_to_the_exact_top_k(spark, count):
     asked = vectors.where("vec_id % 10 = 0")
     found = top_k(vectors, asked, 7, rows_per_block=40, queries_per_block=6)
     assert bag(found) == bag(expected)
+    stored = materialize(build_index(vectors, rows_per_block=40))
+    assert bag(search_index(stored, asked, 7)) == bag(expected)
 
 
 def test_the_sample_embeddings_match_the_sql(spark, sample_dir):
