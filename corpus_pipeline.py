@@ -3,11 +3,16 @@
 Each stage takes all that the one before it kept. All but the last return the documents' columns.
 A null text counts as empty, and goes in the first stage. From the second stage on, rows without an
 id are dropped, and rows that share one are one document. An empty table passes through as empty.
+
+As a job: ``spark-submit corpus_pipeline.py DATA OUTPUT``. Repeat it to resume a stopped run.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +22,12 @@ from playmart.llm.jaccard import drop_near_duplicates
 from playmart.llm.language import keep_languages, train_language_model
 from playmart.llm.lines import remove_repeated_lines
 from playmart.llm.packing import cut_pieces, pack
-from playmart.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table
+from playmart.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
+from playmart.llm.stages import run_stages
 from playmart.llm.substrings import remove_repeated_passages
 from playmart.llm.tokens import tokenizer_file
-from playmart.sources.scratch import scratch_folder, scratch_scope
+from playmart.session import build_session
+from playmart.sources.scratch import scratch_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,14 +67,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, writing each result to shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    folder = scratch_folder(spark)
-    for name, stage in STAGES:
-        # A stage's own working tables go as soon as its result is written.
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return spark.read.parquet(prepare(spark, sf_dir, scratch_folder(spark)))
+
+
+def prepare(spark: SparkSession, sf_dir: str, folder: str) -> str:
+    """Write to ``folder`` the stages that it lacks, and return the path of the packed pieces."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(spark, f"{sf_dir}/documents.parquet", stages, folder)
+
+
+def main() -> None:
+    """Prepare a corpus, logging the rows after each stage, and print the result's path."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the stages' results")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("playmart").setLevel(logging.INFO)
+    print(prepare(build_session(), options.data, options.output))
 
 
 def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -81,3 +98,7 @@ def _shortened(docs: DataFrame, remove: Callable[[DataFrame], DataFrame]) -> Dat
         for name, kind in docs.dtypes
     ]
     return cut.select(*values).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()
