@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from playmart.functions.bit_masks import Masks
 from playmart.operators.joins import skewed_join, union_all
+from playmart.operators.mask_neighbours import masked_neighbours
 from playmart.operators.numbering import number_rows
-from playmart.operators.pairs import tiled_pairs
+from playmart.operators.pairs import BOTH_WAYS, tiled_pairs
 from playmart.operators.ranking import top_per_group
 from playmart.sources.scratch import checkpoint, materialize
 
 # Baskets of up to so many items are cheap to pair up.
 SMALL_BASKET_ITEMS = 256
 
-_BOTH_WAYS = "inline(array((a, b), (b AS a, a AS b)))"
-
 
 def frequent_sets(
     contents: DataFrame, min_baskets: int, max_size: int, small_basket: int = SMALL_BASKET_ITEMS
@@ -80,9 +79,9 @@ def nearest_items(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET_
     listed, masked = marked.where(F.isnull("bit")), masks.count("a.mask", "b.mask")
     pairs = tiled_pairs(listed, ["basket"], F.struct("item", "baskets", "mask"))
     met = pairs.groupBy("a", "b").count().where(F.col("count") + masked >= 2)
-    directed = met.selectExpr(_BOTH_WAYS, "count")
+    directed = met.selectExpr(BOTH_WAYS, "count")
     if masks.bits:
-        directed = union_all([directed, _masked_neighbours(items, masks, k)])
+        directed = union_all([directed, masked_neighbours(items, masks, k)])
     either = F.col("a.baskets") + F.col("b.baskets") - F.col("shared")
     scored = (
         directed.groupBy("a", "b")
@@ -97,33 +96,6 @@ def nearest_items(contents: DataFrame, k: int, small_basket: int = SMALL_BASKET_
     return top_per_group(scored, ["item"], [F.desc("similarity"), F.asc("other")], k, "rank")
 
 
-def _masked_neighbours(items: DataFrame, masks: Masks, k: int) -> DataFrame:
-    """For each item ``a``, every ``b`` that can be in its top ``k`` by masked baskets alone.
-
-    Of the items that share equally many of those with ``a``, the ones in the fewest baskets are
-    the most similar. ``k + 1`` of them are enough, as one may be ``a`` itself.
-    """
-    items = items.where(masks.count("mask") >= 2)
-    by_rarity = [F.asc("baskets"), F.asc("item")]
-    leaders = top_per_group(items, ["mask"], by_rarity, k + 1, "rank").groupBy("mask")
-    kinds = materialize(leaders.agg(F.collect_list(F.struct("item", "baskets")).alias("leaders")))
-
-    # Two masks count on the second highest of their shared bits, so never on a largest basket.
-    kind = F.struct("mask", "leaders")
-    bits = kinds.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(masks.bits - 1))))
-    bits = bits.where("bit_get(mask[int(bit div 64)], bit % 64) = 1")
-    met = tiled_pairs(bits.where(masks.count("mask", lowest="bit") >= 2), ["bit"], kind)
-    met = met.where(masks.count("a.mask", "b.mask", lowest="bit") == 2)
-    related = met.selectExpr(_BOTH_WAYS).union(kinds.select(kind, kind))
-
-    overlap = masks.count("a.mask", "b.mask").alias("overlap")
-    offers = related.select("a.mask", overlap, F.col("b.mask").alias("kin"), F.inline("b.leaders"))
-    offers = top_per_group(offers, ["mask", "overlap"], by_rarity, k + 1, "rank")
-    offers = offers.selectExpr("mask", "(item, baskets, kin AS mask) AS b")
-    pairs = skewed_join(items.selectExpr("mask", "(item, baskets, mask) AS a"), offers, ["mask"])
-    return pairs.where(F.col("a.item") != F.col("b.item")).select("a", "b")
-
-
 def _common_items(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The rows of items that are in at least ``min_baskets`` ``baskets``."""
     counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))

@@ -11,6 +11,9 @@ from playmart.operators.joins import skewed_join
 
 TILE_ROWS = 512
 
+# Selects a pair twice, the second time with ``a`` and ``b`` swapped.
+BOTH_WAYS = "inline(array((a, b), (b AS a, a AS b)))"
+
 
 def tiled_pairs(
     rows: DataFrame, keys: Sequence[str], value: Column, tile_rows: int = TILE_ROWS

@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.functions.bit_masks import Masks
 from playmart.functions.compare import ascending, fingerprint
 from playmart.operators.baskets import frequent_sets, nearest_items
 from playmart.operators.fuzzy import edit_distance_join
 from playmart.operators.graphs import components, pagerank
+from playmart.operators.mask_neighbours import close_offers
 from playmart.operators.numbering import number_rows, number_within
 from playmart.operators.pairs import tiled_pairs
 from playmart.operators.sequences import with_next, with_previous, with_recent
@@ -156,6 +158,23 @@ def test_masks_grow_beyond_one_word_with_many_large_differing_baskets(spark, dic
     assert expected and bag(frequent_sets(contents(spark, baskets), 58, 2, 10)) == bag(expected)
 
 
+def test_distant_items_of_large_baskets_are_never_candidates(spark, dice):
+    rows = [(bit, item) for bit in range(70) for item in dice.sample(range(600), 150)]
+    masks, by_item = Masks(70), frame(spark, "bit int, item int", rows).groupBy("item")
+    items = by_item.agg(F.count("*").alias("baskets"), masks.of_group("bit").alias("mask"))
+    assert close_offers(items, masks, 3).count() < 600**2 / 10
+
+
+def test_limits_hold_for_rare_and_common_items_with_one_mask(spark, dice):
+    # Large baskets hold items in threes, of which small baskets make some far commoner.
+    groups = (dice.sample(range(80), 30) for _ in range(16))
+    baskets = [[3 * group + n for group in chosen for n in range(3)] for chosen in groups]
+    baskets += [[item] for item in range(240) for _ in range(dice.choice([0, 1, 4, 15, 60]))]
+    baskets += [dice.sample(range(240), 4) for _ in range(200)]
+    found = nearest_items(contents(spark, baskets), 3, small_basket=10)
+    assert bag(found) == nearest_by_brute_force(baskets, 3)
+
+
 def test_baskets_that_hold_everything_are_not_paired_up(spark):
     everything = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     nearest = nearest_items(everything, 2)
