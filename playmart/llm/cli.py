@@ -67,7 +67,7 @@ def _score_toxicity(docs: DataFrame, options: Namespace) -> DataFrame:
 
 
 def _dedup_lines(docs: DataFrame, options: Namespace) -> DataFrame:
-    """Delete runs of lines that occurred earlier."""
+    """Delete the lines that occurred earlier."""
     return remove_repeated_lines(docs, options.min_run)
 
 
@@ -148,7 +148,7 @@ def _parser() -> ArgumentParser:
     add("score-toxicity", _score_toxicity).add_argument(
         "--lexicon", required=True, help="JSON file of weights and exceptions"
     )
-    add("dedup-lines", _dedup_lines).add_argument("--min-run", type=int, default=3)
+    add("dedup-lines", _dedup_lines).add_argument("--min-run", type=int, default=1)
     passages = add("dedup-passages", _dedup_passages)
     passages.add_argument("--window", type=int, default=35, help="words in the shortest passage")
     passages.add_argument("--keep-first", action="store_true", help="spare the first occurrence")

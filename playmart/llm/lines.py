@@ -1,8 +1,8 @@
-"""Delete runs of lines that occurred before, found by winnowing.
+"""Delete lines that occurred before: long runs by winnowing, the rest by an exact tally.
 
 Winnowing keeps the smallest hash of every window as a fingerprint (Schleimer, Wilkerson and Aiken,
-SIGMOD 2003). Equal runs of at least a window's length are sure to share one, while most lines
-never leave their task.
+SIGMOD 2003). Equal runs of at least a window's length are sure to share one. Shorter repeats
+need not, so the lines outside the long repeats are then looked up one by one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from playmart.llm.arrays import covered
 from playmart.llm.blocks import BLOCK_BYTES, Tally, occurred_before, with_corpus_totals
 from playmart.llm.units import SPANS, Units
 
+# Runs of at least so many lines are found by their fingerprints.
+WINDOW_LINES = 3
+
 
 def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """Where the rightmost smallest hash of each window of ``width`` from ``starts`` lies."""
@@ -25,19 +28,20 @@ def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_run: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_run: int = 1, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Delete each run of ``min_run`` or more lines that also starts earlier in the corpus.
+    """Delete each line that also occurs earlier in the corpus.
 
     Earlier means in a document with a smaller id, or higher up in the same one, so the first
     occurrence stays. Lines are compared without the white space around them; blank lines neither
-    count nor break a run. ``min_run=1`` deletes every repeated line. Returns the documents with
-    what is left of ``text``, and adds ``n_lines`` (before), ``n_removed`` and ``removed``: each
-    deleted run's ``start`` and ``length`` in lines.
+    count nor break a run. A greater ``min_run`` deletes only repeated runs of so many lines or
+    more. Returns the documents with what is left of ``text``, and adds ``n_lines`` (before),
+    ``n_removed`` and ``removed``: each deleted run's ``start`` and ``length`` in lines.
 
     The positions of equal fingerprints meet in one bucket. A match is extended up and down to
     every window that chose the fingerprint, and overlapping windows chain into whole runs. Each
     is compared only with its first occurrence, so a footer on a million pages forms no pairs.
+    The same holds for the repeats that are shorter than a window, which a last tally finds.
 
     A null text comes back empty. Texts of any length are read whole. Rows without an id are
     dropped, and rows that share one are one document, with the greatest of their texts. Other
@@ -45,17 +49,29 @@ def remove_repeated_lines(
     """
     if min_run < 1:
         raise ValueError("A run holds at least one line")
+    width = max(min_run, WINDOW_LINES)
 
     def work(doc_ids: np.ndarray, texts: pa.LargeStringArray):
         lines = Units(texts, lines=True)
-        starts = np.flatnonzero(lines.fits(min_run))
-        fingerprints, chosen = np.unique(winnow(lines.hashes, starts, min_run), return_inverse=True)
+
+        def later_runs(starts: np.ndarray, length: int):
+            keys, tags = (lines.window_hashes(starts, length, seed) for seed in (1, 2))
+            is_later = yield from occurred_before(keys, doc_ids[lines.owner[starts]], tags)
+            return starts[is_later]
+
+        starts = np.flatnonzero(lines.fits(width))
+        fingerprints, chosen = np.unique(winnow(lines.hashes, starts, width), return_inverse=True)
         matches = yield Tally(lines.hashes[fingerprints])
 
-        starts = starts[matches[chosen] > 1]
-        keys, tags = (lines.window_hashes(starts, min_run, seed) for seed in (1, 2))
-        is_later = yield from occurred_before(keys, doc_ids[lines.owner[starts]], tags)
-        return lines.without(covered(starts[is_later], min_run, len(lines)))
+        long = yield from later_runs(starts[matches[chosen] > 1], width)
+        removed = covered(long, width, len(lines))
+        if min_run < width:
+            # A run inside a repeated window is no first occurrence, so the tally can do without it.
+            settled = covered(long, width - min_run + 1, len(lines))
+            short = yield from later_runs(np.flatnonzero(lines.fits(min_run) & ~settled), min_run)
+            removed |= covered(short, min_run, len(lines))
+        return lines.without(removed)
 
+    folds = (np.add, np.minimum, np.minimum) if min_run < width else (np.add, np.minimum)
     columns = f"text string, n_lines bigint, n_removed bigint, removed {SPANS}"
-    return with_corpus_totals(docs, work, (np.add, np.minimum), columns, block_bytes)
+    return with_corpus_totals(docs, work, folds, columns, block_bytes)

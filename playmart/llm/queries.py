@@ -71,9 +71,9 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its runs of three or more lines that occurred earlier."""
+    """Each document without the lines that occurred earlier, alone or in runs."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs, min_run=3)
+    return remove_repeated_lines(docs)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_the_first_occurrence_of_a_passage_can_stay(spark):
         assert_removed(row, texts[row.doc_id], words_of, gone)
 
 
-@pytest.mark.parametrize("min_run", [1, 3])
+@pytest.mark.parametrize("min_run", [1, 2, 3])
 def test_only_later_runs_of_lines_go(spark, min_run):
     texts = mixed_texts(min_run)
     rows = remove_repeated_lines(documents(spark, texts), min_run, block_bytes=40_000).collect()
@@ -90,6 +90,20 @@ def test_only_later_runs_of_lines_go(spark, min_run):
         assert_removed(row, texts[row.doc_id], lines_of, gone)
 
 
+def test_the_line_query_deletes_repeats_of_one_and_two_lines(spark, tmp_path):
+    texts = {
+        1: "a\nb\nc\nd",
+        2: "top\nb\nend",
+        3: "c\nd\nown",
+        4: "a",
+        5: "twice\ntwice",
+        6: "a\nb\nc\nlast\nd",
+    }
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    left = dict(queries.line_dedup(spark, str(tmp_path)).select("doc_id", "text").collect())
+    assert left == {1: texts[1], 2: "top\nend", 3: "own", 4: "", 5: "twice", 6: "last"}
+
+
 def test_a_passage_in_every_block_can_be_counted_in_parts(spark, monkeypatch):
     monkeypatch.setattr("playmart.llm.blocks.BLOCKS_PER_PART", 4)
     texts = {doc_id: f"own {doc_id}\na\nb\nc" for doc_id in range(100)}
