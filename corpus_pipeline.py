@@ -36,7 +36,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred earlier."""
+    """Delete every line that occurred earlier, alone or in a run."""
     return _shortened(docs, remove_repeated_lines)
 
 

@@ -44,6 +44,20 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark):
     assert {row.sequence_id for row in packed} == {0}
 
 
+def test_short_boilerplate_stays_only_in_the_first_of_many_documents(spark):
+    rng = random.Random(0)
+    # The banner and the footer are made up for the test.
+    banner, footer = "Subscribe to our newsletter", "All rights reserved\nBack to the top"
+    own = {doc_id: " ".join(words_of(prose(rng, 50))) for doc_id in range(60)}
+    texts = {n: f"{text}\n{footer}" if n % 2 else f"{banner}\n{text}" for n, text in own.items()}
+    rows = [(doc_id, text, "en", len(text)) for doc_id, text in (texts | {60: banner}).items()]
+    docs = frame(spark, SCHEMA, rows)
+
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, ""))
+    assert dict(docs.select("doc_id", "text").collect()) == own | {0: texts[0], 1: texts[1]}
+
+
 def test_a_corpus_without_texts_packs_into_nothing(spark, tmp_path):
     frame(spark, SCHEMA, [{}]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
