@@ -25,7 +25,7 @@ class BitSlices(NamedTuple):
 def slice_block(vectors: np.ndarray) -> BitSlices:
     """Index the rows of a matrix."""
     least = vectors.min(axis=0)
-    excess = (vectors - least).T
+    excess = (vectors - least).astype(WORD).T
     digits = max(1, int(excess.max()).bit_length())
     return BitSlices(least, np.stack([_pack(excess >> digit & 1) for digit in range(digits)]))
 
@@ -37,6 +37,7 @@ def top_rows(
 
     From the sums' top slice down, rows either become certain winners or stay tied for the places
     that remain. Those still tied at the end have exactly the k-th score, and the first ones win.
+    Scores are exact: where they might exceed 64 bits, they come as Python integers.
     """
     sums = _weighted_sums(block, queries)
     tied = _pack(allowed)
@@ -51,13 +52,15 @@ def top_rows(
     fills = places(run_bounds(tied_query)) < (k - _population(winners))[tied_query]
     query, row = map(np.append, _members(winners), (tied_query[fills], tied_row[fills]))
 
-    # Sums are read modulo 2 ** 64, which gives the true score whenever that fits 64 bits.
-    scores = np.zeros(len(row), WORD)
-    for level, digit in enumerate(sums[:64]):
-        scores |= (digit[query, row // 64] >> (row % 64).astype(WORD) & 1) << level
     greatest_excess = (1 << len(block.slices)) - 1
-    shift = queries @ block.least + np.minimum(queries, 0).sum(axis=1) * greatest_excess
-    return query, row, scores.view(np.int64) + shift[query]
+    reach = np.abs(block.least.astype(float)) + float(greatest_excess)
+    bound = ((np.abs(queries.astype(float)) + 1) * reach).sum(axis=1).max()
+    kind = np.int64 if bound < 2.0**62 else object
+    weights, least = queries.astype(kind), block.least.astype(kind)
+    scores = (weights @ least + np.minimum(weights, 0).sum(axis=1) * greatest_excess)[query]
+    for level, digit in enumerate(sums):
+        scores += (digit[query, row // 64] >> (row % 64).astype(WORD) & 1).astype(kind) << level
+    return query, row, scores
 
 
 def _weighted_sums(block: BitSlices, queries: np.ndarray) -> list[np.ndarray]:
@@ -69,7 +72,8 @@ def _weighted_sums(block: BitSlices, queries: np.ndarray) -> list[np.ndarray]:
     digits, attributes, words = block.slices.shape
     nothing = np.zeros((digits, 1, words), WORD)
     addends = np.concatenate([block.slices, ~block.slices, nothing], axis=1)
-    source, weights = np.arange(attributes) + attributes * (queries < 0), np.abs(queries)
+    source = np.arange(attributes) + attributes * (queries < 0)
+    weights = np.abs(queries).astype(WORD)
     total = _CarrySaveSum()
     for bit in range(int(weights.max()).bit_length()):
         is_set = weights >> bit & 1

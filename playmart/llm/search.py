@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import flat_lists, owners, places
@@ -27,15 +27,21 @@ _HITS = "query_id bigint, vec_id bigint, score bigint"
 def quantise(vectors: DataFrame, scale: float = 64) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` of ``floor(scale * x)``.
 
-    A vector takes no part if it is null, holds a null or non-finite component, or is so long that
-    a score could exceed 64 bits. Rows without an id are dropped, and of rows that share one the
-    greatest vector counts. Other columns are left behind.
+    A vector takes no part if it is null or holds a null or non-finite component. A component that
+    exceeds 64 bits once it is scaled is an error. Rows without an id are dropped, and of rows that
+    share one the greatest vector counts. Other columns are left behind.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # The squared length is null or not a number just when some component is.
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = one_row_per_id(vectors, "vec_id", "embedding").where(square < 2.0**62)
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    too_large = F.format_string("A scaled component of vector %s exceeds 64 bits", "vec_id")
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(too_large))
+
+    # Spark orders NaN above infinity.
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < inf)
+    usable = one_row_per_id(vectors, "vec_id", "embedding").where(is_finite)
+    vector = F.transform("embedding", whole)
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
@@ -51,6 +57,8 @@ def top_k(
     Both tables come from :func:`quantise`. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``. Ties go to the smaller id, a shorter vector is padded with zeros, and a query gets
     fewer than ``k`` rows only if there are no more. An empty table gives an empty result.
+    Vectors of any norm are ranked exactly; the search fails if one of a query's ``k`` best scores
+    in a block exceeds 64 bits.
 
     Rows are indexed once, in blocks. A task searches one block for one block of queries and emits
     ``k`` rows a query, so its memory depends on neither table's size, nor on repeated vectors.
@@ -133,7 +141,11 @@ def _search(indexed: dict, asked: pa.Table, k: int) -> Iterator[tuple[np.ndarray
         some = asked[first : first + step]
         query_ids, queries = some["vec_id"].to_numpy(), _matrix(some["vector"], len(least))
         query, row, score = top_rows(block, queries, query_ids[:, None] != ids, k)
-        yield query_ids[query], ids[row], score
+        overflows = (score < -(2**63)) | (score >= 2**63)
+        if overflows.any():
+            pair = f"query {query_ids[query[overflows][0]]} and vector {ids[row[overflows][0]]}"
+            raise OverflowError(f"The score of {pair} exceeds 64 bits")
+        yield query_ids[query], ids[row], score.astype(np.int64)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:

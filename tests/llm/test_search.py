@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from playmart.llm import queries
 from playmart.llm.bit_slices import slice_block, top_rows
@@ -36,7 +37,7 @@ def test_blocks_add_up_to_the_exact_top_k(spark, count):
     usable = {n: [rng.uniform(-1, 1) for _ in range(rng.choice([5, 5, 3]))] for n in range(count)}
     usable |= {n: [0.5, -0.5, 0.25, 1.0, 1.0] for n in range(0, count, 3)}
     usable |= {-10: [], -20: [0.0] * 5} if count else {}
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf], [math.inf]]
     rows = [*usable.items(), *usable.items(), *enumerate(unusable, 1000), (None, [1.0])]
     vectors = quantise(frame(spark, "vec_id bigint, embedding array<double>, block int", rows))
 
@@ -53,5 +54,36 @@ def test_blocks_add_up_to_the_exact_top_k(spark, count):
     assert bag(search_index(stored, asked, 7)) == bag(expected)
 
 
+def test_slices_are_exact_over_the_whole_range_of_64_bits():
+    ends = [-(2**63), -1, 0, 1, 2**63 - 1]
+    vectors = np.array([(one, other) for one in ends for other in ends])
+    block, allowed = slice_block(vectors), np.ones((1, len(vectors)), bool)
+    for asked in vectors:
+        scores = vectors.astype(object) @ asked.astype(object)
+        best = sorted(range(len(vectors)), key=lambda row: -scores[row])[:20]
+        _, rows, found = top_rows(block, asked[None], allowed, 20)
+        assert dict(zip(rows, found)) == {row: scores[row] for row in best}
+
+
+def test_a_vector_with_a_huge_norm_is_both_query_and_match(spark):
+    rows = [(1, [1e9, 0.0]), (2, [0.5, 0.25]), (3, [-0.25, 1.0])]
+    vectors = quantise(frame(spark, "vec_id bigint, embedding array<double>", rows))
+    high, low = 64 * 10**9 * 32, 64 * 10**9 * -16
+    firsts = [(1, 1, 2, high), (2, 1, 1, high), (3, 1, 2, 512)]
+    seconds = [(1, 2, 3, low), (2, 2, 3, 512), (3, 2, 1, low)]
+    assert bag(top_k(vectors, vectors, 2)) == bag(firsts + seconds)
+
+
+@pytest.mark.parametrize(
+    ("other", "culprit"),
+    [(1e9, "query 1 and vector 2"), (-1e9, "query 1 and vector 2"), (1e300, "of vector 2")],
+)
+def test_what_exceeds_64_bits_is_an_error(spark, other, culprit):
+    rows = [(1, [1e9]), (2, [other])]
+    vectors = quantise(frame(spark, "vec_id bigint, embedding array<double>", rows))
+    with pytest.raises(PySparkException, match=f"{culprit} exceeds 64 bits"):
+        top_k(vectors, vectors.where("vec_id = 1"), 1).collect()
+
+
 def test_the_sample_embeddings_match_the_sql(spark, sample_dir):
     assert_matches_statement(queries.top_k_search(spark, sample_dir), "top_k_search", sample_dir)
