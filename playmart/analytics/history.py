@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.compare import ascending
 from playmart.model import SONGPLAYS
+from playmart.operators.joins import union_all
 from playmart.operators.lookups import look_up
 from playmart.operators.numbering import number_within
+from playmart.sources.scratch import materialize
 
 
 def plays_with_details(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,14 +20,17 @@ def plays_with_details(star: Mapping[str, DataFrame]) -> DataFrame:
 
     Dimension keys must be unique, as they are after a load. A missing dimension row gives nulls.
     """
+    days, exceptions = _calendar(star["songplays"], star["time"])
+    # The largest dimension goes first, so that its shuffle doesn't carry the others' values.
     plays = look_up(
-        star["songplays"],
-        (star["users"].selectExpr("user_id", "level AS current_level"), ["user_id"]),
+        star["songplays"].select("*", _day()),
         (star["songs"].select("song_id", "title"), ["song_id"]),
         (star["artists"].selectExpr("artist_id", "name AS artist_name"), ["artist_id"]),
-        (star["time"].select("start_time", "week", "weekday"), ["start_time"]),
-    )
-    details = ["current_level", "title", "artist_name", "week", "weekday"]
+        (star["users"].selectExpr("user_id", "level AS current_level"), ["user_id"]),
+        (days, ["date"]),
+        (exceptions, ["start_time"]),
+    ).withColumn("calendar", F.coalesce("of_second", "of_day"))
+    details = ["current_level", "title", "artist_name", "calendar.week", "calendar.weekday"]
     return plays.select(*SONGPLAYS.value_columns, *details)
 
 
@@ -50,3 +55,22 @@ def listening_history(songplays: DataFrame, songs: DataFrame, artists: DataFrame
         "artist_name",
         F.when(F.isnotnull("song_id"), F.col("nth_listen")).alias("nth_listen"),
     )
+
+
+def _calendar(songplays: DataFrame, time: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The week and weekday in ``time`` by day, and the seconds whose row differs or is missing.
+
+    ``time`` has nearly a row per play. These two give the same answers and are small enough to
+    broadcast, so of the plays only the times are shuffled.
+    """
+    time = time.select("start_time", "week", "weekday")
+    fields = F.struct(F.min("week").alias("week"), F.min("weekday").alias("weekday"))
+    days = materialize(time.groupBy(_day()).agg(fields.alias("of_day")))
+    seconds = union_all([time, songplays.select("start_time")]).groupBy("start_time")
+    seconds = seconds.agg(fields.alias("of_second")).select("*", _day()).join(days, "date")
+    exceptions = seconds.where(~F.col("of_second").eqNullSafe(F.col("of_day")))
+    return days, materialize(exceptions.select("start_time", "of_second"))
+
+
+def _day() -> Column:
+    return F.col("start_time").cast("date").alias("date")

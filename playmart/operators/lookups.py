@@ -23,7 +23,7 @@ MAX_BROADCAST_KEYS = 5_000_000
 
 def look_up(rows: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """Left-join ``rows`` to each lookup on its keys, which have one name and type on both sides."""
-    is_small = [_is_broadcast(lookup) for lookup, _ in lookups]
+    is_small = [is_broadcast(lookup) for lookup, _ in lookups]
     salted = [keys for (_, keys), small in zip(lookups, is_small) if not small]
     hot = _hot_keys(rows, salted) if salted else None
     for (lookup, keys), small in zip(lookups, is_small):
@@ -47,7 +47,7 @@ def key_filter(arrived: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     return lambda stored: stored.join(F.broadcast(wanted), is_wanted, "left_semi")
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
+def is_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's estimate of the lookup's size is within the session's broadcast limit."""
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

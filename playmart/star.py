@@ -14,8 +14,9 @@ from playmart.functions.compare import all_of, ascending
 from playmart.functions.times import calendar_fields, cut_to_second, is_timestamp, time_of
 from playmart.model import ARTISTS, SONGPLAYS, USERS
 from playmart.operators.conform import REJECTION, rejection, verdict
-from playmart.operators.lookups import look_up
+from playmart.operators.lookups import is_broadcast, look_up
 from playmart.operators.ranking import first_per_group
+from playmart.operators.repeats import mark_repeats
 
 # The pages that an event names when a song starts, the price list is shown, a user has upgraded
 # and the app fails.
@@ -145,7 +146,16 @@ def fact_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     A play that the table refuses is not matched. Its ``rejection`` holds the whole staged event.
     """
     staged = _judged_plays(events).withColumn("song", F.when(F.isnull(REJECTION), F.col("song")))
-    return _distinct_facts(look_up(staged, (recordings(catalogue).distinct(), RECORDING)))
+    known = recordings(catalogue).distinct()
+    if is_broadcast(known):
+        return _distinct_facts(look_up(staged, (known, RECORDING)))
+
+    # Here the match itself shuffles every play. Only those that agree with another in all but the
+    # recording can end as equal rows, so only they are shuffled again.
+    occasion = [name for name in SONGPLAYS.value_columns if name in staged.columns]
+    matched = look_up(mark_repeats(staged, occasion, "may_repeat"), (known, RECORDING))
+    single = matched.where(~F.col("may_repeat")).select(*SONGPLAYS.value_columns, REJECTION)
+    return single.unionByName(_distinct_facts(matched.where("may_repeat")))
 
 
 def refused_plays(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from playmart.model import Table
 from playmart.sources.warehouse import Warehouse
 from playmart.statements import statement
 
+NOISE_BYTES = 1000
+
 
 def frame(spark: SparkSession, schema: Table | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows as a DataFrame. Columns that a row doesn't give are null."""
@@ -40,6 +43,11 @@ def play(time: str | None, userid: int | None = 1, **values: Any) -> dict[str, A
     return {"page": "NextSong", "ts": ts, "userid": userid, "sessionid": 1, **values}
 
 
+def noise(seed: int) -> str:
+    """Text made up for the tests that doesn't compress, so that each shuffle of it shows."""
+    return random.Random(seed).randbytes(NOISE_BYTES // 2).hex()
+
+
 def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     """Rows without their order, with floats cut to ten significant digits."""
     listed = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -97,11 +105,13 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
 
 @dataclass
 class Work:
-    """The physical plans of some jobs, and the rows that they shuffled and wrote."""
+    """The physical plans of some jobs, and what they shuffled, wrote and broadcast."""
 
     plans: str = ""
     shuffled: int = 0
     written: int = 0
+    shuffled_bytes: int = 0
+    broadcasts: int = 0
 
 
 @contextmanager
@@ -120,6 +130,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             work.plans += event.get("physicalPlanDescription", "")
             work.shuffled += totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
             work.written += totals.get("internal.metrics.output.recordsWritten", 0)
+            work.shuffled_bytes += totals.get("internal.metrics.shuffle.write.bytesWritten", 0)
+            if event["Event"] == "SparkListenerStageCompleted":
+                work.broadcasts += "BroadcastExchange" in str(event["Stage Info"]["RDD Info"])
 
 
 class Crash(Exception):
