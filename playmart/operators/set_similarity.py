@@ -15,6 +15,9 @@ from playmart.sources.scratch import materialize
 # A set is stored in arrays of up to about so many members, however large it is.
 SHARD_MEMBERS = 4096
 
+# The 64-bit words of a set's signature, in which each member sets one bit.
+_WORDS = [f"word_{number}" for number in range(8)]
+
 
 def similar_sets(
     members: DataFrame, threshold: float, min_size: int = 1, shard_members: int = SHARD_MEMBERS
@@ -24,6 +27,9 @@ def similar_sets(
     ``members`` has the columns ``owner`` and ``member``, the latter compared by a 64-bit hash. Two
     sets share nothing rarer than their rarest common member. So they only meet on members after
     which both have enough commoner ones left, and a set's commonest members propose nobody.
+
+    Most sets that meet share little else. Their signatures show that on the spot, so such pairs
+    are never shuffled (Sandes et al., "Bitmap Filter", 2020).
     """
     part, whole = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
 
@@ -32,9 +38,11 @@ def similar_sets(
 
     shared = _shared_members(members, min_size)
     ranked = number_within(shared, ["owner"], [F.desc("owners"), F.desc("member")], "left")
-    prefixes = materialize(ranked.where(F.col("left") * whole >= F.col("size") * part))
-    met = tiled_pairs(prefixes, ["member"], F.struct("owner", "size", "left"))
-    met = met.where(suffices(F.least("a.left", "b.left"), F.col("a.size") + F.col("b.size")))
+    prefixes = ranked.where(F.col("left") * whole >= F.col("size") * part).drop("owners")
+    prefixes = materialize(skewed_join(prefixes, _signatures(shared), ["owner"]))
+    met = tiled_pairs(prefixes, ["member"], F.struct("owner", "size", "left", "hidden", *_WORDS))
+    for at_most in (F.least("a.left", "b.left"), _overlap_bound()):
+        met = met.where(suffices(at_most, F.col("a.size") + F.col("b.size")))
     pairs = met.selectExpr("a.owner AS a", "b.owner AS b", "a.size AS a_size", "b.size AS b_size")
 
     overlap, sizes = F.col("shared"), F.col("a_size") + F.col("b_size")
@@ -51,6 +59,22 @@ def _shared_members(members: DataFrame, min_size: int) -> DataFrame:
     return materialize(skewed_join(sized, counts.where("owners > 1"), ["member"]))
 
 
+def _signatures(members: DataFrame) -> DataFrame:
+    """Each owner's signature, and how many members are ``hidden`` behind another one's bit."""
+    word = F.pmod(F.shiftright("member", 6), F.lit(len(_WORDS)))
+    bit = F.expr("shiftleft(1L, int(member & 63))")
+    words = [F.bit_or(F.when(word == n, bit).otherwise(0)).alias(w) for n, w in enumerate(_WORDS)]
+    signed = members.groupBy("owner").agg(F.count("*").alias("count"), *words)
+    hidden = F.col("count") - sum(map(F.bit_count, _WORDS))
+    return signed.select("owner", hidden.alias("hidden"), *_WORDS)
+
+
+def _overlap_bound() -> Column:
+    """The most that ``a`` and ``b`` can share: a member per common bit, and any hidden in both."""
+    common = (F.bit_count(F.col(f"a.{word}").bitwiseAND(F.col(f"b.{word}"))) for word in _WORDS)
+    return sum(common, F.least("a.hidden", "b.hidden"))
+
+
 def _with_overlap(pairs: DataFrame, members: DataFrame, shard_members: int) -> DataFrame:
     """Count what each pair has ``shared``. A shard meets only the one that can hold its members."""
 
