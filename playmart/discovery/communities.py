@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import skewed_join
+from playmart.operators.joins import shuffled_join
 from playmart.operators.ranking import first_per_group
 from playmart.sources.scratch import materialize
 
@@ -32,11 +32,15 @@ def find_communities(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         materialize(links.groupBy(member).agg(F.count("*").alias("links")))
         for member in links.columns
     )
+    # Each link carries the numbers of links at its two ends, which saves every turn two joins.
+    for member, counts in (("user_id", listeners), ("artist_id", artists)):
+        links = shuffled_join(links, counts.withColumnRenamed("links", f"{member}_links"), [member])
+    links = materialize(links)
     labelled = artists.withColumn("community", F.col("artist_id"))
     best, reached = None, -1.0
     while True:
-        listeners = _choose(links, listeners, "user_id", labelled, "artist_id", total)
-        artists = _choose(links, artists, "artist_id", listeners, "user_id", total)
+        listeners = _choose(links, "user_id", labelled, "artist_id", total)
+        artists = _choose(links, "artist_id", listeners, "user_id", total)
         modularity = (artists.agg(F.sum("gain")).first()[0] or 0) / total
         if modularity > reached:
             best = listeners, artists
@@ -52,20 +56,17 @@ def artist_communities(songplays: DataFrame) -> DataFrame:
     _, artists = find_communities(heard.distinct())
     leader = F.min(F.struct(-F.col("links"), "artist_id"))["artist_id"].alias("community_id")
     summary = artists.groupBy("community").agg(leader, F.count("*").alias("community_size"))
-    return skewed_join(artists, summary, ["community"]).selectExpr(
+    return shuffled_join(artists, summary, ["community"]).selectExpr(
         "artist_id", "community_id", "community_size", "links AS listeners", "loyalty"
     )
 
 
-def _choose(
-    links: DataFrame, choosers: DataFrame, chooser: str, others: DataFrame, other: str, total: int
-) -> DataFrame:
+def _choose(links: DataFrame, chooser: str, others: DataFrame, other: str, total: int) -> DataFrame:
     """Move each chooser to the community with the most of its links beyond the expected."""
-    linked = skewed_join(links, others.select(other, "community"), [other])
-    votes = linked.groupBy(chooser, "community").agg(F.count("*").alias("votes"))
-    votes = skewed_join(votes, choosers.select(chooser, "links"), [chooser])
-    gain = F.col("votes") - F.col("links") * (F.col("volume") / total)
-    votes = skewed_join(votes, _volumes(others), ["community"]).withColumn("gain", gain)
+    labels = shuffled_join(others.select(other, "community"), _volumes(others), ["community"])
+    linked = shuffled_join(links.withColumnRenamed(f"{chooser}_links", "links"), labels, [other])
+    votes = linked.groupBy(chooser, "links", "community", "volume").agg(F.count("*").alias("votes"))
+    votes = votes.withColumn("gain", F.col("votes") - F.col("links") * (F.col("volume") / total))
     chosen = first_per_group(votes, [chooser], [F.desc("gain"), F.asc("community")])
     loyalty = (F.col("votes") / F.col("links")).alias("loyalty")
     return materialize(chosen.select(chooser, "links", "community", "gain", loyalty))
@@ -73,22 +74,23 @@ def _choose(
 
 def _merged(links: DataFrame, listeners: DataFrame, artists: DataFrame, total: int) -> DataFrame:
     """The artists after each community has joined its best partner, if that is larger and stays."""
-    ends = skewed_join(links, listeners.selectExpr("user_id", "community AS one"), ["user_id"])
-    ends = skewed_join(ends, artists.selectExpr("artist_id", "community AS two"), ["artist_id"])
+    ends = shuffled_join(links, listeners.selectExpr("user_id", "community AS one"), ["user_id"])
+    ends = shuffled_join(ends, artists.selectExpr("artist_id", "community AS two"), ["artist_id"])
     both_ways = "inline(array((one, two), (two AS one, one AS two))) AS (community, partner)"
     ties = ends.where("one != two").selectExpr(both_ways).groupBy("community", "partner").count()
 
     heard = _volumes(artists).withColumnRenamed("volume", "heard")
-    sizes = _volumes(listeners).join(heard, "community")
-    ties = skewed_join(ties, sizes, ["community"])
-    ties = skewed_join(ties, sizes.toDF("partner", "its_volume", "its_heard"), ["partner"])
+    sizes = _volumes(listeners).join(heard.hint("merge"), "community")
+    ties = shuffled_join(ties, sizes, ["community"])
+    ties = shuffled_join(ties, sizes.toDF("partner", "its_volume", "its_heard"), ["partner"])
     gain = F.expr(f"count - volume * (its_heard / {total}) - its_volume * (heard / {total})")
     best = first_per_group(ties.where(gain > 0), ["community"], [gain.desc(), F.asc("partner")])
     is_larger = "(its_volume + its_heard AS size, community AS id) > (volume + heard, partner)"
     wishes = materialize(best.where(is_larger).select("community", "partner"))
 
-    moves = skewed_join(wishes, wishes.selectExpr("community AS partner"), ["partner"], "left_anti")
-    moved = skewed_join(artists, moves, ["community"], "left")
+    leaving = wishes.selectExpr("community AS partner")
+    moves = shuffled_join(wishes, leaving, ["partner"], "left_anti")
+    moved = shuffled_join(artists, moves, ["community"], "left")
     return moved.select("artist_id", "links", F.coalesce("partner", "community").alias("community"))
 
 

@@ -28,6 +28,17 @@ def skewed_join(
     return unpartitioned(rows.join(unpartitioned(lookup), list(keys), how))
 
 
+def shuffled_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`skewed_join` that broadcasts neither side, for jobs with many joins.
+
+    Every broadcast passes through one machine. Spark limits each by its compressed size on disk,
+    but not their sum, and sends a table again for each job that joins it.
+    """
+    return skewed_join(rows, lookup.hint("merge"), keys, how)
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` in which null is a value like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
