@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.discovery.communities import find_communities
-from playmart.operators.joins import skewed_join, union_all
+from playmart.operators.joins import shuffled_join, union_all
 from playmart.operators.numbering import number_within
 from playmart.operators.ranking import first_per_group, top_per_group
 from playmart.sources.scratch import materialize
@@ -48,20 +48,20 @@ def heard_songs(songplays: DataFrame) -> DataFrame:
         "song_id", F.coalesce("artist_id", "song_id").alias("artist_id")
     )
     heard = plays.select("user_id", "song_id").distinct()
-    return materialize(skewed_join(heard, artists, ["song_id"]))
+    return materialize(shuffled_join(heard, artists, ["song_id"]))
 
 
 def recommend(heard: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` likeliest new songs of each user in :func:`heard_songs`, with that ``score``."""
     tastes = materialize(heard.groupBy("user_id", "artist_id").agg(F.count("*").alias("known")))
     users, songs = _users(tastes), _song_shares(heard)
-    tastes = skewed_join(tastes, users, ["user_id"])
+    tastes = shuffled_join(tastes, users, ["user_id"])
     likings = _likings(tastes, songs)
 
     by_artist = F.concat(F.lit("artist "), "artist_id")
     by_community = F.concat(F.lit("community "), "community")
     overall = F.lit("overall")
-    liked_songs = skewed_join(songs, likings, ["artist_id"])
+    liked_songs = shuffled_join(songs, likings, ["artist_id"])
     charts = [
         songs.select(by_artist, "song_id", "of_artist"),
         liked_songs.select(by_community, "song_id", F.col("liking") * F.col("of_artist")),
@@ -72,7 +72,7 @@ def recommend(heard: DataFrame, k: int = 10) -> DataFrame:
     own = (F.col("known") + COMMUNITY_WEIGHT * F.col("liking")) / evidence
     borrowed = COMMUNITY_WEIGHT / evidence
     general = borrowed * GLOBAL_WEIGHT / F.col("community_evidence")
-    own_artists = skewed_join(tastes, likings, ["community", "artist_id"])
+    own_artists = shuffled_join(tastes, likings, ["community", "artist_id"])
     readers = [
         own_artists.select(by_artist, "user_id", own, "known"),
         users.select(by_community, "user_id", borrowed, "songs"),
@@ -98,7 +98,10 @@ def hit_shares(heard: DataFrame, offered: DataFrame, later: DataFrame, k: int =
     """Measure ``offered`` and the baseline on the users of ``heard`` who play again ``later``."""
     played = later.where(F.isnotnull("song_id")).select("user_id", "song_id").distinct()
     offers = {"model": offered, "baseline": most_popular(heard, k)}
-    flags = {name: played.join(rows, played.columns, "left_semi") for name, rows in offers.items()}
+    flags = {
+        name: played.join(rows.hint("merge"), played.columns, "left_semi")
+        for name, rows in offers.items()
+    }
     flags |= {"trained": heard, "returned": played}
     per_user = (
         union_all(rows.select("user_id", F.lit(1).alias(name)) for name, rows in flags.items())
@@ -113,16 +116,16 @@ def _users(tastes: DataFrame) -> DataFrame:
     """Each user's number of heard ``songs``, their ``community``, and what that one knows."""
     placed, _ = find_communities(tastes.select("user_id", "artist_id"))
     users = tastes.groupBy("user_id").agg(F.sum("known").alias("songs"))
-    users = materialize(users.join(placed.select("user_id", "community"), "user_id"))
+    users = materialize(users.join(placed.select("user_id", "community").hint("merge"), "user_id"))
     evidence = (F.sum("songs") + GLOBAL_WEIGHT).alias("community_evidence")
-    return skewed_join(users, users.groupBy("community").agg(evidence), ["community"])
+    return shuffled_join(users, users.groupBy("community").agg(evidence), ["community"])
 
 
 def _song_shares(heard: DataFrame) -> DataFrame:
     """Each song's share ``of_artist``, and its artist's share of all listening as ``fame``."""
     songs = heard.groupBy("artist_id", "song_id").agg(F.count("*").alias("listeners"))
     artists = songs.groupBy("artist_id").agg(F.sum("listeners").alias("listens"))
-    shares = skewed_join(songs, artists, ["artist_id"]).select(
+    shares = shuffled_join(songs, artists, ["artist_id"]).select(
         "artist_id",
         "song_id",
         (F.col("listeners") / F.col("listens")).alias("of_artist"),
@@ -137,7 +140,7 @@ def _likings(tastes: DataFrame, songs: DataFrame) -> DataFrame:
     return materialize(
         tastes.groupBy("community", "community_evidence", "artist_id")
         .agg(F.sum("known").alias("known"))
-        .join(songs.select("artist_id", "fame").distinct(), "artist_id")
+        .join(songs.select("artist_id", "fame").distinct().hint("merge"), "artist_id")
         .select("community", "artist_id", liking.alias("liking"))
     )
 
@@ -154,7 +157,7 @@ def _best_unheard(charts: DataFrame, readers: DataFrame, heard: DataFrame, k: in
     pages = F.sequence(F.lit(0), F.floor(depth / _PAGE_SONGS).cast("int"))
     paged = ranked.withColumn("page", F.floor(F.col("rank") / _PAGE_SONGS))
     offers = (
-        skewed_join(readers.withColumn("page", F.explode(pages)), paged, ["chart", "page"])
+        shuffled_join(readers.withColumn("page", F.explode(pages)), paged, ["chart", "page"])
         .where(F.col("rank") <= depth)
         .select("user_id", "song_id", (F.col("weight") * F.col("share")).alias("score"))
     )
