@@ -13,6 +13,7 @@ from playmart.concurrency import map_jobs
 from playmart.model import ARCHIVE, CATALOGUE, EVENTS, SONGPLAYS, USERS, Table
 from playmart.operators.conform import REJECTION, carried, fits
 from playmart.operators.joins import union_all
+from playmart.operators.repeats import mark_repeats
 from playmart.plans.full_load import build_star
 from playmart.sources.compaction import FILE_BYTES, count_files, merge_small_files
 from playmart.sources.dataset import Dataset
@@ -93,10 +94,11 @@ def compact_warehouse(
 
     def census(name: str) -> DataFrame:
         (table, kind), rows = _PERSONAL_DATA[name], _contents(warehouse, name)
-        staged = F.from_json(f"{REJECTION}.record", EVENTS.schema)
-        values = [staged] if kind == "quarantine" else table.columns
-        distinct = rows.groupBy(*values).agg(F.sum("copies").alias("copies"))
-        return distinct.agg(
+        values = table.columns
+        if kind == "quarantine":
+            staged = F.from_json(f"{REJECTION}.record", EVENTS.schema)
+            rows, values = rows.withColumn("staged", staged), ["staged"]
+        return _distinct_counts(rows, values).agg(
             F.lit(name).alias("table_name"),
             F.zeroifnull(F.sum("copies")).alias("row_count"),
             F.count("*").alias("distinct_rows"),
@@ -133,6 +135,13 @@ def _contents(warehouse: Warehouse, name: str) -> DataFrame:
     return rows.withColumn("copies", F.coalesce(f"{REJECTION}.copies", F.lit(1)))
 
 
+def _distinct_counts(rows: DataFrame, values: list[str]) -> DataFrame:
+    """The ``copies`` of each distinct row. Only rows that may repeat are shuffled and compared."""
+    marked = mark_repeats(rows, values, "may_repeat")
+    compared = marked.where("may_repeat").groupBy(*values).agg(F.sum("copies").alias("copies"))
+    return marked.where("NOT may_repeat").select("copies").unionByName(compared.select("copies"))
+
+
 def _stale_files(warehouse: Warehouse, table: Table) -> int:
     reader = warehouse.spark.read.schema(table.schema).option("recursiveFileLookup", True)
     return len(reader.parquet(*warehouse.unused_folders(table)).inputFiles())
