@@ -9,11 +9,11 @@ from playmart import star
 from playmart.functions.compare import ascending, fingerprint
 from playmart.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, day_of, floor_to, time_of
 from playmart.model import EVENTS, Table, plain_fields
-from playmart.operators.joins import new_rows, skewed_join
+from playmart.operators.joins import new_rows, skewed_join, union_all
 from playmart.operators.lookups import key_filter
 from playmart.operators.ranking import first_per_group, top_per_group
 from playmart.operators.sequences import latest_before
-from playmart.sources.layout import on_days
+from playmart.sources.layout import days_in, on_days
 from playmart.sources.scratch import checkpoint
 from playmart.streaming.ledger import Change, LiveTable, added_up, widened
 from playmart.streaming.runner import Batch
@@ -89,31 +89,50 @@ def _listens(events: DataFrame) -> DataFrame:
     return star.plays(events, "ts", *_LISTEN).select(*when, *_LISTEN, star.unreadable_time(events))
 
 
-def _window_listeners(listens: DataFrame) -> DataFrame:
-    """A listen counts in those of its windows that start after the user's previous listen."""
-    step = F.col("step")
-    previous = F.lag(step).over(Window.partitionBy(*_LISTEN).orderBy(step))
+def _gained_listeners(change: Change) -> DataFrame:
+    """By how many ``listeners`` a batch raises each song in each window.
+
+    A listen counts in those of its windows that start after the user's previous listen. A day's
+    windows are added up in one row, so that the song's names are shuffled once for them all.
+    """
+    signed = change.after.selectExpr("*", "1 AS sign"), change.before.selectExpr("*", "-1 AS sign")
+    step, midnight = F.col("step"), F.col("midnight")
+    previous = F.lag(step).over(Window.partitionBy(*_LISTEN, "sign").orderBy(step))
+    days = F.sequence(floor_to(F.col("earliest"), DAY_MS), step, F.lit(DAY_MS))
+    sums = [
+        F.sum(F.when((midnight + offset).between(F.col("earliest"), step), F.col("sign")))
+        for offset in range(0, DAY_MS, TREND_STEP_MS)
+    ]
     return (
-        listens.withColumn("earliest", F.greatest(previous, step - DAY_MS) + TREND_STEP_MS)
-        .groupBy("song", "artist", "earliest", step)
-        .count()
-        .withColumn("start", F.explode(F.sequence("earliest", step, F.lit(TREND_STEP_MS))))
-        .groupBy(time_of(F.col("start")).alias("window_start"), "song", "artist")
-        .agg(F.sum("count").alias("listeners"))
+        union_all(signed)
+        .withColumn("earliest", F.greatest(previous, step - DAY_MS) + TREND_STEP_MS)
+        .withColumn("midnight", F.explode(days))
+        .groupBy("song", "artist", midnight)
+        .agg(F.array(*sums).alias("sums"))
+        .select("*", F.posexplode("sums").alias("place", "listeners"))
+        .where("listeners > 0")
+        .withColumn("window_start", time_of(midnight + F.col("place") * TREND_STEP_MS))
+        .select(*_TREND, "listeners")
     )
 
 
+def _chart(totals: DataFrame) -> DataFrame:
+    best_first = [F.desc("listeners"), *ascending("song", "artist")]
+    return top_per_group(totals, ["window_start"], best_first, TREND_PLACES, "trend_rank")
+
+
 def _update_trends(batch: Batch, change: Change) -> None:
     """Listeners only grow, so a new chart comes from the old one and the songs that gained."""
     warehouse, table, days = batch.warehouse, TRENDING_SONGS.result, widened(change.days, -1)
-    gains = checkpoint(change.gain(_window_listeners, "listeners").where("listeners > 0"))
-    earlier = key_filter(gains, _TREND)(warehouse.read(TREND_GAINS, days))
-    totals = added_up(earlier.unionByName(gains), "listeners")
-    contenders = warehouse.read(table, days).drop("trend_rank").unionByName(totals)
+    gains, stored = checkpoint(_gained_listeners(change)), warehouse.read(TREND_GAINS, days)
+    # On a day without earlier gains, these are the totals already and need no shuffle.
+    is_continued = on_days("window_start", days_in(stored, "window_start"))
+    further = gains.where(is_continued)
+    totals = added_up(key_filter(further, _TREND)(stored).unionByName(further), "listeners")
+    totals = totals.unionByName(gains.where(~is_continued))
+    contenders = warehouse.read(table, days).unionByName(_chart(totals))
     contenders = contenders.groupBy(*_TREND).agg(F.max("listeners").alias("listeners"))
-    best_first = [F.desc("listeners"), *ascending("song", "artist")]
-    chart = top_per_group(contenders, ["window_start"], best_first, TREND_PLACES, "trend_rank")
-    batch.step(table, warehouse.rewrite, table, chart, days)
+    batch.step(table, warehouse.rewrite, table, _chart(contenders), days)
     batch.step(TREND_GAINS, warehouse.append, TREND_GAINS, gains)
 
 
