@@ -15,6 +15,7 @@ from playmart.functions.times import calendar_fields, cut_to_second, is_timestam
 from playmart.model import ARTISTS, SONGPLAYS, USERS
 from playmart.operators.conform import REJECTION, rejection, verdict
 from playmart.operators.lookups import is_broadcast, look_up
+from playmart.operators.popular import look_up_popular
 from playmart.operators.ranking import first_per_group
 from playmart.operators.repeats import mark_repeats
 
@@ -150,10 +151,11 @@ def fact_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     if is_broadcast(known):
         return _distinct_facts(look_up(staged, (known, RECORDING)))
 
-    # Here the match itself shuffles every play. Only those that agree with another in all but the
-    # recording can end as equal rows, so only they are shuffled again.
+    # Here the match shuffles the plays of rarely heard recordings. Only plays that agree with
+    # another in all but the recording can end as equal rows, so only they are shuffled to collapse.
     occasion = [name for name in SONGPLAYS.value_columns if name in staged.columns]
-    matched = look_up(mark_repeats(staged, occasion, "may_repeat"), (known, RECORDING))
+    marked = mark_repeats(staged, occasion, "may_repeat")
+    matched = look_up_popular(marked, known, RECORDING, texts=["location", "user_agent"])
     single = matched.where(~F.col("may_repeat")).select(*SONGPLAYS.value_columns, REJECTION)
     return single.unionByName(_distinct_facts(matched.where("may_repeat")))
 
