@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.compare import any_of
@@ -35,7 +35,9 @@ def look_up_popular(
     ``rows`` are read several times and must be the same each time.
     """
     key_hash = F.xxhash64(*keys)
-    popular = checkpoint(_common(rows, [key_hash], MAX_POPULAR_ROWS).toDF("_popular"))
+    spotted = rows.select(key_hash.alias("_key"), *texts)
+    sample = checkpoint(spotted.sample(SPOTTING_FRACTION, seed=0))
+    popular = checkpoint(_common(sample, ["_key"], MAX_POPULAR_ROWS).toDF("_popular"))
     is_popular = key_hash == F.col("_popular")
     head = checkpoint(lookup.join(F.broadcast(popular), is_popular, "left_semi"))
     if head.count() > MAX_POPULAR_ROWS:
@@ -45,21 +47,21 @@ def look_up_popular(
     stays = F.isnotnull("_popular") | any_of(map(F.isnull, keys))
     near = marked.where(stays).drop("_popular").join(F.broadcast(head), list(keys), "left")
 
-    numbers = _numbered_texts(rows, texts)
+    numbers = _numbered_texts(sample, texts)
     moving = _shortened(marked.where(~stays).drop("_popular"), texts, numbers)
     return near.unionByName(_restored(moving.join(lookup, list(keys), "left"), texts, numbers))
 
 
-def _common(rows: DataFrame, columns: Sequence[Column | str], limit: int) -> DataFrame:
+def _common(sample: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
     """Each ``value`` that is one in ``limit`` of a sample or more, so at most ``limit`` of them."""
-    sample = rows.select(F.array(*columns).alias("values")).sample(SPOTTING_FRACTION, seed=0)
-    counts = sample.select(F.explode("values").alias("value")).groupBy("value").count()
+    counts = sample.select(F.explode(F.array(*columns)).alias("value")).groupBy("value").count()
     total = counts.agg(F.sum("count")).scalar()
     return counts.where(F.col("count") >= total / limit).select("value")
 
 
-def _numbered_texts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
-    common = _common(rows, texts, MAX_COMMON_TEXTS).where(F.octet_length("value") <= MAX_TEXT_BYTES)
+def _numbered_texts(sample: DataFrame, texts: Sequence[str]) -> DataFrame:
+    is_short = F.octet_length("value") <= MAX_TEXT_BYTES
+    common = _common(sample, texts, MAX_COMMON_TEXTS).where(is_short)
     # Written once, so that a number means the same on both sides of the shuffle.
     return checkpoint(common.withColumn("number", F.monotonically_increasing_id()))
 

@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 from playmart.functions.compare import fingerprint
 from playmart.operators.lookups import MAX_BROADCAST_KEYS
-from playmart.sources.scratch import checkpoint
+from playmart.sources.scratch import checkpoint, materialize
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def mark_repeats(
+    rows: DataFrame, keys: Sequence[str], name: str, *, set_aside: bool = False
+) -> DataFrame:
     """Add the column ``name``, which is false only if no other row has the same ``keys``.
 
     The marked rows remain to be compared by value, so a hash collision costs work and changes no
     result. If too many hashes repeat to broadcast them, every row is marked. ``rows`` are read
-    twice and must be the same both times.
+    several times and must be the same each time.
+
+    ``set_aside`` is for a caller that reads the marked rows more than once. They are then picked
+    out once, into a scratch table, and a filter on ``name`` finds them without reading ``rows``.
     """
     hashed = rows.withColumn("_hash", fingerprint(*keys))
     repeated = checkpoint(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
     if repeated.count() > MAX_BROADCAST_KEYS:
         return rows.withColumn(name, F.lit(True))
-    marked = hashed.join(F.broadcast(repeated.withColumn(name, F.lit(True))), "_hash", "left")
-    return marked.select(*rows.columns, F.isnotnull(name).alias(name))
+    single = hashed.join(F.broadcast(repeated), "_hash", "left_anti").drop("_hash")
+    marked = hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
+    if set_aside:
+        marked = materialize(marked)
+    return single.withColumn(name, F.lit(False)).unionByName(marked.withColumn(name, F.lit(True)))

@@ -154,7 +154,7 @@ def fact_rows(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     # Here the match shuffles the plays of rarely heard recordings. Only plays that agree with
     # another in all but the recording can end as equal rows, so only they are shuffled to collapse.
     occasion = [name for name in SONGPLAYS.value_columns if name in staged.columns]
-    marked = mark_repeats(staged, occasion, "may_repeat")
+    marked = mark_repeats(staged, occasion, "may_repeat", set_aside=True)
     matched = look_up_popular(marked, known, RECORDING, texts=["location", "user_agent"])
     single = matched.where(~F.col("may_repeat")).select(*SONGPLAYS.value_columns, REJECTION)
     return single.unionByName(_distinct_facts(matched.where("may_repeat")))

@@ -105,9 +105,10 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
 
 @dataclass
 class Work:
-    """The physical plans of some jobs, and what they shuffled, wrote and broadcast."""
+    """The physical plans of some jobs, and what they read, shuffled, wrote and broadcast."""
 
     plans: str = ""
+    read: int = 0
     shuffled: int = 0
     written: int = 0
     shuffled_bytes: int = 0
@@ -128,6 +129,7 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             figures = event.get("Stage Info", {}).get("Accumulables", [])
             totals = {each["Name"]: each["Value"] for each in figures}
             work.plans += event.get("physicalPlanDescription", "")
+            work.read += totals.get("internal.metrics.input.recordsRead", 0)
             work.shuffled += totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
             work.written += totals.get("internal.metrics.output.recordsWritten", 0)
             work.shuffled_bytes += totals.get("internal.metrics.shuffle.write.bytesWritten", 0)
