merge_late_plays: keep new plays out of the anti-join's shuffle

Symptom: Ten times the plays took 13.6 times the shuffle, 20.9 MB on the small input and 285.2 MB on the large input.
Evidence: The stored side's size was unknown when the anti-join was planned, so on the large input 665,376 matched plays (56.8 MB) were shuffled to meet 2,615 stored keys.
Fix: Write the relevant stored keys first so Spark can broadcast them within its own limit; beyond that limit only the late plays are joined, before the match, unless they are over a tenth of the delivery or the identity needs catalogue ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 873 s, shuffle 2.93 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.03 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3364 -> 2669 s, shuffle 17.76 -> 12.63 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.49 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1070 -> 835 s, shuffle 2.86 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.96 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -19,9 +19,10 @@ from playmart.functions.times import DAY_MS, SECOND_MS, epoch_millis, epoch_seco
 from playmart.model import SONGPLAYS
 from playmart.operators.conform import REJECTION, carried, fits
 from playmart.operators.joins import absent_from, union_all
-from playmart.operators.lookups import key_filter
+from playmart.operators.lookups import is_broadcast, key_filter
 from playmart.operators.numbering import number_rows
 from playmart.sources.layout import FIRST_DAY, LAST_DAY, days_from, days_in
+from playmart.sources.scratch import checkpoint, materialize
 from playmart.sources.warehouse import Notes, Warehouse, Written
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,10 @@ log = logging.getLogger(__name__)
 # A play that is delivered again may have gained a song id since, so only these identify it.
 SAME_PLAY = ("start_time", "user_id", "session_id")
 
+# To spare a delivery's other plays the merge's join, its late ones are shuffled twice and written,
+# as whole events. Beyond this share of them, as in a backfill, one shuffle of all is cheaper.
+MAX_LATE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -82,23 +87,28 @@ def merge_plays(
 ) -> DataFrame:
     """Insert every play, however old, unless a stored row has the same ``identity``.
 
-    Only the days on which staged plays fall are read, and only the rows of those plays' users and
-    seconds shuffled, so ``identity`` must include ``start_time`` and ``user_id``. Returns the
-    inserted rows; ``is_late`` marks those not after the old mark.
+    Only plays up to the high-water mark can be stored already. Only their days are read, and only
+    the rows of their users and seconds kept, so ``identity`` must include ``start_time`` and
+    ``user_id``. Returns the inserted rows; ``is_late`` marks those not after the old mark.
     """
     mark = warehouse.marks(SONGPLAYS)["start_time"]
-    staged = star.play_rows(events)
-    stored = warehouse.read(SONGPLAYS, days_in(staged, "start_time"))
-    if mark is not None:
-        stored = key_filter(staged.where(~is_after(mark)), ["start_time", "user_id"])(stored)
-    candidates = star.fact_rows(events, catalogue)
-    # No stored row may hold back an invalid play, which has to reach the quarantine.
-    missing = absent_from(
-        candidates.withColumn("is_valid", F.isnull(REJECTION)),
-        stored.withColumn("is_valid", F.lit(True)),
-        [*identity, "is_valid"],
-    )
-    written = warehouse.append(SONGPLAYS, missing.drop("is_valid"), strict=strict, notes=notes)
+    staged = star.play_rows(events, F.col("ts"))
+    late = checkpoint(staged.where(_may_be_late(mark)).select("start_time", "user_id"))
+    stored = key_filter(late, late.columns)(warehouse.read(SONGPLAYS, days_in(late, "start_time")))
+    # Without knowing this side's size, Spark would shuffle the plays before it finds it small.
+    stored = materialize(stored.select(*identity)).withColumn("is_valid", F.lit(True))
+
+    if (
+        not is_broadcast(stored)
+        and set(identity) <= set(staged.columns)
+        and late.count() <= MAX_LATE_SHARE * staged.count()
+    ):
+        missing = star.fact_rows(_unstored_events(events, stored, identity, mark), catalogue)
+    else:
+        # No stored row may hold back an invalid play, which has to reach the quarantine.
+        candidates = star.fact_rows(events, catalogue).withColumn("is_valid", F.isnull(REJECTION))
+        missing = absent_from(candidates, stored, [*identity, "is_valid"]).drop("is_valid")
+    written = warehouse.append(SONGPLAYS, missing, strict=strict, notes=notes)
     return written.rows.withColumn("is_late", ~is_after(mark))
 
 
@@ -176,3 +186,23 @@ def _may_be_after(mark: str | None) -> Column:
         return F.lit(True)
     just_before = (epoch_second(F.lit(mark).cast("timestamp_ntz")) - 1) * SECOND_MS
     return F.isnotnull("ts") & (F.col("ts") > just_before)
+
+
+def _may_be_late(mark: str | None) -> Column:
+    """A plain bound on the raw ``ts`` that every play up to the mark meets. Never null."""
+    if mark is None:
+        return F.lit(False)
+    just_after = (epoch_second(F.lit(mark).cast("timestamp_ntz")) + 1) * SECOND_MS
+    return F.isnotnull("ts") & (F.col("ts") < just_after)
+
+
+def _unstored_events(
+    events: DataFrame, stored: DataFrame, identity: Sequence[str], mark: str | None
+) -> DataFrame:
+    """The events of all plays but the valid ones in ``stored``. Only late ones are shuffled."""
+    staged = star.play_rows(events, F.col("ts"), F.struct(*events.columns).alias("event"))
+    may_be_stored = _may_be_late(mark) & is_timestamp(F.col("ts")) & fits(staged, SONGPLAYS)
+    # Copies of one event collapse first, or they would all meet in one task of the join.
+    late = staged.where(may_be_stored).select(*identity, "event").distinct()
+    absent = materialize(absent_from(late, stored, identity).select("event.*"))
+    return staged.where(~may_be_stored).select("event.*").unionByName(absent)
