@@ -83,10 +83,12 @@ def sync_artists(
     """
     if used_by is None:
         used_by = [warehouse.read(SONGS), warehouse.read(SONGPLAYS)]
-    in_use = union_all(rows.select("artist_id") for rows in (catalogue, *used_by)).distinct()
+    # The catalogue needs no second scan: the merge has an offered row for each of its artists.
+    mentions = used_by or [catalogue.limit(0)]
+    in_use = union_all(rows.select("artist_id") for rows in mentions).distinct()
     merged = upsert(one_row_per_key(warehouse, ARTISTS), star.artist_rows(catalogue), ARTISTS)
     change = (
-        F.when(F.isnull("in_use"), "deleted")
+        F.when(F.isnull("in_use") & F.isnull("offered"), "deleted")
         .when(F.col("change") == "kept", "unchanged")
         .otherwise(F.col("change"))
     )

@@ -122,7 +122,10 @@ def repair_time(
     repairs = checkpoint(time_repairs(warehouse.read(SONGPLAYS), warehouse.read(TIME)))
     days = days_in(repairs, "start_time")
     if days:
-        rows = star.time_rows(union_all([warehouse.read(TIME, days), repairs]))
+        # Added seconds are distinct, unstored and have their fields already. Only the year is taken
+        # again, so that the write still refuses one that its column can't hold.
+        added = repairs.where(F.col("repair") == "added").withColumn("year", F.year("start_time"))
+        rows = union_all([star.time_rows(warehouse.read(TIME, days)), added.drop("repair")])
         warehouse.rewrite(TIME, rows, days, strict=True, notes=notes)
     if confirm:
         tables = {table.name: warehouse.read(table) for table in (SONGPLAYS, TIME)}
